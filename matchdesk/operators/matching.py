@@ -1,0 +1,165 @@
+"""What one task does with its bounded share of a capacity problem. Spark cuts the shares in ``capacity``."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Mapping
+from functools import lru_cache
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from matchdesk.config import DIMENSIONS, OVERALL, PROFILE
+
+# The code travels with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SERVED = pa.schema(
+    {"request_id": pa.int64(), "agent_id": pa.int64(), "agent_rank": pa.int64(), "final_score": pa.float64()}
+)
+QUOTAS = pa.schema(
+    {
+        "part": pa.int64(),
+        "profile_id": pa.int64(),
+        "agent_id": pa.int64(),
+        "quota": pa.int64(),
+        "final_score": pa.float64(),
+        "price": pa.float64(),
+    }
+)
+
+_COMPONENTS = {dimension.name: dimension.component for dimension in DIMENSIONS}
+_PAGE, _CACHED_PLACES, _SCAN = 1 << 14, 1 << 25, 256
+
+
+class Team:
+    """The agents given to a task, in tie-break order, with their baselines and earned dimension scores."""
+
+    def __init__(self, rows: pa.Table, weights: Mapping[str, float]):
+        is_agent = pc.equal(rows["dimension"], OVERALL)
+        self.agents = rows.filter(is_agent).sort_by(
+            [("rating", "descending"), ("years_of_service", "descending"), ("agent_id", "ascending")]
+        )
+        self.ids = self.agents["agent_id"].to_numpy()
+        self._weights = weights
+        self._baselines = self.agents["score"].to_numpy()
+        earned = rows.filter(pc.invert(is_agent))
+        earned = earned.append_column("member", pc.index_in(earned["agent_id"], self.agents["agent_id"]))
+        lists = earned.group_by(["dimension", "dimension_value"], use_threads=False).aggregate(
+            [("member", "list"), ("score", "list")]
+        )
+        self._earned = {
+            (dimension.as_py(), value.as_py()): (members.values.to_numpy(), scores.values.to_numpy())
+            for dimension, value, members, scores in zip(*lists.columns)
+        }
+
+    def hundredths(self, profile: tuple) -> np.ndarray:
+        """Every member's rounded final score for a profile, in hundredths; NaN for a member without one."""
+        values, total = dict(zip(PROFILE, profile)), 0.0
+        for dimension, component in _COMPONENTS.items():
+            scores = np.full(len(self.ids), float(self._weights["default_score"]))
+            members, earned = self._earned.get((dimension, values[dimension]), ([], []))
+            scores[members] = earned
+            total = total + self._weights[component] * scores
+        return np.floor((total + self._weights["baseline"] * self._baselines) * 100 + 0.5 + 1e-9)
+
+
+def _profiles(rows: pa.Table) -> list[tuple]:
+    return list(zip(*(rows[column].to_pylist() for column in PROFILE)))
+
+
+def _table(schema: pa.Schema, columns) -> pa.Table:
+    arrays = [pa.array(values, field.type, from_pandas=True) for values, field in zip(columns, schema)]
+    return pa.table(arrays, schema=schema) if arrays else schema.empty_table()
+
+
+def serve_queue(queue: pa.Table, members: pa.Table, weights: Mapping[str, float]) -> pa.Table:
+    """Give requests, in order of ``position``, the best member who has ``room`` left that day.
+
+    Only the first ``depth`` members of a request's ranking are known to beat every agent outside
+    the team. A day stops at the first request that would have to look further.
+    """
+    if not queue.num_rows:
+        return SERVED.empty_table()
+    team, queue, served = Team(members, weights), queue.sort_by("position"), []
+
+    @lru_cache(_CACHED_PLACES // min(_PAGE, len(team.ids)))
+    def ranking_page(profile: tuple, page: int) -> tuple[np.ndarray, np.ndarray]:
+        scores = team.hundredths(profile)
+        # Ordinary scores fit 16 bits, which NumPy sorts in linear time. NaN sorts last either way.
+        keys = -scores if (np.abs(scores) >= 32767).any() else np.nan_to_num(-scores, nan=32767).astype(np.int16)
+        order = np.argsort(keys, kind="stable")[page * _PAGE : (page + 1) * _PAGE]
+        return order.astype(np.int32), scores[order] / 100
+
+    columns = [queue[name].to_pylist() for name in ("day_start", "request_id", "depth")]
+    for _, day in groupby(zip(*columns, _profiles(queue)), key=lambda request: request[0]):
+        room, places = team.agents["room"].to_numpy().copy(), {}
+        for _, request_id, depth, profile in day:
+            place = places.get(profile, 0)
+            while place < depth:
+                order, scores = ranking_page(profile, place // _PAGE)
+                has_room = room[order[place % _PAGE :][:_SCAN]] > 0
+                first = int(has_room.argmax())
+                place += first if has_room[first] else len(has_room)
+                if has_room[first]:
+                    break
+            if place >= depth:
+                break
+            member, places[profile] = order[place % _PAGE], place
+            room[member] -= 1
+            served.append((request_id, team.ids[member], place + 1, scores[place % _PAGE]))
+    return _table(SERVED, zip(*served))
+
+
+def auction(values: np.ndarray, demand: np.ndarray, capacity: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Share out ``demand[p]`` requests of each profile to nearly maximise the total of ``values[p, agent]``.
+
+    Requests bid for seats and outbid each other (Bertsekas and Castanon, "The auction algorithm for
+    the transportation problem", 1989). Bids rise by at least ``slack`` of the mean value, and the last
+    ``slack`` of the requests just take free seats. Returns the quotas and each agent's seat price.
+    """
+    profiles, agents = values.shape
+    step = max(slack * np.average(np.abs(values).mean(axis=1), weights=demand), 1e-3)
+    price, unplaced = np.zeros(agents), demand.copy()
+    owner, seller, seats, bid = *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0)
+    while unplaced.sum() > slack * demand.sum() and agents > 1:
+        bidders = np.flatnonzero(unplaced)
+        gain = values[bidders] - price
+        choice = gain.argmax(axis=1)
+        gain[np.arange(len(bidders)), choice] = -np.inf
+        owner, seller, seats = np.r_[owner, bidders], np.r_[seller, choice], np.r_[seats, unplaced[bidders]]
+        bid = np.r_[bid, values[bidders, choice] - gain.max(axis=1) + step]
+
+        order = np.lexsort((-bid, seller))
+        owner, seller, seats, bid = owner[order], seller[order], seats[order], bid[order]
+        sold_before = np.cumsum(seats) - seats
+        seats = np.clip(capacity - (sold_before - sold_before[np.searchsorted(seller, seller)]), 0, seats)
+        owner, seller, bid, seats = (column[seats > 0] for column in (owner, seller, bid, seats))
+        unplaced = demand - np.bincount(owner, seats, profiles).astype(np.int64)
+        sold_out = np.flatnonzero(np.bincount(seller, seats, agents) == capacity)
+        price[sold_out] = bid[np.searchsorted(seller, sold_out, side="right") - 1]
+
+    quotas = np.zeros(values.shape, np.int64)
+    np.add.at(quotas, (owner, seller), seats)
+    free = capacity - quotas.sum(axis=0)
+    for profile in np.flatnonzero(unplaced):
+        order = np.argsort(-values[profile], kind="stable")
+        taken = np.clip(unplaced[profile] - (np.cumsum(free[order]) - free[order]), 0, free[order])
+        quotas[profile, order] += taken
+        free[order] -= taken
+    return quotas, price
+
+
+def share_out(demand: pa.Table, members: pa.Table, weights: Mapping[str, float], slack: float) -> pa.Table:
+    """How many requests of each profile each member takes in one part of a backlog."""
+    if not demand.num_rows:
+        return QUOTAS.empty_table()
+    team, demand = Team(members, weights), demand.sort_by("profile_id")
+    values = np.stack([team.hundredths(profile) for profile in _profiles(demand)]) / 100
+    quotas, price = auction(values, demand["request_count"].to_numpy(), team.agents["room"][0].as_py(), slack)
+    profile, member = np.nonzero(quotas)
+    part, profile_id = (demand[column].to_numpy()[profile] for column in ("part", "profile_id"))
+    return _table(QUOTAS, [part, profile_id, team.ids[member], quotas[quotas > 0], values[quotas > 0], price[member]])
