@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from matchdesk.config import OVERALL, PROFILE, STANDARD_WEIGHTS
 from matchdesk.operators import matching
 from matchdesk.operators.grid import rank_all, with_every_agent
-from matchdesk.operators.relational import join_null_safe, number_rows, union_all
+from matchdesk.operators.relational import cogroup, join_null_safe, number_rows, union_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.tallies import VALUE_KEY, stack_dimensions
@@ -66,8 +66,8 @@ def _team_rows(book: Scorebook, members: DataFrame) -> DataFrame:
 
 def _serve(queue: DataFrame, team: DataFrame) -> DataFrame:
     serve_queue, weights = matching.serve_queue, asdict(STANDARD_WEIGHTS)
-    tasks = queue.select("part", "day_start", "position", "request_id", "depth", *PROFILE).groupBy("part")
-    return tasks.cogroup(team.groupBy("part")).applyInArrow(
+    tasks = queue.select("part", "day_start", "position", "request_id", "depth", *PROFILE)
+    return cogroup(tasks, team, ["part"]).applyInArrow(
         lambda requests, members: serve_queue(requests, members, weights), from_arrow_schema(matching.SERVED)
     )
 
@@ -172,8 +172,7 @@ def _solve_parts(book: Scorebook, dealt: DataFrame, members: DataFrame) -> DataF
     demand = dealt.groupBy("part", *PROFILE).agg(
         F.count("*").alias("request_count"), F.min("position").alias("profile_id")
     )
-    tasks = demand.groupBy("part").cogroup(_team_rows(book, members).groupBy("part"))
-    return tasks.applyInArrow(
+    return cogroup(demand, _team_rows(book, members), ["part"]).applyInArrow(
         lambda profiles, team: share_out(profiles, team, weights, slack), from_arrow_schema(matching.QUOTAS)
     )
 

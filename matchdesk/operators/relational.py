@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from matchdesk.sources.scratch import materialize
@@ -27,6 +27,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Group two frames side by side. Their columns are renamed in place, since Spark rejects any that they share."""
+    left_groups, right_groups = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return left_groups.cogroup(right_groups)
+
+
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row ``summary`` to every row, through one scalar subquery."""
     packed = summary.selectExpr("struct(*)").scalar()

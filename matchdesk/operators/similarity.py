@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchdesk.operators.relational import cogroup
 from matchdesk.sources.scratch import materialize, materialize_counted, materialize_lookup
 
 # The task functions travel with the tasks, so executors do not need the package installed.
@@ -91,8 +92,8 @@ def _search(seekers: DataFrame, residents: DataFrame, keys: list[str], k: int) -
         found = pa.table({"agent_id": own_ids[own], "neighbour_id": other_ids[other], "similarity": similarity[own, other]})
         return found.filter(pc.field("similarity") >= 0)
 
-    grouped = (side.toDF(*side.columns).groupBy(*keys) for side in (seekers, residents))
-    return next(grouped).cogroup(next(grouped)).applyInArrow(search, "agent_id bigint, neighbour_id bigint, similarity double")
+    schema = "agent_id bigint, neighbour_id bigint, similarity double"
+    return cogroup(seekers, residents, keys).applyInArrow(search, schema)
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchdesk.config import BASELINE_POINTS, DIMENSIONS, STANDARD_WEIGHTS, Request, Weights
+from matchdesk.config import BASELINE_POINTS, DIMENSIONS, OVERALL, STANDARD_WEIGHTS, Request, Weights
 from matchdesk.functions.arithmetic import mean_or_zero, percentage, share_of_maxima
 from matchdesk.functions.text import agent_name
 from matchdesk.functions.times import quarter_start
 from matchdesk.operators.relational import join_null_safe, number_rows, with_summary
+from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import (
     best_first,
     with_baseline_from_maxima,
@@ -34,8 +35,23 @@ _WIDE_MEASURES = [prefix + measure for prefix in _PREFIXES for measure in _COUNT
 def rank_for_request(history: History, request: Request, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Every agent with the five sub-scores, the final score and a rank, best first."""
     figures = materialize(_with_roster(_request_tallies(history, request), history.agents))
-    scored = with_rounded_scores(_score(figures, weights))
-    named = scored.withColumn("customer_name", F.lit(request.customer_name).cast("string"))
+    return _ranked(_score(figures, weights), request)
+
+
+def rank_from_stats(
+    stats: DataFrame, agents: DataFrame, request: Request, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
+    """The same ranking from a stored snapshot, of which only the overall rows and the four requested values are read."""
+    values = {dimension.name: F.lit(getattr(request, dimension.name)).cast("string") for dimension in DIMENSIONS}
+    is_needed = F.col("dimension") == OVERALL
+    for name, value in values.items():
+        is_needed |= (F.col("dimension") == name) & (F.col("dimension_value") == value)
+    book = Scorebook.from_snapshot(stats.where(is_needed), agents)
+    return _ranked(book.score(book.cards.withColumns(values), weights), request)
+
+
+def _ranked(scored: DataFrame, request: Request) -> DataFrame:
+    named = with_rounded_scores(scored).withColumn("customer_name", F.lit(request.customer_name).cast("string"))
     return number_rows(named.select(*RANKING_COLUMNS[1:]), best_first(), "agent_rank").select(*RANKING_COLUMNS)
 
 

@@ -14,9 +14,24 @@ from matchdesk.operators.single_request import rank_for_request
 from matchdesk.operators.stats import register_views
 from matchdesk.schemas import AGENTS, ASSIGNMENTS, BASE_TABLES, BOOKINGS, REQUESTS, SCRIPT_LINES
 from matchdesk.sources.scratch import in_parallel, materialize, output_dir
-from matchdesk.sources.scripts import tuple_fields
+from matchdesk.sources.scripts import read_script_files, tuple_fields
 from matchdesk.sources.store import StoredTable
-from matchdesk.sources.tables import History, read_checked, read_history, read_table
+from matchdesk.sources.tables import History, read_checked, read_history, read_table, table_path
+
+
+def import_scripts(
+    spark: SparkSession,
+    data_dir: str,
+    agents: str | None = None,
+    assignments: str | None = None,
+    bookings: str | None = None,
+) -> DataFrame:
+    """Create the ``script_lines`` input table from SQL script files, given per table as a file, folder or glob."""
+    paths = {table.name: path for table, path in zip(BASE_TABLES, (agents, assignments, bookings)) if path}
+    if not paths:
+        raise ValueError("Name the scripts of at least one table.")
+    read_script_files(spark, paths).write.parquet(table_path(data_dir, SCRIPT_LINES))
+    return read_table(spark, data_dir, SCRIPT_LINES)
 
 
 def scripts_to_ranking(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchdesk.config import COMPONENT_SCORES, EXAMPLE_REQUEST, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
 from matchdesk.functions.text import exceeds_limits
-from matchdesk.operators import availability, capacity, recording, shortlist
+from matchdesk.operators import availability, capacity, recording, serving, shortlist
 from matchdesk.operators.facts import ignoring_case_and_accents
 from matchdesk.operators.grid import rank_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests, profile_demand
 from matchdesk.operators.scorebook import Scorebook, read_scorebook
 from matchdesk.operators.scoring import with_rounded_scores
-from matchdesk.operators.single_request import rank_for_request
+from matchdesk.operators.single_request import rank_for_request, rank_from_stats
 from matchdesk.schemas import AGENT_ABSENCES, ASSIGNMENTS
 from matchdesk.sources.scratch import in_parallel, output_dir
 from matchdesk.sources.store import StoredTable
@@ -26,6 +26,19 @@ def rank_agents(
     return rank_for_request(read_history(spark, data_dir), request, weights)
 
 
+def rank_from_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    request: Request = EXAMPLE_REQUEST,
+    weights: Weights = STANDARD_WEIGHTS,
+) -> DataFrame:
+    """Rank all agents for one customer from stored statistics. Only the first call on a target reads history."""
+    target = output_dir(spark, target)
+    release = serving.latest_release(spark, target) or serving.publish_release(read_history(spark, data_dir), target)
+    return rank_from_stats(release.stats, release.agents, request, weights)
+
+
 def rank_request_profiles(
     spark: SparkSession, data_dir: str, target: str | None = None, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
@@ -33,7 +46,7 @@ def rank_request_profiles(
     demand = profile_demand(read_requests(spark, data_dir))
     ranked = rank_all(read_scorebook(spark, data_dir), demand, [*demand.columns, *COMPONENT_SCORES.values()], weights)
     rankings = with_rounded_scores(ranked).select(*demand.columns, "agent_rank", "agent_id", *SCORE_COLUMNS)
-    return StoredTable(spark, f"{output_dir(spark, target)}/profile_rankings").replace(rankings)
+    return serving.rankings_table(spark, output_dir(spark, target)).replace(rankings)
 
 
 def best_agents(

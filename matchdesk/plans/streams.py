@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchdesk.operators.serving import publish_release
 from matchdesk.operators.shortlist import RANKING_COLUMNS
 from matchdesk.schemas import ASSIGNMENTS, BASE_TABLES, BOOKINGS, REQUESTS
 from matchdesk.sources.scratch import output_dir
 from matchdesk.sources.tables import History, read_history, read_table
-from matchdesk.streaming.answers import answer_requests, publish_for_serving
+from matchdesk.streaming.answers import answer_requests
 from matchdesk.streaming.demand import track_demand
 from matchdesk.streaming.live import answer_live, track_booking_changes
 from matchdesk.streaming.outcomes import track_outcomes
@@ -22,7 +23,7 @@ def stream_best_agents(
 ) -> DataFrame:
     """Publish a snapshot of the current history, then answer arriving requests with their ``k`` best agents."""
     target = output_dir(spark, target)
-    publish_for_serving(read_history(spark, data_dir), target)
+    publish_release(read_history(spark, data_dir), target)
     answers = answer_requests(read_stream(spark, data_dir, REQUESTS, pace), target, k, pace)
     return answers.select("request_id", *RANKING_COLUMNS)
 

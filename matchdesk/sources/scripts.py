@@ -32,7 +32,7 @@ def read_script_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
         spark.read.text(str(path), lineSep="\n").select(
             F.lit(table).alias("target_table"),
             F.col("_metadata.file_path"),
-            F.col("_metadata.file_name").alias("script_name"),
+            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS script_name"),
             F.col("_metadata.file_block_start"),
             F.monotonically_increasing_id().alias("order_in_block"),
             F.col("value").alias("line_text"),

@@ -10,12 +10,11 @@ from matchdesk.config import PROFILE, SCORE_COLUMNS
 from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scorebook import Scorebook
+from matchdesk.operators.serving import latest_release
 from matchdesk.operators.shortlist import RANKING_COLUMNS, answer, top_agents
-from matchdesk.operators.stats import snapshot, snapshot_table
-from matchdesk.schemas import AGENTS, ID, INT, TEXT, struct
+from matchdesk.schemas import ID, INT, TEXT, struct
 from matchdesk.sources.scratch import materialize_counted
 from matchdesk.sources.store import StoredTable
-from matchdesk.sources.tables import History
 from matchdesk.streaming.keyed_table import KeyedTable
 from matchdesk.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
 
@@ -36,30 +35,20 @@ def answers_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/answers", _ANSWER_SCHEMA)
 
 
-def publish_for_serving(history: History, target: str, version: int | None = None) -> None:
-    """Publish a snapshot together with the roster that it was taken for. An existing ``version`` is left alone."""
-    spark = history.agents.sparkSession
-    snapshots, rosters = snapshot_table(spark, target), _rosters(spark, target)
-    version = version or max(snapshots.latest(), rosters.latest()) + 1
-    rosters.replace(history.agents, version)
-    snapshots.replace(snapshot(history), version, partition_by=["dimension"])
-
-
 def answer_requests(requests: DataFrame, target: str, k: int, pace: Pace = CATCH_UP) -> DataFrame:
     """Append each streamed request's ``k`` best agents to the stored answers, once, and return all answers.
 
-    A run uses the newest snapshot in ``target`` at its start. To move to fresher statistics, stop
-    it, publish another snapshot and run it again: it resumes where it stopped. Shortlists are stored
+    A run uses the newest release in ``target`` at its start. To move to fresher statistics, stop
+    it, publish another release and run it again: it resumes where it stopped. Shortlists are stored
     per profile, so only a profile that is new to the snapshot costs a search.
     """
     spark = requests.sparkSession
-    snapshots, answers = snapshot_table(spark, target), answers_table(spark, target)
-    current = snapshots.latest()
-    if not current or _rosters(spark, target).latest() < current:
-        raise FileNotFoundError(f"No snapshot has been published for serving in {target}")
-    book = Scorebook.from_snapshot(snapshots.read(current), _rosters(spark, target).read(current))
+    release, answers = latest_release(spark, target), answers_table(spark, target)
+    if release is None:
+        raise FileNotFoundError(f"No snapshot has been released in {target}")
+    book = Scorebook.from_snapshot(release.stats, release.agents)
     shortlists = KeyedTable(
-        spark, f"{target}/shortlists/snapshot-{current}-top-{k}", _SHORTLIST_SCHEMA, [*PROFILE, "agent_rank"]
+        spark, f"{target}/shortlists/snapshot-{release.version}-top-{k}", _SHORTLIST_SCHEMA, [*PROFILE, "agent_rank"]
     )
 
     def handle(batch: DataFrame, version: int) -> None:
@@ -68,11 +57,7 @@ def answer_requests(requests: DataFrame, target: str, k: int, pace: Pace = CATCH
         if count:
             shortlists.update(version, top_agents(book, new_profiles, k))
         answered = answer(batch, shortlists.read()).select("request_id", *RANKING_COLUMNS)
-        answers.append(answered.withColumn("snapshot_version", F.lit(current)), version)
+        answers.append(answered.withColumn("snapshot_version", F.lit(release.version)), version)
 
     run_stream(first_deliveries(requests), handle, f"{target}/progress/answers", pace)
     return answers.read()
-
-
-def _rosters(spark: SparkSession, target: str) -> StoredTable:
-    return StoredTable(spark, f"{target}/snapshot_roster", AGENTS.schema)

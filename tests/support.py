@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from matchdesk import schemas
+from matchdesk import StoredTable, schemas
 
 TABLES = {
     table.name: table
@@ -44,6 +47,22 @@ def write_tables(data_dir: str | Path, **tables: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+@contextmanager
+def stopping_at(path: Path, after_publishing: bool = False) -> Iterator[None]:
+    """Make the enclosed job fail just before, or just after, it publishes a version of the table at ``path``."""
+    publish = StoredTable._publish
+
+    def publish_or_stop(table: StoredTable, *arguments):
+        if table.path != str(path):
+            return publish(table, *arguments)
+        if after_publishing:
+            publish(table, *arguments)
+        raise OSError("stopped by the test")
+
+    with patch.object(StoredTable, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with every input table as a view."""
     with duckdb.connect() as connection:
