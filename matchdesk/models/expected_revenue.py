@@ -9,11 +9,11 @@ from matchdesk.config import PROFILE
 from matchdesk.models.conversion import KNACKS, SKILL, ConversionModel, probability
 from matchdesk.models.effects import add_effects, coefficients
 from matchdesk.models.revenue import RevenueModel
-from matchdesk.operators.relational import union_all
+from matchdesk.operators.relational import join_null_safe, union_all
 from matchdesk.operators.search import AgentSearch
-from matchdesk.sources.scratch import materialize, materialize_counted, materialize_measured
+from matchdesk.sources.scratch import materialize, materialize_counted, materialize_lookup
 
-_GRADE_WIDTH = 0.25
+_GRADE_WIDTH = 0.5
 
 
 def top_earners(
@@ -25,13 +25,8 @@ def top_earners(
     they are expected to bring in. That share depends on how easy the request is. Profiles are
     therefore graded by their log-odds, and the search gets one set of ceilings per grade.
     """
-    graded, seen = materialize_measured(
-        revenue.with_request_value(conversion.with_request_odds(profiles)).selectExpr(
-            "*", f"int(ceil(log_odds / {_GRADE_WIDTH}D)) AS variant"
-        ),
-        easiest="coalesce(max(variant), 0)",
-        hardest="coalesce(min(variant), 0)",
-    )
+    valued = revenue.with_request_value(conversion.with_request_odds(profiles))
+    graded = materialize(valued.selectExpr("*", f"int(ceil(log_odds / {_GRADE_WIDTH}D)) AS variant"))
     destination_knack, *other_knacks = KNACKS
     headroom = conversion.effects.groupBy("agent_id").agg(
         F.expr(" + ".join(f"greatest(max(effect) FILTER (WHERE term = '{t.name}'), 0)" for t in other_knacks)).alias("headroom")
@@ -41,9 +36,12 @@ def top_earners(
     cards, agent_count = materialize_counted(roster.join(headroom, "agent_id", "left").fillna(0, ["headroom"]))
 
     listed = coefficients(conversion.effects, destination_knack).where("destination IS NOT NULL")
-    listings = materialize(union_all([cards.join(listed, "agent_id"), cards]))
+    listings = materialize(union_all([cards.join(listed, "agent_id"), cards]).repartition("agent_id"))
+    in_demand = materialize_lookup(
+        union_all([graded.select("variant", "destination"), graded.select("variant")]).distinct()
+    )
     usual = f"variant * {_GRADE_WIDTH}D + skill + coalesce({destination_knack.name}, 0)"
-    entries = listings.selectExpr("*", f"explode(sequence({seen['hardest']}, {seen['easiest']})) AS variant").selectExpr(
+    entries = join_null_safe(listings, in_demand, ["destination"]).selectExpr(
         "variant",
         "destination AS list_name",
         "agent_id",

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 _LANE_REQUESTS = 500_000
 _AUCTION_SLACK = 0.005
+# Parts are hashed to tasks; spare tasks make it rare for two to share one.
+_TASKS_PER_PART = 3
 
 
 def serve_in_order(
@@ -64,10 +66,10 @@ def _team_rows(book: Scorebook, members: DataFrame) -> DataFrame:
     return union_all([baselines, members.select("part", "agent_id").join(earned, "agent_id")])
 
 
-def _serve(queue: DataFrame, team: DataFrame) -> DataFrame:
+def _serve(queue: DataFrame, team: DataFrame, parts: int) -> DataFrame:
     serve_queue, weights = matching.serve_queue, asdict(STANDARD_WEIGHTS)
     tasks = queue.select("part", "day_start", "position", "request_id", "depth", *PROFILE)
-    return cogroup(tasks, team, ["part"]).applyInArrow(
+    return cogroup(tasks, team, ["part"], _TASKS_PER_PART * parts).applyInArrow(
         lambda requests, members: serve_queue(requests, members, weights), from_arrow_schema(matching.SERVED)
     )
 
@@ -77,7 +79,7 @@ def _serve_whole_days(book: Scorebook, queue: DataFrame, capacity: int, request_
     lanes = max(queue.sparkSession.sparkContext.defaultParallelism, math.ceil(request_count / _LANE_REQUESTS))
     lane = f"((day_start - 1) * {lanes}) div {max(1, request_count)}"
     members = book.cards.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS part", f"{capacity}L AS room")
-    return _serve(queue.selectExpr("*", f"{lane} AS part", f"{book.size}L AS depth"), _team_rows(book, members))
+    return _serve(queue.selectExpr("*", f"{lane} AS part", f"{book.size}L AS depth"), _team_rows(book, members), lanes)
 
 
 def _serve_in_waves(book: Scorebook, queue: DataFrame, capacity: int, wave_size: int) -> DataFrame:
@@ -85,7 +87,7 @@ def _serve_in_waves(book: Scorebook, queue: DataFrame, capacity: int, wave_size:
     ranking = materialize(rank_all(book, distinct_profiles(waiting), PROFILE))
     served = waiting.selectExpr("request_id", "part", *PROFILE, "bigint(NULL) AS agent_id").limit(0)
     while left:
-        heads = waiting.groupBy("part").agg(F.min("position").alias("head"))
+        heads, days = materialize_counted(waiting.groupBy("part").agg(F.min("position").alias("head")))
         wave = materialize(waiting.join(heads, "part").where(f"position < head + {wave_size}"))
         taken = materialize(served.groupBy("part", "agent_id").agg(F.count("*").alias("taken")))
         front = _front_runners(wave, ranking, taken.where(f"taken = {capacity}"), wave_size)
@@ -100,7 +102,7 @@ def _serve_in_waves(book: Scorebook, queue: DataFrame, capacity: int, wave_size:
         wanted = wave.select(stack_dimensions(with_overall=True)).distinct()
         team = join_null_safe(_team_rows(book, members), wanted, VALUE_KEY, "left_semi")
         depths = front.groupBy("part", *PROFILE).agg(F.count("*").alias("depth"))
-        chosen = materialize(_serve(join_null_safe(wave, depths, ["part", *PROFILE]), team))
+        chosen = materialize(_serve(join_null_safe(wave, depths, ["part", *PROFILE]), team, days))
 
         served = materialize(served.unionByName(chosen.join(wave, "request_id").select(*served.columns)))
         waiting, left = materialize_counted(waiting.join(chosen, "request_id", "left_anti"))
@@ -127,7 +129,7 @@ def spread_backlog(
     book: Scorebook,
     requests: DataFrame,
     tolerance: float = 0.05,
-    team_sizes: tuple[int, ...] = (128, 512, 2048),
+    team_sizes: tuple[int, ...] = (256, 1024, 4096),
     max_task_requests: int = 20_000,
 ) -> DataFrame:
     """Give every request an agent who has a score, at most a fifth more than an even share each.
@@ -159,7 +161,7 @@ def spread_backlog(
         members = agents.selectExpr("*", f"explode(sequence(0, {shifts - 1})) AS shift").selectExpr(
             "*", f"(seat - 1) % {teams} * {shifts} + shift AS part", f"({limit + shifts - 1} - shift) div {shifts} AS room"
         )
-        quotas = materialize(_solve_parts(book, dealt, members))
+        quotas = materialize(_solve_parts(book, dealt, members, teams * shifts))
         gap = _proven_gap(book, backlog, agents, quotas, limit)
         if gap <= tolerance or teams == 1:
             break
@@ -167,12 +169,12 @@ def spread_backlog(
     return _hand_out(dealt, quotas)
 
 
-def _solve_parts(book: Scorebook, dealt: DataFrame, members: DataFrame) -> DataFrame:
+def _solve_parts(book: Scorebook, dealt: DataFrame, members: DataFrame, parts: int) -> DataFrame:
     share_out, weights, slack = matching.share_out, asdict(STANDARD_WEIGHTS), _AUCTION_SLACK
     demand = dealt.groupBy("part", *PROFILE).agg(
         F.count("*").alias("request_count"), F.min("position").alias("profile_id")
     )
-    return cogroup(demand, _team_rows(book, members), ["part"]).applyInArrow(
+    return cogroup(demand, _team_rows(book, members), ["part"], _TASKS_PER_PART * parts).applyInArrow(
         lambda profiles, team: share_out(profiles, team, weights, slack), from_arrow_schema(matching.QUOTAS)
     )
 

@@ -20,7 +20,7 @@ from matchdesk.operators.scoring import best_first
 from matchdesk.sources.scratch import materialize_counted
 
 TILE_AGENTS = 25_000
-TILE_ROWS = 100
+TILE_ROWS = 112
 
 
 def with_every_agent(rows: DataFrame, agents: DataFrame, agent_count: int, tile_agents: int = TILE_AGENTS) -> DataFrame:
@@ -28,6 +28,10 @@ def with_every_agent(rows: DataFrame, agents: DataFrame, agent_count: int, tile_
     rows, row_count = materialize_counted(rows.withColumn("row_id", F.monotonically_increasing_id()))
     blocks = max(1, math.ceil(agent_count / tile_agents))
     pages = max(1, math.ceil(row_count / TILE_ROWS))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if pages > cores:
+        # Tiles take about equally long, so a last wave of only a few would leave most cores idle.
+        pages = math.ceil(pages / cores) * cores
     page, block = f"int(pmod(hash(row_id), {pages}))", f"int(pmod(hash(agent_id), {blocks}))"
     last_tile = pages * blocks - 1
     left = rows.selectExpr("*", f"explode(sequence({page} * {blocks}, ({page} + 1) * {blocks} - 1)) AS tile")

@@ -150,8 +150,10 @@ def ranks_of(book: Scorebook, pairs: DataFrame) -> DataFrame:
             *PROFILE, "final_score AS bar", "struct(final_score, rating, years_of_service, agent_id) AS own"
         ),
         unscored="count(*) - count(bar)",
+        lowest="coalesce(min(bar), 0)",
+        highest="coalesce(max(bar), 0)",
     )
-    rivals = agent_search(book).reaching(with_weights(own, [STANDARD_WEIGHTS]))
+    rivals = agent_search(book).reaching(with_weights(own, [STANDARD_WEIGHTS]), measured["lowest"], measured["highest"])
     ranks = rivals.groupBy(*PROFILE).agg((F.count_if(ranks_before("own")) + 1).alias("agent_rank"))
     if not measured["unscored"]:
         return ranks

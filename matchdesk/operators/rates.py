@@ -17,8 +17,7 @@ from matchdesk.operators.tallies import (
     VALUE_KEY,
     assignment_tallies,
     booking_tallies,
-    by_dimension,
-    profile_tallies,
+    dimension_tallies,
     sums,
     total,
 )
@@ -81,7 +80,7 @@ def recency_weighted(assignments: DataFrame, bookings: DataFrame, as_of: date, h
 
 def smoothed(assignments: DataFrame, bookings: DataFrame, prior_attempts: float) -> DataFrame:
     """Each dimension rate, as if the agent had ``prior_attempts`` more attempts at the value's pooled rate."""
-    tallies = total(by_dimension(profile_tallies(assignments, bookings), with_overall=False), *STATS_KEY)
+    tallies = total(dimension_tallies(assignments, bookings, with_overall=False), *STATS_KEY)
     cells = materialize(tallies.select(*STATS_KEY, "attempts", "confirmed"))
     pooled = cells.groupBy(*VALUE_KEY).agg(F.expr("100 * sum(confirmed) / sum(attempts) AS pooled_rate"))
     return join_null_safe(cells, materialize_lookup(pooled), VALUE_KEY).selectExpr(
@@ -92,25 +91,26 @@ def smoothed(assignments: DataFrame, bookings: DataFrame, prior_attempts: float)
 def mix_adjusted(history: History, iterations: int) -> DataFrame:
     """Each agent's rate on the company's mix of destinations.
 
-    Conversions are fitted as attempts times an agent factor times a destination factor, by
+    Conversions are fitted as attempts times the agent's skill times the destination's ease, by
     iterative proportional fitting on the per-agent, per-destination counts.
     """
     stats = dimension_stats(history.assignments, history.bookings, DESTINATION).where("destination IS NOT NULL")
-    cells = materialize(
-        stats.join(history.agents.select("agent_id"), "agent_id").select("agent_id", "destination", "attempts", "confirmed")
-    )
-    counts = sums(["attempts", "confirmed"])
-    factor = F.expr("coalesce(try_divide(sum(confirmed), sum(attempts * factor)), 0) AS factor")
-
-    def refit(key: str, other_key: str, others: DataFrame) -> DataFrame:
-        return cells.join(others.select(other_key, "factor"), other_key).groupBy(key).agg(*counts, factor)
-
-    agents = cells.selectExpr("*", "1D AS factor").groupBy("agent_id").agg(*counts, factor)
-    destinations = materialize_lookup(refit("destination", "agent_id", agents))
-    for _ in range(iterations - 1):
-        agents = refit("agent_id", "destination", destinations)
-        destinations = materialize_lookup(refit("destination", "agent_id", agents))
-    usual_mix = destinations.selectExpr("sum(attempts * factor) / sum(attempts) AS usual_factor")
-    return with_summary(agents, usual_mix).selectExpr(
-        "agent_id", "attempts", "confirmed", "100 * factor * usual_factor AS adjusted_rate"
+    on_roster = stats.select("agent_id", "destination", "attempts", "confirmed").join(history.agents, "agent_id", "semi")
+    # Caching keeps the partitioning, so no iteration shuffles the cells. A lost block is re-read from the checkpoint.
+    cells = materialize(on_roster).repartition("agent_id").persist()
+    own = "OVER (PARTITION BY agent_id)"
+    skill = f"coalesce(try_divide(sum(confirmed) {own}, sum(attempts * ease) {own}), 0) AS skill"
+    ease = "coalesce(try_divide(sum(confirmed), sum(attempts * skill)), 0) AS ease"
+    try:
+        fitted = cells.selectExpr("*", "1D AS ease").selectExpr("*", skill)
+        for _ in range(iterations - 1):
+            destinations = materialize_lookup(fitted.groupBy("destination").agg(F.expr(ease)))
+            fitted = cells.join(destinations, "destination").selectExpr("*", skill)
+        fitted = materialize(fitted)
+    finally:
+        cells.unpersist()
+    destinations = fitted.groupBy("destination").agg(F.expr(ease), *sums(["attempts"]))
+    agents = fitted.groupBy("agent_id", "skill").agg(*sums(["attempts", "confirmed"]))
+    return with_summary(agents, destinations.selectExpr("sum(attempts * ease) / sum(attempts) AS usual_ease")).selectExpr(
+        "agent_id", "attempts", "confirmed", "100 * skill * usual_ease AS adjusted_rate"
     )

@@ -27,9 +27,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
-    """Group two frames side by side. Their columns are renamed in place, since Spark rejects any that they share."""
-    left_groups, right_groups = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> PandasCogroupedOps:
+    """Group two frames side by side, in a set number of tasks: Spark would size them by bytes, not by work."""
+    # Spark rejects columns that both sides got from the same frame, so each side gets its own.
+    sides = (side.toDF(*side.columns).repartition(tasks, *keys) for side in (left, right))
+    left_groups, right_groups = (side.groupBy(*keys) for side in sides)
     return left_groups.cogroup(right_groups)
 
 

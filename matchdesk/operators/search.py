@@ -20,23 +20,17 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchdesk.config import PROFILE
 from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.scoring import best_first
-from matchdesk.sources.scratch import materialize
+from matchdesk.sources.scratch import materialize_measured
 
 _SPARE_SEEDS = 12
 _AGENTS_PER_LANE = 50_000
-
-# "Ceiling reaches the bar" becomes an equi-join on score bands. Scores outside 0 to 150 share the end bands.
-_BAND_WIDTH, _TOP_BAND = 5, 30
-
-
-def _band(score: str) -> str:
-    return f"int(least(greatest(floor({score} / {_BAND_WIDTH}), 0), {_TOP_BAND}))"
+_BANDS = 8
 
 
 @dataclass(frozen=True)
@@ -63,23 +57,42 @@ class AgentSearch:
         by_promise = Window.partitionBy("variant", "list_name").orderBy(*best_first("promise"))
         seeds = self.entries.withColumn("place", F.row_number().over(by_promise)).where(f"place <= {k + _SPARE_SEEDS}")
         seeded = join_null_safe(_with_lists(profiles), seeds.drop("place"), ["variant", "list_name"])
-        leaders = materialize(_keep_best(self._score_once(seeded), k))
-        # A profile without a scored k-th leader has already seen every agent who has a score.
+        leaders, kth = materialize_measured(
+            _keep_best(self._score_once(seeded), k),
+            lowest=f"min(if(agent_rank = {k}, final_score + {margin}D, NULL))",
+            highest=f"max(if(agent_rank = {k}, final_score + {margin}D, NULL))",
+        )
+        # Without a k-th leader who has a score, the seeds already held every agent who has one.
+        if kth["lowest"] is None:
+            return leaders
         bars = leaders.where(f"agent_rank = {k}").selectExpr(*profiles.columns, f"final_score + {margin}D AS bar")
-        challengers = self.reaching(bars).drop("bar")
-        return _keep_best(leaders.drop("agent_rank").unionByName(challengers), k)
-
-    def reaching(self, bars: DataFrame) -> DataFrame:
-        """For each row of ``bars``, every agent whose score for its profile is at least its ``bar``."""
+        contenders = self.reaching(bars, **kth)
+        if margin:
+            # Leaders who reach the bar have just been found again; with a margin, some do not.
+            with_bar = leaders.withColumn("bar", F.min("final_score").over(_per_profile()) + margin)
+            contenders = contenders.unionByName(with_bar.where("final_score < bar").drop("agent_rank"))
+        return _keep_best(contenders.drop("bar"), k)
+
+    def reaching(self, bars: DataFrame, lowest: float, highest: float) -> DataFrame:
+        """For each row of ``bars``, every agent who scores at least its ``bar``, which lies in the given range.
+
+        The range is cut into bands, so that "the ceiling reaches the bar" becomes an equi-join.
+        Lanes split a band's agents over several tasks.
+        """
+        width = (highest - lowest) / _BANDS or 1.0
         lanes = max(1, math.ceil(self.agent_count / _AGENTS_PER_LANE))
-        entries = self.entries.selectExpr("*", f"{_band('ceiling')} AS band", f"pmod(hash(agent_id), {lanes}) AS lane")
-        probes = (
-            _with_lists(bars.where("bar IS NOT NULL"))
-            .selectExpr("*", f"explode(sequence({_band('bar')}, {_TOP_BAND})) AS band")
-            .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+
+        def band(score: str) -> str:
+            return f"int(least(({score} - {lowest!r}D) / {width!r}D, {_BANDS}))"
+
+        entries = self.entries.where(f"ceiling >= {lowest!r}D").selectExpr(
+            "*", f"{band('ceiling')} * {lanes} + pmod(hash(agent_id), {lanes}) AS slot"
+        )
+        probes = _with_lists(bars.where("bar IS NOT NULL")).selectExpr(
+            "*", f"explode(sequence({band('bar')} * {lanes}, {(_BANDS + 1) * lanes - 1})) AS slot"
         )
-        candidates = join_null_safe(probes, entries, ["variant", "list_name", "band", "lane"]).where("ceiling >= bar")
-        return self._score_once(candidates.drop("band", "lane")).where("final_score >= bar")
+        candidates = join_null_safe(probes, entries, ["variant", "list_name", "slot"]).where("ceiling >= bar")
+        return self._score_once(candidates.drop("slot")).where("final_score >= bar")
 
     def _score_once(self, candidates: DataFrame) -> DataFrame:
         """Score candidates, dropping the general entry of an agent who is in the destination's own list."""
@@ -91,9 +104,11 @@ def _with_lists(profiles: DataFrame) -> DataFrame:
     return profiles.selectExpr("*", "explode(array_distinct(array(destination, NULL))) AS list_name")
 
 
+def _per_profile() -> WindowSpec:
+    return Window.partitionBy(*PROFILE, "variant")
+
+
 def _keep_best(scored: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` distinct agents per profile. Spark applies the limit in each task before it shuffles."""
-    order = Window.partitionBy("variant", *PROFILE).orderBy(*best_first())
-    best = scored.withColumn("agent_rank", F.dense_rank().over(order)).where(f"agent_rank <= {k}")
-    once = best.withColumn("previous", F.lag("agent_id").over(order)).where("NOT previous <=> agent_id")
-    return once.drop("previous").withColumn("agent_rank", F.expr("bigint(agent_rank)"))
+    """The first ``k`` agents per profile. Spark applies the limit in each task before it shuffles."""
+    ranked = scored.withColumn("agent_rank", F.row_number().over(_per_profile().orderBy(*best_first())))
+    return ranked.where(f"agent_rank <= {k}").withColumn("agent_rank", F.expr("bigint(agent_rank)"))

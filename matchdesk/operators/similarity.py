@@ -41,7 +41,9 @@ def nearest_colleagues(experience: DataFrame, k: int, tolerance: float, cell_siz
     )
     pivot_count = min(_MAX_PIVOTS, max(1, math.ceil(count / cell_size)))
     chosen = vectors.orderBy(F.xxhash64("agent_id"), "agent_id").limit(pivot_count).toArrow()
-    pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
+    context = vectors.sparkSession.sparkContext
+    pivots = context.broadcast(chosen)
+    tasks = max(min(pivot_count, context.defaultParallelism), math.ceil(count / _VISITORS_PER_TASK))
 
     def with_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _small_batches(batches):
@@ -57,7 +59,7 @@ def nearest_colleagues(experience: DataFrame, k: int, tolerance: float, cell_siz
     # A crowded cell, such as one of many identical vectors, is dealt into shards of bounded size.
     shards = materialize_lookup(placed.groupBy("cell").agg(F.expr(f"ceil(count(*) / {4 * cell_size}) AS shards")))
     residents = placed.join(shards, "cell").selectExpr(*placed.columns, "pmod(hash(agent_id), shards) AS shard")
-    at_home = materialize(_search(residents, residents, ["cell", "shard"], k))
+    at_home = materialize(_search(residents, residents, ["cell", "shard"], k, tasks))
 
     bars = at_home.groupBy("agent_id").agg(F.expr(f"if(count(*) = {k}, min(similarity) + {tolerance}D, -1) AS bar"))
     unsettled = residents.join(bars, "agent_id", "left").fillna(-1, ["bar"]).where("bar < 1")
@@ -74,6 +76,7 @@ def nearest_colleagues(experience: DataFrame, k: int, tolerance: float, cell_siz
         residents.join(turns, ["cell", "shard"]).selectExpr("*", "explode(sequence(0, turns - 1)) AS turn"),
         ["cell", "shard", "turn"],
         k,
+        tasks,
     )
 
     order = Window.partitionBy("agent_id").orderBy(F.desc("similarity"), "neighbour_id")
@@ -81,7 +84,7 @@ def nearest_colleagues(experience: DataFrame, k: int, tolerance: float, cell_siz
     return ranked.selectExpr("agent_id", "bigint(place) AS neighbour_rank", "neighbour_id", "similarity")
 
 
-def _search(seekers: DataFrame, residents: DataFrame, keys: list[str], k: int) -> DataFrame:
+def _search(seekers: DataFrame, residents: DataFrame, keys: list[str], k: int, tasks: int) -> DataFrame:
     """Each seeker's ``k`` most similar residents within the same group."""
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -93,7 +96,7 @@ def _search(seekers: DataFrame, residents: DataFrame, keys: list[str], k: int) -
         return found.filter(pc.field("similarity") >= 0)
 
     schema = "agent_id bigint, neighbour_id bigint, similarity double"
-    return cogroup(seekers, residents, keys).applyInArrow(search, schema)
+    return cogroup(seekers, residents, keys, tasks).applyInArrow(search, schema)
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,7 @@ from matchdesk.operators.tallies import (
     STATS_KEY,
     assignment_tallies,
     booking_columns,
-    by_dimension,
-    profile_tallies,
+    dimension_tallies,
     sums,
     total,
     with_rates,
@@ -79,8 +78,7 @@ def snapshot_from_tallies(tallies: DataFrame, agents: DataFrame) -> DataFrame:
 
 def snapshot(history: History) -> DataFrame:
     """All five sets of statistics in one long table, from one pass over the history."""
-    tallies = profile_tallies(history.assignments, history.bookings, keep_unbooked=True)
-    return snapshot_from_tallies(by_dimension(tallies), history.agents)
+    return snapshot_from_tallies(dimension_tallies(history.assignments, history.bookings), history.agents)
 
 
 def snapshot_table(spark: SparkSession, target: str) -> StoredTable:

@@ -1,8 +1,7 @@
 """Additive counts of booking outcomes, from which every statistic is derived.
 
-Tallies can be summed and subtracted in any order, so they can be combined before each shuffle
-and kept current by adding differences. Bookings are tallied per assignment before they meet the
-assignments: an assignment with very many bookings reaches the join as a handful of rows.
+Tallies can be summed and subtracted in any order, so they can be combined before any shuffle and
+kept current by adding differences.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from pyspark.sql.types import DecimalType
 from matchdesk.config import DIMENSIONS, OVERALL, Dimension
 from matchdesk.functions.arithmetic import mean_or_zero, percentage
 from matchdesk.functions.outcomes import confirmed_revenue, is_cancelled, is_confirmed
+from matchdesk.operators.skew import gather_by, hot_keys
+from matchdesk.sources.scratch import in_parallel
 
 # ``sales`` counts the confirmed bookings that have a revenue, and ``revenue`` sums it.
 MEASURES = ("attempts", "confirmed", "cancelled", "sales", "revenue")
@@ -61,7 +62,7 @@ def booking_tallies(bookings: DataFrame) -> DataFrame:
 
 
 def with_outcomes(assignments: DataFrame, outcomes: DataFrame, keep_unbooked: bool) -> DataFrame:
-    """Join assignments to the summed tallies of their bookings.
+    """Join assignments to the tallies of their bookings.
 
     With ``keep_unbooked``, an assignment without bookings stays as one failed attempt, and its
     ``is_booked`` is false.
@@ -72,10 +73,23 @@ def with_outcomes(assignments: DataFrame, outcomes: DataFrame, keep_unbooked: bo
 
 
 def assignment_tallies(
-    assignments: DataFrame, bookings: DataFrame, split_by: Sequence[str] = (), keep_unbooked: bool = False
+    assignments: DataFrame,
+    bookings: DataFrame,
+    split_by: Sequence[str] = (),
+    keep_unbooked: bool = False,
+    combine_first: bool | None = None,
 ) -> DataFrame:
-    """Assignments with the tallies of their bookings, one row per combination of ``split_by`` booking columns."""
-    return with_outcomes(assignments, total(booking_tallies(bookings), "assignment_id", *split_by), keep_unbooked)
+    """Assignments with the tallies of their bookings, which keep the booking columns ``split_by``.
+
+    With ``combine_first``, an assignment with very many bookings reaches the join as a handful of
+    rows. That is free without ``split_by``. With it, it costs another shuffle, so by default it is
+    done only if there is such an assignment.
+    """
+    if combine_first is None:
+        combine_first = not split_by or bool(hot_keys(bookings, "assignment_id"))
+    keys, tallies = ["assignment_id", *split_by], booking_tallies(bookings)
+    outcomes = total(tallies, *keys) if combine_first else tallies.select(*keys, *MEASURES)
+    return with_outcomes(assignments, outcomes, keep_unbooked)
 
 
 def booking_columns(dimensions: Sequence[Dimension] = DIMENSIONS) -> list[str]:
@@ -91,9 +105,11 @@ def stack_dimensions(dimensions: Sequence[Dimension] = DIMENSIONS, with_overall:
     return F.expr(f"stack({len(entries)}, {', '.join(entries)}) AS (dimension, dimension_value)")
 
 
-def profile_tallies(assignments: DataFrame, bookings: DataFrame, keep_unbooked: bool = False) -> DataFrame:
+def profile_tallies(
+    assignments: DataFrame, bookings: DataFrame, keep_unbooked: bool = False, combine_first: bool | None = None
+) -> DataFrame:
     """Assignment tallies that carry all four dimensions."""
-    return assignment_tallies(assignments, bookings, booking_columns(), keep_unbooked)
+    return assignment_tallies(assignments, bookings, booking_columns(), keep_unbooked, combine_first)
 
 
 def by_dimension(tallies: DataFrame, with_overall: bool = True) -> DataFrame:
@@ -103,3 +119,16 @@ def by_dimension(tallies: DataFrame, with_overall: bool = True) -> DataFrame:
     """
     stacked = tallies.select(stack_dimensions(with_overall=with_overall), "agent_id", "is_booked", *MEASURES)
     return stacked.where(f"is_booked OR dimension = '{OVERALL}'").drop("is_booked")
+
+
+def dimension_tallies(assignments: DataFrame, bookings: DataFrame, with_overall: bool = True) -> DataFrame:
+    """:func:`by_dimension` for a whole history, from a single join.
+
+    Rows are gathered by agent before they are repeated per dimension. On a large roster a task
+    otherwise sees each agent too rarely to combine anything, and five times the facts are shuffled.
+    """
+    busy_agents, busy_assignments = in_parallel(
+        assignments.sparkSession, lambda: hot_keys(assignments, "agent_id"), lambda: hot_keys(bookings, "assignment_id")
+    )
+    tallies = profile_tallies(assignments, bookings, keep_unbooked=with_overall, combine_first=bool(busy_assignments))
+    return by_dimension(gather_by(tallies, "agent_id", busy_agents, spread_by="assignment_id"), with_overall)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchdesk.functions.arithmetic import round_score
 from matchdesk.operators import insights, scoring, stats
 from matchdesk.operators.scorebook import read_scorebook
-from matchdesk.operators.tallies import STATS_KEY, by_dimension, profile_tallies, total, with_rates
+from matchdesk.operators.tallies import STATS_KEY, dimension_tallies, total, with_rates
 from matchdesk.sources.tables import read_facts, read_history, read_requests
 
 
@@ -30,7 +30,7 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maxima that scale each dimension score, for every value that customers ask for."""
-    tallies = by_dimension(profile_tallies(*read_facts(spark, data_dir)), with_overall=False)
+    tallies = dimension_tallies(*read_facts(spark, data_dir), with_overall=False)
     return scoring.requested_maxima(with_rates(total(tallies, *STATS_KEY)), read_requests(spark, data_dir))
 
 

@@ -15,7 +15,7 @@ from matchdesk.operators.relational import union_all
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.shortlist import best_agents
 from matchdesk.operators.stats import OVERALL_FIGURES, snapshot_from_tallies
-from matchdesk.operators.tallies import by_dimension, negated, profile_tallies
+from matchdesk.operators.tallies import by_dimension, dimension_tallies, negated, profile_tallies
 from matchdesk.schemas import AGENTS, ASSIGNMENTS, BASE_TABLES, BOOKINGS, Table
 from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup
 from matchdesk.sources.tables import History
@@ -49,8 +49,8 @@ class LiveHistory:
         """Store the starting tables and their statistics, unless an earlier run did."""
         unchanged = ("*", "bigint(NULL) AS change_id", "string(NULL) AS change_type")
         copies = [partial(self.tables[name].start_with, rows.selectExpr(*unchanged)) for name, rows in history._asdict().items()]
-        tallies = profile_tallies(history.assignments, history.bookings, keep_unbooked=True)
-        in_parallel(self.spark, lambda: self.stats.add(START_VERSION, by_dimension(tallies)), *copies)
+        tallies = dimension_tallies(history.assignments, history.bookings)
+        in_parallel(self.spark, lambda: self.stats.add(START_VERSION, tallies), *copies)
 
     def rows(self, table: Table, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """A base table with all changes up to version ``as_of`` applied."""
@@ -74,7 +74,7 @@ class LiveHistory:
 
         def tallies(as_of: int) -> DataFrame:
             assignments, bookings = (self.rows(table, as_of, touched) for table in (ASSIGNMENTS, BOOKINGS))
-            return profile_tallies(assignments, bookings, keep_unbooked=True)
+            return profile_tallies(assignments, bookings, keep_unbooked=True, combine_first=True)
 
         self.stats.add(version, by_dimension(tallies(version).unionByName(negated(tallies(version - 1)))))
 

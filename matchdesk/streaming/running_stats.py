@@ -46,7 +46,7 @@ def track_dimension_stats(assignments: DataFrame, bookings: DataFrame, target: s
     def handle(batch: DataFrame, version: int) -> None:
         booked_ids = materialize_lookup(batch.select("assignment_id").distinct())
         booked = assignments.join(booked_ids, "assignment_id", "left_semi")
-        stats.add(version, by_dimension(profile_tallies(booked, batch), with_overall=False))
+        stats.add(version, by_dimension(profile_tallies(booked, batch, combine_first=True), with_overall=False))
 
     run_stream(bookings, handle, f"{target}/progress/dimension_stats", pace)
     return stats.read().select(*SNAPSHOT_SCHEMA.names)
