@@ -37,10 +37,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result as Parquet to this new folder, and print nothing")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print (default: 20)")
         for name, default in _parameters(job).items():
-            options = {f"{name}_{k}": v for k, v in asdict(default).items()} if is_dataclass(default) else {name: default}
-            for option, value in options.items():
-                flag = f"--{option.replace('_', '-')}"
-                command.add_argument(flag, type=_parser_of(value), default=value, help="default: %(default)s")
+            if is_dataclass(default):
+                for field, value in asdict(default).items():
+                    _add_option(command, f"{name}_{field}", value)
+            else:
+                _add_option(command, name, default)
     return parser
 
 
@@ -64,7 +65,12 @@ def _parameters(job: Job) -> dict[str, Any]:
     return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
 
 
-def _parser_of(default: Any) -> Callable[[str], Any]:
-    if isinstance(default, date):
-        return type(default).fromisoformat
-    return str if default is None else type(default)
+def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    """Add an option whose type is that of its default."""
+    if isinstance(default, bool):
+        reading = {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, date):
+        reading = {"type": type(default).fromisoformat}
+    else:
+        reading = {"type": str if default is None else type(default)}
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Mapping
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The folding code travels with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def agent_name() -> Column:
     """First name, a space and last name; null if either is null."""
@@ -21,16 +26,18 @@ def exceeds_limits(limits: Mapping[str, int]) -> Column:
     return F.expr(" OR ".join(checks) or "false")
 
 
+def fold(value: str) -> str:
+    """One text in lower case and without accents."""
+    letters = unicodedata.normalize("NFD", value)
+    return "".join(letter for letter in letters if unicodedata.category(letter) != "Mn").lower()
+
+
 def fold_text(text: str) -> Column:
-    """The text in lower case and without accents.
+    """:func:`fold` for a column.
 
     Spark has no Unicode decomposition, so Python does it, once per distinct value of an Arrow batch.
     """
 
-    def fold(value: str) -> str:
-        letters = unicodedata.normalize("NFD", value)
-        return "".join(letter for letter in letters if unicodedata.category(letter) != "Mn").lower()
-
     @F.arrow_udf("string")
     def fold_all(values: pa.Array) -> pa.Array:
         encoded = values.dictionary_encode()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchdesk.config import PROFILE
-from matchdesk.models.effects import Term, add_effects, fit_stages
+from matchdesk.models.effects import Term, add_effects, fit_stages, lookup_of, summed_effects
 from matchdesk.operators.grid import with_every_agent
 from matchdesk.operators.relational import union_all
 from matchdesk.operators.tallies import sums
@@ -49,7 +49,9 @@ class ConversionModel:
             tallies.groupBy("agent_id", *dimensions).agg(*sums(["attempts", "confirmed"])),
             intercept="coalesce(ln((sum(confirmed) + 0.5D) / (sum(attempts - confirmed) + 0.5D)), 0)",
         )
-        difficulty, knacks = ([term for term in terms if term.dimension in dimensions] for terms in (REQUEST_TERMS, KNACKS))
+        difficulty, knacks = (
+            [term for term in terms if term.dimension in dimensions] for terms in (REQUEST_TERMS, KNACKS)
+        )
         chance = probability("log_odds")
         effects = fit_stages(
             cells.withColumn("log_odds", F.lit(totals["intercept"])),
@@ -73,7 +75,8 @@ class ConversionModel:
     def with_request_odds(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds`` for an average agent, from whichever dimensions the rows have."""
         terms = [term for term in REQUEST_TERMS if term.dimension in rows.columns]
-        return add_effects(rows.withColumn("log_odds", F.lit(self.intercept)), self.effects, terms, "log_odds")
+        base = rows.withColumn("log_odds", F.lit(self.intercept))
+        return add_effects(base, lookup_of(self.effects, terms), terms, "log_odds")
 
     def with_agent_chance(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` to rows from :meth:`with_request_odds` that name an agent."""
@@ -89,7 +92,9 @@ class ConversionModel:
 def _with_trait_priors(effects: DataFrame, cells: DataFrame, agents: DataFrame, intercept: float) -> DataFrame:
     """Shrink each agent's skill towards that of agents with like rating and tenure, and not towards 0."""
     variance = float(np.exp(-intercept) / (1 + np.exp(-intercept)) ** 2)
-    trust = cells.groupBy("agent_id").agg(F.expr(f"sum(attempts) / (sum(attempts) + {SKILL.prior / variance}D) AS trust"))
+    trust = cells.groupBy("agent_id").agg(
+        F.expr(f"sum(attempts) / (sum(attempts) + {SKILL.prior / variance}D) AS trust")
+    )
     skills = effects.where(f"term = '{SKILL.name}'").select("agent_id", "effect")
     roster = materialize(
         agents.selectExpr("agent_id", f"array(1D, {', '.join(_TRAITS)}) AS traits")
@@ -104,7 +109,7 @@ def _with_trait_priors(effects: DataFrame, cells: DataFrame, agents: DataFrame,
     slopes = np.linalg.solve(moments[:-size].reshape(size, size) + np.eye(size), moments[-size:])
     expected = " + ".join(f"{float(slope)!r}D * traits[{i}]" for i, slope in enumerate(slopes))
     shifts = roster.selectExpr(f"'{SKILL.name}' AS term", "agent_id", f"(1 - trust) * ({expected}) AS effect")
-    return union_all([effects, shifts]).groupBy("term", "agent_id", "dimension_value").agg(F.sum("effect").alias("effect"))
+    return summed_effects([effects, shifts])
 
 
 def destination_affinities(tallies: DataFrame, agents: DataFrame) -> DataFrame:

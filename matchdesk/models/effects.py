@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.operators.relational import union_all
-from matchdesk.sources.scratch import materialize_lookup
+from matchdesk.sources.scratch import materialize_lookup, materialize_sized
+
+_KEY = ("term", "agent_id", "dimension_value")
 
 
 class Term(NamedTuple):
@@ -46,7 +48,9 @@ def add_effects(rows: DataFrame, effects: DataFrame, terms: Sequence[Term], colu
     return joined.withColumn(column, F.expr(total)).select(*rows.columns)
 
 
-def fit_stages(cells: DataFrame, stages: Sequence[Sequence[Term]], column: str, gradient: str, curvature: str) -> DataFrame:
+def fit_stages(
+    cells: DataFrame, stages: Sequence[Sequence[Term]], column: str, gradient: str, curvature: str
+) -> DataFrame:
     """Fit terms stage by stage, each stage on what the earlier ones left unexplained.
 
     ``column`` holds the cells' starting prediction; ``gradient`` and ``curvature`` are the
@@ -59,15 +63,25 @@ def fit_stages(cells: DataFrame, stages: Sequence[Sequence[Term]], column: str,
             f"'{t.name}', {'agent_id' if t.per_agent else 'bigint(NULL)'}, {t.dimension or 'string(NULL)'}, {t.prior}D"
             for t in terms
         )
-        step = materialize_lookup(
+        step, is_small = materialize_sized(
             cells.selectExpr(
                 f"{gradient} AS gradient",
                 f"{curvature} AS curvature",
                 f"stack({len(terms)}, {keys}) AS (term, agent_id, dimension_value, prior)",
             )
-            .groupBy("term", "agent_id", "dimension_value")
+            .groupBy(*_KEY)
             .agg(F.expr("sum(gradient) / (sum(curvature) + max(prior)) AS effect"))
         )
         steps.append(step)
-        cells = add_effects(cells, step, terms, column)
-    return union_all(steps).groupBy("term", "agent_id", "dimension_value").agg(F.sum("effect").alias("effect"))
+        cells = add_effects(cells, F.broadcast(step) if is_small else step, terms, column)
+    return summed_effects(steps)
+
+
+def summed_effects(parts: Sequence[DataFrame]) -> DataFrame:
+    """Add tables of coefficients up. Rounding removes the last digits, which depend on the order of summation."""
+    return union_all(parts).groupBy(*_KEY).agg(F.expr("round(sum(effect), 8) AS effect"))
+
+
+def lookup_of(effects: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """The coefficients of some terms alone, so that a few shared ones can be broadcast though the table is large."""
+    return materialize_lookup(effects.where(F.col("term").isin([term.name for term in terms])))

@@ -29,7 +29,9 @@ def top_earners(
     graded = materialize(valued.selectExpr("*", f"int(ceil(log_odds / {_GRADE_WIDTH}D)) AS variant"))
     destination_knack, *other_knacks = KNACKS
     headroom = conversion.effects.groupBy("agent_id").agg(
-        F.expr(" + ".join(f"greatest(max(effect) FILTER (WHERE term = '{t.name}'), 0)" for t in other_knacks)).alias("headroom")
+        F.expr(
+            " + ".join(f"greatest(max(effect) FILTER (WHERE term = '{t.name}'), 0)" for t in other_knacks)
+        ).alias("headroom")
     )
     roster = agents.selectExpr("agent_id", "rating", "years_of_service", "0D AS skill")
     roster = revenue.with_upselling(add_effects(roster, conversion.effects, [SKILL], "skill"))
@@ -61,6 +63,12 @@ def top_earners(
     return (
         AgentSearch(entries, score, agent_count)
         .top(graded, k)
-        .selectExpr(*PROFILE, "agent_rank", "agent_id", "probability", "greatest(request_value, 0) * upselling AS predicted_revenue")
+        .selectExpr(
+            *PROFILE,
+            "agent_rank",
+            "agent_id",
+            "probability",
+            "greatest(request_value, 0) * upselling AS predicted_revenue",
+        )
         .selectExpr("*", "probability * predicted_revenue AS expected_revenue")
     )

@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchdesk.config import CONFIRMED, PROFILE
-from matchdesk.models.effects import Term, add_effects, fit_stages
+from matchdesk.models.effects import Term, add_effects, coefficients, fit_stages, lookup_of
 from matchdesk.operators.relational import union_all
-from matchdesk.sources.scratch import materialize, materialize_lookup
+from matchdesk.sources.scratch import materialize
 from matchdesk.sources.store import StoredTable
 
 REQUEST_TERMS = [Term(name, per_agent=False, prior=20) for name in PROFILE if name != "destination"]
 UPSELLING = Term(None, per_agent=True, prior=8)
 
-_PRICE = "price"
+# Unlike the other terms, this one holds amounts and not log-factors.
+_PRICE = Term("destination", per_agent=False, prior=0)
 _MAX_RATIO = 3
 
 
@@ -32,7 +33,7 @@ def sales(pairs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RevenueModel:
-    """Log-factors, and as term ``price`` each destination's median; the null destination holds that of all sales."""
+    """Log-factors and each destination's median sale. The null destination holds the median of all sales."""
 
     effects: DataFrame
 
@@ -40,7 +41,7 @@ class RevenueModel:
     def fit(cls, pairs: DataFrame) -> RevenueModel:
         """Fit to the sales among assignment-booking pairs. Without any, every prediction is 0."""
         amounts = materialize(sales(pairs).selectExpr("agent_id", *PROFILE, "double(total_revenue) AS amount"))
-        prices = materialize_lookup(_median_prices(amounts))
+        prices = materialize(_median_prices(amounts))
         ratios = (
             _with_price(amounts, prices)
             .where("price > 0 AND amount > 0")
@@ -64,8 +65,8 @@ class RevenueModel:
 
     def with_request_value(self, rows: DataFrame) -> DataFrame:
         """Add ``request_value``: the revenue of a sale by an average agent."""
-        priced = _with_price(rows, self.effects.where(f"term = '{_PRICE}'")).withColumn("log_factor", F.lit(0.0))
-        adjusted = add_effects(priced, self.effects, REQUEST_TERMS, "log_factor")
+        priced = _with_price(rows, self.effects).withColumn("log_factor", F.lit(0.0))
+        adjusted = add_effects(priced, lookup_of(self.effects, REQUEST_TERMS), REQUEST_TERMS, "log_factor")
         return adjusted.selectExpr(*rows.columns, "price * exp(log_factor) AS request_value")
 
     def with_upselling(self, rows: DataFrame) -> DataFrame:
@@ -95,10 +96,10 @@ def _median_prices(amounts: DataFrame) -> DataFrame:
         )
     )
     upper_half = shares.where("share_below >= 0.5").groupBy("dimension_value")
-    return upper_half.agg(F.lit(_PRICE).alias("term"), F.min("amount").alias("effect"))
+    return upper_half.agg(F.lit(_PRICE.name).alias("term"), F.min("amount").alias("effect"))
 
 
-def _with_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    own = prices.selectExpr("dimension_value AS destination", "effect AS price")
-    general = prices.where("dimension_value IS NULL").select(F.max("effect")).scalar()
-    return rows.join(own, "destination", "left").withColumn("price", F.coalesce("price", general, F.lit(0.0)))
+def _with_price(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    general = coefficients(effects, _PRICE).where("destination IS NULL").select(F.max(_PRICE.name)).scalar()
+    priced = rows.join(coefficients(lookup_of(effects, [_PRICE]), _PRICE), "destination", "left")
+    return priced.select(*rows.columns, F.coalesce(_PRICE.name, general, F.lit(0.0)).alias("price"))

@@ -20,8 +20,8 @@ def newcomer_rates(overall: DataFrame) -> DataFrame:
 
     The prediction is null if the fit is not unique: when either measure is constant or they lie on a line.
     """
-    overall = materialize(overall.withColumnsRenamed({"years_of_service": "years", "conversion_rate": "rate"}))
-    moments = overall.where(_IS_PROVEN.replace("years_of_service", "years")).selectExpr(
+    overall = materialize(overall).selectExpr("*", "years_of_service AS years", "conversion_rate AS rate")
+    moments = overall.where(_IS_PROVEN).selectExpr(
         "count(*) AS training_agents",
         "min(rating) < max(rating) AND min(years) < max(years) AS both_vary",
         "avg(rating) AS mean_rating",
@@ -41,7 +41,7 @@ def newcomer_rates(overall: DataFrame) -> DataFrame:
     return with_summary(overall.where("total_assignments = 0"), moments).selectExpr(
         "agent_id",
         "rating",
-        "years AS years_of_service",
+        "years_of_service",
         f"if({is_unique}, {prediction}, NULL) AS predicted_rate",
         "training_agents",
     )

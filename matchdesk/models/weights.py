@@ -20,7 +20,9 @@ def fit_weights(scored: DataFrame, current: Weights = STANDARD_WEIGHTS) -> DataF
     columns = [*COMPONENT_SCORES.values(), "100 * is_confirmed"]
     covariances = ", ".join(f"covar_pop({left}, {right})" for left, right in combinations_with_replacement(columns, 2))
     moments = materialize(
-        scored.where("final_score IS NOT NULL").selectExpr("count(*) AS training_rows", f"array({covariances}) AS triangle")
+        scored.where("final_score IS NOT NULL").selectExpr(
+            "count(*) AS training_rows", f"array({covariances}) AS triangle"
+        )
     )
     row_count, triangle = moments.first()
     learned = given = [getattr(current, component) for component in COMPONENT_SCORES]
@@ -30,7 +32,9 @@ def fit_weights(scored: DataFrame, current: Weights = STANDARD_WEIGHTS) -> DataF
         matrix = upper + np.triu(upper, 1).T
         learned = minimise_on_simplex(matrix[:-1, :-1], matrix[:-1, -1]).tolist()
     rows = ", ".join(f"'{name}', {old!r}D, {new!r}D" for name, old, new in zip(COMPONENT_SCORES, given, learned))
-    return moments.selectExpr(f"stack({len(given)}, {rows}) AS (component, current_weight, learned_weight)", "training_rows")
+    return moments.selectExpr(
+        f"stack({len(given)}, {rows}) AS (component, current_weight, learned_weight)", "training_rows"
+    )
 
 
 def minimise_on_simplex(quadratic: np.ndarray, linear: np.ndarray) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +14,10 @@ from matchdesk.operators.relational import join_null_safe, running_totals, union
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.shortlist import top_agents
-from matchdesk.sources.scratch import materialize, materialize_counted, materialize_lookup
+from matchdesk.sources.scratch import in_parallel, materialize_counted, materialize_lookup
 
-# Spark limits a ranking window before the shuffle only up to this depth; beyond it everyone is ranked.
-_MAX_SEARCH_DEPTH = 1000
+# Spark cuts a ranking window short before its shuffle only if it is shallow. Beyond this, everyone is ranked.
+_MAX_SEARCH_DEPTH = 600
 
 
 def best_available(
@@ -25,29 +28,34 @@ def best_available(
     Nearly every request is settled by the first few agents of its ranking. Only the others look
     further down, eight times as far in each pass, until the ranking ends.
     """
-    spans = absences.where("agent_id IS NOT NULL AND starts_at IS NOT NULL AND (ends_at IS NULL OR ends_at > starts_at)")
-    has_busy_calendar = not spans.groupBy("agent_id").count().where(f"count > {max_joined_spans}").isEmpty()
-    keep_present = _present_by_sweep if has_busy_calendar else _present_by_join
-
-    waiting, request_count = materialize_counted(distinct_requests(requests, "requested_at"))
-    unanswered, searched, depth, answers = request_count, 0, first_depth, []
-    while True:
-        ranking = materialize_lookup(_ranks_between(book, distinct_profiles(waiting), searched, depth))
+    spans = absences.dropna(subset=["agent_id", "starts_at"]).where("ends_at IS NULL OR ends_at > starts_at")
+    (requests, request_count), all_have_few_spans = in_parallel(
+        requests.sparkSession,
+        partial(materialize_counted, distinct_requests(requests, "requested_at")),
+        spans.groupBy("agent_id").count().where(f"count > {max_joined_spans}").isEmpty,
+    )
+    keep_present = _present_by_join if all_have_few_spans else _present_by_sweep
+
+    waiting, waiting_count, answers = requests, request_count, []
+    for after, depth in _rank_ranges(first_depth, book.size):
+        if waiting_count * depth > request_count * first_depth:
+            # So many are left that a company-wide closure is likely; those requests need no search.
+            waiting, waiting_count = materialize_counted(_while_staffed(waiting, spans, book))
+        ranking = materialize_lookup(_ranks_between(book, distinct_profiles(waiting), after, depth))
         offers = join_null_safe(waiting, ranking, PROFILE).drop(*PROFILE)
-        answered, count = materialize_counted(_best_offer(keep_present(offers, spans)))
+        answered, answered_count = materialize_counted(_best_offer(keep_present(offers, spans)))
         answers.append(answered)
-        unanswered -= count
-        if not unanswered:
-            return union_all(answers)
-        waiting = materialize(waiting.join(answered, "request_id", "left_anti"))
-        searched, depth = depth, depth * 8
-        if searched < book.size and unanswered * depth > request_count * first_depth:
-            # So many are left that a company-wide closure is likely; those requests need no search.
-            staffed, unanswered = materialize_counted(_while_staffed(waiting, spans, book))
-            answers.append(waiting.join(staffed, "request_id", "left_anti").select("request_id"))
-            waiting = staffed
-        if searched >= book.size or not unanswered:
-            return union_all([*answers, waiting.select("request_id")])
+        if answered_count == waiting_count:
+            break
+        waiting, waiting_count = materialize_counted(waiting.join(answered, "request_id", "left_anti"))
+    return requests.select("request_id").join(union_all(answers), "request_id", "left")
+
+
+def _rank_ranges(first_depth: int, agent_count: int) -> Iterator[tuple[int, int]]:
+    after, depth = 0, first_depth
+    while after < max(1, agent_count):
+        yield after, depth
+        after, depth = depth, 8 * depth
 
 
 def _ranks_between(book: Scorebook, profiles: DataFrame, after: int, depth: int) -> DataFrame:
@@ -66,7 +74,9 @@ def _best_offer(offers: DataFrame) -> DataFrame:
 
 def _present_by_join(offers: DataFrame, spans: DataFrame) -> DataFrame:
     """Test each offer against every span of its agent, which is cheapest while all agents have few."""
-    covers = F.expr("agent_id = absent_id AND starts_at <= requested_at AND (ends_at IS NULL OR ends_at > requested_at)")
+    covers = F.expr(
+        "agent_id = absent_id AND starts_at <= requested_at AND (ends_at IS NULL OR ends_at > requested_at)"
+    )
     return offers.join(spans.withColumnRenamed("agent_id", "absent_id"), covers, "left_anti")
 
 

@@ -29,7 +29,9 @@ def scores_in_hindsight(history: History, cutoff: datetime) -> DataFrame:
     known = History(agents, assignments.where(F.col("assigned_at") < start), bookings.where(F.col("booked_at") < start))
     later = booked_pairs(assignments.where(F.col("assigned_at") >= start), bookings)
     scored = with_rounded_scores(Scorebook.from_history(known).score_agents(later))
-    return scored.select("assignment_id", "booking_id", "agent_id", *SCORE_COLUMNS, is_confirmed().alias("is_confirmed"))
+    return scored.select(
+        "assignment_id", "booking_id", "agent_id", *SCORE_COLUMNS, is_confirmed().alias("is_confirmed")
+    )
 
 
 def separation(scored: DataFrame) -> DataFrame:
@@ -60,7 +62,9 @@ def separation(scored: DataFrame) -> DataFrame:
 def regret_by_month(history: History) -> DataFrame:
     """Month by month, the scores of the agents that customers got beside those of the best agents."""
     tallies = profile_tallies(history.assignments, history.bookings, keep_unbooked=True)
-    cells = materialize(total(tallies, "agent_id", *PROFILE, "is_booked", month_start("assigned_at").alias("month_start")))
+    cells = materialize(
+        total(tallies, "agent_id", *PROFILE, "is_booked", month_start("assigned_at").alias("month_start"))
+    )
     stats = materialize(snapshot_from_tallies(by_dimension(cells), history.agents))
     book, booked = Scorebook.from_snapshot(stats, history.agents), cells.where("is_booked")
     best = top_agents(book, distinct_profiles(booked), 1).selectExpr(

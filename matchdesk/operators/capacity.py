@@ -1,30 +1,26 @@
-"""Assigning requests when an agent can take only so many."""
+"""Serving requests in the order they came when an agent can take only so many a day."""
 
 from __future__ import annotations
 
-import logging
 import math
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchdesk.config import OVERALL, PROFILE, STANDARD_WEIGHTS
 from matchdesk.operators import matching
-from matchdesk.operators.grid import rank_all, with_every_agent
+from matchdesk.operators.grid import rank_all
 from matchdesk.operators.relational import cogroup, join_null_safe, number_rows, union_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.tallies import VALUE_KEY, stack_dimensions
-from matchdesk.sources.scratch import in_parallel, materialize, materialize_counted
-
-log = logging.getLogger(__name__)
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_counted, materialize_lookup
 
 _LANE_REQUESTS = 500_000
-_AUCTION_SLACK = 0.005
 # Parts are hashed to tasks; spare tasks make it rare for two to share one.
-_TASKS_PER_PART = 3
+TASKS_PER_PART = 3
 
 
 def serve_in_order(
@@ -39,11 +35,14 @@ def serve_in_order(
     """
     requests = distinct_requests(requests, "requested_at").selectExpr("*", "date(requested_at) AS request_date")
     numbered = number_rows(requests, ["requested_at", "request_id"], "position")
-    day_starts = numbered.groupBy("request_date").agg(F.min("position").alias("day_start"))
+    day_starts, request_count, score_count = in_parallel(
+        requests.sparkSession,
+        lambda: materialize_lookup(numbered.groupBy("request_date").agg(F.min("position").alias("day_start"))),
+        numbered.count,
+        book.scores.count,
+    )
     seats = capacity * book.size
     queue = numbered.join(day_starts, "request_date").where(f"position - day_start < {seats}")
-
-    request_count, score_count = in_parallel(queue.sparkSession, numbered.count, book.scores.count)
     if seats + book.size + score_count <= max_task_rows:
         served = _serve_whole_days(book, queue, capacity, request_count)
     else:
@@ -51,7 +50,7 @@ def serve_in_order(
     return numbered.select("request_id", "request_date").join(served, "request_id", "left")
 
 
-def _team_rows(book: Scorebook, members: DataFrame) -> DataFrame:
+def team_rows(book: Scorebook, members: DataFrame) -> DataFrame:
     """What a task needs to score ``members``: cards with the task's number as ``part`` and their ``room`` in it."""
     baselines = members.selectExpr(
         "part",
@@ -69,7 +68,7 @@ def _team_rows(book: Scorebook, members: DataFrame) -> DataFrame:
 def _serve(queue: DataFrame, team: DataFrame, parts: int) -> DataFrame:
     serve_queue, weights = matching.serve_queue, asdict(STANDARD_WEIGHTS)
     tasks = queue.select("part", "day_start", "position", "request_id", "depth", *PROFILE)
-    return cogroup(tasks, team, ["part"], _TASKS_PER_PART * parts).applyInArrow(
+    return cogroup(tasks, team, ["part"], TASKS_PER_PART * parts).applyInArrow(
         lambda requests, members: serve_queue(requests, members, weights), from_arrow_schema(matching.SERVED)
     )
 
@@ -79,7 +78,7 @@ def _serve_whole_days(book: Scorebook, queue: DataFrame, capacity: int, request_
     lanes = max(queue.sparkSession.sparkContext.defaultParallelism, math.ceil(request_count / _LANE_REQUESTS))
     lane = f"((day_start - 1) * {lanes}) div {max(1, request_count)}"
     members = book.cards.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS part", f"{capacity}L AS room")
-    return _serve(queue.selectExpr("*", f"{lane} AS part", f"{book.size}L AS depth"), _team_rows(book, members), lanes)
+    return _serve(queue.selectExpr("*", f"{lane} AS part", f"{book.size}L AS depth"), team_rows(book, members), lanes)
 
 
 def _serve_in_waves(book: Scorebook, queue: DataFrame, capacity: int, wave_size: int) -> DataFrame:
@@ -100,7 +99,7 @@ def _serve_in_waves(book: Scorebook, queue: DataFrame, capacity: int, wave_size:
             .selectExpr("*", f"{capacity} - coalesce(taken, 0) AS room")
         )
         wanted = wave.select(stack_dimensions(with_overall=True)).distinct()
-        team = join_null_safe(_team_rows(book, members), wanted, VALUE_KEY, "left_semi")
+        team = join_null_safe(team_rows(book, members), wanted, VALUE_KEY, "left_semi")
         depths = front.groupBy("part", *PROFILE).agg(F.count("*").alias("depth"))
         chosen = materialize(_serve(join_null_safe(wave, depths, ["part", *PROFILE]), team, days))
 
@@ -123,89 +122,3 @@ def _front_runners(wave: DataFrame, ranking: DataFrame, full: DataFrame, limit:
     while not closest.where(f"behind < {reach}").groupBy("part").count().where(f"count > {limit}").isEmpty():
         reach //= 2
     return near.where(f"behind < {reach}")
-
-
-def spread_backlog(
-    book: Scorebook,
-    requests: DataFrame,
-    tolerance: float = 0.05,
-    team_sizes: tuple[int, ...] = (256, 1024, 4096),
-    max_task_requests: int = 20_000,
-) -> DataFrame:
-    """Give every request an agent who has a score, at most a fifth more than an even share each.
-
-    Agents and requests are dealt into like parts, which are solved side by side (Narayanan et al.,
-    "Solving large-scale granular resource allocation problems efficiently with POP", 2021). The
-    parts' seat prices then prove how far the total score can be from the best possible one. If
-    that is more than ``tolerance``, the job starts over with the next of ``team_sizes``.
-    """
-    eligible = book.cards.where("baseline_quality_score IS NOT NULL")
-    spark = requests.sparkSession
-    backlog, agents = in_parallel(
-        spark,
-        lambda: number_rows(distinct_requests(requests), [*PROFILE, "request_id"], "position"),
-        lambda: number_rows(eligible, ["baseline_quality_score", "agent_id"], "seat"),
-    )
-    request_count, agent_count = in_parallel(spark, backlog.count, agents.count)
-    if not request_count or not agent_count:
-        return backlog.selectExpr("request_id", "bigint(NULL) AS agent_id", "double(NULL) AS final_score")
-    limit = -(-6 * request_count // (5 * agent_count))
-
-    for team_size in team_sizes:
-        # Picture requests going round the agents' seats in laps. A part is one team's seats on every
-        # n-th lap, with the same share of the limit, so it always has room for its requests.
-        teams = math.ceil(agent_count / team_size)
-        shifts = min(limit, math.ceil(request_count / teams / max_task_requests))
-        part = f"(position - 1) % {agent_count} % {teams} * {shifts} + ((position - 1) div {agent_count}) % {shifts}"
-        dealt = backlog.selectExpr("*", f"{part} AS part")
-        members = agents.selectExpr("*", f"explode(sequence(0, {shifts - 1})) AS shift").selectExpr(
-            "*", f"(seat - 1) % {teams} * {shifts} + shift AS part", f"({limit + shifts - 1} - shift) div {shifts} AS room"
-        )
-        quotas = materialize(_solve_parts(book, dealt, members, teams * shifts))
-        gap = _proven_gap(book, backlog, agents, quotas, limit)
-        if gap <= tolerance or teams == 1:
-            break
-    log.log(logging.INFO if gap <= tolerance else logging.WARNING, "Total score is within %.2f%% of the best", 100 * gap)
-    return _hand_out(dealt, quotas)
-
-
-def _solve_parts(book: Scorebook, dealt: DataFrame, members: DataFrame, parts: int) -> DataFrame:
-    share_out, weights, slack = matching.share_out, asdict(STANDARD_WEIGHTS), _AUCTION_SLACK
-    demand = dealt.groupBy("part", *PROFILE).agg(
-        F.count("*").alias("request_count"), F.min("position").alias("profile_id")
-    )
-    return cogroup(demand, _team_rows(book, members), ["part"], _TASKS_PER_PART * parts).applyInArrow(
-        lambda profiles, team: share_out(profiles, team, weights, slack), from_arrow_schema(matching.QUOTAS)
-    )
-
-
-def _proven_gap(book: Scorebook, backlog: DataFrame, agents: DataFrame, quotas: DataFrame, limit: int) -> float:
-    """An upper bound on the relative shortfall, by linear-programming duality.
-
-    For any seat prices, no assignment is worth more than the price of all seats plus each request's
-    best score net of price.
-    """
-    # An agent with unsold seats has price 0; a sold-out one's quotas in a part all carry its price.
-    prices = quotas.groupBy("agent_id").agg(F.expr(f"sum(quota * price) / {limit} AS price"))
-    priced, agent_count = materialize_counted(agents.join(prices, "agent_id", "left").fillna(0, ["price"]))
-    demand = backlog.groupBy(*PROFILE).agg(F.count("*").alias("request_count"))
-    gains = (
-        book.score(with_every_agent(demand, priced, agent_count))
-        .groupBy("row_id")
-        .agg(F.expr("max(request_count * (final_score - price)) AS bound"))
-    )
-    spent = quotas.selectExpr("quota * price AS bound", "quota * final_score AS reached")
-    bound, reached = union_all([gains, spent]).selectExpr("sum(bound)", "sum(reached)").first()
-    return (bound - reached) / abs(bound) if bound else float(reached < 0)
-
-
-def _hand_out(dealt: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Match the n-th request of a profile in a part with the n-th seat that the part set aside for it."""
-    alike = Window.partitionBy("part", *PROFILE).orderBy("position")
-    requests = dealt.select(
-        "request_id", F.min("position").over(alike).alias("profile_id"), F.row_number().over(alike).alias("turn")
-    )
-    seats = quotas.selectExpr("*", "sum(quota) OVER (PARTITION BY profile_id ORDER BY agent_id) AS last").selectExpr(
-        "profile_id", "agent_id", "final_score", "explode(sequence(last - quota + 1, last)) AS turn"
-    )
-    return requests.join(seats, ["profile_id", "turn"]).select("request_id", "agent_id", "final_score")

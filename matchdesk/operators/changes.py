@@ -62,6 +62,7 @@ def refreshed_snapshot(stats: DataFrame, history: History, changes: Sequence[Cha
     affected = materialize_lookup(affected_agents(history, changes))
     merged = merge_history(history, changes)
     agents, assignments = (join_null_safe(rows, affected, ["agent_id"], "left_semi") for rows in merged[:2])
-    bookings = merged.bookings.join(materialize_lookup(assignments.select("assignment_id")), "assignment_id", "left_semi")
+    assignment_ids = materialize_lookup(assignments.select("assignment_id"))
+    bookings = merged.bookings.join(assignment_ids, "assignment_id", "left_semi")
     recomputed = snapshot(History(agents, assignments, bookings))
     return join_null_safe(stats, affected, ["agent_id"], "left_anti").unionByName(recomputed)

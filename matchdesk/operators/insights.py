@@ -13,7 +13,7 @@ from matchdesk.functions.arithmetic import round_score
 from matchdesk.operators.grid import rank_all, score_all, with_every_agent
 from matchdesk.operators.relational import join_null_safe, number_rows, union_all, with_summary
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.operators.scoring import best_first, ranks_before, with_rounded_scores, with_weights
+from matchdesk.operators.scoring import best_first, ranks_before, with_rounded_scores, with_variants
 from matchdesk.operators.shortlist import agent_search, top_agents
 from matchdesk.operators.tallies import STATS_KEY, VALUE_KEY, stack_dimensions
 from matchdesk.sources.scratch import in_parallel, materialize, materialize_measured
@@ -89,7 +89,7 @@ def winners_by_weight_set(
     def winners(sets: Sequence[Row]) -> DataFrame:
         weightings = [STANDARD_WEIGHTS, *map(_weights_of, sets)]
         set_ids = ", ".join(["bigint(NULL)", *(f"{row.weight_set_id}L" for row in sets)])
-        best = agent_search(book, weightings).top(with_weights(profiles, weightings), 1)
+        best = agent_search(book, weightings).top(with_variants(profiles, len(weightings)), 1)
         standard = f"min_by(agent_id, variant) OVER (PARTITION BY {', '.join(PROFILE)})"
         return best.selectExpr(
             f"array({set_ids})[variant] AS weight_set_id",
@@ -153,7 +153,7 @@ def ranks_of(book: Scorebook, pairs: DataFrame) -> DataFrame:
         lowest="coalesce(min(bar), 0)",
         highest="coalesce(max(bar), 0)",
     )
-    rivals = agent_search(book).reaching(with_weights(own, [STANDARD_WEIGHTS]), measured["lowest"], measured["highest"])
+    rivals = agent_search(book).reaching(with_variants(own, 1), measured["lowest"], measured["highest"])
     ranks = rivals.groupBy(*PROFILE).agg((F.count_if(ranks_before("own")) + 1).alias("agent_rank"))
     if not measured["unscored"]:
         return ranks

@@ -35,11 +35,15 @@ def stats_at_assignment(assignments: DataFrame, bookings: DataFrame) -> DataFram
     measures = ["attempts", "confirmed", "sales", "revenue"]
     assignments = assignments.where("agent_id IS NOT NULL AND assigned_at IS NOT NULL")
     dated = bookings.where("booked_at IS NOT NULL")
-    first_bookings = dated.groupBy("assignment_id").agg(F.min("booked_at").alias("booked_at"), F.lit(-1).alias("attempts"))
+    first_bookings = dated.groupBy("assignment_id").agg(
+        F.min("booked_at").alias("booked_at"), F.lit(-1).alias("attempts")
+    )
     outcomes = union_all([booking_tallies(dated).select("assignment_id", "booked_at", *measures), first_bookings])
     events = union_all(
         [
-            booked_pairs(assignments, outcomes).selectExpr("agent_id", "greatest(assigned_at, booked_at) AS at", *measures),
+            booked_pairs(assignments, outcomes).selectExpr(
+                "agent_id", "greatest(assigned_at, booked_at) AS at", *measures
+            ),
             assignments.selectExpr("agent_id", "assigned_at AS at", "1 AS attempts"),
         ]
     )
@@ -75,7 +79,9 @@ def recency_weighted(assignments: DataFrame, bookings: DataFrame, as_of: date, h
             F.expr("sum(confirmed * weight) AS weighted_confirmed"),
         )
     )
-    return summed.selectExpr("*", "coalesce(try_divide(100 * weighted_confirmed, weighted_attempts), 0) AS weighted_rate")
+    return summed.selectExpr(
+        "*", "coalesce(try_divide(100 * weighted_confirmed, weighted_attempts), 0) AS weighted_rate"
+    )
 
 
 def smoothed(assignments: DataFrame, bookings: DataFrame, prior_attempts: float) -> DataFrame:
@@ -95,7 +101,7 @@ def mix_adjusted(history: History, iterations: int) -> DataFrame:
     iterative proportional fitting on the per-agent, per-destination counts.
     """
     stats = dimension_stats(history.assignments, history.bookings, DESTINATION).where("destination IS NOT NULL")
-    on_roster = stats.select("agent_id", "destination", "attempts", "confirmed").join(history.agents, "agent_id", "semi")
+    on_roster = stats.drop("conversion_rate", "avg_revenue").join(history.agents, "agent_id", "left_semi")
     # Caching keeps the partitioning, so no iteration shuffles the cells. A lost block is re-read from the checkpoint.
     cells = materialize(on_roster).repartition("agent_id").persist()
     own = "OVER (PARTITION BY agent_id)"
@@ -111,6 +117,7 @@ def mix_adjusted(history: History, iterations: int) -> DataFrame:
         cells.unpersist()
     destinations = fitted.groupBy("destination").agg(F.expr(ease), *sums(["attempts"]))
     agents = fitted.groupBy("agent_id", "skill").agg(*sums(["attempts", "confirmed"]))
-    return with_summary(agents, destinations.selectExpr("sum(attempts * ease) / sum(attempts) AS usual_ease")).selectExpr(
+    usual_mix = destinations.selectExpr("sum(attempts * ease) / sum(attempts) AS usual_ease")
+    return with_summary(agents, usual_mix).selectExpr(
         "agent_id", "attempts", "confirmed", "100 * skill * usual_ease AS adjusted_rate"
     )

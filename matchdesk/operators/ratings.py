@@ -32,5 +32,6 @@ def with_fresh_ratings(agents: DataFrame, assignments: DataFrame, ratings: DataF
         .groupBy("agent_id")
         .agg(F.count("*").alias("rating_count"), F.sum("stars").alias("stars"))
     )
-    rated = agents.join(per_agent, "agent_id", "left").fillna(0, ["rating_count"]).selectExpr("*", "rating AS old_rating")
-    return rated.withColumn("rating", F.coalesce(mean_to_one_decimal("stars", "rating_count"), "rating")).drop("stars")
+    rated = agents.selectExpr("*", "rating AS old_rating").join(per_agent, "agent_id", "left")
+    fresh_rating = F.coalesce(mean_to_one_decimal("stars", "rating_count"), "rating")
+    return rated.withColumn("rating", fresh_rating).fillna(0, ["rating_count"]).drop("stars")

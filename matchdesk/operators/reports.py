@@ -108,9 +108,8 @@ def revenue_quantiles(assignments: DataFrame, bookings: DataFrame, accuracy: int
             F.expr(f"percentile_approx(total_revenue, array(0.5, 0.9, 0.99), {accuracy}) AS quantiles"),
         )
     )
-    return sketched.selectExpr(
-        "destination", "lead_source", "amount_count", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99"
-    )
+    quantiles = (f"quantiles[{at}] AS {name}" for at, name in enumerate(["p50", "p90", "p99"]))
+    return sketched.selectExpr("destination", "lead_source", "amount_count", *quantiles)
 
 
 def customer_reach(agents: DataFrame, assignments: DataFrame, precision: int = 14) -> DataFrame:

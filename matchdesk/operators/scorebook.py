@@ -15,15 +15,16 @@ from matchdesk.config import DIMENSIONS, OVERALL, STANDARD_WEIGHTS, Dimension, W
 from matchdesk.functions.text import agent_name
 from matchdesk.operators.scoring import (
     baseline_maxima,
+    requested_values,
     value_maxima,
     value_scores,
     with_baseline_from_maxima,
     with_final_score,
-    with_weights,
 )
 from matchdesk.operators.stats import snapshot
+from matchdesk.operators.tallies import VALUE_KEY
 from matchdesk.sources.scratch import in_parallel, materialize
-from matchdesk.sources.tables import History, read_history
+from matchdesk.sources.tables import History, read_history, read_requests
 
 # Up to this many distinct dimension values, an agent's scores travel in the agent's own row.
 MAX_INLINE_VALUES = 256
@@ -48,19 +49,26 @@ class Scorebook:
     is_inline: bool
 
     @classmethod
-    def from_history(cls, history: History, max_inline_values: int = MAX_INLINE_VALUES) -> Scorebook:
-        return cls.from_snapshot(materialize(snapshot(history)), history.agents, max_inline_values)
+    def from_history(cls, history: History, requests: DataFrame | None = None) -> Scorebook:
+        """Score the base tables; see :meth:`from_snapshot`."""
+        return cls.from_snapshot(materialize(snapshot(history)), history.agents, requests)
 
     @classmethod
-    def from_snapshot(cls, stats: DataFrame, agents: DataFrame, max_inline_values: int = MAX_INLINE_VALUES) -> Scorebook:
-        """Score a stored or materialised snapshot that was taken for this roster."""
+    def from_snapshot(cls, stats: DataFrame, agents: DataFrame, requests: DataFrame | None = None) -> Scorebook:
+        """Score a stored or materialised snapshot that was taken for this roster.
+
+        Given ``requests``, the book covers only their values and must not be used for others. Its
+        spreads are then narrower, so a search prunes more.
+        """
         spark = stats.sparkSession
         overall = agents.join(stats.where(f"dimension = '{OVERALL}'"), "agent_id")
         maxima = value_maxima(stats)
+        if requests is not None:
+            maxima = maxima.join(requested_values(requests), list(VALUE_KEY), "left_semi")
         first_maxima, roster_maxima, size = in_parallel(
-            spark, maxima.limit(max_inline_values + 1).toArrow, baseline_maxima(overall).first, agents.count
+            spark, maxima.limit(MAX_INLINE_VALUES + 1).toArrow, baseline_maxima(overall).first, agents.count
         )
-        is_inline = first_maxima.num_rows <= max_inline_values
+        is_inline = first_maxima.num_rows <= MAX_INLINE_VALUES
         if is_inline:
             scores = value_scores(stats, F.broadcast(spark.createDataFrame(first_maxima, maxima.schema)))
         else:
@@ -99,16 +107,17 @@ class Scorebook:
 
     def score(self, pairs: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
         """Add all unrounded sub-scores and the rounded ``final_score`` to rows that hold a profile and a card."""
-        return with_final_score(with_weights(self.look_up(pairs), [weights]))
+        return with_final_score(self.look_up(pairs), weights)
 
     def score_agents(self, pairs: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
         """Score rows that hold a profile and an ``agent_id``. Rows of agents outside the roster are dropped."""
         return self.score(pairs.join(self.cards, "agent_id"), weights)
 
 
-def read_scorebook(spark: SparkSession, data_dir: str) -> Scorebook:
-    """The scorebook of the base tables in ``data_dir``."""
-    return Scorebook.from_history(read_history(spark, data_dir))
+def read_book_and_requests(spark: SparkSession, data_dir: str) -> tuple[Scorebook, DataFrame]:
+    """The requests in ``data_dir``, after the scorebook that its base tables give for them."""
+    requests = read_requests(spark, data_dir)
+    return Scorebook.from_history(read_history(spark, data_dir), requests), requests
 
 
 def _spread(dimension: Dimension) -> Column:

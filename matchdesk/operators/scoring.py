@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +20,11 @@ def value_maxima(stats: DataFrame) -> DataFrame:
     return stats.where("dimension_value IS NOT NULL").groupBy(*VALUE_KEY).agg(*maxima)
 
 
+def requested_values(requests: DataFrame) -> DataFrame:
+    """Each dimension with each value that the requests have for it, null included."""
+    return requests.select(stack_dimensions()).distinct()
+
+
 def requested_maxima(stats: DataFrame, requests: DataFrame) -> DataFrame:
     """The maxima for every requested value: 1 without history, and null where the score does not use one."""
 
@@ -29,8 +32,7 @@ def requested_maxima(stats: DataFrame, requests: DataFrame) -> DataFrame:
         users = ", ".join(f"'{dimension.name}'" for dimension in DIMENSIONS if measure in dimension.points)
         return f"if(dimension IN ({users}), coalesce(max_{measure}, 1), NULL) AS max_{measure}"
 
-    requested = requests.select(stack_dimensions()).distinct()
-    return requested.join(value_maxima(stats), list(VALUE_KEY), "left").selectExpr(
+    return requested_values(requests).join(value_maxima(stats), list(VALUE_KEY), "left").selectExpr(
         *VALUE_KEY, "max_confirmed IS NOT NULL AS has_history", *map(maximum, SCORED_MEASURES)
     )
 
@@ -51,7 +53,9 @@ def with_baseline_from_maxima(rows: DataFrame) -> DataFrame:
 
     It has no default: without a rating or years of service, or if their maximum is 0, it is null.
     """
-    floored = rows.withColumns({f"max_{m}": F.expr(f"greatest(max_{m}, 1)") for m in ("conversion_rate", "avg_revenue")})
+    floored = rows.withColumns(
+        {f"max_{m}": F.expr(f"greatest(max_{m}, 1)") for m in ("conversion_rate", "avg_revenue")}
+    )
     return floored.withColumn("baseline_quality_score", share_of_maxima(BASELINE_POINTS))
 
 
@@ -61,17 +65,20 @@ def with_baseline(overall: DataFrame) -> DataFrame:
     return with_baseline_from_maxima(with_summary(overall, baseline_maxima(overall)))
 
 
-def with_weights(rows: DataFrame, weightings: Sequence[Weights]) -> DataFrame:
-    """Repeat each row once per weighting, with its index as ``variant`` and its settings as columns."""
+def with_variants(rows: DataFrame, count: int) -> DataFrame:
+    """Repeat each row once for each of ``count`` weightings, with the weighting's index as ``variant``."""
+    return rows.selectExpr("*", "0 AS variant" if count == 1 else f"explode(sequence(0, {count - 1})) AS variant")
+
+
+def with_weights(rows: DataFrame, *weightings: Weights) -> DataFrame:
+    """Add the weights and the default score as columns. Of several weightings, a row gets that of its ``variant``."""
 
-    def settings(variant: int, weights: Weights) -> list[str]:
-        factors = [f"{float(getattr(weights, name))!r}D AS {name}_weight" for name in COMPONENT_SCORES]
-        return [f"{variant} AS variant", *factors, f"{float(weights.default_score)!r}D AS default_score"]
+    def setting(name: str) -> str:
+        values = [f"{float(getattr(weights, name))!r}D" for weights in weightings]
+        return values[0] if len(values) == 1 else f"array({', '.join(values)})[variant]"
 
-    if len(weightings) == 1:
-        return rows.selectExpr("*", *settings(0, weightings[0]))
-    variants = ", ".join(f"struct({', '.join(settings(*numbered))})" for numbered in enumerate(weightings))
-    return rows.selectExpr("*", f"inline(array({variants}))")
+    factors = (f"{setting(component)} AS {component}_weight" for component in COMPONENT_SCORES)
+    return rows.selectExpr("*", *factors, f"{setting('default_score')} AS default_score")
 
 
 def final_score(**scores: str) -> Column:
@@ -80,10 +87,11 @@ def final_score(**scores: str) -> Column:
     return round_score(" + ".join(f"{component}_weight * ({score})" for component, score in terms.items()))
 
 
-def with_final_score(weighted: DataFrame) -> DataFrame:
-    """Give missing dimension scores their default and add ``final_score``, on rows from :func:`with_weights`."""
+def with_final_score(rows: DataFrame, *weightings: Weights) -> DataFrame:
+    """Give missing dimension scores their default and add ``final_score``."""
     defaults = {d.score_column: F.expr(f"coalesce({d.score_column}, default_score)") for d in DIMENSIONS}
-    return weighted.withColumns(defaults).withColumn("final_score", final_score())
+    scored = with_weights(rows, *weightings).withColumns(defaults).withColumn("final_score", final_score())
+    return scored.drop("default_score", *(f"{component}_weight" for component in COMPONENT_SCORES))
 
 
 def with_rounded_scores(scored: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.scoring import best_first
 from matchdesk.sources.scratch import materialize_measured
 
-_SPARE_SEEDS = 12
+# Spare seeds raise the bar; they pay off in proportion to the square root of the roster, up to this many.
+_MAX_SPARE_SEEDS = 400
 _AGENTS_PER_LANE = 50_000
 _BANDS = 8
 
@@ -54,11 +55,10 @@ class AgentSearch:
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        by_promise = Window.partitionBy("variant", "list_name").orderBy(*best_first("promise"))
-        seeds = self.entries.withColumn("place", F.row_number().over(by_promise)).where(f"place <= {k + _SPARE_SEEDS}")
-        seeded = join_null_safe(_with_lists(profiles), seeds.drop("place"), ["variant", "list_name"])
+        # An agent who is ahead by exactly the margin must not be lost to floating-point error.
+        margin = max(0.0, margin - 1e-9)
         leaders, kth = materialize_measured(
-            _keep_best(self._score_once(seeded), k),
+            _keep_best(self._score_once(self._with_seeds(profiles, k)), k),
             lowest=f"min(if(agent_rank = {k}, final_score + {margin}D, NULL))",
             highest=f"max(if(agent_rank = {k}, final_score + {margin}D, NULL))",
         )
@@ -94,6 +94,16 @@ class AgentSearch:
         candidates = join_null_safe(probes, entries, ["variant", "list_name", "slot"]).where("ceiling >= bar")
         return self._score_once(candidates.drop("slot")).where("final_score >= bar")
 
+    def _with_seeds(self, profiles: DataFrame, k: int) -> DataFrame:
+        """Pair profiles with the most promising entries of their lists. Lanes spread the profiles of one list."""
+        by_promise = Window.partitionBy("list_name", "variant").orderBy(*best_first("promise"))
+        seed_count = k + min(_MAX_SPARE_SEEDS, math.isqrt(self.agent_count) // 2)
+        seeds = self.entries.withColumn("place", F.row_number().over(by_promise)).where(f"place <= {seed_count}")
+        lanes = profiles.sparkSession.sparkContext.defaultParallelism
+        probes = _with_lists(profiles).selectExpr("*", f"pmod(hash({', '.join(PROFILE)}), {lanes}) AS lane")
+        copies = seeds.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        return join_null_safe(probes, copies.hint("merge"), ["variant", "list_name", "lane"]).drop("place", "lane")
+
     def _score_once(self, candidates: DataFrame) -> DataFrame:
         """Score candidates, dropping the general entry of an agent who is in the destination's own list."""
         scored = self.score(candidates).where("is_listed = (list_name IS NOT NULL)")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchdesk.config import PROFILE, Request
-from matchdesk.operators.stats import publish_snapshot, snapshot, snapshot_table
+from matchdesk.operators.stats import SNAPSHOT_SCHEMA, snapshot
 from matchdesk.schemas import AGENTS
+from matchdesk.sources.scratch import in_parallel
 from matchdesk.sources.store import StoredTable
-from matchdesk.sources.tables import History
+from matchdesk.sources.tables import History, read_history
 
 
 class Release(NamedTuple):
@@ -22,19 +23,39 @@ class Release(NamedTuple):
     agents: DataFrame
 
 
-def publish_release(history: History, target: str) -> Release:
-    """Publish a snapshot and then, under the same version, its roster. Only the second step makes it a release."""
-    spark = history.agents.sparkSession
-    stats = publish_snapshot(snapshot(history), target)
-    version = snapshot_table(spark, target).latest()
-    return Release(version, stats, _rosters(spark, target).replace(history.agents, version))
+def snapshot_table(spark: SparkSession, target: str) -> StoredTable:
+    """The stored snapshots in ``target``. Each is a folder of its own, with a sub-folder per dimension."""
+    return StoredTable(spark, f"{target}/stats_snapshot", SNAPSHOT_SCHEMA)
+
+
+def publish_release(stats: DataFrame, agents: DataFrame, target: str) -> Release:
+    """Store a snapshot and its roster under the next version, and return them as read back."""
+    spark = stats.sparkSession
+    snapshots, rosters = snapshot_table(spark, target), _rosters(spark, target)
+    version = max(snapshots.latest(), rosters.latest()) + 1
+    stored = in_parallel(
+        spark,
+        lambda: snapshots.replace(stats.select(*SNAPSHOT_SCHEMA.names), version, partition_by=["dimension"]),
+        lambda: rosters.replace(agents, version),
+    )
+    return Release(version, *stored)
+
+
+def release_history(history: History, target: str) -> Release:
+    """Take a snapshot of the base tables and publish it."""
+    return publish_release(snapshot(history), history.agents, target)
 
 
 def latest_release(spark: SparkSession, target: str) -> Release | None:
-    """The newest complete release in ``target``, if there is one."""
-    rosters = _rosters(spark, target)
-    version = rosters.latest()
-    return Release(version, snapshot_table(spark, target).read(version), rosters.read(version)) if version else None
+    """The newest version in ``target`` of which both halves were stored, if there is one."""
+    tables = snapshot_table(spark, target), _rosters(spark, target)
+    complete = set.intersection(*({version.number for version in table.versions()} for table in tables))
+    return Release(max(complete), *(table.read(max(complete)) for table in tables)) if complete else None
+
+
+def current_release(spark: SparkSession, data_dir: str, target: str) -> Release:
+    """The newest release in ``target``. Only if there is none are the tables in ``data_dir`` read, to publish one."""
+    return latest_release(spark, target) or release_history(read_history(spark, data_dir), target)
 
 
 def rankings_table(spark: SparkSession, target: str) -> StoredTable:

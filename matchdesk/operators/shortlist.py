@@ -11,7 +11,7 @@ from matchdesk.config import DESTINATION, DIMENSIONS, PROFILE, SCORE_COLUMNS, ST
 from matchdesk.operators.relational import join_null_safe, union_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.operators.scoring import final_score, with_final_score, with_rounded_scores, with_weights
+from matchdesk.operators.scoring import final_score, with_final_score, with_rounded_scores, with_variants, with_weights
 from matchdesk.operators.search import AgentSearch
 from matchdesk.sources.scratch import materialize_lookup
 
@@ -31,13 +31,10 @@ _OTHER_COMPONENTS = [dimension.component for dimension in DIMENSIONS if dimensio
 def agent_search(book: Scorebook, weightings: Sequence[Weights] = (STANDARD_WEIGHTS,)) -> AgentSearch:
     """Prepare a search for the final score under each of ``weightings``."""
     typical = {name: f"coalesce({name}_spread.mean, default_score)" for name in _OTHER_COMPONENTS}
-    utmost = {
-        name: f"if({name}_weight < 0, least({name}_spread.low, default_score), greatest({name}_spread.high, default_score))"
-        for name in _OTHER_COMPONENTS
-    }
+    utmost = {name: _most_helpful_score(name) for name in _OTHER_COMPONENTS}
     known = "coalesce(destination_score, default_score)"
     listings = union_all([book.cards_by_value(DESTINATION), book.cards]).withColumnRenamed("destination", "list_name")
-    entries = with_weights(listings, weightings).select(
+    entries = with_weights(with_variants(listings, len(weightings)), *weightings).select(
         "variant",
         "list_name",
         *book.cards.columns,
@@ -46,16 +43,23 @@ def agent_search(book: Scorebook, weightings: Sequence[Weights] = (STANDARD_WEIG
     )
 
     def score(pairs: DataFrame) -> DataFrame:
-        return with_final_score(book.look_up(pairs).withColumn("is_listed", F.isnotnull("destination_score")))
+        earned = book.look_up(pairs).withColumn("is_listed", F.isnotnull("destination_score"))
+        return with_final_score(earned, *weightings)
 
     return AgentSearch(entries, score, book.size)
 
 
+def _most_helpful_score(component: str) -> str:
+    lowest = f"least({component}_spread.low, default_score)"
+    highest = f"greatest({component}_spread.high, default_score)"
+    return f"if({component}_weight < 0, {lowest}, {highest})"
+
+
 def top_agents(
     book: Scorebook, profiles: DataFrame, k: int, weights: Weights = STANDARD_WEIGHTS, margin: float = 0.0
 ) -> DataFrame:
     """The ``k`` best agents for each row of distinct ``profiles``, with unrounded sub-scores and ``agent_rank``."""
-    best = agent_search(book, [weights]).top(with_weights(profiles, [weights]), k, margin)
+    best = agent_search(book, [weights]).top(with_variants(profiles, 1), k, margin)
     details = [column for column in RANKING_COLUMNS if column != "customer_name"]
     return best.select(*profiles.columns, *details)
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +26,9 @@ from matchdesk.sources.scratch import materialize, materialize_counted, material
 # The task functions travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SHARD = ["cell", "shard"]
 _MAX_PIVOTS = 20_000
-_VISITORS_PER_TASK = 10_000
+_VISITORS_PER_TASK = 5000
 _BATCH_ROWS = _BATCH_COLUMNS = 256
 
 
@@ -45,45 +46,51 @@ def nearest_colleagues(experience: DataFrame, k: int, tolerance: float, cell_siz
     pivots = context.broadcast(chosen)
     tasks = max(min(pivot_count, context.defaultParallelism), math.ceil(count / _VISITORS_PER_TASK))
 
-    def with_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _small_batches(batches):
-            yield rows.append_column("cell", pa.array(_cosines(rows, pivots.value).argmax(axis=1)))
-
-    def cells_to_visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _small_batches(batches):
-            visitor, cell = np.nonzero(_best_possible(rows, pivots.value) > rows["bar"].to_numpy()[:, None])
-            yield rows.take(visitor).append_column("visited", pa.array(cell))
-
-    fields = vectors.schema.toDDL()
-    placed = materialize(vectors.mapInArrow(with_cell, f"{fields}, cell bigint"))
+    placed = materialize(_with_cell(vectors, pivots))
     # A crowded cell, such as one of many identical vectors, is dealt into shards of bounded size.
     shards = materialize_lookup(placed.groupBy("cell").agg(F.expr(f"ceil(count(*) / {4 * cell_size}) AS shards")))
     residents = placed.join(shards, "cell").selectExpr(*placed.columns, "pmod(hash(agent_id), shards) AS shard")
-    at_home = materialize(_search(residents, residents, ["cell", "shard"], k, tasks))
+    at_home = materialize(_search(residents, residents, _SHARD, k, tasks))
 
     bars = at_home.groupBy("agent_id").agg(F.expr(f"if(count(*) = {k}, min(similarity) + {tolerance}D, -1) AS bar"))
     unsettled = residents.join(bars, "agent_id", "left").fillna(-1, ["bar"]).where("bar < 1")
-    visitors = materialize(
-        unsettled.mapInArrow(cells_to_visit, f"{unsettled.schema.toDDL()}, visited bigint")
-        .join(shards.withColumnRenamed("cell", "visited"), "visited")
-        .selectExpr("*", "explode(sequence(0, shards - 1)) AS visited_shard")
-        .where("visited != cell OR visited_shard != shard")
-        .selectExpr(*vectors.columns, "visited AS cell", "visited_shard AS shard")
-    )
-    turns = visitors.groupBy("cell", "shard").agg(F.expr(f"ceil(count(*) / {_VISITORS_PER_TASK}) AS turns"))
-    abroad = _search(
-        visitors.join(turns, ["cell", "shard"]).selectExpr("*", "pmod(xxhash64(agent_id), turns) AS turn"),
-        residents.join(turns, ["cell", "shard"]).selectExpr("*", "explode(sequence(0, turns - 1)) AS turn"),
-        ["cell", "shard", "turn"],
-        k,
-        tasks,
-    )
+    visitors = materialize(_visits(unsettled, shards, pivots))
+    # A much-visited shard receives its visitors in turns, each with a copy of the residents.
+    turns = visitors.groupBy(_SHARD).agg(F.expr(f"ceil(count(*) / {_VISITORS_PER_TASK}) AS turns"))
+    guests = visitors.join(turns, _SHARD).selectExpr("*", "pmod(xxhash64(agent_id), turns) AS turn")
+    hosts = residents.join(turns, _SHARD).selectExpr("*", "explode(sequence(0, turns - 1)) AS turn")
+    abroad = _search(guests, hosts, [*_SHARD, "turn"], k, tasks)
 
     order = Window.partitionBy("agent_id").orderBy(F.desc("similarity"), "neighbour_id")
     ranked = at_home.unionByName(abroad).withColumn("place", F.row_number().over(order)).where(f"place <= {k}")
     return ranked.selectExpr("agent_id", "bigint(place) AS neighbour_rank", "neighbour_id", "similarity")
 
 
+def _with_cell(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _small_batches(batches):
+            yield rows.append_column("cell", pa.array(_cosines(rows, pivots.value).argmax(axis=1)))
+
+    return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, cell bigint")
+
+
+def _visits(seekers: DataFrame, shards: DataFrame, pivots: Broadcast) -> DataFrame:
+    """Each seeker once for every other shard that could hold someone above the seeker's ``bar``."""
+
+    def open_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _small_batches(batches):
+            seeker, cell = np.nonzero(_best_possible(rows, pivots.value) > rows["bar"].to_numpy()[:, None])
+            yield rows.take(seeker).append_column("visited", pa.array(cell))
+
+    return (
+        seekers.mapInArrow(open_cells, f"{seekers.schema.toDDL()}, visited bigint")
+        .join(shards.withColumnRenamed("cell", "visited"), "visited")
+        .selectExpr("*", "explode(sequence(0, shards - 1)) AS visited_shard")
+        .where("visited != cell OR visited_shard != shard")
+        .selectExpr("agent_id", "vector", "length", "visited AS cell", "visited_shard AS shard")
+    )
+
+
 def _search(seekers: DataFrame, residents: DataFrame, keys: list[str], k: int, tasks: int) -> DataFrame:
     """Each seeker's ``k`` most similar residents within the same group."""
 
@@ -92,7 +99,9 @@ def _search(seekers: DataFrame, residents: DataFrame, keys: list[str], k: int, t
         similarity = np.where(own_ids[:, None] == other_ids, -1.0, _cosines(left, right))
         best = np.argsort(-similarity, axis=1)[:, :k]
         own, other = np.repeat(np.arange(len(own_ids)), best.shape[1]), best.ravel()
-        found = pa.table({"agent_id": own_ids[own], "neighbour_id": other_ids[other], "similarity": similarity[own, other]})
+        found = pa.table(
+            {"agent_id": own_ids[own], "neighbour_id": other_ids[other], "similarity": similarity[own, other]}
+        )
         return found.filter(pc.field("similarity") >= 0)
 
     schema = "agent_id bigint, neighbour_id bigint, similarity double"

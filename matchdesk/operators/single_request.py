@@ -15,13 +15,7 @@ from matchdesk.functions.text import agent_name
 from matchdesk.functions.times import quarter_start
 from matchdesk.operators.relational import join_null_safe, number_rows, with_summary
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.operators.scoring import (
-    best_first,
-    with_baseline_from_maxima,
-    with_final_score,
-    with_rounded_scores,
-    with_weights,
-)
+from matchdesk.operators.scoring import best_first, with_baseline_from_maxima, with_final_score, with_rounded_scores
 from matchdesk.operators.shortlist import RANKING_COLUMNS
 from matchdesk.operators.tallies import booking_tallies, sums, with_outcomes
 from matchdesk.sources.scratch import materialize, materialize_measured
@@ -41,7 +35,7 @@ def rank_for_request(history: History, request: Request, weights: Weights = STAN
 def rank_from_stats(
     stats: DataFrame, agents: DataFrame, request: Request, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
-    """The same ranking from a stored snapshot, of which only the overall rows and the four requested values are read."""
+    """The same ranking from a stored snapshot, of which only overall rows and the requested values are read."""
     values = {dimension.name: F.lit(getattr(request, dimension.name)).cast("string") for dimension in DIMENSIONS}
     is_needed = F.col("dimension") == OVERALL
     for name, value in values.items():
@@ -132,4 +126,4 @@ def _score(figures: DataFrame, weights: Weights, *by: str) -> DataFrame:
 
     roster = figures.where("on_roster")
     normalised = join_null_safe(roster, maxima, by) if by else with_summary(roster, maxima)
-    return with_final_score(with_weights(with_baseline_from_maxima(normalised).withColumns(scores), [weights]))
+    return with_final_score(with_baseline_from_maxima(normalised).withColumns(scores), weights)

@@ -19,7 +19,6 @@ from matchdesk.operators.tallies import (
     with_rates,
 )
 from matchdesk.schemas import ID, TEXT, struct
-from matchdesk.sources.store import StoredTable
 from matchdesk.sources.tables import History
 
 OVERALL_FIGURES = ("total_assignments", "confirmed", "cancelled", "conversion_rate", "avg_revenue")
@@ -81,16 +80,6 @@ def snapshot(history: History) -> DataFrame:
     return snapshot_from_tallies(dimension_tallies(history.assignments, history.bookings), history.agents)
 
 
-def snapshot_table(spark: SparkSession, target: str) -> StoredTable:
-    """The stored snapshots in ``target``; each version is a folder of its own."""
-    return StoredTable(spark, f"{target}/stats_snapshot", SNAPSHOT_SCHEMA)
-
-
-def publish_snapshot(rows: DataFrame, target: str) -> DataFrame:
-    """Store a new snapshot version with one sub-folder per dimension, and return it as read back."""
-    return snapshot_table(rows.sparkSession, target).replace(rows.select(*SNAPSHOT_SCHEMA.names), partition_by=["dimension"])
-
-
 def register_views(history: History) -> list[str]:
     """Create or replace the five statistics views in the session, and return their names."""
     overall_stats(history).createOrReplaceTempView(OVERALL_VIEW)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchdesk.config import DIMENSIONS, EXAMPLE_REQUEST, HOLDOUT_START, SCORE_COLUMNS, Request
 from matchdesk.operators import backtest, insights, shortlist
 from matchdesk.operators.requests import distinct_profiles, distinct_requests, profile_demand
-from matchdesk.operators.scorebook import Scorebook, read_scorebook
+from matchdesk.operators.scorebook import Scorebook, read_book_and_requests
 from matchdesk.operators.single_request import leave_quarters_out
 from matchdesk.operators.stats import snapshot
 from matchdesk.schemas import WEIGHT_SETS
@@ -22,37 +22,41 @@ def cold_start_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir)
     stats = materialize(snapshot(history))
     profiles = distinct_profiles(read_requests(spark, data_dir))
-    return insights.newcomer_ranks(Scorebook.from_snapshot(stats, history.agents), stats, profiles)
+    return insights.newcomer_ranks(Scorebook.from_snapshot(stats, history.agents, profiles), stats, profiles)
 
 
 def unseen_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that carry a value absent from history, with the agent whom the default scores select."""
-    book, requests = read_scorebook(spark, data_dir), read_requests(spark, data_dir)
+    book, requests = read_book_and_requests(spark, data_dir)
     winners = shortlist.top_agents(book, insights.with_unseen_values(book, distinct_profiles(requests)), 1)
     flags = [f"unseen_{dimension.name}" for dimension in DIMENSIONS]
-    return shortlist.answer(distinct_requests(requests), winners).select("request_id", *flags, "agent_id", *SCORE_COLUMNS)
+    return shortlist.answer(distinct_requests(requests), winners).select(
+        "request_id", *flags, "agent_id", *SCORE_COLUMNS
+    )
 
 
 def explain_best_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the weighted points of each profile's winner and runner-up on the five components."""
-    return insights.winning_margins(read_scorebook(spark, data_dir), distinct_profiles(read_requests(spark, data_dir)))
+    book, requests = read_book_and_requests(spark, data_dir)
+    return insights.winning_margins(book, distinct_profiles(requests))
 
 
 def weight_set_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try other weights and default scores, and see for which profiles the best agent changes."""
-    profiles, weight_sets = distinct_profiles(read_requests(spark, data_dir)), read_table(spark, data_dir, WEIGHT_SETS)
-    return insights.winners_by_weight_set(read_scorebook(spark, data_dir), profiles, weight_sets)
+    book, requests = read_book_and_requests(spark, data_dir)
+    return insights.winners_by_weight_set(book, distinct_profiles(requests), read_table(spark, data_dir, WEIGHT_SETS))
 
 
 def agent_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests each agent would win, beside their past workload."""
     history, demand = read_history(spark, data_dir), materialize(profile_demand(read_requests(spark, data_dir)))
-    return insights.request_load(Scorebook.from_history(history), demand, history.assignments)
+    return insights.request_load(Scorebook.from_history(history, demand), demand, history.assignments)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how final scores are spread over agents for each profile, to show where good matches are scarce."""
-    return insights.score_quantiles(read_scorebook(spark, data_dir), distinct_profiles(read_requests(spark, data_dir)))
+    book, requests = read_book_and_requests(spark, data_dir)
+    return insights.score_quantiles(book, distinct_profiles(requests))
 
 
 def rank_stability(spark: SparkSession, data_dir: str, request: Request = EXAMPLE_REQUEST) -> DataFrame:

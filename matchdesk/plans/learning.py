@@ -39,7 +39,9 @@ def conversion_model(
     path = f"{output_dir(spark, target)}/conversion_model"
     ConversionModel.fit(profile_tallies(earlier, bookings), agents).save(path)
     predicted = ConversionModel.load(spark, path).predict(booked_pairs(later, bookings))
-    return predicted.select("assignment_id", "booking_id", "agent_id", is_confirmed().alias("is_confirmed"), "probability")
+    return predicted.select(
+        "assignment_id", "booking_id", "agent_id", is_confirmed().alias("is_confirmed"), "probability"
+    )
 
 
 def revenue_model(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchdesk.operators import changes, insights, ratings, stats
+from matchdesk.operators import changes, insights, ratings, serving
 from matchdesk.operators.requests import profile_demand
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.schemas import AGENTS, ASSIGNMENTS, BOOKINGS, SERVICE_RATINGS, Table
@@ -46,23 +46,24 @@ def refresh_stats(spark: SparkSession, data_dir: str, target: str | None = None)
     without these changes. If there is none, one is taken first.
     """
     target, history = output_dir(spark, target), read_history(spark, data_dir)
-    snapshots = stats.snapshot_table(spark, target)
     before, pending = in_parallel(
         spark,
-        lambda: snapshots.read() if snapshots.latest() else stats.publish_snapshot(stats.snapshot(history), target),
+        lambda: serving.current_release(spark, data_dir, target),
         lambda: changes.last_changes_of(read_change_logs(spark, data_dir)),
     )
-    return stats.publish_snapshot(changes.refreshed_snapshot(before, history, pending), target)
+    refreshed = changes.refreshed_snapshot(before.stats, history, pending)
+    return serving.publish_release(refreshed, changes.merge_history(history, pending).agents, target).stats
 
 
 def rerank_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for which profiles the best agent changes once the pending changes are applied."""
     history, logs = read_history(spark, data_dir), read_change_logs(spark, data_dir)
+    requests = read_requests(spark, data_dir)
     before, after, demand = in_parallel(
         spark,
-        lambda: Scorebook.from_history(history),
-        lambda: Scorebook.from_history(changes.merge_history(history, changes.last_changes_of(logs))),
-        lambda: materialize(profile_demand(read_requests(spark, data_dir))),
+        lambda: Scorebook.from_history(history, requests),
+        lambda: Scorebook.from_history(changes.merge_history(history, changes.last_changes_of(logs)), requests),
+        lambda: materialize(profile_demand(requests)),
     )
     return insights.winner_changes(before, after, demand)
 
@@ -71,11 +72,12 @@ def refresh_agent_ratings(spark: SparkSession, data_dir: str, target: str | None
     """Update the stored roster's ratings from what customers said, and quarantine invalid ratings."""
     target = output_dir(spark, target)
     roster = StoredTable(spark, f"{target}/{AGENTS.name}", AGENTS.schema)
+    quarantine = StoredTable(spark, f"{target}/quarantine/{SERVICE_RATINGS.name}")
     assignments, given = read_table(spark, data_dir, ASSIGNMENTS), read_table(spark, data_dir, SERVICE_RATINGS)
     rated, _ = in_parallel(
         spark,
         lambda: materialize(ratings.with_fresh_ratings(_current_rows(roster, data_dir, AGENTS), assignments, given)),
-        lambda: StoredTable(spark, f"{target}/quarantine/service_ratings").replace(ratings.invalid_ratings(given, assignments)),
+        lambda: quarantine.replace(ratings.invalid_ratings(given, assignments)),
     )
     roster.replace(rated.select(*AGENTS.columns))
     return rated.select("agent_id", "old_rating", "rating_count", "rating")

@@ -2,28 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matchdesk.config import COMPONENT_SCORES, EXAMPLE_REQUEST, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
-from matchdesk.functions.text import exceeds_limits
-from matchdesk.operators import availability, capacity, recording, serving, shortlist
+from matchdesk.config import (
+    COMPONENT_SCORES,
+    EXAMPLE_REQUEST,
+    PROFILE,
+    SCORE_COLUMNS,
+    STANDARD_WEIGHTS,
+    Request,
+    Weights,
+)
+from matchdesk.functions.text import exceeds_limits, fold
+from matchdesk.operators import availability, backlog, capacity, recording, serving, shortlist
 from matchdesk.operators.facts import ignoring_case_and_accents
 from matchdesk.operators.grid import rank_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests, profile_demand
-from matchdesk.operators.scorebook import Scorebook, read_scorebook
+from matchdesk.operators.scorebook import Scorebook, read_book_and_requests
 from matchdesk.operators.scoring import with_rounded_scores
 from matchdesk.operators.single_request import rank_for_request, rank_from_stats
 from matchdesk.schemas import AGENT_ABSENCES, ASSIGNMENTS
-from matchdesk.sources.scratch import in_parallel, output_dir
+from matchdesk.sources.scratch import in_parallel, materialize, output_dir
 from matchdesk.sources.store import StoredTable
 from matchdesk.sources.tables import History, read_history, read_requests, read_table
 
 
 def rank_agents(
-    spark: SparkSession, data_dir: str, request: Request = EXAMPLE_REQUEST, weights: Weights = STANDARD_WEIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    request: Request = EXAMPLE_REQUEST,
+    weights: Weights = STANDARD_WEIGHTS,
+    ignore_case_and_accents: bool = False,
 ) -> DataFrame:
     """Rank all agents for one customer, best first, with the five sub-scores and the final score."""
-    return rank_for_request(read_history(spark, data_dir), request, weights)
+    history = read_history(spark, data_dir)
+    if ignore_case_and_accents:
+        history = History(*map(ignoring_case_and_accents, history))
+        request = replace(request, **{name: fold(value) for name in PROFILE if (value := getattr(request, name))})
+    return rank_for_request(history, request, weights)
 
 
 def rank_from_snapshot(
@@ -33,9 +51,8 @@ def rank_from_snapshot(
     request: Request = EXAMPLE_REQUEST,
     weights: Weights = STANDARD_WEIGHTS,
 ) -> DataFrame:
-    """Rank all agents for one customer from stored statistics. Only the first call on a target reads history."""
-    target = output_dir(spark, target)
-    release = serving.latest_release(spark, target) or serving.publish_release(read_history(spark, data_dir), target)
+    """Rank all agents for one customer from the newest snapshot in ``target``, taking one if there is none."""
+    release = serving.current_release(spark, data_dir, output_dir(spark, target))
     return rank_from_stats(release.stats, release.agents, request, weights)
 
 
@@ -43,8 +60,9 @@ def rank_request_profiles(
     spark: SparkSession, data_dir: str, target: str | None = None, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """Store the complete ranking once per requested profile, for any request to look up its full list."""
-    demand = profile_demand(read_requests(spark, data_dir))
-    ranked = rank_all(read_scorebook(spark, data_dir), demand, [*demand.columns, *COMPONENT_SCORES.values()], weights)
+    book, requests = read_book_and_requests(spark, data_dir)
+    demand = profile_demand(requests)
+    ranked = rank_all(book, demand, [*demand.columns, *COMPONENT_SCORES.values()], weights)
     rankings = with_rounded_scores(ranked).select(*demand.columns, "agent_rank", "agent_id", *SCORE_COLUMNS)
     return serving.rankings_table(spark, output_dir(spark, target)).replace(rankings)
 
@@ -53,37 +71,38 @@ def best_agents(
     spark: SparkSession, data_dir: str, target: str | None = None, k: int = 3, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """Store the ``k`` best agents, with their score breakdown, for every request."""
-    best = shortlist.best_agents(read_scorebook(spark, data_dir), read_requests(spark, data_dir), k, weights)
+    best = shortlist.best_agents(*read_book_and_requests(spark, data_dir), k, weights)
     return StoredTable(spark, f"{output_dir(spark, target)}/best_agents").replace(best)
 
 
 def approx_best_agent(spark: SparkSession, data_dir: str, margin: float = 1.0) -> DataFrame:
     """Give each request an agent who scores at most ``margin`` below the best, which prunes the search further."""
-    best = shortlist.best_agents(read_scorebook(spark, data_dir), read_requests(spark, data_dir), 1, margin=margin)
+    best = shortlist.best_agents(*read_book_and_requests(spark, data_dir), 1, margin=margin)
     return best.select("request_id", "agent_id", "final_score")
 
 
 def best_agent_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's best agent when case and accents in dimension values and statuses are ignored."""
-    book = Scorebook.from_history(History(*map(ignoring_case_and_accents, read_history(spark, data_dir))))
-    best = shortlist.best_agents(book, ignoring_case_and_accents(read_requests(spark, data_dir)), 1)
+    history = History(*map(ignoring_case_and_accents, read_history(spark, data_dir)))
+    requests = materialize(ignoring_case_and_accents(read_requests(spark, data_dir)))
+    best = shortlist.best_agents(Scorebook.from_history(history, requests), requests, 1)
     return best.select("request_id", "agent_id", *SCORE_COLUMNS)
 
 
 def best_available_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request the best agent who is not absent at that moment."""
     absences = read_table(spark, data_dir, AGENT_ABSENCES)
-    return availability.best_available(read_scorebook(spark, data_dir), read_requests(spark, data_dir), absences)
+    return availability.best_available(*read_book_and_requests(spark, data_dir), absences)
 
 
 def capacity_assignment(spark: SparkSession, data_dir: str, daily_capacity: int = 2) -> DataFrame:
     """Assign requests, first come first served, to the best agent who still has room that day."""
-    return capacity.serve_in_order(read_scorebook(spark, data_dir), read_requests(spark, data_dir), daily_capacity)
+    return capacity.serve_in_order(*read_book_and_requests(spark, data_dir), daily_capacity)
 
 
 def optimal_capacity_assignment(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
     """Spread the whole backlog nearly evenly over agents, for a total score within ``tolerance`` of the best."""
-    return capacity.spread_backlog(read_scorebook(spark, data_dir), read_requests(spark, data_dir), tolerance)
+    return backlog.spread_backlog(*read_book_and_requests(spark, data_dir), tolerance)
 
 
 def assign_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -95,11 +114,12 @@ def assign_requests(spark: SparkSession, data_dir: str, target: str | None = Non
     target, history = output_dir(spark, target), read_history(spark, data_dir)
     requests, too_long = read_requests(spark, data_dir), exceeds_limits(ASSIGNMENTS.text_limits)
     store = recording.assignment_store(spark, target)
+    quarantine = StoredTable(spark, f"{target}/quarantine/overlong_requests")
     book, _, _ = in_parallel(
         spark,
-        lambda: Scorebook.from_history(history),
+        lambda: Scorebook.from_history(history, requests),
         lambda: store.replace(history.assignments, number=1),
-        lambda: StoredTable(spark, f"{target}/quarantine/overlong_requests").replace(requests.where(too_long).distinct()),
+        lambda: quarantine.replace(requests.where(too_long).distinct()),
     )
     winners = shortlist.top_agents(book, distinct_profiles(requests), 1)
     fitting = distinct_requests(requests.where(~too_long), "customer_name", "requested_at")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchdesk.functions.arithmetic import round_score
 from matchdesk.operators import insights, scoring, stats
-from matchdesk.operators.scorebook import read_scorebook
+from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.tallies import STATS_KEY, dimension_tallies, total, with_rates
 from matchdesk.sources.tables import read_facts, read_history, read_requests
 
 
 def dimension_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every agent on every value of every dimension that history knows."""
-    return insights.all_value_scores(read_scorebook(spark, data_dir))
+    return insights.all_value_scores(Scorebook.from_history(read_history(spark, data_dir)))
 
 
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +43,4 @@ def baseline_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_agents_per_value(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` strongest specialists for every destination, communication method, lead source and location."""
-    return insights.specialists(read_scorebook(spark, data_dir), k)
+    return insights.specialists(Scorebook.from_history(read_history(spark, data_dir)), k)

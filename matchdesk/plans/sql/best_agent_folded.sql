@@ -17,7 +17,8 @@ WITH
     )
 SELECT request_id, agent_id, COLUMNS('_score$')
 FROM (
-    WITH assignments AS (FROM folded_assignments), bookings AS (FROM folded_bookings), requests AS (FROM folded_requests)
+    WITH assignments AS (FROM folded_assignments), bookings AS (FROM folded_bookings),
+        requests AS (FROM folded_requests)
     FROM {{best_agents}}
 )
 WHERE agent_rank = 1

@@ -5,6 +5,8 @@ SELECT
     best_rank, worst_rank
 FROM {{unrounded_baselines}}
 LEFT JOIN (
-    SELECT agent_id, min(agent_rank) AS best_rank, max(agent_rank) AS worst_rank FROM {{full_rankings}} GROUP BY agent_id
+    SELECT agent_id, min(agent_rank) AS best_rank, max(agent_rank) AS worst_rank
+    FROM {{full_rankings}}
+    GROUP BY agent_id
 ) USING (agent_id)
 WHERE total_assignments = 0

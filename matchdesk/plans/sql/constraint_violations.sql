@@ -4,8 +4,10 @@ WITH rules (target_table, rule, column_name, field_no, max_length) AS (
         ('agents', 'too_long', 'email', 4, 100), ('agents', 'too_long', 'job_title', 5, 50),
         ('agents', 'too_long', 'department_name', 6, 50), ('agents', 'too_long', 'manager_name', 7, 100),
         ('agents', 'too_long', 'license_number', 8, 20),
-        ('assignments', 'null_key', 'assignment_id', 1, NULL), ('assignments', 'duplicate_key', 'assignment_id', 1, NULL),
-        ('assignments', 'too_long', 'customer_name', 3, 100), ('assignments', 'too_long', 'communication_method', 4, 20),
+        ('assignments', 'null_key', 'assignment_id', 1, NULL),
+        ('assignments', 'duplicate_key', 'assignment_id', 1, NULL),
+        ('assignments', 'too_long', 'customer_name', 3, 100),
+        ('assignments', 'too_long', 'communication_method', 4, 20),
         ('assignments', 'too_long', 'lead_source', 5, 20)
 )
 SELECT

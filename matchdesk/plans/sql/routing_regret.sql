@@ -6,6 +6,7 @@ SELECT
     avg(final_score) AS avg_assigned_score,
     avg(best_score) AS avg_best_score
 FROM {{distinct_requests}}
-JOIN (SELECT *, max(final_score) OVER (PARTITION BY profile) AS best_score FROM {{full_rankings}}) USING (profile, agent_id)
+JOIN (SELECT *, max(final_score) OVER (PARTITION BY profile) AS best_score FROM {{full_rankings}})
+    USING (profile, agent_id)
 WHERE final_score IS NOT NULL
 GROUP BY month_start

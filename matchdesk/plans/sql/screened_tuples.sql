@@ -17,7 +17,8 @@ WITH
                     WHEN kind = 'money'
                         THEN field ~ '^-?[0-9]+(\.[0-9]+)?$' AND abs(try_cast(field AS DECIMAL(20, 2))) < 1e10
                     WHEN kind = 'time'
-                        THEN field ~ '^[1-9][0-9]{3}-.*' AND strftime(try_cast(field AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = field
+                        THEN field ~ '^[1-9][0-9]{3}-.*'
+                        AND strftime(try_cast(field AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = field
                     ELSE true
                 END
             ) IS NOT TRUE) AS bad_type,

@@ -2,7 +2,8 @@
 WITH grammar AS (SELECT $$(?:'[^']*')+|(?i:null)|-?[0-9]+(?:\.[0-9]+)?$$ AS a_value)
 SELECT
     *,
-    CASE WHEN regexp_full_match(outline, $$\('(,')*\)[,;]?$$) AND len(tokens) = length(outline) - length(replace(outline, '''', ''))
+    CASE WHEN regexp_full_match(outline, $$\('(,')*\)[,;]?$$)
+        AND len(tokens) = length(outline) - length(replace(outline, '''', ''))
     THEN [
         CASE WHEN token[1] = '''' THEN replace(token[2:-2], '''''', '''') WHEN upper(token) != 'NULL' THEN token END
         FOR token IN tokens

@@ -1,5 +1,6 @@
 SELECT
-    CASE grouping(department_name, manager_name) WHEN 0 THEN 'team' WHEN 1 THEN 'department' ELSE 'company' END AS level,
+    CASE grouping(department_name, manager_name) WHEN 0 THEN 'team' WHEN 1 THEN 'department' ELSE 'company' END
+        AS level,
     department_name, manager_name,
     count(*) AS agent_count,
     sum(total_assignments)::BIGINT AS total_assignments,

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from matchdesk.config import COMMUNICATION, DESTINATION, LAUNCH_LOCATION, LEAD_SOURCE
-from matchdesk.operators import facts, rates, stats
+from matchdesk.operators import facts, rates, serving, stats
 from matchdesk.operators.relational import union_all
 from matchdesk.sources.scratch import output_dir
 from matchdesk.sources.store import StoredTable
@@ -46,7 +46,7 @@ def register_stats_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Compute all five sets of statistics in one pass and publish them as a new snapshot."""
-    return stats.publish_snapshot(stats.snapshot(read_history(spark, data_dir)), output_dir(spark, target))
+    return serving.release_history(read_history(spark, data_dir), output_dir(spark, target)).stats
 
 
 def agent_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchdesk.operators.serving import publish_release
+from matchdesk.operators.serving import current_release
 from matchdesk.operators.shortlist import RANKING_COLUMNS
 from matchdesk.schemas import ASSIGNMENTS, BASE_TABLES, BOOKINGS, REQUESTS
 from matchdesk.sources.scratch import output_dir
@@ -21,9 +21,13 @@ from matchdesk.streaming.sessions import track_sessions
 def stream_best_agents(
     spark: SparkSession, data_dir: str, target: str | None = None, k: int = 3, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Publish a snapshot of the current history, then answer arriving requests with their ``k`` best agents."""
+    """Answer arriving requests with their ``k`` best agents, from the newest snapshot in ``target``.
+
+    If there is none, one is taken first. To switch to fresher statistics, stop the job, publish a
+    snapshot with ``stats_snapshot`` or ``refresh_stats``, and start it again.
+    """
     target = output_dir(spark, target)
-    publish_release(read_history(spark, data_dir), target)
+    current_release(spark, data_dir, target)
     answers = answer_requests(read_stream(spark, data_dir, REQUESTS, pace), target, k, pace)
     return answers.select("request_id", *RANKING_COLUMNS)
 

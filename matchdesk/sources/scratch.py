@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one machine's JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="matchdesk-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -51,17 +56,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["row_count"]
 
 
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialise flat rows, and tell whether they measure small enough to broadcast and the session allows it."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, data_type in rows.dtypes if data_type == "string"]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+    stored, measured = materialize_measured(rows, size=f"coalesce(sum({row_bytes}), 0)")
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return stored, allowed and measured["size"] <= MAX_BROADCAST_BYTES
+
+
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """Materialise flat rows for the right side of a join, marked for broadcast only if they measure small.
 
     Spark has no reliable size for a checkpoint, and would shuffle the large side before it found
-    out. Beyond the limit, or where the session forbids broadcasts, the join is a shuffle join.
+    out. Beyond the limit, the join is a shuffle join.
     """
-    texts = [f"coalesce(octet_length({name}), 0)" for name, data_type in rows.dtypes if data_type == "string"]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
-    stored, measured = materialize_measured(rows, size=f"coalesce(sum({row_bytes}), 0)")
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return stored.hint("broadcast") if allowed and measured["size"] <= MAX_BROADCAST_BYTES else stored
+    stored, is_small = materialize_sized(rows)
+    return F.broadcast(stored) if is_small else stored
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

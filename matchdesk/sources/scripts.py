@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType, StringType, TimestampNTZType
 
 from matchdesk.operators.relational import number_rows, union_all
 from matchdesk.schemas import SCRIPT_LINES
@@ -21,9 +21,7 @@ _NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?+"
 _VALUE = rf"(?:(?i:NULL)|{_NUMBER}|(?:'[^']*+')++)"
 _TUPLE = rf"{_BLANKS}\({_BLANKS}{_VALUE}{_BLANKS}(?:,{_BLANKS}{_VALUE}{_BLANKS})*+\){_BLANKS}[,;]?+{_BLANKS}"
 _TIME = r"[1-9][0-9]{3}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-
-_UNQUOTE = """CASE WHEN startswith(token, "'") THEN replace(substr(token, 2, length(token) - 2), "''", "'")
-                   WHEN upper(token) != 'NULL' THEN token END"""
+_SPELLINGS = [(IntegralType, _INTEGER), (NumericType, _NUMBER), (TimestampNTZType, _TIME)]
 
 
 def read_script_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -48,7 +46,7 @@ def split_tuples(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     tokens = F.when(_is_exactly(text, _TUPLE), F.regexp_extract_all(text, F.lit(_VALUE), 0))
     tokenised = lines.where(text.rlike(rf"\A{_BLANKS}\(")).withColumn("fields", tokens)
-    return tokenised.withColumn("fields", F.expr(f"transform(fields, token -> {_UNQUOTE})"))
+    return tokenised.withColumn("fields", F.transform("fields", _unquoted))
 
 
 def tuple_fields(lines: DataFrame) -> DataFrame:
@@ -60,13 +58,18 @@ def tuple_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:
-    """A field's value as ``data_type``, or null if it is not one. Stricter than a cast: no blanks, signs or exponents."""
+    """A field's value as ``data_type``, or null if it is not one. Unlike a cast, it allows no blanks or exponents."""
     if isinstance(data_type, StringType):
         return text
-    pattern = _INTEGER if isinstance(data_type, IntegralType) else _NUMBER if isinstance(data_type, NumericType) else _TIME
+    pattern = next(pattern for kind, pattern in _SPELLINGS if isinstance(data_type, kind))
     value = F.when(_is_exactly(text, pattern), text.try_cast(data_type))
     return F.when(F.abs(value) < float("inf"), value) if isinstance(data_type, DoubleType) else value
 
 
+def _unquoted(token: Column) -> Column:
+    text = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit("''"), F.lit("'"))
+    return F.when(token.startswith("'"), text).when(F.upper(token) != "NULL", token)
+
+
 def _is_exactly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")

@@ -3,7 +3,8 @@
 Every write goes to a new folder and is then published by creating an empty marker file::
 
     <path>/0000000001-whole-<token>/      the whole table
-    <path>/0000000002-added-<token>/      rows added since
+    <path>/0000000002-added-<token>/      rows added to it
+    <path>/0000000003-recap-<token>/      rows that stand in for everything added so far
     <path>/_published/<folder name>       one marker per finished folder
 
 A job that stops early leaves only a folder without a marker, which nobody reads. Nothing is ever
@@ -24,7 +25,7 @@ class Version(NamedTuple):
     """One published folder."""
 
     number: int
-    is_whole: bool
+    kind: str
     path: str
 
 
@@ -37,23 +38,33 @@ class StoredTable:
         self.schema = schema
         self._markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_published")
         self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The writer knows all versions, and so need not list a long history again for every batch.
+        self._written: list[Version] = []
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        if not self._files.exists(self._markers):
-            return []
-        names = [status.getPath().getName() for status in self._files.listStatus(self._markers)]
-        return sorted(Version(int(name.split("-")[0]), "-whole-" in name, f"{self.path}/{name}") for name in names)
+        if self._written or not self._files.exists(self._markers):
+            return self._written
+        return sorted(self._version(status.getPath().getName()) for status in self._files.listStatus(self._markers))
 
     def latest(self) -> int:
         """The newest version's number, or 0 before the first write."""
         return max((version.number for version in self.versions()), default=0)
 
     def parts(self, as_of: int | None = None) -> list[Version]:
-        """The versions that make up the table: the last whole one and those added after it."""
-        versions = [version for version in self.versions() if as_of is None or version.number <= as_of]
-        start = max((at for at, version in enumerate(versions) if version.is_whole), default=0)
-        return versions[start:]
+        """The versions that make up the table. The folders of all others are needed only to read its past."""
+        parts = []
+        for version in self.versions():
+            if as_of is not None and version.number > as_of:
+                break
+            if version.kind != "added":
+                parts = parts[:1] if version.kind == "recap" else []
+            parts.append(version)
+        return parts
+
+    def size_of(self, version: Version) -> int:
+        """The bytes in a version's folder."""
+        return self._files.getContentSummary(self.spark._jvm.org.apache.hadoop.fs.Path(version.path)).getLength()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
@@ -77,8 +88,13 @@ class StoredTable:
         """Publish ``rows`` as an addition. A ``number`` that is already taken makes this do nothing."""
         self._publish(rows, "added", number, ())
 
+    def recap(self, rows: DataFrame, number: int) -> None:
+        """Publish ``rows`` in place of everything that was added to the last whole version."""
+        self._publish(rows, "recap", number, ())
+
     def _publish(self, rows: DataFrame, kind: str, number: int | None, partition_by: Sequence[str]) -> int:
-        latest = self.latest()
+        earlier = self.versions()
+        latest = earlier[-1].number if earlier else 0
         number = latest + 1 if number is None else number
         if self.schema is None:
             self.schema = rows.schema
@@ -86,4 +102,9 @@ class StoredTable:
             folder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
             rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
             self._files.create(self._markers.suffix(f"/{folder}"), False).close()
+            self._written = [*earlier, self._version(folder)]
         return number
+
+    def _version(self, folder: str) -> Version:
+        number, kind, _ = folder.split("-")
+        return Version(int(number), kind, f"{self.path}/{folder}")

@@ -1,4 +1,8 @@
-"""Typed scans of the input tables. Table ``t`` lies at ``<data_dir>/t.parquet``, as a file or a folder."""
+"""Typed scans of the input tables.
+
+Table ``t`` lies at ``<data_dir>/t.parquet``, as a file or a folder, unless a job has stored it at
+``<data_dir>/t``. So one job's target can be the next one's input.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from matchdesk.schemas import ASSIGNMENTS, BASE_TABLES, BOOKINGS, REQUESTS, Table
+from matchdesk.sources.store import StoredTable
 
 
 class SchemaMismatch(ValueError):
@@ -27,12 +32,18 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    return spark.read.schema(table.schema).parquet(*_locations(spark, data_dir, table))
+
+
+def _locations(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    stored = StoredTable(spark, f"{data_dir}/{table.name}").parts()
+    return [part.path for part in stored] or [table_path(data_dir, table)]
 
 
 def read_checked(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table after checking its files' schema; Spark alone reads a missing column as nulls."""
-    found = {column.name: column.dataType for column in spark.read.parquet(table_path(data_dir, table)).schema}
+    files = spark.read.parquet(*_locations(spark, data_dir, table))
+    found = {column.name: column.dataType for column in files.schema}
     for column in table.schema:
         if column.name not in found:
             raise SchemaMismatch(f"{table.name} has no column {column.name}")

@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from matchdesk.operators.relational import join_null_safe, latest_per_key, union_all
 from matchdesk.schemas import struct
-from matchdesk.sources.store import StoredTable
+from matchdesk.sources.store import StoredTable, Version
 from matchdesk.streaming.runner import START_VERSION
 
 
 class KeyedTable:
     """A whole version of the table plus the updates since, merged when it is read.
 
-    After ``max_parts`` versions the next update writes a whole one again, so reads stay cheap.
+    When ``max_parts`` versions have piled up, the updates are condensed into one, so reads stay cheap.
+    The whole table is rewritten only once they have grown to ``rewrite_share`` of its size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_parts: int = 16):
+    max_parts = 16
+    rewrite_share = 0.25
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.keys = list(keys)
         self.columns = schema.fieldNames()
-        self.max_parts = max_parts
-        self.store = StoredTable(spark, path, StructType([*schema, *struct(_version=LongType(), _removed=BooleanType())]))
+        self.store = StoredTable(
+            spark, path, StructType([*schema, *struct(_version=LongType(), _removed=BooleanType())])
+        )
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before the first batch, unless that has been done."""
@@ -42,24 +47,36 @@ class KeyedTable:
         whole = selected(self.store.read_parts(parts[:1])).select(*self.columns)
         if len(parts) < 2:
             return whole
-        return self._updated(whole, self.store.read_parts(parts[1:]), selected)
+        updates = self.store.read_parts(parts[1:])
+        return self._untouched(whole, updates).unionByName(selected(self._surviving(updates)))
 
     def update(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Publish ``rows`` in place of all rows with their keys, and drop the other keys in ``removed``."""
         updates = rows.selectExpr(*self.columns, f"{version}L AS _version", "false AS _removed")
         if removed is not None:
-            updates = union_all([updates, removed.selectExpr(*self.keys, f"{version}L AS _version", "true AS _removed")])
+            markers = removed.selectExpr(*self.keys, f"{version}L AS _version", "true AS _removed")
+            updates = union_all([updates, markers])
         parts = self.store.parts(version - 1)
         if not parts:
             self.store.replace(rows.select(*self.columns), version)
         elif len(parts) < self.max_parts:
             self.store.append(updates, version)
         else:
-            self.store.replace(self._updated(self.read(version - 1), updates), version)
-
-    def _updated(
-        self, rows: DataFrame, updates: DataFrame, selected: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        newest = latest_per_key(updates, self.keys, "(_version, NOT _removed)").where("NOT _removed")
-        untouched = join_null_safe(rows, updates.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(selected(newest).select(*self.columns))
+            self._condense(version, parts, self.store.read_parts(parts[1:]).unionByName(updates))
+
+    def _condense(self, version: int, parts: Sequence[Version], updates: DataFrame) -> None:
+        whole_size, *update_sizes = map(self.store.size_of, parts)
+        if sum(update_sizes) < self.rewrite_share * whole_size:
+            self.store.recap(self._newest(updates), version)
+        else:
+            untouched = self._untouched(self.store.read_parts(parts[:1]).select(*self.columns), updates)
+            self.store.replace(untouched.unionByName(self._surviving(updates)), version)
+
+    def _untouched(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
+        return join_null_safe(rows, updates.select(*self.keys), self.keys, "left_anti")
+
+    def _newest(self, updates: DataFrame) -> DataFrame:
+        return latest_per_key(updates, self.keys, "(_version, NOT _removed)")
+
+    def _surviving(self, updates: DataFrame) -> DataFrame:
+        return self._newest(updates).where("NOT _removed").select(*self.columns)

@@ -47,10 +47,12 @@ class LiveHistory:
 
     def start_with(self, history: History) -> None:
         """Store the starting tables and their statistics, unless an earlier run did."""
+        if self.stats.store.latest():
+            return
         unchanged = ("*", "bigint(NULL) AS change_id", "string(NULL) AS change_type")
-        copies = [partial(self.tables[name].start_with, rows.selectExpr(*unchanged)) for name, rows in history._asdict().items()]
-        tallies = dimension_tallies(history.assignments, history.bookings)
-        in_parallel(self.spark, lambda: self.stats.add(START_VERSION, tallies), *copies)
+        starts = zip(self.tables.values(), history)
+        in_parallel(self.spark, *(partial(table.start_with, rows.selectExpr(*unchanged)) for table, rows in starts))
+        self.stats.add(START_VERSION, dimension_tallies(self.rows(ASSIGNMENTS), self.rows(BOOKINGS)))
 
     def rows(self, table: Table, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """A base table with all changes up to version ``as_of`` applied."""

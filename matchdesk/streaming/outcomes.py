@@ -50,7 +50,10 @@ def track_outcomes(
             booked.join(known.select(*_ASSIGNMENT).hint("merge"), "assignment_id")
             .where(f"booked_at BETWEEN assigned_at AND assigned_at + INTERVAL {window_days} DAYS")
             .selectExpr(
-                *_ASSIGNMENT, "bookings AS timely_bookings", "confirmed AS timely_confirmed", "booked_at AS first_booked_at"
+                *_ASSIGNMENT,
+                "bookings AS timely_bookings",
+                "confirmed AS timely_confirmed",
+                "booked_at AS first_booked_at",
             )
         )
         counted = (
@@ -67,7 +70,9 @@ def track_outcomes(
             .groupBy(*waiting.keys)
             .agg(F.sum("bookings").alias("bookings"), F.sum("confirmed").alias("confirmed"))
         )
-        in_parallel(spark, lambda: outcomes.update(version, counted), lambda: waiting.update(version, unmatched, waited))
+        in_parallel(
+            spark, lambda: outcomes.update(version, counted), lambda: waiting.update(version, unmatched, waited)
+        )
 
     streams = {
         "assigned": assignments.where("assigned_at IS NOT NULL").select(*_ASSIGNMENT),

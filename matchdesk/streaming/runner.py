@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matchdesk.operators.relational import union_all
 from matchdesk.schemas import Table
-from matchdesk.sources.scratch import materialize
+from matchdesk.sources.scratch import is_local, materialize
 
 # The version at which a table holds its starting rows; batches are numbered on from it.
 START_VERSION = 1
@@ -76,7 +76,9 @@ def rows_of(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(f"{name} IS NOT NULL").select(f"{name}.*")
 
 
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, pace: Pace = CATCH_UP) -> None:
+def run_stream(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, pace: Pace = CATCH_UP
+) -> None:
     """Call ``handle(rows, version)`` for each micro-batch, resuming from the checkpoint folder ``progress``."""
     spark, view = stream.sparkSession, f"batch_{uuid.uuid4().hex}"
 
@@ -91,7 +93,11 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], prog
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).option("checkpointLocation", progress)
-    with _defaults(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and 200 stores per operator would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         query = writer.trigger(**trigger).start()
     query.awaitTermination()
 

@@ -32,7 +32,9 @@ def merge_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
         F.expr("sum(request_count) AS request_count"),
         F.expr("min((first_at, first_request_id)).first_request_id AS first_request_id"),
     ]
-    slot = F.expr(f"floor((unix_date(date(first_at)) * 1440L + hour(first_at) * 60 + minute(first_at)) / {gap_minutes})")
+    slot = F.expr(
+        f"floor((unix_date(date(first_at)) * 1440L + hour(first_at) * 60 + minute(first_at)) / {gap_minutes})"
+    )
     in_order = "PARTITION BY customer_name ORDER BY first_at"
     reached = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (

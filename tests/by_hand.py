@@ -31,7 +31,11 @@ def once(requests: list[dict]) -> list[dict]:
 
 def pairs_of(tables: dict) -> list[dict]:
     assignments = {row["assignment_id"]: row for row in tables["assignments"]}
-    return [{**assignments[row["assignment_id"]], **row} for row in tables["bookings"] if row["assignment_id"] in assignments]
+    return [
+        {**assignments[row["assignment_id"]], **row}
+        for row in tables["bookings"]
+        if row["assignment_id"] in assignments
+    ]
 
 
 def figures(attempts: list[dict]) -> tuple[Fraction, Fraction, Fraction]:

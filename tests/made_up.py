@@ -76,7 +76,9 @@ class _Inventor(random.Random):
         return delivered
 
     def past(self) -> datetime:
-        return datetime(2080, 7, 1) + timedelta(days=7 * self.randint(-40, 28), microseconds=self.choice([0, 0, 0, -1, 1]))
+        return datetime(2080, 7, 1) + timedelta(
+            days=7 * self.randint(-40, 28), microseconds=self.choice([0, 0, 0, -1, 1])
+        )
 
     def present(self) -> datetime:
         # New York skips the hour from 02:00 on the last of these days.
@@ -151,7 +153,9 @@ class _Inventor(random.Random):
 
         values = [literal(row.get(column)) for column in columns]
         if self.random() < 0.25:
-            flaws = ["NULL", "'7'", "007", "1.5", "oops", "'2080-02-30 00:00:00'", f"'{'x' * 101}'", "1, 2", "'", "9" * 20]
+            flaws = [
+                "NULL", "'7'", "007", "1.5", "oops", "'2080-02-30 00:00:00'", f"'{'x' * 101}'", "1, 2", "'", "9" * 20
+            ]
             values[self.randrange(len(values))] = self.choice(flaws)
         return self.choice(["({}),", "({});", "\t( {} ) \r"]).format(", ".join(values))
 
@@ -199,9 +203,13 @@ def messy_tables(seed: int, agent_count: int = 40) -> dict[str, list[dict]]:
         )
         for key, (weights, default) in enumerate(weight_sets)
     ]
-    lines = [("Agents", "(1, 2)"), ("notes", "(broken"), ("agents", "-- (a comment)"), ("agents", ") VALUES"), ("agents", "")]
+    lines = [
+        ("Agents", "(1, 2)"), ("notes", "(broken"), ("agents", "-- (a comment)"), ("agents", ") VALUES"), ("agents", "")
+    ]
     for table in BASE_TABLES:
-        lines += [(table.name, invent.script_line(row, table.columns)) for row in invent.with_copies(tables[table.name])]
+        lines += [
+            (table.name, invent.script_line(row, table.columns)) for row in invent.with_copies(tables[table.name])
+        ]
     tables["script_lines"] = [
         dict(line_id=key, script_name=f"{target}.sql", target_table=target, line_text=text)
         for key, (target, text) in enumerate(lines)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from matchdesk.operators import availability, capacity, matching
+from matchdesk.operators import availability, backlog, capacity, matching
 from matchdesk.plans.rankings import capacity_assignment, optimal_capacity_assignment
 from matchdesk.plans.sql import statement
 from matchdesk.schemas import AGENT_ABSENCES
@@ -27,7 +27,9 @@ def served_one_by_one(data_dir: str, daily_capacity: int) -> list[dict]:
         rankings.setdefault(profile_of(row), []).append({column: row[column] for column in UNSERVED})
     for request in records(run_sql(data_dir, "SELECT DISTINCT * FROM requests ORDER BY requested_at, request_id")):
         day = request["requested_at"] and request["requested_at"].date()
-        offers = (row for row in rankings.get(profile_of(request), []) if day and taken[day, row["agent_id"]] < daily_capacity)
+        offers = (
+            row for row in rankings.get(profile_of(request), []) if day and taken[day, row["agent_id"]] < daily_capacity
+        )
         choice = next(offers, UNSERVED)
         taken[day, choice["agent_id"]] += 1
         served.append(dict(request_id=request["request_id"], request_date=day, **choice))
@@ -91,7 +93,7 @@ def test_the_auction_is_feasible_and_nearly_optimal(values, data):
 def test_the_backlog_is_spread_within_the_tolerance(messy, messy_book, messy_requests, options):
     scorer, profiles = HandScorer(messy), {row["request_id"]: profile_of(row) for row in messy["requests"]}
     limit = math.ceil(6 * len(profiles) / (5 * len(scorer.baselines)))
-    spread = records(capacity.spread_backlog(messy_book, messy_requests, **options))
+    spread = records(backlog.spread_backlog(messy_book, messy_requests, **options))
     assert sorted(row["request_id"] for row in spread) == sorted(profiles)
     assert max(Counter(row["agent_id"] for row in spread).values()) <= limit
     assert all(row["final_score"] == scorer.score(profiles[row["request_id"]], row["agent_id"]) for row in spread)

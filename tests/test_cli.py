@@ -7,7 +7,9 @@ from tests.support import write_tables
 
 def test_options_reach_the_job(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "in", **golden_tables()), str(tmp_path / "out")
-    cli.main(["rank_agents", data_dir, "--request-launch-location", "A", "--weights-default-score", "0", "--output", output])
+    cli.main(
+        ["rank_agents", data_dir, "--request-launch-location", "A", "--weights-default-score", "0", "--output", output]
+    )
     scores = {row.agent_id: row.final_score for row in spark.read.parquet(output).collect()}
     assert scores == {1: 83.63, 2: 74.44, 3: 10.5, 4: 5.63, 5: 5.63}
 

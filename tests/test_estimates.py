@@ -61,7 +61,9 @@ def test_customer_reach(spark, data_dir):
         {tuple(row.values())[:3]: tuple(row.values())[3:] for row in records(rows)}
         for rows in (run_sql(data_dir, counts), approx_customer_reach(spark, data_dir))
     )
-    assert estimated == {key: (rows, pytest.approx(customers, rel=0.05, abs=2)) for key, (rows, customers) in exact.items()}
+    assert estimated == {
+        key: (rows, pytest.approx(customers, rel=0.05, abs=2)) for key, (rows, customers) in exact.items()
+    }
 
 
 def test_customer_reach_with_dense_sketches(spark):

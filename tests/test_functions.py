@@ -35,7 +35,9 @@ def test_a_zero_maximum_voids_the_whole_score(spark):
 
 
 def test_a_name_needs_both_parts(spark):
-    assert evaluate(spark, agent_name(), first_name=["Io", None, "Io"], last_name=["Vell", "Vell", None]) == ["Io Vell", None, None]
+    assert evaluate(spark, agent_name(), first_name=["Io", None, "Io"], last_name=["Vell", "Vell", None]) == [
+        "Io Vell", None, None
+    ]
 
 
 def test_text_limits_count_code_points_and_blanks(spark):

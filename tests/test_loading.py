@@ -55,7 +55,9 @@ def test_assignment_rules_apply_in_order(spark, tmp_path):
         return f"({key}, 1, {name}, 'Text', NULL, {time}),"
 
     too_long = f"'{'x' * 101}'"
-    bad_times = ["2080-02-30 00:00:00", "2080-01-01 24:00:00", "2080-01-01 00:00:60", "0999-01-01 00:00:00", "2080-01-01"]
+    bad_times = [
+        "2080-02-30 00:00:00", "2080-01-01 24:00:00", "2080-01-01 00:00:60", "0999-01-01 00:00:00", "2080-01-01"
+    ]
     rejected = {
         "(1, 2": "malformed",
         "(NULL, 'x')": "field_count",
@@ -65,8 +67,14 @@ def test_assignment_rules_apply_in_order(spark, tmp_path):
         **{line(key): "bad_type" for key in ["1.0", "' 1'", "''", 2**63]},
         **{line(1, time=f"'{time}'"): "bad_type" for time in bad_times},
     }
-    accepted = [line(1, f"'{'🚀' * 100}'"), line(-(2**63), "42", "'1000-01-01 00:00:00'"), line("'2'", time="'2081-03-09 02:30:00'")]
-    loaded, reasons = load(spark, tmp_path, loading.load_assignments, "assignments", [*rejected, *accepted, line("'001'")])
+    accepted = [
+        line(1, f"'{'🚀' * 100}'"),
+        line(-(2**63), "42", "'1000-01-01 00:00:00'"),
+        line("'2'", time="'2081-03-09 02:30:00'"),
+    ]
+    loaded, reasons = load(
+        spark, tmp_path, loading.load_assignments, "assignments", [*rejected, *accepted, line("'001'")]
+    )
     assert reasons == {**rejected, line("'001'"): "duplicate_key"}
     assert {row["assignment_id"]: (row["customer_name"], row["assigned_at"]) for row in loaded} == {
         1: ("🚀" * 100, None),
@@ -84,7 +92,13 @@ def test_ratings_must_be_finite_and_years_fit_an_int(spark, tmp_path):
 
 
 def test_revenue_is_rounded_and_must_then_fit(spark, tmp_path):
-    amounts = {"1.005": "1.01", "-1.005": "-1.01", f"0.004{'9' * 60}": "0", f"{'0' * 60}7": "7", "9999999999.994": "9999999999.99"}
+    amounts = {
+        "1.005": "1.01",
+        "-1.005": "-1.01",
+        f"0.004{'9' * 60}": "0",
+        f"{'0' * 60}7": "7",
+        "9999999999.994": "9999999999.99",
+    }
     lines = [f"({'NULL, ' * 6}{amount}, NULL)" for amount in [*amounts, "9999999999.995", "9" * 60]]
     loaded, reasons = load(spark, tmp_path, loading.load_bookings, "bookings", lines)
     assert {row["line_id"]: row["total_revenue"] for row in loaded} == dict(enumerate(map(Decimal, amounts.values())))
@@ -108,7 +122,9 @@ def test_the_whole_application_can_start_again_after_a_stop(spark, tmp_path, mes
     assert_same_rows(ranking, run_sql(messy_dir, statement("ranking_from_scripts")))
     for table in ("agents", "assignments", "bookings"):
         assert_same_rows(StoredTable(spark, tmp_path / table).read(), run_sql(messy_dir, statement(f"loaded_{table}")))
-    rejects = [row for table in (tmp_path / "quarantine").iterdir() for row in records(StoredTable(spark, table).read())]
+    rejects = [
+        row for table in (tmp_path / "quarantine").iterdir() for row in records(StoredTable(spark, table).read())
+    ]
     assert_same_rows(rejects, run_sql(messy_dir, statement("script_rejects")))
     assert spark.table("v_agent_overall_stats").count() == ranking.count()
 

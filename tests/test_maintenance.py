@@ -5,9 +5,9 @@ import pytest
 from matchdesk import StoredTable, read_history
 from matchdesk.operators import changes
 from matchdesk.operators.recording import assignment_store, first_free_id
-from matchdesk.operators.stats import snapshot_table
-from matchdesk.plans import maintenance, statistics
-from matchdesk.plans.rankings import assign_requests, rank_from_snapshot
+from matchdesk.operators.serving import snapshot_table
+from matchdesk.plans import loading, maintenance, statistics
+from matchdesk.plans.rankings import assign_requests, rank_agents, rank_from_snapshot
 from matchdesk.plans.sql import statement
 from matchdesk.sources.tables import read_change_logs
 from tests.by_hand import once
@@ -33,21 +33,39 @@ def test_merging_a_log_again_changes_nothing(spark, tmp_path, messy_dir):
 def test_only_old_and_new_owners_are_affected(spark, tmp_path, log, change, affected):
     data_dir = write_tables(tmp_path, **golden_tables(), **{log: [{"change_id": 1, **change}]})
     pending = changes.last_changes_of(read_change_logs(spark, data_dir))
-    assert {row.agent_id for row in changes.affected_agents(read_history(spark, data_dir), pending).collect()} == affected
+    assert {
+        row.agent_id for row in changes.affected_agents(read_history(spark, data_dir), pending).collect()
+    } == affected
 
 
 def test_refreshing_keeps_the_old_snapshot_and_can_be_repeated(spark, tmp_path, messy_dir):
     maintenance.refresh_stats(spark, messy_dir, tmp_path)
-    assert_same_rows(maintenance.refresh_stats(spark, messy_dir, tmp_path), run_sql(messy_dir, statement("refreshed_stats")))
+    assert_same_rows(
+        maintenance.refresh_stats(spark, messy_dir, tmp_path), run_sql(messy_dir, statement("refreshed_stats"))
+    )
     first = snapshot_table(spark, tmp_path).versions()[0]
     overall = spark.read.parquet(f"{first.path}/dimension=overall")
     expected = f"SELECT * EXCLUDE dimension FROM ({statement('stats_snapshot')}) WHERE dimension = 'overall'"
     assert_same_rows(overall, run_sql(messy_dir, expected))
 
 
-def test_a_stored_snapshot_ranks_without_history(spark, tmp_path, messy_dir):
-    rank_from_snapshot(spark, messy_dir, tmp_path)
-    assert_same_rows(rank_from_snapshot(spark, "/no/such/folder", tmp_path), run_sql(messy_dir, statement("rank_agents")))
+def test_the_last_complete_snapshot_ranks_without_history(spark, tmp_path, messy_dir):
+    statistics.stats_snapshot(spark, messy_dir, tmp_path)
+    with stopping_at(tmp_path / "snapshot_roster"):
+        maintenance.refresh_stats(spark, messy_dir, tmp_path)
+    assert_same_rows(
+        rank_from_snapshot(spark, "/no/such/folder", tmp_path), run_sql(messy_dir, statement("rank_agents"))
+    )
+
+
+def test_one_job_reads_what_others_stored(spark, tmp_path, messy_dir):
+    loading.replace_base_tables(spark, messy_dir, tmp_path)
+    statistics.stats_snapshot(spark, tmp_path, tmp_path)
+    maintenance.refresh_stats(spark, messy_dir, tmp_path)
+    maintenance.merge_agent_changes(spark, messy_dir, tmp_path)
+    maintenance.merge_assignment_changes(spark, messy_dir, tmp_path)
+    maintenance.merge_booking_changes(spark, messy_dir, tmp_path)
+    assert_same_rows(rank_from_snapshot(spark, tmp_path, tmp_path), rank_agents(spark, tmp_path))
 
 
 def test_views_are_open_to_sql(spark, messy_dir):
@@ -62,7 +80,11 @@ def test_fresh_ratings_leave_other_columns_alone(spark, tmp_path, messy, messy_d
     roster = [{**agent, "rating": ratings[agent["agent_id"]]} for agent in records(run_sql(messy_dir, "FROM agents"))]
     assert_same_rows(StoredTable(spark, tmp_path / "agents").read(), roster)
     known = {row["assignment_id"] for row in messy["assignments"]}
-    invalid = {r["rating_id"] for r in messy["service_ratings"] if r["stars"] not in range(1, 6) or r["assignment_id"] not in known}
+    invalid = {
+        r["rating_id"]
+        for r in messy["service_ratings"]
+        if r["stars"] not in range(1, 6) or r["assignment_id"] not in known
+    }
     quarantined = StoredTable(spark, tmp_path / "quarantine/service_ratings").read()
     assert sorted(row.rating_id for row in quarantined.collect()) == sorted(invalid)
 
@@ -81,7 +103,9 @@ def test_requests_are_recorded_exactly_once(spark, tmp_path, messy):
     assert_same_rows([row for row in second if row["request_id"] != -100], first)
     stored = assignment_store(spark, target).read()
     assert_same_rows(stored.where("request_id IS NULL").drop("request_id"), messy["assignments"])
-    assert stored.count() == stored.select("assignment_id").distinct().count() == len(messy["assignments"]) + len(first) + 1
+    assert stored.count() == stored.select("assignment_id").distinct().count() == len(
+        messy["assignments"]
+    ) + len(first) + 1
 
 
 def test_new_ids_use_a_gap_when_the_highest_id_is_taken(spark):

@@ -87,7 +87,10 @@ def test_held_out_outcomes_do_not_leak_into_predictions(spark, tmp_path, messy,
     outcome = dict(total_revenue=Decimal(1), package_name="Other", booked_at=None)
     if job is not learning.revenue_model:
         outcome["booking_status"] = "Confirmed"
-    bookings = [{**row, **outcome} if row["assignment_id"] in later and row["total_revenue"] else row for row in messy["bookings"]]
+    bookings = [
+        {**row, **outcome} if row["assignment_id"] in later and row["total_revenue"] else row
+        for row in messy["bookings"]
+    ]
     altered = records(job(spark, write_tables(tmp_path, **{**messy, "bookings": bookings})).select(columns))
     assert altered and all(np.isfinite(row[columns[-1]]) for row in altered)
     assert_same_rows(altered, job(spark, messy_dir).select(columns))
@@ -100,13 +103,15 @@ def test_models_without_training_rows_are_neutral(spark, tmp_path, messy):
 
 
 def test_top_earners_equal_predicting_for_everyone(spark, messy_dir, messy_requests, monkeypatch):
-    monkeypatch.setattr(search, "_SPARE_SEEDS", 0)
+    monkeypatch.setattr(search, "_MAX_SPARE_SEEDS", 0)
     agents, assignments, bookings = read_history(spark, messy_dir)
     conversion = ConversionModel.fit(profile_tallies(assignments, bookings), agents)
     revenue = RevenueModel.fit(booked_pairs(assignments, bookings))
     profiles, earnings = distinct_profiles(messy_requests), {}
     for row in records(revenue.predict(conversion.predict(with_every_agent(profiles, agents, agents.count())))):
-        earnings.setdefault(profile_of(row), {})[row["agent_id"]] = row["probability"] * max(row["predicted_revenue"], 0)
+        earnings.setdefault(profile_of(row), {})[row["agent_id"]] = row["probability"] * max(
+            row["predicted_revenue"], 0
+        )
     found = records(top_earners(conversion, revenue, agents, profiles, 3))
     assert len({(*profile_of(row), row["agent_id"]) for row in found}) == len(found) == 3 * len(earnings)
     for row in found:
@@ -118,7 +123,9 @@ def test_top_earners_equal_predicting_for_everyone(spark, messy_dir, messy_reque
 def test_every_request_gets_its_best_earners(spark, messy, messy_dir):
     ranking = learning.expected_revenue_ranking(spark, messy_dir, k=2)
     assert not set(PROFILE) & set(ranking.columns)
-    expected = [dict(request_id=row["request_id"], agent_rank=rank) for row in once(messy["requests"]) for rank in (1, 2)]
+    expected = [
+        dict(request_id=row["request_id"], agent_rank=rank) for row in once(messy["requests"]) for rank in (1, 2)
+    ]
     assert_same_rows(ranking.select("request_id", "agent_rank"), expected)
 
 
@@ -136,7 +143,9 @@ def test_learned_weights_are_optimal(spark, request, tables):
     covariance = np.cov(rows[list(COMPONENT_SCORES.values())].T, 100 * rows.is_confirmed, bias=True)
     learned = {row.component: row for row in learning.learn_score_weights(spark, data_dir).collect()}
     assert {row.training_rows for row in learned.values()} == {len(rows)}
-    assert_optimal(np.array([learned[name].learned_weight for name in COMPONENT_SCORES]), covariance[:5, :5], covariance[:5, 5])
+    assert_optimal(
+        np.array([learned[name].learned_weight for name in COMPONENT_SCORES]), covariance[:5, :5], covariance[:5, 5]
+    )
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -161,7 +170,9 @@ def proven_agents(data_dir: str) -> pd.DataFrame:
 
 def test_newcomer_rates_are_least_squares(spark, messy_dir):
     proven = proven_agents(messy_dir)
-    fit = np.linalg.lstsq(np.c_[np.ones(len(proven)), proven.rating, proven.years_of_service], proven.conversion_rate)[0]
+    fit = np.linalg.lstsq(
+        np.c_[np.ones(len(proven)), proven.rating, proven.years_of_service], proven.conversion_rate
+    )[0]
     expected = f"""SELECT agent_id, rating, years_of_service,
                           {fit[0]} + {fit[1]} * rating + {fit[2]} * years_of_service AS predicted_rate,
                           {len(proven)} AS training_agents
@@ -169,7 +180,9 @@ def test_newcomer_rates_are_least_squares(spark, messy_dir):
     assert_same_rows(learning.cold_start_model(spark, messy_dir), run_sql(messy_dir, expected))
 
 
-@pytest.mark.parametrize("ratings", [(4.1, 4.0, 4.3), (3.9, 3.9, 3.9), (5.0, 4.0, None)], ids=["line", "constant", "few"])
+@pytest.mark.parametrize(
+    "ratings", [(4.1, 4.0, 4.3), (3.9, 3.9, 3.9), (5.0, 4.0, None)], ids=["line", "constant", "few"]
+)
 def test_newcomer_rates_need_a_unique_fit(spark, tmp_path, ratings):
     tables = golden_tables()
     for agent, rating in zip(tables["agents"], ratings):
@@ -179,7 +192,9 @@ def test_newcomer_rates_need_a_unique_fit(spark, tmp_path, ratings):
 
 
 def test_segments_are_settled_and_tight(spark, sample_dir):
-    measures = proven_agents(sample_dir).set_index("agent_id")[["rating", "years_of_service", "conversion_rate", "avg_revenue"]]
+    measures = proven_agents(sample_dir).set_index("agent_id")[
+        ["rating", "years_of_service", "conversion_rate", "avg_revenue"]
+    ]
     points = (measures - measures.mean()) / measures.std(ddof=0)
     found = learning.agent_segments(spark, sample_dir).toArrow().to_pandas().set_index("agent_id")
     assert sorted(found.index) == sorted(points.index) and set(found.segment) == {1, 2, 3, 4, 5}
@@ -193,7 +208,9 @@ def test_segments_are_settled_and_tight(spark, sample_dir):
 @pytest.mark.parametrize("agent_count", [0, 1, 3])
 def test_a_few_agents_each_get_their_own_segment(spark, tmp_path, agent_count):
     tables = golden_tables()
-    found = learning.agent_segments(spark, write_tables(tmp_path, **{**tables, "agents": tables["agents"][:agent_count]}))
+    found = learning.agent_segments(
+        spark, write_tables(tmp_path, **{**tables, "agents": tables["agents"][:agent_count]})
+    )
     assert sorted((row.segment, row.distance) for row in found.collect()) == [(at + 1, 0) for at in range(agent_count)]
 
 
@@ -209,7 +226,9 @@ def test_mix_adjustment_equals_plain_loops(spark, messy_dir):
 
     def refit(key: str, other_key: str, others: dict) -> dict:
         expected = summed(key, lambda cell: cell["attempts"] * others[cell[other_key]])
-        return {name: expected[name] and won / expected[name] for name, won in summed(key, lambda c: c["confirmed"]).items()}
+        return {
+            name: expected[name] and won / expected[name] for name, won in summed(key, lambda c: c["confirmed"]).items()
+        }
 
     ease = {cell["destination"]: 1 for cell in cells}
     for _ in range(10):
@@ -218,7 +237,12 @@ def test_mix_adjustment_equals_plain_loops(spark, messy_dir):
     usual = np.average([ease[cell["destination"]] for cell in cells], weights=[cell["attempts"] for cell in cells])
     attempts, confirmed = summed("agent_id", lambda c: c["attempts"]), summed("agent_id", lambda c: c["confirmed"])
     expected = [
-        dict(agent_id=agent, attempts=attempts[agent], confirmed=confirmed[agent], adjusted_rate=float(100 * factor * usual))
+        dict(
+            agent_id=agent,
+            attempts=attempts[agent],
+            confirmed=confirmed[agent],
+            adjusted_rate=float(100 * factor * usual),
+        )
         for agent, factor in skill.items()
     ]
     assert_same_rows(mix_adjusted_conversion(spark, messy_dir), expected)

@@ -6,16 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchdesk import read_history
-from matchdesk.config import STANDARD_WEIGHTS
 from matchdesk.operators import facts, skew, stats
 from matchdesk.operators.requests import distinct_profiles
-from matchdesk.operators.scorebook import read_scorebook
-from matchdesk.operators.scoring import with_weights
+from matchdesk.operators.scorebook import read_book_and_requests
+from matchdesk.operators.scoring import with_variants
 from matchdesk.operators.search import AgentSearch
 from matchdesk.operators.shortlist import agent_search
 from matchdesk.plans import diagnostics, rankings, statistics
 from matchdesk.plans.sql import statement
-from matchdesk.sources.tables import read_requests
 from tests.support import assert_same_rows, run_sql
 
 
@@ -55,15 +53,14 @@ def test_a_single_request_reads_only_its_values_from_a_snapshot(all_plans, sampl
 
 
 def test_the_search_scores_a_small_part_of_all_pairs(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
-    book, profiles = read_scorebook(spark, data_dir), distinct_profiles(read_requests(spark, data_dir))
-    search, scored = agent_search(book), []
+    book, requests = read_book_and_requests(spark, str(data_root / "sf0.1"))
+    search, profiles, scored = agent_search(book), distinct_profiles(requests), []
 
     def count_and_score(pairs):
         scored.append(pairs.count())
         return search.score(pairs)
 
-    AgentSearch(search.entries, count_and_score, book.size).top(with_weights(profiles, [STANDARD_WEIGHTS]), 3)
+    AgentSearch(search.entries, count_and_score, book.size).top(with_variants(profiles, 1), 3)
     assert sum(scored) < 0.1 * book.size * profiles.count()
 
 
@@ -99,7 +96,10 @@ def test_adaptive_execution_can_split_both_hot_joins_of_the_history_listing(spar
     agents = spark.range(100).selectExpr("id AS agent_id", "'A' AS first_name", "'B' AS last_name")
     assignments = spark.range(3000).selectExpr("id AS assignment_id", "id % 100 AS agent_id", "NULL AS assigned_at")
     bookings = spark.range(60_000).selectExpr(
-        "id AS booking_id", "if(id % 2 = 0, 0, id % 3000) AS assignment_id", "'x' AS booking_status", "1 AS total_revenue"
+        "id AS booking_id",
+        "if(id % 2 = 0, 0, id % 3000) AS assignment_id",
+        "'x' AS booking_status",
+        "1 AS total_revenue",
     )
     listing = facts.agent_history(agents, assignments, bookings)
     listing.toArrow()

@@ -1,10 +1,12 @@
 """The pruned search and the tiled ranking agree with scoring everyone by hand, on each of their paths."""
 
+from unittest.mock import patch
+
 import pytest
 
 from matchdesk import Request, Scorebook, read_history
 from matchdesk.config import EXAMPLE_REQUEST, PROFILE
-from matchdesk.operators import insights, search
+from matchdesk.operators import insights, scorebook, search
 from matchdesk.operators.grid import rank_all
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.serving import stored_ranking
@@ -28,15 +30,16 @@ def by_hand(messy):
 
 
 @pytest.fixture(scope="module", params=["inline", "joined"])
-def book(request, spark, messy_dir, messy_book):
-    book = messy_book if request.param == "inline" else Scorebook.from_history(read_history(spark, messy_dir), 3)
+def book(request, spark, messy_dir, messy_requests):
+    with patch.object(scorebook, "MAX_INLINE_VALUES", 100 if request.param == "inline" else 3):
+        book = Scorebook.from_history(read_history(spark, messy_dir), messy_requests)
     assert book.is_inline == (request.param == "inline")
     return book
 
 
 @pytest.mark.parametrize("k", [1, 5, 100])
 def test_search_is_exact_however_poor_its_seeds(book, messy_requests, by_hand, k, monkeypatch, many_partitions):
-    monkeypatch.setattr(search, "_SPARE_SEEDS", 0)
+    monkeypatch.setattr(search, "_MAX_SPARE_SEEDS", 0)
     monkeypatch.setattr(search, "_AGENTS_PER_LANE", 15)
     found = top_agents(book, distinct_profiles(messy_requests), k)
     assert_same_rows(found.select(*COLUMNS), [row for row in by_hand if row["agent_rank"] <= k])
@@ -70,7 +73,7 @@ def test_rank_of_a_given_agent(spark, book, by_hand):
 
 @pytest.mark.parametrize("margin", [1.0, 15.0])
 def test_near_best_agent_keeps_to_the_margin(spark, messy, messy_dir, margin, monkeypatch):
-    monkeypatch.setattr(search, "_SPARE_SEEDS", 0)
+    monkeypatch.setattr(search, "_MAX_SPARE_SEEDS", 0)
     scorer, profiles = HandScorer(messy), {row["request_id"]: profile_of(row) for row in messy["requests"]}
     chosen = records(approx_best_agent(spark, messy_dir, margin))
     assert sorted(row["request_id"] for row in chosen) == sorted(profiles)
@@ -82,7 +85,9 @@ def test_near_best_agent_keeps_to_the_margin(spark, messy, messy_dir, margin, mo
 
 def test_weight_sets_can_take_several_passes(spark, messy_dir, messy_book, messy_requests):
     weight_sets = read_table(spark, messy_dir, WEIGHT_SETS)
-    winners = insights.winners_by_weight_set(messy_book, distinct_profiles(messy_requests), weight_sets, sets_per_pass=3)
+    winners = insights.winners_by_weight_set(
+        messy_book, distinct_profiles(messy_requests), weight_sets, sets_per_pass=3
+    )
     assert_same_rows(winners, run_sql(messy_dir, statement("weight_set_winners")))
 
 

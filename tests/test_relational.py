@@ -15,7 +15,9 @@ def test_rows_are_numbered_in_order_across_partitions(spark, count):
 
 
 def test_running_totals_carry_a_hot_key_across_slices(spark):
-    rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 0, id % 41) AS key", "hash(id) % 500 AS at", "id % 7 - 3 AS step")
+    rows = spark.range(6000).selectExpr(
+        "id", "if(id % 2 = 0, 0, id % 41) AS key", "hash(id) % 500 AS at", "id % 7 - 3 AS step"
+    )
     expected = rows.withColumn("running_step", F.sum("step").over(Window.partitionBy("key").orderBy("at")))
     assert_same_rows(running_totals(rows, ["key"], ["at"], ["step"]), expected)
 

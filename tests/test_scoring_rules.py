@@ -66,9 +66,19 @@ def test_ranking(run, job, customer):
     assert {row["customer_name"] for row in rows} == {customer.customer_name}
 
 
+def test_case_and_accents_can_be_ignored(run, tables):
+    booking(tables, 1).update(destination="MÁRS", booking_status="confirmed")
+    ranking = run(
+        rank_agents, request=Request("Ada", "phone call", "ORGANIC", "Märs", "a"), ignore_case_and_accents=True
+    )
+    assert [(agent, *list(row.values())[-6:]) for agent, row in ranking.items()] == EXPECTED[MARS]
+
+
 def test_other_weights_and_default(run):
     ranking = run(rank_agents, request=MARS, weights=Weights(1, 0, 0, 0, 0, default_score=80))
-    assert [(agent, row["final_score"]) for agent, row in ranking.items()] == [(2, 85), (4, 80), (5, 80), (1, 71.67), (3, 0)]
+    assert [(agent, row["final_score"]) for agent, row in ranking.items()] == [
+        (2, 85), (4, 80), (5, 80), (1, 71.67), (3, 0)
+    ]
 
 
 def test_overall_rate_counts_unbooked_and_pending_assignments(run):
@@ -78,8 +88,12 @@ def test_overall_rate_counts_unbooked_and_pending_assignments(run):
 
 def test_rates_are_rounded_before_they_are_scaled(run, tables):
     owners = [1] * 9 + [2] * 6
-    tables["assignments"] = [dict(assignment_id=at, agent_id=a, communication_method="Text") for at, a in enumerate(owners)]
-    tables["bookings"] = [dict(assignment_id=at, booking_status="Confirmed" if at in (0, 9) else None) for at in range(15)]
+    tables["assignments"] = [
+        dict(assignment_id=at, agent_id=a, communication_method="Text") for at, a in enumerate(owners)
+    ]
+    tables["bookings"] = [
+        dict(assignment_id=at, booking_status="Confirmed" if at in (0, 9) else None) for at in range(15)
+    ]
     assert run(rank_agents, request=EUROPA)[1]["communication_score"] == 79.99
 
 

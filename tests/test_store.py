@@ -42,17 +42,19 @@ def test_an_unwritten_table_is_empty_or_missing(spark, tmp_path):
         StoredTable(spark, tmp_path).read()
 
 
-def test_keyed_updates_survive_compaction(spark, tmp_path):
+@pytest.mark.parametrize(("rewrite_share", "parts"), [(0, [4, 5]), (100, [1, 4, 5])], ids=["rewritten", "condensed"])
+def test_keyed_updates_survive_compaction(spark, tmp_path, rewrite_share, parts):
     def rows(values: str):
         return spark.sql(f"SELECT int(key), int(id) FROM VALUES {values} AS t(key, id)")
 
-    table = KeyedTable(spark, tmp_path, rows("(0, 0)").schema, ["key"], max_parts=3)
+    table = KeyedTable(spark, tmp_path, rows("(0, 0)").schema, ["key"])
+    table.max_parts, table.rewrite_share = 3, rewrite_share
     table.start_with(rows("(1, 10), (2, 20), (2, 21), (3, 30), (3, 30), (NULL, 0)"))
     table.update(2, rows("(1, 11), (NULL, 1)"))
     table.update(3, rows("(2, 22)"), removed=rows("(1, 0), (2, 0)"))
     table.update(4, rows("(4, 40)"))
     table.update(5, rows("(1, 12)"))
-    assert [part.number for part in table.store.parts()] == [4, 5]
+    assert [part.number for part in table.store.parts()] == parts
     assert ids(table.read(as_of=2)) == [1, 11, 20, 21, 30, 30]
     assert ids(table.read(as_of=3)) == [1, 22, 30, 30]
     assert ids(table.read()) == [1, 12, 22, 30, 30, 40]

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from matchdesk import read_history
-from matchdesk.operators.serving import publish_release
+from matchdesk.operators.serving import release_history
 from matchdesk.plans import streams
 from matchdesk.plans.sql import statement
 from matchdesk.schemas import BASE_TABLES, REQUESTS
@@ -23,14 +23,22 @@ CHANGE_LOGS = ["agent_changes", "assignment_changes", "booking_changes"]
     [
         (streams.stream_best_agents, ["requests"], "answers", True, "best_agents"),
         (streams.stream_dimension_stats, ["bookings"], "dimension_stats", True, "dimension_stats"),
-        (streams.stream_booking_changes, ["booking_changes"], "live/stats", False, "overall_stats_after_booking_changes"),
+        (
+            streams.stream_booking_changes,
+            ["booking_changes"],
+            "live/stats",
+            False,
+            "overall_stats_after_booking_changes",
+        ),
         (streams.stream_request_demand, ["requests"], "demand", False, "hourly_demand"),
         (streams.stream_customer_sessions, ["requests"], "sessions", True, "customer_sessions"),
         (streams.stream_assignment_outcomes, ["assignments", "bookings"], "outcomes", False, "assignment_outcomes"),
     ],
     ids=["answers", "dimension_stats", "booking_changes", "demand", "sessions", "outcomes"],
 )
-def test_three_batches_with_a_stop_in_the_second(spark, tmp_path, messy, job, streamed, stop_table, after_publishing, sql):
+def test_three_batches_with_a_stop_in_the_second(
+    spark, tmp_path, messy, job, streamed, stop_table, after_publishing, sql
+):
     data_dir = write_tables(tmp_path / "in", **{**messy, **{name: messy[name][::3] for name in streamed}})
     target = tmp_path / "out"
     assert_same_rows(job(spark, data_dir, target), run_sql(data_dir, statement(sql)))
@@ -45,7 +53,9 @@ def test_three_batches_with_a_stop_in_the_second(spark, tmp_path, messy, job, st
 
 def test_a_late_request_unites_two_sessions(spark, tmp_path):
     def request(key: int, minutes: float) -> dict:
-        return dict(request_id=key, customer_name="Ana", requested_at=datetime(2081, 1, 1, 23, 40) + timedelta(minutes=minutes))
+        return dict(
+            request_id=key, customer_name="Ana", requested_at=datetime(2081, 1, 1, 23, 40) + timedelta(minutes=minutes)
+        )
 
     def sessions() -> list[tuple]:
         found = streams.stream_customer_sessions(spark, data_dir, tmp_path / "out").orderBy("first_at")
@@ -68,7 +78,9 @@ def changed_dir(tmp_path_factory, messy, messy_dir):
 def answers_before_and_after(early: list[dict], before_dir: str, after_dir: str) -> list[dict]:
     early_ids = {row["request_id"] for row in early}
     before, after = (records(run_sql(data_dir, statement("best_agents"))) for data_dir in (before_dir, after_dir))
-    return [row for row in before if row["request_id"] in early_ids] + [r for r in after if r["request_id"] not in early_ids]
+    return [row for row in before if row["request_id"] in early_ids] + [
+        r for r in after if r["request_id"] not in early_ids
+    ]
 
 
 def test_resuming_on_a_fresher_snapshot_revises_nothing(spark, tmp_path, messy, messy_dir, changed_dir):
@@ -76,10 +88,10 @@ def test_resuming_on_a_fresher_snapshot_revises_nothing(spark, tmp_path, messy,
     inbox = write_tables(tmp_path / "in", requests=early)
     with pytest.raises(FileNotFoundError):
         answer_requests(read_stream(spark, inbox, REQUESTS), target, k=3)
-    publish_release(read_history(spark, messy_dir), target)
+    release_history(read_history(spark, messy_dir), target)
     first = records(answer_requests(read_stream(spark, inbox, REQUESTS), target, k=3))
 
-    publish_release(read_history(spark, changed_dir), target)
+    release_history(read_history(spark, changed_dir), target)
     add_file(inbox, "requests", messy["requests"])
     answers = answer_requests(read_stream(spark, inbox, REQUESTS), target, k=3)
     expected = answers_before_and_after(early, messy_dir, changed_dir)
