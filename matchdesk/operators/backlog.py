@@ -105,7 +105,7 @@ def _proven_gap(book: Scorebook, backlog: DataFrame, agents: DataFrame, quotas:
     priced, agent_count = materialize_counted(agents.join(prices, "agent_id", "left").fillna(0, ["price"]))
     demand = backlog.groupBy(*PROFILE).agg(F.count("*").alias("request_count"))
     gains = (
-        book.score(with_every_agent(demand, priced, agent_count))
+        book.score(with_every_agent(book.prepared(demand), priced, agent_count))
         .groupBy("row_id")
         .agg(F.expr("max(request_count * (final_score - price)) AS bound"))
     )

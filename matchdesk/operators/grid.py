@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import STANDARD_WEIGHTS, Weights
 from matchdesk.operators.relational import number_rows, number_within_partitions
-from matchdesk.operators.scorebook import Scorebook
+from matchdesk.operators.scorebook import InlineScorebook, Scorebook
 from matchdesk.operators.scoring import best_first
 from matchdesk.sources.scratch import materialize_counted
 
@@ -44,7 +44,12 @@ def score_all(
     book: Scorebook, profiles: DataFrame, weights: Weights = STANDARD_WEIGHTS, tile_agents: int = TILE_AGENTS
 ) -> DataFrame:
     """Every agent's scores for each row of ``profiles``."""
-    return book.score(with_every_agent(profiles, book.cards, book.size, tile_agents), weights)
+    return book.score(with_every_agent(book.prepared(profiles), book.cards, book.size, tile_agents), weights)
+
+
+def ranks_in_place(book: Scorebook, tile_agents: int = TILE_AGENTS) -> bool:
+    """Whether all of a profile's scores are produced in one tile."""
+    return isinstance(book, InlineScorebook) and book.size <= tile_agents
 
 
 def rank_all(
@@ -62,7 +67,7 @@ def rank_all(
     scored = score_all(book, profiles, weights, tile_agents).select(
         "row_id", "agent_id", "final_score", "rating", "years_of_service", *columns
     )
-    number = number_within_partitions if book.is_inline and book.size <= tile_agents else number_rows
+    number = number_within_partitions if ranks_in_place(book, tile_agents) else number_rows
     return number(scored, ["row_id", *best_first()], "position").selectExpr(
         f"(position - 1) % {max(1, book.size)} + 1 AS agent_rank", "agent_id", "final_score", *columns
     )

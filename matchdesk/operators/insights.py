@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import COMPONENT_SCORES, DIMENSIONS, OVERALL, PROFILE, STANDARD_WEIGHTS, Weights
 from matchdesk.functions.arithmetic import round_score
-from matchdesk.operators.grid import rank_all, score_all, with_every_agent
+from matchdesk.operators.grid import rank_all, ranks_in_place, score_all, with_every_agent
 from matchdesk.operators.relational import join_null_safe, number_rows, union_all, with_summary
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import best_first, ranks_before, with_rounded_scores, with_variants
@@ -18,6 +19,8 @@ from matchdesk.operators.shortlist import agent_search, top_agents
 from matchdesk.operators.tallies import STATS_KEY, VALUE_KEY, stack_dimensions
 from matchdesk.sources.scratch import in_parallel, materialize, materialize_measured
 
+_BINS_PER_POINT = 10
+
 
 def all_value_scores(book: Scorebook, default_score: float = STANDARD_WEIGHTS.default_score) -> DataFrame:
     """Every agent's rounded score on every value that history knows, with the default where it applies."""
@@ -47,6 +50,8 @@ def newcomer_ranks(book: Scorebook, stats: DataFrame, profiles: DataFrame) -> Da
     idle = stats.where(f"dimension = '{OVERALL}' AND attempts = 0").select("agent_id")
     any_request = idle.selectExpr("agent_id", *(f"string(NULL) AS {column}" for column in PROFILE))
     scores = with_rounded_scores(book.score_agents(any_request))
+    if not ranks_in_place(book):
+        profiles = _extreme_profiles(book, profiles, scores)
     ranges = (
         rank_all(book, profiles, [])
         .groupBy("agent_id")
@@ -55,6 +60,33 @@ def newcomer_ranks(book: Scorebook, stats: DataFrame, profiles: DataFrame) -> Da
     return scores.select("agent_id", "baseline_quality_score", "final_score").join(ranges, "agent_id", "left")
 
 
+def _extreme_profiles(book: Scorebook, profiles: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The few profiles in which some newcomer may rank highest or lowest, so that the others need no sorting.
+
+    Newcomers score the same everywhere, so only the number of veterans ahead of them varies. A
+    histogram of each profile's scores brackets that number for every bin. Needed are the profile
+    with the best bracket, and those whose bracket leaves room to beat it; likewise for the worst.
+    """
+    score_bin = f"floor(final_score * {_BINS_PER_POINT}) AS bin"
+    flagged = book.cards.join(newcomers.selectExpr("agent_id", "true AS is_new"), "agent_id", "left")
+    profiles = materialize(profiles.withColumn("profile_id", F.monotonically_increasing_id()))
+    brackets = materialize(
+        score_all(replace(book, cards=flagged), profiles)
+        .groupBy("profile_id", F.expr(score_bin))
+        .agg(F.expr("count_if(is_new IS NULL) AS veterans"), F.expr("bool_or(is_new) AS has_newcomer"))
+        .selectExpr("*", "sum(veterans) OVER (PARTITION BY profile_id ORDER BY bin DESC) AS most")
+        .where("has_newcomer")
+        # Agents without a score are in the same order everywhere, so their bracket leaves no room.
+        .selectExpr("profile_id", "bin", "most", "if(bin IS NULL, most, most - veterans) AS fewest")
+    )
+    records = brackets.groupBy("bin").agg(
+        F.expr("min((most, profile_id)) AS easiest"), F.expr("max((fewest, profile_id)) AS hardest")
+    )
+    needed = brackets.join(records, "bin").where("fewest < easiest.most OR most > hardest.fewest").select("profile_id")
+    holders = records.selectExpr("explode(array(easiest.profile_id, hardest.profile_id)) AS profile_id")
+    return profiles.join(needed.unionByName(holders), "profile_id", "left_semi").drop("profile_id")
+
+
 def with_unseen_values(book: Scorebook, profiles: DataFrame) -> DataFrame:
     """The profiles that hold a null or a value absent from history, with an ``unseen_<dimension>`` flag for each."""
     unseen = profiles.select(*PROFILE, stack_dimensions()).join(

@@ -21,9 +21,11 @@ from matchdesk.operators.tallies import (
     sums,
     total,
 )
-from matchdesk.sources.scratch import materialize, materialize_lookup
+from matchdesk.sources.scratch import materialize, materialize_counted, materialize_lookup
 from matchdesk.sources.tables import History
 
+_CELLS_PER_TASK = 1_000_000
+
 
 def stats_at_assignment(assignments: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each assignment with its agent's overall figures from what was known strictly before it.
@@ -102,8 +104,10 @@ def mix_adjusted(history: History, iterations: int) -> DataFrame:
     """
     stats = dimension_stats(history.assignments, history.bookings, DESTINATION).where("destination IS NOT NULL")
     on_roster = stats.drop("conversion_rate", "avg_revenue").join(history.agents, "agent_id", "left_semi")
+    stored, count = materialize_counted(on_roster)
+    tasks = max(stored.sparkSession.sparkContext.defaultParallelism, count // _CELLS_PER_TASK)
     # Caching keeps the partitioning, so no iteration shuffles the cells. A lost block is re-read from the checkpoint.
-    cells = materialize(on_roster).repartition("agent_id").persist()
+    cells = stored.repartition(tasks, "agent_id").persist()
     own = "OVER (PARTITION BY agent_id)"
     skill = f"coalesce(try_divide(sum(confirmed) {own}, sum(attempts * ease) {own}), 0) AS skill"
     ease = "coalesce(try_divide(sum(confirmed), sum(attempts * skill)), 0) AS ease"

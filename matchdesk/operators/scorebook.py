@@ -1,4 +1,4 @@
-"""Every sub-score that a request can need, computed before any request arrives.
+"""Every sub-score that a request can need, computed before any request is ranked.
 
 A dimension's maxima depend only on the requested value, and the baseline depends on no request at
 all. With the sub-scores at hand, scoring an agent for a request is four lookups and a weighted sum.
@@ -6,8 +6,10 @@ all. With the sub-scores at hand, scoring an agent for a request is four lookups
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,6 @@ from matchdesk.operators.tallies import VALUE_KEY
 from matchdesk.sources.scratch import in_parallel, materialize
 from matchdesk.sources.tables import History, read_history, read_requests
 
-# Up to this many distinct dimension values, an agent's scores travel in the agent's own row.
 MAX_INLINE_VALUES = 256
 
 
@@ -38,72 +39,58 @@ class Scorebook:
     takes the default. ``cards`` has one row per agent: name, tie-breakers, baseline and, for each
     dimension, the low, mean and high of the agent's scores as ``<component>_spread``.
 
-    If history has few distinct values, ``is_inline`` is true and each card also holds its scores as
-    small maps, so a lookup needs no join. Otherwise lookups join ``scores``, and no row grows with
-    the number of values.
+    Lookups are joins, which work for any number of distinct values. With at most
+    ``MAX_INLINE_VALUES`` of them, the constructors return the faster :class:`InlineScorebook`.
     """
 
     cards: DataFrame
     scores: DataFrame
     size: int
-    is_inline: bool
 
-    @classmethod
-    def from_history(cls, history: History, requests: DataFrame | None = None) -> Scorebook:
+    @staticmethod
+    def from_history(history: History, requests: DataFrame | None = None) -> Scorebook:
         """Score the base tables; see :meth:`from_snapshot`."""
-        return cls.from_snapshot(materialize(snapshot(history)), history.agents, requests)
+        return Scorebook.from_snapshot(materialize(snapshot(history)), history.agents, requests)
 
-    @classmethod
-    def from_snapshot(cls, stats: DataFrame, agents: DataFrame, requests: DataFrame | None = None) -> Scorebook:
+    @staticmethod
+    def from_snapshot(stats: DataFrame, agents: DataFrame, requests: DataFrame | None = None) -> Scorebook:
         """Score a stored or materialised snapshot that was taken for this roster.
 
         Given ``requests``, the book covers only their values and must not be used for others. Its
         spreads are then narrower, so a search prunes more.
         """
-        spark = stats.sparkSession
         overall = agents.join(stats.where(f"dimension = '{OVERALL}'"), "agent_id")
         maxima = value_maxima(stats)
         if requests is not None:
             maxima = maxima.join(requested_values(requests), list(VALUE_KEY), "left_semi")
         first_maxima, roster_maxima, size = in_parallel(
-            spark, maxima.limit(MAX_INLINE_VALUES + 1).toArrow, baseline_maxima(overall).first, agents.count
+            stats.sparkSession,
+            maxima.limit(MAX_INLINE_VALUES + 1).toArrow,
+            baseline_maxima(overall).first,
+            agents.count,
         )
-        is_inline = first_maxima.num_rows <= MAX_INLINE_VALUES
-        if is_inline:
-            scores = value_scores(stats, F.broadcast(spark.createDataFrame(first_maxima, maxima.schema)))
-        else:
-            scores = materialize(value_scores(stats, materialize(maxima)))
-
-        summaries = [*map(_spread, DIMENSIONS), *(map(_score_map, DIMENSIONS) if is_inline else ())]
-        earned = scores.where("score IS NOT NULL").groupBy("agent_id").agg(*summaries)
         constants = {name: F.lit(value).cast("double") for name, value in roster_maxima.asDict().items()}
         roster = with_baseline_from_maxima(overall.withColumns(constants)).select(
             "agent_id", agent_name().alias("agent_name"), "rating", "years_of_service", "baseline_quality_score"
         )
-        return cls(materialize(roster.join(earned, "agent_id", "left")), scores, size, is_inline)
-
-    def scores_on(self, dimension: Dimension) -> DataFrame:
-        """The scores that agents earned on one dimension, under that dimension's column names."""
-        return self.scores.where(f"dimension = '{dimension.name}' AND score IS NOT NULL").selectExpr(
-            "agent_id", f"dimension_value AS {dimension.name}", f"score AS {dimension.score_column}"
-        )
+        if first_maxima.num_rows <= MAX_INLINE_VALUES:
+            return InlineScorebook.build(stats, first_maxima, roster, size)
+        scores = materialize(value_scores(stats, materialize(maxima)))
+        return Scorebook(materialize(_cards(roster, scores)), scores, size)
 
     def cards_by_value(self, dimension: Dimension) -> DataFrame:
         """Each card once for every value of ``dimension`` on which the agent earned a score, with that score."""
-        if not self.is_inline:
-            return self.cards.join(self.scores_on(dimension), "agent_id")
-        return self.cards.selectExpr(
-            "*", f"explode({dimension.component}_scores) AS ({dimension.name}, {dimension.score_column})"
-        )
+        return self.cards.join(self._scores_on(dimension), "agent_id")
+
+    def prepared(self, profiles: DataFrame) -> DataFrame:
+        """Profiles with whatever speeds up their lookups; worthwhile before pairing them with many cards."""
+        return profiles
 
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add the four earned dimension scores, or nulls, to rows that hold a profile and a card."""
-        if self.is_inline:
-            pairs = pairs.selectExpr("*", *(f"{d.component}_scores[{d.name}] AS {d.score_column}" for d in DIMENSIONS))
-        else:
-            for dimension in DIMENSIONS:
-                pairs = pairs.join(self.scores_on(dimension), ["agent_id", dimension.name], "left")
-        return pairs.drop(*(f"{d.component}_{part}" for d in DIMENSIONS for part in ("scores", "spread")))
+        for dimension in DIMENSIONS:
+            pairs = pairs.join(self._scores_on(dimension), ["agent_id", dimension.name], "left")
+        return pairs.drop(*_columns("spread"))
 
     def score(self, pairs: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
         """Add all unrounded sub-scores and the rounded ``final_score`` to rows that hold a profile and a card."""
@@ -113,13 +100,63 @@ class Scorebook:
         """Score rows that hold a profile and an ``agent_id``. Rows of agents outside the roster are dropped."""
         return self.score(pairs.join(self.cards, "agent_id"), weights)
 
+    def _scores_on(self, dimension: Dimension) -> DataFrame:
+        return self.scores.where(f"dimension = '{dimension.name}' AND score IS NOT NULL").selectExpr(
+            "agent_id", f"dimension_value AS {dimension.name}", f"score AS {dimension.score_column}"
+        )
+
+
+@dataclass(frozen=True)
+class InlineScorebook(Scorebook):
+    """A scorebook whose lookups need no join.
+
+    ``values`` holds each dimension's few values as a constant array, and each card holds the agent's
+    scores in the same order as ``<component>_scores``.
+    """
+
+    values: Mapping[str, Column]
+
+    @classmethod
+    def build(cls, stats: DataFrame, maxima: pa.Table, roster: DataFrame, size: int) -> InlineScorebook:
+        scores = value_scores(stats, F.broadcast(stats.sparkSession.createDataFrame(maxima)))
+        cards, values = _cards(roster, scores, *map(_score_map, DIMENSIONS)), {}
+        for dimension, column in zip(DIMENSIONS, _columns("scores")):
+            known = [row["dimension_value"] for row in maxima.to_pylist() if row["dimension"] == dimension.name]
+            values[dimension.name] = F.lit(known).cast("array<string>")
+            cards = cards.withColumn(column, _in_order(F.col(column), values[dimension.name]))
+        return cls(materialize(cards), scores, size, values)
+
+    def cards_by_value(self, dimension: Dimension) -> DataFrame:
+        each_score = f"posexplode({dimension.component}_scores) AS (at, {dimension.score_column})"
+        earned = self.cards.selectExpr("*", each_score).where(f"{dimension.score_column} IS NOT NULL")
+        return earned.withColumn(dimension.name, F.get(self.values[dimension.name], "at")).drop("at")
+
+    def prepared(self, profiles: DataFrame) -> DataFrame:
+        if set(_columns("slot")) <= set(profiles.columns):
+            return profiles
+        slots = (F.array_position(self.values[d.name], F.col(d.name)) for d in DIMENSIONS)
+        return profiles.withColumns(dict(zip(_columns("slot"), slots)))
+
+    def look_up(self, pairs: DataFrame) -> DataFrame:
+        earned = (f"get({d.component}_scores, int({d.component}_slot) - 1) AS {d.score_column}" for d in DIMENSIONS)
+        return self.prepared(pairs).selectExpr("*", *earned).drop(*_columns("slot", "scores", "spread"))
+
 
 def read_book_and_requests(spark: SparkSession, data_dir: str) -> tuple[Scorebook, DataFrame]:
-    """The requests in ``data_dir``, after the scorebook that its base tables give for them."""
+    """The scorebook that the base tables in ``data_dir`` give for the requests there, and those requests."""
     requests = read_requests(spark, data_dir)
     return Scorebook.from_history(read_history(spark, data_dir), requests), requests
 
 
+def _columns(*suffixes: str) -> list[str]:
+    return [f"{dimension.component}_{suffix}" for suffix in suffixes for dimension in DIMENSIONS]
+
+
+def _cards(roster: DataFrame, scores: DataFrame, *extras: Column) -> DataFrame:
+    earned = scores.where("score IS NOT NULL").groupBy("agent_id").agg(*map(_spread, DIMENSIONS), *extras)
+    return roster.join(earned, "agent_id", "left")
+
+
 def _spread(dimension: Dimension) -> Column:
     own = f"FILTER (WHERE dimension = '{dimension.name}')"
     mean = f"sum(score * attempts) {own} / sum(attempts) {own}"
@@ -131,3 +168,7 @@ def _spread(dimension: Dimension) -> Column:
 def _score_map(dimension: Dimension) -> Column:
     entries = f"collect_list(struct(dimension_value, score)) FILTER (WHERE dimension = '{dimension.name}')"
     return F.expr(f"map_from_entries({entries}) AS {dimension.component}_scores")
+
+
+def _in_order(scores: Column, values: Column) -> Column:
+    return F.transform(values, lambda value: scores[value])

@@ -23,9 +23,10 @@ from matchdesk.sources.scratch import is_local, materialize
 START_VERSION = 1
 
 _DEDUPLICATION_LANES = 64
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Nothing may be dropped for being late, so there is no watermark, and state must be able to outgrow memory.
-_STATE_SETTINGS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -93,23 +94,26 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).option("checkpointLocation", progress)
-    settings = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never coalesced, and 200 stores per operator would swamp one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    with _state_settings(spark):
         query = writer.trigger(**trigger).start()
     query.awaitTermination()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings that the session leaves open."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Change the session while a stream starts, which is when it copies the settings. A chosen store is kept."""
+    settings = {key: value for key, value in _STATE_STORE.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # State partitions are never coalesced, and hundreds of stores per operator would swamp one machine.
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

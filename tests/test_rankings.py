@@ -11,6 +11,7 @@ from matchdesk.operators.grid import rank_all
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.serving import stored_ranking
 from matchdesk.operators.shortlist import top_agents
+from matchdesk.operators.stats import snapshot
 from matchdesk.plans.diagnostics import rank_stability
 from matchdesk.plans.rankings import approx_best_agent, best_agents, rank_request_profiles
 from matchdesk.plans.sql import statement
@@ -33,7 +34,7 @@ def by_hand(messy):
 def book(request, spark, messy_dir, messy_requests):
     with patch.object(scorebook, "MAX_INLINE_VALUES", 100 if request.param == "inline" else 3):
         book = Scorebook.from_history(read_history(spark, messy_dir), messy_requests)
-    assert book.is_inline == (request.param == "inline")
+    assert isinstance(book, scorebook.InlineScorebook) == (request.param == "inline")
     return book
 
 
@@ -63,6 +64,12 @@ def test_full_ranking_with_one_tile_of_agents_or_several(book, messy_requests, b
     assert_same_rows(ranked.select(*COLUMNS), by_hand)
 
 
+def test_newcomers_rank_highest_and_lowest_in_the_extreme_profiles(spark, book, messy_dir, messy_requests, monkeypatch):
+    monkeypatch.setattr(insights, "ranks_in_place", lambda book: False)
+    ranks = insights.newcomer_ranks(book, snapshot(read_history(spark, messy_dir)), distinct_profiles(messy_requests))
+    assert_same_rows(ranks, run_sql(messy_dir, statement("cold_start_scores")))
+
+
 def test_rank_of_a_given_agent(spark, book, by_hand):
     # Each profile asks about another place of its ranking, unscored agents included.
     asked = [by_hand[start + at % book.size] for at, start in enumerate(range(0, len(by_hand), book.size))]
