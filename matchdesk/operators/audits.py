@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchdesk.config import CONFIRMED, DIMENSIONS
@@ -66,3 +66,32 @@ def spellings(history: History) -> DataFrame:
         F.expr("min_by(dimension_value, (-row_count, dimension_value)) AS usual_value")
     )
     return folded.join(usual, ["dimension", "folded_value"]).select(*folded.columns, "usual_value")
+
+
+def maxima_holders(stats: DataFrame, agents: DataFrame) -> DataFrame:
+    """For each maximum that scales a dimension score: who sets it, on how many attempts, and the next best figure.
+
+    Of equal figures, the one with more attempts holds the maximum, then the lower id.
+    """
+    figures = [
+        f"'{dimension.name}', '{measure}', double({measure})"
+        for dimension in DIMENSIONS
+        for measure in dimension.points
+    ]
+    order = Window.partitionBy(*VALUE_KEY, "measure").orderBy(F.desc("figure"), F.desc("attempts"), "agent_id")
+    podium = (
+        stats.selectExpr("*", f"stack({len(figures)}, {', '.join(figures)}) AS (used_by, measure, figure)")
+        .where("used_by = dimension AND dimension_value IS NOT NULL")
+        .withColumn("place", F.row_number().over(order))
+        .where("place <= 2")
+    )
+    holders = podium.withColumn("next_best", F.lead("figure").over(order)).where("place = 1")
+    return holders.join(agents.selectExpr("agent_id", "true AS on_roster"), "agent_id", "left").selectExpr(
+        *VALUE_KEY,
+        "measure",
+        "agent_id",
+        "on_roster IS TRUE AS on_roster",
+        "attempts",
+        "figure AS maximum",
+        "next_best",
+    )

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchdesk.config import PROFILE, STANDARD_WEIGHTS
 from matchdesk.operators import matching
-from matchdesk.operators.capacity import TASKS_PER_PART, team_rows
+from matchdesk.operators.capacity import team_rows
 from matchdesk.operators.grid import with_every_agent
 from matchdesk.operators.relational import cogroup, number_rows, union_all
 from matchdesk.operators.requests import distinct_requests
@@ -89,7 +89,7 @@ def _solve_parts(book: Scorebook, dealt: DataFrame, members: DataFrame, parts: i
     demand = dealt.groupBy("part", *PROFILE).agg(
         F.count("*").alias("request_count"), F.min("position").alias("profile_id")
     )
-    return cogroup(demand, team_rows(book, members), ["part"], TASKS_PER_PART * parts).applyInArrow(
+    return cogroup(demand, team_rows(book, members), ["part"], parts).applyInArrow(
         lambda profiles, team: share_out(profiles, team, weights, slack), from_arrow_schema(matching.QUOTAS)
     )
 

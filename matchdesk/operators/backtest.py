@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.config import PROFILE, SCORE_COLUMNS
+from matchdesk.functions.arithmetic import percentage
 from matchdesk.functions.outcomes import is_confirmed
 from matchdesk.functions.times import local_time, month_start
 from matchdesk.operators.facts import booked_pairs
@@ -59,6 +60,25 @@ def separation(scored: DataFrame) -> DataFrame:
     return every_score.join(measured, "score_name", "left").fillna(0, ["confirmed", "failed"])
 
 
+def calibration(scored: DataFrame, band_width: int) -> DataFrame:
+    """Per band of the final score, the conversion rate that followed, with its 95% Wilson interval."""
+    bands = (
+        scored.where("final_score IS NOT NULL")
+        .groupBy(F.expr(f"floor(final_score / {band_width}) * {band_width} AS score_from"))
+        .agg(F.count("*").alias("attempts"), F.sum("is_confirmed").alias("confirmed"))
+    )
+    z, n, confirmed = 1.96, F.col("attempts"), F.col("confirmed")
+    centre = (confirmed + z**2 / 2) / (n + z**2)
+    radius = z * F.sqrt(confirmed * (1 - confirmed / n) + z**2 / 4) / (n + z**2)
+    return bands.withColumns(
+        {
+            "conversion_rate": percentage("confirmed", "attempts"),
+            "rate_low": 100 * (centre - radius),
+            "rate_high": 100 * (centre + radius),
+        }
+    )
+
+
 def regret_by_month(history: History) -> DataFrame:
     """Month by month, the scores of the agents that customers got beside those of the best agents."""
     tallies = profile_tallies(history.assignments, history.bookings, keep_unbooked=True)

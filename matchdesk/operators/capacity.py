@@ -19,8 +19,6 @@ from matchdesk.operators.tallies import VALUE_KEY, stack_dimensions
 from matchdesk.sources.scratch import in_parallel, materialize, materialize_counted, materialize_lookup
 
 _LANE_REQUESTS = 500_000
-# Parts are hashed to tasks; spare tasks make it rare for two to share one.
-TASKS_PER_PART = 3
 
 
 def serve_in_order(
@@ -68,7 +66,7 @@ def team_rows(book: Scorebook, members: DataFrame) -> DataFrame:
 def _serve(queue: DataFrame, team: DataFrame, parts: int) -> DataFrame:
     serve_queue, weights = matching.serve_queue, asdict(STANDARD_WEIGHTS)
     tasks = queue.select("part", "day_start", "position", "request_id", "depth", *PROFILE)
-    return cogroup(tasks, team, ["part"], TASKS_PER_PART * parts).applyInArrow(
+    return cogroup(tasks, team, ["part"], parts).applyInArrow(
         lambda requests, members: serve_queue(requests, members, weights), from_arrow_schema(matching.SERVED)
     )
 

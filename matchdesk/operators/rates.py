@@ -11,16 +11,8 @@ from matchdesk.config import DESTINATION
 from matchdesk.functions.arithmetic import mean_or_zero, percentage
 from matchdesk.operators.facts import booked_pairs
 from matchdesk.operators.relational import join_null_safe, running_totals, union_all, with_summary
-from matchdesk.operators.stats import dimension_stats
-from matchdesk.operators.tallies import (
-    STATS_KEY,
-    VALUE_KEY,
-    assignment_tallies,
-    booking_tallies,
-    dimension_tallies,
-    sums,
-    total,
-)
+from matchdesk.operators.stats import all_dimension_stats, dimension_stats
+from matchdesk.operators.tallies import STATS_KEY, VALUE_KEY, assignment_tallies, booking_tallies, sums
 from matchdesk.sources.scratch import materialize, materialize_counted, materialize_lookup
 from matchdesk.sources.tables import History
 
@@ -88,8 +80,7 @@ def recency_weighted(assignments: DataFrame, bookings: DataFrame, as_of: date, h
 
 def smoothed(assignments: DataFrame, bookings: DataFrame, prior_attempts: float) -> DataFrame:
     """Each dimension rate, as if the agent had ``prior_attempts`` more attempts at the value's pooled rate."""
-    tallies = total(dimension_tallies(assignments, bookings, with_overall=False), *STATS_KEY)
-    cells = materialize(tallies.select(*STATS_KEY, "attempts", "confirmed"))
+    cells = materialize(all_dimension_stats(assignments, bookings).select(*STATS_KEY, "attempts", "confirmed"))
     pooled = cells.groupBy(*VALUE_KEY).agg(F.expr("100 * sum(confirmed) / sum(attempts) AS pooled_rate"))
     return join_null_safe(cells, materialize_lookup(pooled), VALUE_KEY).selectExpr(
         "*", f"(100 * confirmed + {prior_attempts}D * pooled_rate) / (attempts + {prior_attempts}D) AS smoothed_rate"

@@ -28,10 +28,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> PandasCogroupedOps:
-    """Group two frames side by side, in a set number of tasks: Spark would size them by bytes, not by work."""
+    """Group two frames side by side on integer keys, dealt evenly over ``tasks``; Spark would size those by bytes."""
+    task = f"int(pmod({' + '.join(keys)}, {tasks})) AS _task"
     # Spark rejects columns that both sides got from the same frame, so each side gets its own.
-    sides = (side.toDF(*side.columns).repartition(tasks, *keys) for side in (left, right))
-    left_groups, right_groups = (side.groupBy(*keys) for side in sides)
+    sides = (side.toDF(*side.columns).selectExpr("*", task).repartitionById(tasks, "_task") for side in (left, right))
+    left_groups, right_groups = (side.groupBy("_task", *keys) for side in sides)
     return left_groups.cogroup(right_groups)
 
 

@@ -7,7 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchdesk.config import PROFILE, Request
+from matchdesk.config import COMPONENT_SCORES, PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
+from matchdesk.operators.grid import rank_all
+from matchdesk.operators.relational import join_null_safe
+from matchdesk.operators.requests import distinct_requests, profile_demand
+from matchdesk.operators.scorebook import Scorebook
+from matchdesk.operators.scoring import with_rounded_scores
 from matchdesk.operators.stats import SNAPSHOT_SCHEMA, snapshot
 from matchdesk.schemas import AGENTS
 from matchdesk.sources.scratch import in_parallel
@@ -58,6 +63,19 @@ def current_release(spark: SparkSession, data_dir: str, target: str) -> Release:
     return latest_release(spark, target) or release_history(read_history(spark, data_dir), target)
 
 
+def profile_rankings(book: Scorebook, requests: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
+    """The complete ranking, once for each profile in ``requests``, with the profile's number of requests."""
+    demand = profile_demand(requests)
+    ranked = rank_all(book, demand, [*demand.columns, *COMPONENT_SCORES.values()], weights)
+    return with_rounded_scores(ranked).select(*demand.columns, "agent_rank", "agent_id", *SCORE_COLUMNS)
+
+
+def rank_requests(rankings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each distinct request's full list from :func:`profile_rankings`: one row per request and agent."""
+    lists = join_null_safe(distinct_requests(requests, "customer_name"), rankings, PROFILE)
+    return lists.select("request_id", "agent_rank", "customer_name", "agent_id", *SCORE_COLUMNS)
+
+
 def rankings_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored complete rankings, one per profile."""
     return StoredTable(spark, f"{target}/profile_rankings")

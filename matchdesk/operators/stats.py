@@ -68,6 +68,11 @@ def dimension_stats(assignments: DataFrame, bookings: DataFrame, dimension: Dime
     )
 
 
+def all_dimension_stats(assignments: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The tallies and rates of all four dimensions in one long table."""
+    return with_rates(total(dimension_tallies(assignments, bookings, with_overall=False), *STATS_KEY))
+
+
 def snapshot_from_tallies(tallies: DataFrame, agents: DataFrame) -> DataFrame:
     """Sum dimension tallies into snapshot rows. Exactly the agents on the roster get an overall row."""
     roster = agents.selectExpr(f"'{OVERALL}' AS dimension", "agent_id", "true AS on_roster")

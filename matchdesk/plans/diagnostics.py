@@ -74,6 +74,13 @@ def backtest_auc(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_
     return backtest.separation(backtest_scores(spark, data_dir, cutoff))
 
 
+def backtest_calibration(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START, band_width: int = 5
+) -> DataFrame:
+    """What a score is worth: the conversion rate that later followed each band of the final score."""
+    return backtest.calibration(backtest_scores(spark, data_dir, cutoff), band_width)
+
+
 def routing_regret(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, month by month, the agents that customers got with the agents that the model would choose."""
     return backtest.regret_by_month(read_history(spark, data_dir))

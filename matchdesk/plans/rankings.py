@@ -6,22 +6,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchdesk.config import (
-    COMPONENT_SCORES,
-    EXAMPLE_REQUEST,
-    PROFILE,
-    SCORE_COLUMNS,
-    STANDARD_WEIGHTS,
-    Request,
-    Weights,
-)
+from matchdesk.config import EXAMPLE_REQUEST, PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
 from matchdesk.functions.text import exceeds_limits, fold
 from matchdesk.operators import availability, backlog, capacity, recording, serving, shortlist
 from matchdesk.operators.facts import ignoring_case_and_accents
-from matchdesk.operators.grid import rank_all
-from matchdesk.operators.requests import distinct_profiles, distinct_requests, profile_demand
+from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook, read_book_and_requests
-from matchdesk.operators.scoring import with_rounded_scores
 from matchdesk.operators.single_request import rank_for_request, rank_from_stats
 from matchdesk.schemas import AGENT_ABSENCES, ASSIGNMENTS
 from matchdesk.sources.scratch import in_parallel, materialize, output_dir
@@ -60,10 +50,7 @@ def rank_request_profiles(
     spark: SparkSession, data_dir: str, target: str | None = None, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """Store the complete ranking once per requested profile, for any request to look up its full list."""
-    book, requests = read_book_and_requests(spark, data_dir)
-    demand = profile_demand(requests)
-    ranked = rank_all(book, demand, [*demand.columns, *COMPONENT_SCORES.values()], weights)
-    rankings = with_rounded_scores(ranked).select(*demand.columns, "agent_rank", "agent_id", *SCORE_COLUMNS)
+    rankings = serving.profile_rankings(*read_book_and_requests(spark, data_dir), weights)
     return serving.rankings_table(spark, output_dir(spark, target)).replace(rankings)
 
 

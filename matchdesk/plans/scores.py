@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchdesk.functions.arithmetic import round_score
-from matchdesk.operators import insights, scoring, stats
+from matchdesk.operators import audits, insights, scoring, stats
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.operators.tallies import STATS_KEY, dimension_tallies, total, with_rates
 from matchdesk.sources.tables import read_facts, read_history, read_requests
 
 
@@ -30,8 +29,18 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maxima that scale each dimension score, for every value that customers ask for."""
-    tallies = dimension_tallies(*read_facts(spark, data_dir), with_overall=False)
-    return scoring.requested_maxima(with_rates(total(tallies, *STATS_KEY)), read_requests(spark, data_dir))
+    by_value = stats.all_dimension_stats(*read_facts(spark, data_dir))
+    return scoring.requested_maxima(by_value, read_requests(spark, data_dir))
+
+
+def maxima_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show who sets each maximum of the dimension scores, on what evidence, and how far ahead of the next.
+
+    One placeholder amount, one lucky booking or an id outside the roster can set a maximum, and
+    with it lower everyone else's score.
+    """
+    agents, assignments, bookings = read_history(spark, data_dir)
+    return audits.maxima_holders(stats.all_dimension_stats(assignments, bookings), agents)
 
 
 def baseline_maxima(spark: SparkSession, data_dir: str) -> DataFrame:

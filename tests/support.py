@@ -37,7 +37,10 @@ def add_file(data_dir: str | Path, name: str, rows: Iterable[Mapping]) -> None:
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name].schema))
-    pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+    # Spark skips hidden files, so a running stream never sees this one half-written.
+    hidden = folder / f".{uuid.uuid4().hex}.parquet"
+    pq.write_table(table, hidden)
+    hidden.rename(folder / hidden.name[1:])
 
 
 def write_tables(data_dir: str | Path, **tables: Iterable[Mapping]) -> str:

@@ -33,6 +33,7 @@ JOBS = [
     (scores.dimension_scores, "dimension_scores"),
     (scores.baseline_scores, "baseline_scores"),
     (scores.dimension_maxima, "dimension_maxima"),
+    (scores.maxima_holders, "maxima_holders"),
     (scores.baseline_maxima, "baseline_maxima"),
     (scores.top_agents_per_value, "top_agents_per_value"),
     (rankings.rank_agents, "rank_agents"),
@@ -61,6 +62,7 @@ JOBS = [
     (diagnostics.agent_request_load, "agent_request_load"),
     (diagnostics.backtest_scores, "backtest_scores"),
     (diagnostics.backtest_auc, "backtest_auc"),
+    (diagnostics.backtest_calibration, "backtest_calibration"),
     (diagnostics.routing_regret, "routing_regret"),
     (reports.monthly_agent_trend, "monthly_agent_trend"),
     (reports.team_rollup, "team_rollup"),

@@ -9,7 +9,7 @@ from matchdesk.config import EXAMPLE_REQUEST, PROFILE
 from matchdesk.operators import insights, scorebook, search
 from matchdesk.operators.grid import rank_all
 from matchdesk.operators.requests import distinct_profiles
-from matchdesk.operators.serving import stored_ranking
+from matchdesk.operators.serving import rank_requests, stored_ranking
 from matchdesk.operators.shortlist import top_agents
 from matchdesk.operators.stats import snapshot
 from matchdesk.plans.diagnostics import rank_stability
@@ -98,8 +98,11 @@ def test_weight_sets_can_take_several_passes(spark, messy_dir, messy_book, messy
     assert_same_rows(winners, run_sql(messy_dir, statement("weight_set_winners")))
 
 
-def test_a_request_looks_up_its_stored_ranking(spark, tmp_path, messy, messy_dir):
-    rank_request_profiles(spark, messy_dir, tmp_path)
+def test_a_request_looks_up_its_stored_ranking(spark, tmp_path, messy, messy_dir, messy_requests):
+    lists = rank_requests(rank_request_profiles(spark, messy_dir, tmp_path), messy_requests)
+    assert lists.count() == len(once(messy["requests"])) * len(messy["agents"])
+    assert_same_rows(lists.where("agent_rank <= 3"), run_sql(messy_dir, statement("best_agents")).select(lists.columns))
+
     profile = next(profile_of(row) for row in once(messy["requests"]) if row["lead_source"] is None)
     found = stored_ranking(spark, tmp_path, Request("Ada", *profile))
     assert records(found.select("agent_id", "agent_rank", "final_score")) == HandScorer(messy).ranking(profile)

@@ -73,6 +73,10 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark, monkeypatch, with
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert scratch.output_dir(session, None).startswith("hdfs:///scratch/")
+    assert chosen == ["hdfs:///scratch"]

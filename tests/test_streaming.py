@@ -1,5 +1,7 @@
 """Streams end with the batch result, however their rows are delivered and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -68,6 +70,27 @@ def test_a_late_request_unites_two_sessions(spark, tmp_path):
     assert sessions() == [(4, 4), (3, 1)]
 
 
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path, messy):
+    data_dir, target = write_tables(tmp_path / "in", requests=messy["requests"][::2]), tmp_path / "out"
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (target / f"progress/demand/commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_request_demand, spark, data_dir, target, Pace(interval="200 milliseconds"))
+        try:
+            wait_for_batch(0)
+            add_file(data_dir, "requests", messy["requests"][1::2])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), run_sql(data_dir, statement("hourly_demand")))
+
+
 @pytest.fixture(scope="module")
 def changed_dir(tmp_path_factory, messy, messy_dir):
     """The messy tables with all three change logs applied."""
