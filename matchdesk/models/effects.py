@@ -17,6 +17,9 @@ from matchdesk.operators.relational import union_all
 from matchdesk.sources.scratch import materialize_lookup, materialize_sized
 
 _KEY = ("term", "agent_id", "dimension_value")
+_NEWTON_STEP = "sum(gradient) / (sum(curvature) + max(prior))"
+# Far from the optimum, as with a very rare outcome, a full step overshoots.
+_MAX_STEP = 3
 
 
 class Term(NamedTuple):
@@ -70,7 +73,7 @@ def fit_stages(
                 f"stack({len(terms)}, {keys}) AS (term, agent_id, dimension_value, prior)",
             )
             .groupBy(*_KEY)
-            .agg(F.expr("sum(gradient) / (sum(curvature) + max(prior)) AS effect"))
+            .agg(F.expr(f"least(greatest({_NEWTON_STEP}, -{_MAX_STEP}), {_MAX_STEP}) AS effect"))
         )
         steps.append(step)
         cells = add_effects(cells, F.broadcast(step) if is_small else step, terms, column)

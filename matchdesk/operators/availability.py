@@ -9,16 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.config import PROFILE
-from matchdesk.operators.grid import rank_all
 from matchdesk.operators.relational import join_null_safe, running_totals, union_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.shortlist import top_agents
 from matchdesk.sources.scratch import in_parallel, materialize_counted, materialize_lookup
 
-# Spark cuts a ranking window short before its shuffle only if it is shallow. Beyond this, everyone is ranked.
-_MAX_SEARCH_DEPTH = 600
-
 
 def best_available(
     book: Scorebook, requests: DataFrame, absences: DataFrame, first_depth: int = 8, max_joined_spans: int = 256
@@ -59,8 +55,7 @@ def _rank_ranges(first_depth: int, agent_count: int) -> Iterator[tuple[int, int]
 
 
 def _ranks_between(book: Scorebook, profiles: DataFrame, after: int, depth: int) -> DataFrame:
-    ranking = top_agents(book, profiles, depth) if depth <= _MAX_SEARCH_DEPTH else rank_all(book, profiles, PROFILE)
-    in_range = ranking.where(f"agent_rank > {after} AND agent_rank <= {depth}")
+    in_range = top_agents(book, profiles, depth).where(f"agent_rank > {after}")
     return in_range.select(*PROFILE, "agent_id", "agent_rank", "final_score")
 
 

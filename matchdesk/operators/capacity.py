@@ -33,16 +33,16 @@ def serve_in_order(
     """
     requests = distinct_requests(requests, "requested_at").selectExpr("*", "date(requested_at) AS request_date")
     numbered = number_rows(requests, ["requested_at", "request_id"], "position")
-    day_starts, request_count, score_count = in_parallel(
+    day_starts, (request_count, day_count), score_count = in_parallel(
         requests.sparkSession,
         lambda: materialize_lookup(numbered.groupBy("request_date").agg(F.min("position").alias("day_start"))),
-        numbered.count,
+        numbered.selectExpr("count(*)", "count(DISTINCT request_date)").first,
         book.scores.count,
     )
     seats = capacity * book.size
     queue = numbered.join(day_starts, "request_date").where(f"position - day_start < {seats}")
     if seats + book.size + score_count <= max_task_rows:
-        served = _serve_whole_days(book, queue, capacity, request_count)
+        served = _serve_whole_days(book, queue, capacity, request_count, day_count)
     else:
         served = _serve_in_waves(book, queue, capacity, wave_size)
     return numbered.select("request_id", "request_date").join(served, "request_id", "left")
@@ -71,17 +71,20 @@ def _serve(queue: DataFrame, team: DataFrame, parts: int) -> DataFrame:
     )
 
 
-def _serve_whole_days(book: Scorebook, queue: DataFrame, capacity: int, request_count: int) -> DataFrame:
+def _serve_whole_days(book: Scorebook, queue: DataFrame, capacity: int, request_count: int, days: int) -> DataFrame:
     """Quiet days share a task, so that the roster is not copied once per day."""
-    lanes = max(queue.sparkSession.sparkContext.defaultParallelism, math.ceil(request_count / _LANE_REQUESTS))
+    cores = queue.sparkSession.sparkContext.defaultParallelism
+    lanes = max(1, min(days, cores), math.ceil(request_count / _LANE_REQUESTS))
     lane = f"((day_start - 1) * {lanes}) div {max(1, request_count)}"
     members = book.cards.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS part", f"{capacity}L AS room")
     return _serve(queue.selectExpr("*", f"{lane} AS part", f"{book.size}L AS depth"), team_rows(book, members), lanes)
 
 
 def _serve_in_waves(book: Scorebook, queue: DataFrame, capacity: int, wave_size: int) -> DataFrame:
+    """Each wave serves a day's next requests for as long as its front runners are provably their best choices."""
     waiting, left = materialize_counted(queue.selectExpr("*", "day_start AS part"))
-    ranking = materialize(rank_all(book, distinct_profiles(waiting), PROFILE))
+    columns = [*PROFILE, "agent_id", "agent_rank", "final_score"]
+    ranking = materialize(rank_all(book, distinct_profiles(waiting), columns))
     served = waiting.selectExpr("request_id", "part", *PROFILE, "bigint(NULL) AS agent_id").limit(0)
     while left:
         heads, days = materialize_counted(waiting.groupBy("part").agg(F.min("position").alias("head")))
@@ -109,9 +112,8 @@ def _serve_in_waves(book: Scorebook, queue: DataFrame, capacity: int, wave_size:
 def _front_runners(wave: DataFrame, ranking: DataFrame, full: DataFrame, limit: int) -> DataFrame:
     """For each day and profile of a wave, its best agents with room, so that no day has over ``limit`` agents."""
     keys = ["part", *PROFILE]
-    unfilled = join_null_safe(wave.select(*keys).distinct(), ranking, PROFILE).join(
-        full, ["part", "agent_id"], "left_anti"
-    )
+    lists = join_null_safe(wave.select(*keys).distinct(), ranking, PROFILE)
+    unfilled = lists.join(full, ["part", "agent_id"], "left_anti")
     firsts = unfilled.groupBy(*keys).agg(F.min("agent_rank").alias("first_rank"))
     behind = join_null_safe(unfilled, firsts, keys).selectExpr(*keys, "agent_id", "agent_rank - first_rank AS behind")
     near = materialize(behind.where(f"behind < {limit}"))

@@ -59,15 +59,13 @@ def rank_all(
     weights: Weights = STANDARD_WEIGHTS,
     tile_agents: int = TILE_AGENTS,
 ) -> DataFrame:
-    """``agent_rank``, ``agent_id``, ``final_score`` and ``columns`` for every agent and each row of ``profiles``.
+    """The ``columns``, of which ``agent_rank`` can be one, for every agent and each row of ``profiles``.
 
     A roster that fits in one tile is ranked where it was scored, without a shuffle. A larger one is
     sorted across tasks. Every profile has the same number of rows, so position gives rank.
     """
-    scored = score_all(book, profiles, weights, tile_agents).select(
-        "row_id", "agent_id", "final_score", "rating", "years_of_service", *columns
-    )
+    scored = score_all(book, profiles, weights, tile_agents)
+    needed = {"row_id", "final_score", "rating", "years_of_service", "agent_id", *columns}
     number = number_within_partitions if ranks_in_place(book, tile_agents) else number_rows
-    return number(scored, ["row_id", *best_first()], "position").selectExpr(
-        f"(position - 1) % {max(1, book.size)} + 1 AS agent_rank", "agent_id", "final_score", *columns
-    )
+    numbered = number(scored.drop(*set(scored.columns) - needed), ["row_id", *best_first()], "position")
+    return numbered.selectExpr("*", f"(position - 1) % {max(1, book.size)} + 1 AS agent_rank").select(*columns)

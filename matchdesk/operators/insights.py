@@ -1,25 +1,18 @@
-"""Questions about rankings: who wins and why, and what would change the winner."""
+"""Readings of a scorebook: who is strong where, who wins and why, and how scores are spread."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from itertools import batched
-
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchdesk.config import COMPONENT_SCORES, DIMENSIONS, OVERALL, PROFILE, STANDARD_WEIGHTS, Weights
+from matchdesk.config import COMPONENT_SCORES, PROFILE, STANDARD_WEIGHTS, Weights
 from matchdesk.functions.arithmetic import round_score
-from matchdesk.operators.grid import rank_all, ranks_in_place, score_all, with_every_agent
-from matchdesk.operators.relational import join_null_safe, number_rows, union_all, with_summary
+from matchdesk.operators.grid import score_all, with_every_agent
+from matchdesk.operators.relational import join_null_safe, with_summary
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.operators.scoring import best_first, ranks_before, with_rounded_scores, with_variants
-from matchdesk.operators.shortlist import agent_search, top_agents
-from matchdesk.operators.tallies import STATS_KEY, VALUE_KEY, stack_dimensions
-from matchdesk.sources.scratch import in_parallel, materialize, materialize_measured
-
-_BINS_PER_POINT = 10
+from matchdesk.operators.scoring import best_first
+from matchdesk.operators.shortlist import top_agents
+from matchdesk.operators.tallies import STATS_KEY, VALUE_KEY
 
 
 def all_value_scores(book: Scorebook, default_score: float = STANDARD_WEIGHTS.default_score) -> DataFrame:
@@ -45,57 +38,6 @@ def specialists(book: Scorebook, k: int, default_score: float = STANDARD_WEIGHTS
     )
 
 
-def newcomer_ranks(book: Scorebook, stats: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The scores of agents without any assignment, and their best and worst rank over ``profiles``."""
-    idle = stats.where(f"dimension = '{OVERALL}' AND attempts = 0").select("agent_id")
-    any_request = idle.selectExpr("agent_id", *(f"string(NULL) AS {column}" for column in PROFILE))
-    scores = with_rounded_scores(book.score_agents(any_request))
-    if not ranks_in_place(book):
-        profiles = _extreme_profiles(book, profiles, scores)
-    ranges = (
-        rank_all(book, profiles, [])
-        .groupBy("agent_id")
-        .agg(F.min("agent_rank").alias("best_rank"), F.max("agent_rank").alias("worst_rank"))
-    )
-    return scores.select("agent_id", "baseline_quality_score", "final_score").join(ranges, "agent_id", "left")
-
-
-def _extreme_profiles(book: Scorebook, profiles: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """The few profiles in which some newcomer may rank highest or lowest, so that the others need no sorting.
-
-    Newcomers score the same everywhere, so only the number of veterans ahead of them varies. A
-    histogram of each profile's scores brackets that number for every bin. Needed are the profile
-    with the best bracket, and those whose bracket leaves room to beat it; likewise for the worst.
-    """
-    score_bin = f"floor(final_score * {_BINS_PER_POINT}) AS bin"
-    flagged = book.cards.join(newcomers.selectExpr("agent_id", "true AS is_new"), "agent_id", "left")
-    profiles = materialize(profiles.withColumn("profile_id", F.monotonically_increasing_id()))
-    brackets = materialize(
-        score_all(replace(book, cards=flagged), profiles)
-        .groupBy("profile_id", F.expr(score_bin))
-        .agg(F.expr("count_if(is_new IS NULL) AS veterans"), F.expr("bool_or(is_new) AS has_newcomer"))
-        .selectExpr("*", "sum(veterans) OVER (PARTITION BY profile_id ORDER BY bin DESC) AS most")
-        .where("has_newcomer")
-        # Agents without a score are in the same order everywhere, so their bracket leaves no room.
-        .selectExpr("profile_id", "bin", "most", "if(bin IS NULL, most, most - veterans) AS fewest")
-    )
-    records = brackets.groupBy("bin").agg(
-        F.expr("min((most, profile_id)) AS easiest"), F.expr("max((fewest, profile_id)) AS hardest")
-    )
-    needed = brackets.join(records, "bin").where("fewest < easiest.most OR most > hardest.fewest").select("profile_id")
-    holders = records.selectExpr("explode(array(easiest.profile_id, hardest.profile_id)) AS profile_id")
-    return profiles.join(needed.unionByName(holders), "profile_id", "left_semi").drop("profile_id")
-
-
-def with_unseen_values(book: Scorebook, profiles: DataFrame) -> DataFrame:
-    """The profiles that hold a null or a value absent from history, with an ``unseen_<dimension>`` flag for each."""
-    unseen = profiles.select(*PROFILE, stack_dimensions()).join(
-        book.scores.select(*VALUE_KEY).distinct(), list(VALUE_KEY), "left_anti"
-    )
-    flags = [F.expr(f"bool_or(dimension = '{d.name}') AS unseen_{d.name}") for d in DIMENSIONS]
-    return unseen.groupBy(*PROFILE).agg(*flags)
-
-
 def winning_margins(book: Scorebook, profiles: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Per profile and component, the weighted points of the best agent and of the runner-up."""
     points = ", ".join(f"'{name}', {getattr(weights, name)}D * {score}" for name, score in COMPONENT_SCORES.items())
@@ -110,35 +52,6 @@ def winning_margins(book: Scorebook, profiles: DataFrame, weights: Weights = STA
     )
 
 
-def winners_by_weight_set(
-    book: Scorebook, profiles: DataFrame, weight_sets: DataFrame, sets_per_pass: int = 32
-) -> DataFrame:
-    """Each profile's best agent under each weight set, and whether the standard weights choose the same one.
-
-    Weight sets are settings, so they become constants of the plan, ``sets_per_pass`` at a time.
-    """
-
-    def winners(sets: Sequence[Row]) -> DataFrame:
-        weightings = [STANDARD_WEIGHTS, *map(_weights_of, sets)]
-        set_ids = ", ".join(["bigint(NULL)", *(f"{row.weight_set_id}L" for row in sets)])
-        best = agent_search(book, weightings).top(with_variants(profiles, len(weightings)), 1)
-        standard = f"min_by(agent_id, variant) OVER (PARTITION BY {', '.join(PROFILE)})"
-        return best.selectExpr(
-            f"array({set_ids})[variant] AS weight_set_id",
-            *PROFILE,
-            "agent_id",
-            "final_score",
-            f"agent_id = {standard} AS same_as_standard",
-        ).where("weight_set_id IS NOT NULL")
-
-    passes = [winners(sets) for sets in batched(weight_sets.toLocalIterator(), sets_per_pass)]
-    return union_all(passes or [winners([])])
-
-
-def _weights_of(row: Row) -> Weights:
-    return Weights(**{name: float(row[f"{name}_weight"]) for name in COMPONENT_SCORES}, default_score=row.default_score)
-
-
 def request_load(book: Scorebook, demand: DataFrame, assignments: DataFrame) -> DataFrame:
     """How many requests each agent would win or be shortlisted for, beside their past assignments."""
     wins = (
@@ -173,41 +86,3 @@ def score_quantiles(book: Scorebook, profiles: DataFrame, accuracy: int = 500) -
         "quantiles[1] AS p50",
         "quantiles[2] AS p90",
     )
-
-
-def ranks_of(book: Scorebook, pairs: DataFrame) -> DataFrame:
-    """The ``agent_rank`` of one given agent per profile, found by counting only the agents who are ahead."""
-    own, measured = materialize_measured(
-        book.score_agents(pairs.select(*PROFILE, "agent_id")).selectExpr(
-            *PROFILE, "final_score AS bar", "struct(final_score, rating, years_of_service, agent_id) AS own"
-        ),
-        unscored="count(*) - count(bar)",
-        lowest="coalesce(min(bar), 0)",
-        highest="coalesce(max(bar), 0)",
-    )
-    rivals = agent_search(book).reaching(with_variants(own, 1), measured["lowest"], measured["highest"])
-    ranks = rivals.groupBy(*PROFILE).agg((F.count_if(ranks_before("own")) + 1).alias("agent_rank"))
-    if not measured["unscored"]:
-        return ranks
-    # Agents without a score come last, in the same order for every profile.
-    roster = book.cards.select("agent_id", "baseline_quality_score", "rating", "years_of_service")
-    places = number_rows(roster, best_first("baseline_quality_score"), "agent_rank")
-    unscored = own.where("bar IS NULL").select(*PROFILE, "own.agent_id").join(places, "agent_id")
-    return ranks.unionByName(unscored.select(*ranks.columns))
-
-
-def winner_changes(before: Scorebook, after: Scorebook, demand: DataFrame) -> DataFrame:
-    """Each profile's best agent in two scorebooks, and where the first one's winner ranks in the second."""
-
-    def winners(book: Scorebook) -> DataFrame:
-        return top_agents(book, demand.select(*PROFILE), 1).select(*PROFILE, "agent_id", "final_score")
-
-    old, new = in_parallel(demand.sparkSession, lambda: materialize(winners(before)), lambda: winners(after))
-    sides = [
-        old.withColumnsRenamed({"agent_id": "old_agent_id", "final_score": "old_final_score"}),
-        new.withColumnsRenamed({"agent_id": "new_agent_id", "final_score": "new_final_score"}),
-        ranks_of(after, old).withColumnRenamed("agent_rank", "old_agent_new_rank"),
-    ]
-    for side in sides:
-        demand = join_null_safe(demand, side, PROFILE, "left")
-    return demand.selectExpr("*", "NOT old_agent_id <=> new_agent_id AS winner_changed")

@@ -28,8 +28,12 @@ from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.scoring import best_first
 from matchdesk.sources.scratch import materialize_measured
 
+# Spark cuts a ranking window short before its shuffle only up to 1,000 rows, spare seeds included.
+MAX_SEARCH_DEPTH = 600
+
 # Spare seeds raise the bar; they pay off in proportion to the square root of the roster, up to this many.
 _MAX_SPARE_SEEDS = 400
+_MAX_SEED_LANES = 32
 _AGENTS_PER_LANE = 50_000
 _BANDS = 8
 
@@ -99,7 +103,7 @@ class AgentSearch:
         by_promise = Window.partitionBy("list_name", "variant").orderBy(*best_first("promise"))
         seed_count = k + min(_MAX_SPARE_SEEDS, math.isqrt(self.agent_count) // 2)
         seeds = self.entries.withColumn("place", F.row_number().over(by_promise)).where(f"place <= {seed_count}")
-        lanes = profiles.sparkSession.sparkContext.defaultParallelism
+        lanes = min(_MAX_SEED_LANES, profiles.sparkSession.sparkContext.defaultParallelism)
         probes = _with_lists(profiles).selectExpr("*", f"pmod(hash({', '.join(PROFILE)}), {lanes}) AS lane")
         copies = seeds.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
         return join_null_safe(probes, copies.hint("merge"), ["variant", "list_name", "lane"]).drop("place", "lane")

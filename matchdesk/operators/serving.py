@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchdesk.config import COMPONENT_SCORES, PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
+from matchdesk.config import PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
 from matchdesk.operators.grid import rank_all
 from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.requests import distinct_requests, profile_demand
@@ -66,8 +66,8 @@ def current_release(spark: SparkSession, data_dir: str, target: str) -> Release:
 def profile_rankings(book: Scorebook, requests: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """The complete ranking, once for each profile in ``requests``, with the profile's number of requests."""
     demand = profile_demand(requests)
-    ranked = rank_all(book, demand, [*demand.columns, *COMPONENT_SCORES.values()], weights)
-    return with_rounded_scores(ranked).select(*demand.columns, "agent_rank", "agent_id", *SCORE_COLUMNS)
+    columns = [*demand.columns, "agent_rank", "agent_id", *SCORE_COLUMNS]
+    return with_rounded_scores(rank_all(book, demand, columns, weights))
 
 
 def rank_requests(rankings: DataFrame, requests: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.config import DESTINATION, DIMENSIONS, PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Weights
+from matchdesk.operators.grid import rank_all
 from matchdesk.operators.relational import join_null_safe, union_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import final_score, with_final_score, with_rounded_scores, with_variants, with_weights
-from matchdesk.operators.search import AgentSearch
+from matchdesk.operators.search import MAX_SEARCH_DEPTH, AgentSearch
 from matchdesk.sources.scratch import materialize_lookup
 
 RANKING_COLUMNS = (
@@ -59,8 +60,11 @@ def top_agents(
     book: Scorebook, profiles: DataFrame, k: int, weights: Weights = STANDARD_WEIGHTS, margin: float = 0.0
 ) -> DataFrame:
     """The ``k`` best agents for each row of distinct ``profiles``, with unrounded sub-scores and ``agent_rank``."""
-    best = agent_search(book, [weights]).top(with_variants(profiles, 1), k, margin)
     details = [column for column in RANKING_COLUMNS if column != "customer_name"]
+    if k <= MAX_SEARCH_DEPTH:
+        best = agent_search(book, [weights]).top(with_variants(profiles, 1), k, margin)
+    else:
+        best = rank_all(book, profiles, [*profiles.columns, *details], weights).where(f"agent_rank <= {k}")
     return best.select(*profiles.columns, *details)
 
 

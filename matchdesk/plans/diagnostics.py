@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchdesk.config import DIMENSIONS, EXAMPLE_REQUEST, HOLDOUT_START, SCORE_COLUMNS, Request
-from matchdesk.operators import backtest, insights, shortlist
+from matchdesk.operators import backtest, defaults, insights, shortlist, what_if
 from matchdesk.operators.requests import distinct_profiles, distinct_requests, profile_demand
 from matchdesk.operators.scorebook import Scorebook, read_book_and_requests
 from matchdesk.operators.single_request import leave_quarters_out
@@ -22,13 +22,13 @@ def cold_start_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir)
     stats = materialize(snapshot(history))
     profiles = distinct_profiles(read_requests(spark, data_dir))
-    return insights.newcomer_ranks(Scorebook.from_snapshot(stats, history.agents, profiles), stats, profiles)
+    return defaults.newcomer_ranks(Scorebook.from_snapshot(stats, history.agents, profiles), stats, profiles)
 
 
 def unseen_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that carry a value absent from history, with the agent whom the default scores select."""
     book, requests = read_book_and_requests(spark, data_dir)
-    winners = shortlist.top_agents(book, insights.with_unseen_values(book, distinct_profiles(requests)), 1)
+    winners = shortlist.top_agents(book, defaults.with_unseen_values(book, distinct_profiles(requests)), 1)
     flags = [f"unseen_{dimension.name}" for dimension in DIMENSIONS]
     return shortlist.answer(distinct_requests(requests), winners).select(
         "request_id", *flags, "agent_id", *SCORE_COLUMNS
@@ -44,7 +44,7 @@ def explain_best_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_set_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try other weights and default scores, and see for which profiles the best agent changes."""
     book, requests = read_book_and_requests(spark, data_dir)
-    return insights.winners_by_weight_set(book, distinct_profiles(requests), read_table(spark, data_dir, WEIGHT_SETS))
+    return what_if.winners_by_weight_set(book, distinct_profiles(requests), read_table(spark, data_dir, WEIGHT_SETS))
 
 
 def agent_request_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchdesk.operators import changes, insights, ratings, serving
+from matchdesk.operators import changes, ratings, serving, what_if
 from matchdesk.operators.requests import profile_demand
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.schemas import AGENTS, ASSIGNMENTS, BOOKINGS, SERVICE_RATINGS, Table
@@ -65,7 +65,7 @@ def rerank_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Scorebook.from_history(changes.merge_history(history, changes.last_changes_of(logs)), requests),
         lambda: materialize(profile_demand(requests)),
     )
-    return insights.winner_changes(before, after, demand)
+    return what_if.winner_changes(before, after, demand)
 
 
 def refresh_agent_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from matchdesk.operators import availability, backlog, capacity, matching
+from matchdesk.operators import availability, backlog, capacity, matching, shortlist
 from matchdesk.plans.rankings import capacity_assignment, optimal_capacity_assignment
 from matchdesk.plans.sql import statement
 from matchdesk.schemas import AGENT_ABSENCES
@@ -105,7 +105,7 @@ def test_the_backlog_is_spread_within_the_tolerance(messy, messy_book, messy_req
 def test_the_search_for_a_present_agent_goes_all_the_way_down(
     spark, tmp_path, messy, messy_book, messy_requests, max_joined_spans, monkeypatch
 ):
-    monkeypatch.setattr(availability, "_MAX_SEARCH_DEPTH", 10)
+    monkeypatch.setattr(shortlist, "MAX_SEARCH_DEPTH", 10)
     # Everyone is away for two hours; for two more, only one agent without a rating is back.
     first_back = next(agent for agent in messy["agents"] if agent["rating"] is None)["agent_id"]
     closure = [

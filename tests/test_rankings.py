@@ -6,7 +6,7 @@ import pytest
 
 from matchdesk import Request, Scorebook, read_history
 from matchdesk.config import EXAMPLE_REQUEST, PROFILE
-from matchdesk.operators import insights, scorebook, search
+from matchdesk.operators import defaults, scorebook, search, what_if
 from matchdesk.operators.grid import rank_all
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.serving import rank_requests, stored_ranking
@@ -60,13 +60,13 @@ def test_agents_without_a_score_fill_the_shortlist(spark, tmp_path, messy, score
 
 @pytest.mark.parametrize("tile_agents", [1000, 9])
 def test_full_ranking_with_one_tile_of_agents_or_several(book, messy_requests, by_hand, tile_agents, many_partitions):
-    ranked = rank_all(book, distinct_profiles(messy_requests), PROFILE, tile_agents=tile_agents)
-    assert_same_rows(ranked.select(*COLUMNS), by_hand)
+    ranked = rank_all(book, distinct_profiles(messy_requests), COLUMNS, tile_agents=tile_agents)
+    assert_same_rows(ranked, by_hand)
 
 
 def test_newcomers_rank_highest_and_lowest_in_the_extreme_profiles(spark, book, messy_dir, messy_requests, monkeypatch):
-    monkeypatch.setattr(insights, "ranks_in_place", lambda book: False)
-    ranks = insights.newcomer_ranks(book, snapshot(read_history(spark, messy_dir)), distinct_profiles(messy_requests))
+    monkeypatch.setattr(defaults, "ranks_in_place", lambda book: False)
+    ranks = defaults.newcomer_ranks(book, snapshot(read_history(spark, messy_dir)), distinct_profiles(messy_requests))
     assert_same_rows(ranks, run_sql(messy_dir, statement("cold_start_scores")))
 
 
@@ -74,7 +74,7 @@ def test_rank_of_a_given_agent(spark, book, by_hand):
     # Each profile asks about another place of its ranking, unscored agents included.
     asked = [by_hand[start + at % book.size] for at, start in enumerate(range(0, len(by_hand), book.size))]
     assert any(row["final_score"] is None for row in asked)
-    ranks = insights.ranks_of(book, spark.createDataFrame(asked))
+    ranks = what_if.ranks_of(book, spark.createDataFrame(asked))
     assert_same_rows(ranks, [{column: row[column] for column in ranks.columns} for row in asked])
 
 
@@ -92,7 +92,7 @@ def test_near_best_agent_keeps_to_the_margin(spark, messy, messy_dir, margin, mo
 
 def test_weight_sets_can_take_several_passes(spark, messy_dir, messy_book, messy_requests):
     weight_sets = read_table(spark, messy_dir, WEIGHT_SETS)
-    winners = insights.winners_by_weight_set(
+    winners = what_if.winners_by_weight_set(
         messy_book, distinct_profiles(messy_requests), weight_sets, sets_per_pass=3
     )
     assert_same_rows(winners, run_sql(messy_dir, statement("weight_set_winners")))
