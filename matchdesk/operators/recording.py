@@ -22,10 +22,15 @@ def assignment_store(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/{ASSIGNMENTS.name}", schema)
 
 
+def recorded_assignments(store: StoredTable) -> DataFrame:
+    """Every assignment that was ever added for a request, even if another job has rewritten the table since."""
+    return store.read_parts([version for version in store.versions() if version.kind == "added"])
+
+
 def record_assignments(store: StoredTable, answered: DataFrame) -> None:
     """Append those of the ``answered`` requests that the store lacks, under unused ids in order of request id."""
     stored = store.read()
-    done = stored.where("request_id IS NOT NULL").select("request_id")
+    done = recorded_assignments(store).select("request_id")
     fresh = number_rows(answered.join(done, "request_id", "left_anti"), ["request_id"], "position")
     count = fresh.count()
     if count:

@@ -111,5 +111,6 @@ def assign_requests(spark: SparkSession, data_dir: str, target: str | None = Non
     winners = shortlist.top_agents(book, distinct_profiles(requests), 1)
     fitting = distinct_requests(requests.where(~too_long), "customer_name", "requested_at")
     recording.record_assignments(store, shortlist.answer(fitting, winners, "left").select(*fitting.columns, "agent_id"))
-    recorded = store.read().join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    asked = requests.select("request_id").distinct()
+    recorded = recording.recorded_assignments(store).join(asked, "request_id", "left_semi")
     return recorded.select("request_id", *ASSIGNMENTS.columns)

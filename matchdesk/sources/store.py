@@ -8,7 +8,8 @@ Every write goes to a new folder and is then published by creating an empty mark
     <path>/_published/<folder name>       one marker per finished folder
 
 A job that stops early leaves only a folder without a marker, which nobody reads. Nothing is ever
-overwritten or deleted, so earlier versions stay readable. A table has one writer at a time.
+overwritten or deleted, so earlier versions stay readable. A write can name its version ``number``,
+and does nothing if that version exists. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ class StoredTable:
         return self.read(self._publish(rows, "whole", number, partition_by)).select(*rows.columns)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Publish ``rows`` as an addition. A ``number`` that is already taken makes this do nothing."""
+        """Publish ``rows`` as an addition."""
         self._publish(rows, "added", number, ())
 
     def recap(self, rows: DataFrame, number: int) -> None:
@@ -98,11 +99,14 @@ class StoredTable:
         number = latest + 1 if number is None else number
         if self.schema is None:
             self.schema = rows.schema
-        if number > latest:
-            folder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-            rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-            self._files.create(self._markers.suffix(f"/{folder}"), False).close()
-            self._written = [*earlier, self._version(folder)]
+        if any(version.number == number for version in earlier):
+            return number
+        if number < latest:
+            raise ValueError(f"{self.path} is at version {latest}, so version {number} comes too late")
+        folder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        self._files.create(self._markers.suffix(f"/{folder}"), False).close()
+        self._written = [*earlier, self._version(folder)]
         return number
 
     def _version(self, folder: str) -> Version:

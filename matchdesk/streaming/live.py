@@ -32,13 +32,13 @@ class LiveHistory:
     copy of a change does nothing, and an older change that comes late neither overwrites nor revives.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.stats = RunningStats(spark, f"{target}/live/stats")
+        self.stats = RunningStats(spark, f"{path}/stats")
         self.tables = {
             table.name: KeyedTable(
                 spark,
-                f"{target}/live/{table.name}",
+                f"{path}/{table.name}",
                 StructType([column for column in table.change_log.schema if column.name != "changed_at"]),
                 [table.id_column],
             )
@@ -92,10 +92,10 @@ class LiveHistory:
 
 def track_booking_changes(history: History, changes: DataFrame, target: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Merge a stream of booking changes into stored history, and return every agent's overall figures after it."""
-    live = LiveHistory(changes.sparkSession, target)
+    live = LiveHistory(changes.sparkSession, f"{target}/tracked")
     live.start_with(history)
     run_stream(
-        changes, lambda batch, version: live.apply(version, {BOOKINGS.name: batch}), f"{target}/progress/live", pace
+        changes, lambda batch, version: live.apply(version, {BOOKINGS.name: batch}), f"{target}/progress/tracked", pace
     )
     overall = live.snapshot().where(f"dimension = '{OVERALL}'").withColumnRenamed("attempts", "total_assignments")
     return overall.select("agent_id", *OVERALL_FIGURES)
@@ -111,7 +111,7 @@ def answer_live(
     statistics whenever requests follow changes.
     """
     spark = requests.sparkSession
-    live, answers = LiveHistory(spark, target), answers_table(spark, target)
+    live, answers = LiveHistory(spark, f"{target}/live"), answers_table(spark, f"{target}/live")
     live.start_with(history)
     book = None
 

@@ -54,7 +54,9 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace = C
     """Stream a table's Parquet files with its declared schema."""
     # Spark streams a single file only if it is named by a glob; a folder works either way.
     path = f"{data_dir}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    # By default Spark would skip a file that arrives with a modification time over a week old.
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+    return reader.schema(table.schema).parquet(path)
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ TABLES = {
 }
 
 
-def add_file(data_dir: str | Path, name: str, rows: Iterable[Mapping]) -> None:
+def add_file(data_dir: str | Path, name: str, rows: Iterable[Mapping]) -> Path:
     """Add one Parquet file to a table's folder. Columns that a row leaves out are null."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
@@ -40,7 +40,7 @@ def add_file(data_dir: str | Path, name: str, rows: Iterable[Mapping]) -> None:
     # Spark skips hidden files, so a running stream never sees this one half-written.
     hidden = folder / f".{uuid.uuid4().hex}.parquet"
     pq.write_table(table, hidden)
-    hidden.rename(folder / hidden.name[1:])
+    return hidden.rename(folder / hidden.name[1:])
 
 
 def write_tables(data_dir: str | Path, **tables: Iterable[Mapping]) -> str:

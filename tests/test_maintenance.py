@@ -108,6 +108,13 @@ def test_requests_are_recorded_exactly_once(spark, tmp_path, messy):
     ) + len(first) + 1
 
 
+def test_merging_changes_does_not_make_recorded_requests_new_again(spark, tmp_path, messy_dir):
+    first = records(assign_requests(spark, messy_dir, tmp_path))
+    merged = maintenance.merge_assignment_changes(spark, messy_dir, tmp_path)
+    assert_same_rows(assign_requests(spark, messy_dir, tmp_path), first)
+    assert_same_rows(assignment_store(spark, tmp_path).read().drop("request_id"), merged)
+
+
 def test_new_ids_use_a_gap_when_the_highest_id_is_taken(spark):
     taken = [-(2**63), 0, 2**63 - 200, 2**63 - 1]
     first = first_free_id(spark.createDataFrame([(key,) for key in taken], "assignment_id bigint"), 100)

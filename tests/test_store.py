@@ -34,6 +34,8 @@ def test_a_version_is_published_only_once(spark, tmp_path):
     table.append(spark.range(1), number=4)
     table.append(spark.range(1), number=4)
     assert ids(table.read()) == [0]
+    with pytest.raises(ValueError, match="too late"):
+        table.append(spark.range(1), number=3)
 
 
 def test_an_unwritten_table_is_empty_or_missing(spark, tmp_path):

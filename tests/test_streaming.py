@@ -1,5 +1,6 @@
 """Streams end with the batch result, however their rows are delivered and wherever they are stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -28,7 +29,7 @@ CHANGE_LOGS = ["agent_changes", "assignment_changes", "booking_changes"]
         (
             streams.stream_booking_changes,
             ["booking_changes"],
-            "live/stats",
+            "tracked/stats",
             False,
             "overall_stats_after_booking_changes",
         ),
@@ -65,7 +66,8 @@ def test_a_late_request_unites_two_sessions(spark, tmp_path):
 
     data_dir = write_tables(tmp_path / "in", requests=[request(5, 0), request(2, 60), request(3, 90.001)])
     assert sessions() == [(5, 1), (2, 1), (3, 1)]
-    add_file(data_dir, "requests", [request(1, 30), request(4, 0), request(5, 0)])
+    late_file = add_file(data_dir, "requests", [request(1, 30), request(4, 0), request(5, 0)])
+    os.utime(late_file, (0, 0))
     assert sessions() == [(4, 4), (3, 1)]
     assert sessions() == [(4, 4), (3, 1)]
 
@@ -137,7 +139,7 @@ def test_live_answers_follow_the_changes_that_came_before_them(spark, tmp_path,
     answers = streams.stream_live_ranking(spark, data_dir, target)
 
     assert_same_rows(answers.drop("snapshot_version"), answers_before_and_after(early, messy_dir, changed_dir))
-    live = LiveHistory(spark, target)
+    live = LiveHistory(spark, target / "live")
     assert_same_rows(live.snapshot(), run_sql(changed_dir, statement("stats_snapshot")))
     for table in BASE_TABLES:
         assert_same_rows(live.rows(table), run_sql(changed_dir, f"FROM {table.name}"))
