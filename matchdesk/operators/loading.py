@@ -41,6 +41,9 @@ def screen(lines: DataFrame, table: Table) -> Screened:
     null_key = F.isnull(table.id_column) if table.has_primary_key else F.lit(False)
     broken_rule = F.when(null_key, "null_key").when(exceeds_limits(table.text_limits), "too_long")
     checked = typed_tuples(lines, table).withColumn("reason", F.coalesce("reason", broken_rule))
+    if not table.has_primary_key:
+        # No accepted line can still turn out to be a repeat, so its text need not be kept.
+        checked = checked.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
     # Parsing is the costly part; without this, every filter below would repeat it.
     checked = materialize(checked)
     accepted, rejected = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import DIMENSIONS, OVERALL, STANDARD_WEIGHTS, Dimension, Weights
 from matchdesk.functions.text import agent_name
+from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scoring import (
     baseline_maxima,
     requested_values,
@@ -39,6 +40,9 @@ class Scorebook:
     takes the default. ``cards`` has one row per agent: name, tie-breakers, baseline and, for each
     dimension, the low, mean and high of the agent's scores as ``<component>_spread``.
 
+    A book that was built for given ``profiles`` covers only their values and must not be used for
+    others. Its spreads are narrower, so a search prunes more.
+
     Lookups are joins, which work for any number of distinct values. With at most
     ``MAX_INLINE_VALUES`` of them, the constructors return the faster :class:`InlineScorebook`.
     """
@@ -46,23 +50,25 @@ class Scorebook:
     cards: DataFrame
     scores: DataFrame
     size: int
+    profiles: DataFrame | None
 
     @staticmethod
     def from_history(history: History, requests: DataFrame | None = None) -> Scorebook:
-        """Score the base tables; see :meth:`from_snapshot`."""
-        return Scorebook.from_snapshot(materialize(snapshot(history)), history.agents, requests)
+        """Score the base tables, for any request or only for the profiles in ``requests``."""
+        stats, profiles = in_parallel(
+            history.agents.sparkSession,
+            lambda: materialize(snapshot(history)),
+            lambda: None if requests is None else materialize(distinct_profiles(requests)),
+        )
+        return Scorebook.from_snapshot(stats, history.agents, profiles)
 
     @staticmethod
-    def from_snapshot(stats: DataFrame, agents: DataFrame, requests: DataFrame | None = None) -> Scorebook:
-        """Score a stored or materialised snapshot that was taken for this roster.
-
-        Given ``requests``, the book covers only their values and must not be used for others. Its
-        spreads are then narrower, so a search prunes more.
-        """
+    def from_snapshot(stats: DataFrame, agents: DataFrame, profiles: DataFrame | None = None) -> Scorebook:
+        """Score a stored or materialised snapshot of this roster, for any request or only for distinct ``profiles``."""
         overall = agents.join(stats.where(f"dimension = '{OVERALL}'"), "agent_id")
         maxima = value_maxima(stats)
-        if requests is not None:
-            maxima = maxima.join(requested_values(requests), list(VALUE_KEY), "left_semi")
+        if profiles is not None:
+            maxima = maxima.join(requested_values(profiles), list(VALUE_KEY), "left_semi")
         first_maxima, roster_maxima, size = in_parallel(
             stats.sparkSession,
             maxima.limit(MAX_INLINE_VALUES + 1).toArrow,
@@ -74,9 +80,9 @@ class Scorebook:
             "agent_id", agent_name().alias("agent_name"), "rating", "years_of_service", "baseline_quality_score"
         )
         if first_maxima.num_rows <= MAX_INLINE_VALUES:
-            return InlineScorebook.build(stats, first_maxima, roster, size)
+            return InlineScorebook.build(stats, first_maxima, roster, size, profiles)
         scores = materialize(value_scores(stats, materialize(maxima)))
-        return Scorebook(materialize(_cards(roster, scores)), scores, size)
+        return Scorebook(materialize(_cards(roster, scores)), scores, size, profiles)
 
     def cards_by_value(self, dimension: Dimension) -> DataFrame:
         """Each card once for every value of ``dimension`` on which the agent earned a score, with that score."""
@@ -117,14 +123,16 @@ class InlineScorebook(Scorebook):
     values: Mapping[str, Column]
 
     @classmethod
-    def build(cls, stats: DataFrame, maxima: pa.Table, roster: DataFrame, size: int) -> InlineScorebook:
+    def build(
+        cls, stats: DataFrame, maxima: pa.Table, roster: DataFrame, size: int, profiles: DataFrame | None
+    ) -> InlineScorebook:
         scores = value_scores(stats, F.broadcast(stats.sparkSession.createDataFrame(maxima)))
         cards, values = _cards(roster, scores, *map(_score_map, DIMENSIONS)), {}
         for dimension, column in zip(DIMENSIONS, _columns("scores")):
             known = [row["dimension_value"] for row in maxima.to_pylist() if row["dimension"] == dimension.name]
             values[dimension.name] = F.lit(known).cast("array<string>")
             cards = cards.withColumn(column, _in_order(F.col(column), values[dimension.name]))
-        return cls(materialize(cards), scores, size, values)
+        return cls(materialize(cards), scores, size, profiles, values)
 
     def cards_by_value(self, dimension: Dimension) -> DataFrame:
         each_score = f"posexplode({dimension.component}_scores) AS (at, {dimension.score_column})"

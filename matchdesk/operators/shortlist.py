@@ -77,5 +77,6 @@ def best_agents(
     book: Scorebook, requests: DataFrame, k: int, weights: Weights = STANDARD_WEIGHTS, margin: float = 0.0
 ) -> DataFrame:
     """The ``k`` best agents for every distinct request, with their score breakdown."""
-    rankings = top_agents(book, distinct_profiles(requests), k, weights, margin)
+    profiles = distinct_profiles(requests) if book.profiles is None else book.profiles
+    rankings = top_agents(book, profiles, k, weights, margin)
     return answer(distinct_requests(requests, "customer_name"), rankings).select("request_id", *RANKING_COLUMNS)

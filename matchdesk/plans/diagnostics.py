@@ -28,7 +28,7 @@ def cold_start_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that carry a value absent from history, with the agent whom the default scores select."""
     book, requests = read_book_and_requests(spark, data_dir)
-    winners = shortlist.top_agents(book, defaults.with_unseen_values(book, distinct_profiles(requests)), 1)
+    winners = shortlist.top_agents(book, defaults.with_unseen_values(book, book.profiles), 1)
     flags = [f"unseen_{dimension.name}" for dimension in DIMENSIONS]
     return shortlist.answer(distinct_requests(requests), winners).select(
         "request_id", *flags, "agent_id", *SCORE_COLUMNS
@@ -37,14 +37,14 @@ def unseen_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_best_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the weighted points of each profile's winner and runner-up on the five components."""
-    book, requests = read_book_and_requests(spark, data_dir)
-    return insights.winning_margins(book, distinct_profiles(requests))
+    book, _ = read_book_and_requests(spark, data_dir)
+    return insights.winning_margins(book, book.profiles)
 
 
 def weight_set_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try other weights and default scores, and see for which profiles the best agent changes."""
-    book, requests = read_book_and_requests(spark, data_dir)
-    return what_if.winners_by_weight_set(book, distinct_profiles(requests), read_table(spark, data_dir, WEIGHT_SETS))
+    book, _ = read_book_and_requests(spark, data_dir)
+    return what_if.winners_by_weight_set(book, book.profiles, read_table(spark, data_dir, WEIGHT_SETS))
 
 
 def agent_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def agent_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how final scores are spread over agents for each profile, to show where good matches are scarce."""
-    book, requests = read_book_and_requests(spark, data_dir)
-    return insights.score_quantiles(book, distinct_profiles(requests))
+    book, _ = read_book_and_requests(spark, data_dir)
+    return insights.score_quantiles(book, book.profiles)
 
 
 def rank_stability(spark: SparkSession, data_dir: str, request: Request = EXAMPLE_REQUEST) -> DataFrame:

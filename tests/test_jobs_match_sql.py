@@ -1,5 +1,7 @@
 """Every job with a fixed result returns what its SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matchdesk.plans import diagnostics, loading, maintenance, rankings, reports, scores, statistics, streams
@@ -70,9 +72,30 @@ JOBS = [
     (reports.package_upsell_stats, "package_upsell_stats"),
 ]
 
+TABLE_SETS = ["sample_dir", "messy_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module")
+def sessions(spark):
+    """One session per set of tables, so that their views do not clash."""
+    return {tables: spark.newSession() for tables in TABLE_SETS}
+
+
+@pytest.fixture(scope="module", params=JOBS, ids=[job.__name__ for job, _ in JOBS])
+def comparisons(request, sessions):
+    """A job's rows and its statement's rows on each set of tables. Small jobs mostly wait, so they run side by side."""
+    job, sql = request.param
+
+    def compare(session, data_dir):
+        return job(session, data_dir).toArrow(), run_sql(data_dir, statement(sql))
+
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(compare, sessions[tables], request.getfixturevalue(tables)) for tables in sessions}
+
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
-@pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
-def test_job_matches_its_statement(spark, request, tables, job, sql):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, statement(sql)))
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_job_matches_its_statement(comparisons, tables):
+    actual, expected = comparisons[tables].result()
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual, expected)
