@@ -27,12 +27,28 @@ def top_earners(
     """
     valued = revenue.with_request_value(conversion.with_request_odds(profiles))
     graded = materialize(valued.selectExpr("*", f"int(ceil(log_odds / {_GRADE_WIDTH}D)) AS variant"))
-    destination_knack, *other_knacks = KNACKS
-    headroom = conversion.effects.groupBy("agent_id").agg(
-        F.expr(
-            " + ".join(f"greatest(max(effect) FILTER (WHERE term = '{t.name}'), 0)" for t in other_knacks)
-        ).alias("headroom")
+    best = _earnings_search(conversion, revenue, agents, graded).top(graded, k)
+    value = "greatest(request_value, 0) * upselling"
+    return best.selectExpr(
+        *PROFILE,
+        "agent_rank",
+        "agent_id",
+        "probability",
+        f"{value} AS predicted_revenue",
+        f"probability * {value} AS expected_revenue",
     )
+
+
+def _earnings_search(
+    conversion: ConversionModel, revenue: RevenueModel, agents: DataFrame, graded: DataFrame
+) -> AgentSearch:
+    """A search whose score is the expected percentage of a request's value.
+
+    A ceiling assumes the easiest request of its grade, and the agent's best knack on every other dimension.
+    """
+    destination_knack, *other_knacks = KNACKS
+    best_knacks = " + ".join(f"greatest(max(effect) FILTER (WHERE term = '{t.name}'), 0)" for t in other_knacks)
+    headroom = conversion.effects.groupBy("agent_id").agg(F.expr(f"{best_knacks} AS headroom"))
     roster = agents.selectExpr("agent_id", "rating", "years_of_service", "0D AS skill")
     roster = revenue.with_upselling(add_effects(roster, conversion.effects, [SKILL], "skill"))
     cards, agent_count = materialize_counted(roster.join(headroom, "agent_id", "left").fillna(0, ["headroom"]))
@@ -60,15 +76,4 @@ def top_earners(
             "*", "100 * upselling * probability AS final_score", f"{destination_knack.name} IS NOT NULL AS is_listed"
         )
 
-    return (
-        AgentSearch(entries, score, agent_count)
-        .top(graded, k)
-        .selectExpr(
-            *PROFILE,
-            "agent_rank",
-            "agent_id",
-            "probability",
-            "greatest(request_value, 0) * upselling AS predicted_revenue",
-        )
-        .selectExpr("*", "probability * predicted_revenue AS expected_revenue")
-    )
+    return AgentSearch(entries, score, agent_count)

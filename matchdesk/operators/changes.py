@@ -7,11 +7,12 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchdesk.operators.relational import join_null_safe, latest_per_key, union_all
 from matchdesk.operators.stats import snapshot
 from matchdesk.schemas import BASE_TABLES, Table
-from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup, materialize_sized
 from matchdesk.sources.tables import History
 
 IS_KEPT = "NOT change_type <=> 'delete'"
@@ -62,7 +63,10 @@ def refreshed_snapshot(stats: DataFrame, history: History, changes: Sequence[Cha
     affected = materialize_lookup(affected_agents(history, changes))
     merged = merge_history(history, changes)
     agents, assignments = (join_null_safe(rows, affected, ["agent_id"], "left_semi") for rows in merged[:2])
-    assignment_ids = materialize_lookup(assignments.select("assignment_id"))
-    bookings = merged.bookings.join(assignment_ids, "assignment_id", "left_semi")
+    bookings = merged.bookings
+    ids, are_few = materialize_sized(assignments.select("assignment_id"))
+    if are_few:
+        # Other agents' bookings can be dropped as they are scanned, before any shuffle.
+        bookings = bookings.join(F.broadcast(ids), "assignment_id", "left_semi")
     recomputed = snapshot(History(agents, assignments, bookings))
     return join_null_safe(stats, affected, ["agent_id"], "left_anti").unionByName(recomputed)

@@ -1,8 +1,8 @@
 """Row-level views of history.
 
-These joins cannot be aggregated first, so they are written in the forms whose skewed partitions
-adaptive execution can split: inner joins, and anti joins against distinct keys. It cannot split the
-right side of a left outer join, which is where a busy agent's or assignment's rows would be.
+These joins cannot be aggregated first. Outer joins are therefore written as an inner join plus an
+anti join against distinct keys: a busy agent's or assignment's rows can be spread over tasks in an
+inner join, but not on the right side of a left outer one.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from matchdesk.config import CONFIRMED, DIMENSIONS
 from matchdesk.functions.outcomes import confirmed_revenue, is_cancelled, is_confirmed
 from matchdesk.functions.text import agent_name, fold_text
 from matchdesk.operators.relational import union_all
+from matchdesk.operators.skew import hot_keys, join_to_parents
 
 FACT_COLUMNS = (
     "assignment_id",
@@ -31,7 +32,7 @@ FACT_COLUMNS = (
 
 def booked_pairs(assignments: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each assignment once per booking of it. Repeated bookings stay repeated."""
-    return assignments.hint("merge").join(bookings, "assignment_id")
+    return join_to_parents(bookings, assignments, "assignment_id", hot_keys(bookings, "assignment_id"))
 
 
 def agent_history(agents: DataFrame, assignments: DataFrame, bookings: DataFrame) -> DataFrame:

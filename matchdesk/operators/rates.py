@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import DESTINATION
 from matchdesk.functions.arithmetic import mean_or_zero, percentage
-from matchdesk.operators.facts import booked_pairs
 from matchdesk.operators.relational import join_null_safe, running_totals, union_all, with_summary
+from matchdesk.operators.skew import hot_keys, join_to_parents
 from matchdesk.operators.stats import all_dimension_stats, dimension_stats
 from matchdesk.operators.tallies import STATS_KEY, VALUE_KEY, assignment_tallies, booking_tallies, sums
 from matchdesk.sources.scratch import materialize, materialize_counted, materialize_lookup
@@ -33,11 +33,10 @@ def stats_at_assignment(assignments: DataFrame, bookings: DataFrame) -> DataFram
         F.min("booked_at").alias("booked_at"), F.lit(-1).alias("attempts")
     )
     outcomes = union_all([booking_tallies(dated).select("assignment_id", "booked_at", *measures), first_bookings])
+    linked = join_to_parents(outcomes, assignments, "assignment_id", hot_keys(bookings, "assignment_id"))
     events = union_all(
         [
-            booked_pairs(assignments, outcomes).selectExpr(
-                "agent_id", "greatest(assigned_at, booked_at) AS at", *measures
-            ),
+            linked.selectExpr("agent_id", "greatest(assigned_at, booked_at) AS at", *measures),
             assignments.selectExpr("agent_id", "assigned_at AS at", "1 AS attempts"),
         ]
     )

@@ -26,5 +26,20 @@ def hot_keys(rows: DataFrame, key: str) -> list[int]:
 
 def gather_by(rows: DataFrame, key: str, hot: Sequence[int], spread_by: str) -> DataFrame:
     """Bring each id's rows into one task, but spread those of ``hot`` and null ids over all tasks."""
-    is_hot = f"{key} IS NULL OR {key} IN ({', '.join(['NULL', *(f'{value}L' for value in hot)])})"
-    return rows.repartition(key, F.expr(f"if({is_hot}, {spread_by}, NULL)"))
+    return rows.repartition(key, F.expr(f"if({key} IS NULL OR {_is_one_of(key, hot)}, {spread_by}, NULL)"))
+
+
+def join_to_parents(children: DataFrame, parents: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    """Inner-join two large tables, of which ``parents`` has at most one row per id.
+
+    The children of ``hot`` ids are not shuffled at all: their parents, one per id, are broadcast to them.
+    """
+    if not hot:
+        return children.join(parents.hint("merge"), key)
+    is_hot = F.expr(_is_one_of(key, hot))
+    in_place = children.where(is_hot).join(F.broadcast(parents.where(is_hot)), key)
+    return children.where(~is_hot).join(parents.hint("merge"), key).unionByName(in_place)
+
+
+def _is_one_of(key: str, ids: Sequence[int]) -> str:
+    return f"{key} IN ({', '.join(f'{value}L' for value in ids)})" if ids else "false"

@@ -13,6 +13,8 @@ from pyspark.sql.types import LongType
 
 from matchdesk.functions.outcomes import is_confirmed
 from matchdesk.operators.relational import union_all
+from matchdesk.operators.skew import hot_keys, join_to_parents
+from matchdesk.operators.tallies import sums
 from matchdesk.schemas import ID, TIME, struct
 from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup
 from matchdesk.streaming.keyed_table import KeyedTable
@@ -45,33 +47,10 @@ def track_outcomes(
             waited = materialize(waiting.read(version - 1, matching=touched))
             known = materialize(union_all([known, outcomes.read(version - 1, matching=touched)]))
             booked = booked.unionByName(waited)
-
-        timely = (
-            booked.join(known.select(*_ASSIGNMENT).hint("merge"), "assignment_id")
-            .where(f"booked_at BETWEEN assigned_at AND assigned_at + INTERVAL {window_days} DAYS")
-            .selectExpr(
-                *_ASSIGNMENT,
-                "bookings AS timely_bookings",
-                "confirmed AS timely_confirmed",
-                "booked_at AS first_booked_at",
-            )
-        )
-        counted = (
-            union_all([known, timely])
-            .groupBy(*_ASSIGNMENT)
-            .agg(
-                F.expr("coalesce(sum(timely_bookings), 0) AS timely_bookings"),
-                F.expr("coalesce(sum(timely_confirmed), 0) AS timely_confirmed"),
-                F.expr("min(first_booked_at) AS first_booked_at"),
-            )
-        )
-        unmatched = (
-            booked.join(known.hint("merge"), "assignment_id", "left_anti")
-            .groupBy(*waiting.keys)
-            .agg(F.sum("bookings").alias("bookings"), F.sum("confirmed").alias("confirmed"))
-        )
         in_parallel(
-            spark, lambda: outcomes.update(version, counted), lambda: waiting.update(version, unmatched, waited)
+            spark,
+            lambda: outcomes.update(version, _with_timely_bookings(known, booked, window_days)),
+            lambda: waiting.update(version, _still_waiting(booked, known), removed=waited),
         )
 
     streams = {
@@ -82,3 +61,25 @@ def track_outcomes(
     }
     run_stream(interleave(streams), handle, f"{target}/progress/outcomes", pace)
     return outcomes.read()
+
+
+def _with_timely_bookings(known: DataFrame, booked: DataFrame, window_days: int) -> DataFrame:
+    """Add bookings to the counts that the known assignments have so far, if any."""
+    timely = (
+        join_to_parents(booked, known.select(*_ASSIGNMENT), "assignment_id", hot_keys(booked, "assignment_id"))
+        .where(f"booked_at BETWEEN assigned_at AND assigned_at + INTERVAL {window_days} DAYS")
+        .selectExpr(
+            *_ASSIGNMENT, "bookings AS timely_bookings", "confirmed AS timely_confirmed", "booked_at AS first_booked_at"
+        )
+    )
+    return (
+        union_all([known, timely])
+        .groupBy(*_ASSIGNMENT)
+        .agg(*sums(["timely_bookings", "timely_confirmed"]), F.min("first_booked_at").alias("first_booked_at"))
+    )
+
+
+def _still_waiting(booked: DataFrame, known: DataFrame) -> DataFrame:
+    missing = booked.select("assignment_id").distinct().join(known.hint("merge"), "assignment_id", "left_anti")
+    unmatched = booked.join(materialize_lookup(missing), "assignment_id", "left_semi")
+    return unmatched.groupBy("assignment_id", "booked_at").agg(*sums(["bookings", "confirmed"]))

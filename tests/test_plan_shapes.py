@@ -73,8 +73,11 @@ def test_hot_keys_are_found_and_spread(spark, many_partitions):
     assert gathered.where("key >= 0").select("key", "task").distinct().count() == 1000
 
 
-@pytest.mark.parametrize("job", [statistics.stats_snapshot, statistics.destination_stats])
-def test_the_plans_for_hot_keys_give_the_same_statistics(spark, messy_dir, monkeypatch, job):
+@pytest.mark.parametrize(
+    "job",
+    [statistics.stats_snapshot, statistics.destination_stats, statistics.agent_history, statistics.point_in_time_stats],
+)
+def test_the_plans_for_hot_keys_give_the_same_rows(spark, messy_dir, monkeypatch, job):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
     assert skew.hot_keys(read_history(spark, messy_dir).bookings, "assignment_id")
     assert_same_rows(job(spark, messy_dir), run_sql(messy_dir, statement(job.__name__)))
@@ -84,7 +87,13 @@ def test_overall_statistics_shuffle_each_fact_table_once(spark, sample_dir):
     assert plan_of(stats.overall_stats(read_history(spark, sample_dir))).count("hashpartitioning(assignment_id") == 2
 
 
-def test_adaptive_execution_can_split_both_hot_joins_of_the_history_listing(spark, with_settings):
+@pytest.mark.parametrize(
+    ("hot_rows", "assignment_join"), [(5000, "BroadcastHashJoin"), (10**9, "SortMergeJoin(skew=true)")]
+)
+def test_hot_joins_are_spread_whether_or_not_the_key_was_found(
+    spark, with_settings, monkeypatch, hot_rows, assignment_join
+):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
     with_settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -103,5 +112,5 @@ def test_adaptive_execution_can_split_both_hot_joins_of_the_history_listing(spar
     )
     listing = facts.agent_history(agents, assignments, bookings)
     listing.toArrow()
-    for key in ("assignment_id", "agent_id"):
-        assert f"SortMergeJoin(skew=true) [{key}" in plan_of(listing)
+    assert f"{assignment_join} [assignment_id" in plan_of(listing)
+    assert "SortMergeJoin(skew=true) [agent_id" in plan_of(listing)
