@@ -114,3 +114,14 @@ def test_hot_joins_are_spread_whether_or_not_the_key_was_found(
     listing.toArrow()
     assert f"{assignment_join} [assignment_id" in plan_of(listing)
     assert "SortMergeJoin(skew=true) [agent_id" in plan_of(listing)
+
+
+@pytest.mark.parametrize("job", [statistics.point_in_time_stats, diagnostics.cold_start_scores])
+def test_results_survive_the_loss_of_all_shuffle_files_and_cached_blocks(spark, messy_dir, many_partitions, job):
+    result = job(spark, messy_dir)
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, before)
