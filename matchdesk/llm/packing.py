@@ -92,13 +92,13 @@ def _best_packings(items: DataFrame, shards: int, capacity: int, evolution: Evol
     ).repartition(tasks, "shard", "island")
     schema = "shard long, island int, sizes array<long>, packings array<array<int>>"
     for epoch in range(evolution.epochs):
-        islands = _migrate(islands, evolution.islands, tasks) if epoch else islands
+        islands = migrate(islands, evolution.islands, tasks) if epoch else islands
         islands = map_batches(islands, partial(_evolve_islands, capacity, evolution, epoch), schema)
     best = "min_by(packings[0], struct(array_max(packings[0]), island)) AS packing"
     return materialize(islands.groupBy("shard").agg(F.expr(best)))
 
 
-def _migrate(islands: DataFrame, ring: int, tasks: int) -> DataFrame:
+def migrate(islands: DataFrame, ring: int, tasks: int) -> DataFrame:
     """Keep each island's packings, which are sorted best first, and copy its elite to the next island."""
     moves = f"stack(2, island, packings, (island + 1) % {ring}, slice(packings, 1, 1)) AS (island, packings)"
     arrivals = islands.selectExpr("shard", "sizes", moves).repartition(tasks, "shard", "island")

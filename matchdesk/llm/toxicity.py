@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchdesk.llm.arrays import as_lists, bounds_of, bytes_of, owners_of, ranges, run_bounds, sorted_distinct
+from matchdesk.llm.arrays import as_lists, bounds_of, bytes_of, owners_of, ranges, run_bounds
 from matchdesk.llm.texts import Batches, Columns, Words, annotate, hash_strings, map_batches, slices, split_words
 from matchdesk.sources.scratch import materialize, materialize_measured
 
