@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from matchdesk.llm.arrays import as_binaries, as_lists, bytes_of
-from matchdesk.llm.texts import annotate, split_words
+from matchdesk.llm.texts import Columns, annotate, split_words
 
 # A text's ids are one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -209,7 +209,21 @@ def encode_texts(docs: DataFrame, bpe: WordBpe, keep: Sequence[str] = ("doc_id",
 def decode_ids(encoded: DataFrame, bpe: WordBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Give each row's ``keep`` columns and its ``ids`` as ``decoded`` text. Null ids give the empty text."""
     spellings = bpe.spellings
-    return annotate(encoded, lambda batch: {"decoded": _spell(batch["ids"], spellings)}, "decoded string", keep, ["ids"])
+
+    def decode(batch: pa.RecordBatch) -> Columns:
+        return {"decoded": _spell(batch["ids"], spellings)}
+
+    return annotate(encoded, decode, "decoded string", keep, ["ids"])
+
+
+def round_trip_texts(docs: DataFrame, bpe: WordBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, keeping both results, with one Python worker per task."""
+
+    def both_ways(batch: pa.RecordBatch) -> Columns:
+        ids = bpe.encode(batch["text"])
+        return {"ids": ids, "decoded": _spell(ids, bpe.spellings)}
+
+    return annotate(docs, both_ways, "ids binary, decoded string", keep, ["text"], _SLICE_BYTES)
 
 
 def _spell(ids: pa.Array, spellings: pa.Array) -> pa.Array:

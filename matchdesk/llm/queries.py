@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchdesk.llm.bpe import ID_TYPE, WordBpe, decode_ids, encode_texts
+from matchdesk.llm.bpe import ID_TYPE, WordBpe, encode_texts, round_trip_texts
 from matchdesk.llm.embeddings import near_duplicate_vectors
 from matchdesk.llm.jaccard import near_duplicate_texts
 from matchdesk.llm.kneser_ney import score_texts, train_ngram_model
@@ -55,12 +55,12 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again, giving the number of tokens and digests of both results."""
-    bpe = WordBpe(tokenizer_path)
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), bpe).selectExpr(
-        "*", f"length(ids) div {ID_TYPE.itemsize} AS n_tokens", "sha2(ids, 256) AS ids_sha256"
+    return round_trip_texts(read_corpus_table(spark, data_dir, "documents"), WordBpe(tokenizer_path)).selectExpr(
+        "doc_id",
+        f"length(ids) div {ID_TYPE.itemsize} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
-    decoded = decode_ids(encoded, bpe, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
