@@ -156,7 +156,7 @@ def _with_states(conversations: DataFrame) -> DataFrame:
 
 
 def parse_turns(formatted: DataFrame, template: ChatTemplate = STANDARD_TEMPLATE) -> DataFrame:
-    """Add what a turn's segments say: the whole ``written`` string, and ``role``, ``text`` and ``loss_text`` restored."""
+    """Add what a turn's segments say: the ``written`` string, and ``role``, ``text`` and ``loss_text`` restored."""
     written = F.array_join("segments.text", "")
     inside = F.substring_index(F.substr(written, F.lit(len(template.opening) + 1)), template.closing, 1)
     label = F.substring_index(inside, template.separator, 1)

@@ -88,7 +88,8 @@ def near_duplicate_vectors(
         "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
     )
     fingerprint = f"if({is_usable}, struct(xxhash64(embedding) AS a, xxhash64(1, embedding) AS b), NULL) AS fingerprint"
-    rows = materialize(embeddings.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).selectExpr("*", fingerprint))
+    one_per_id = embeddings.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    rows = materialize(one_per_id.selectExpr("*", fingerprint))
     vectors, count = materialize_counted(
         rows.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")
@@ -128,8 +129,10 @@ def _tiles(vectors: DataFrame, hashing: StableHashing, block_vectors: int) -> Da
                     }
 
     key = ["table", "size", "bucket"]
-    entries = materialize(map_batches(vectors.select("id", "embedding"), hash_vectors, "id long, table int, size int, bucket long"))
-    shared = entries.groupBy(*key).count().where("count > 1").select(*key, F.ceil(F.col("count") / block_vectors).alias("blocks"))
+    hashed = map_batches(vectors.select("id", "embedding"), hash_vectors, "id long, table int, size int, bucket long")
+    entries = materialize(hashed)
+    crowded = entries.groupBy(*key).count().where("count > 1")
+    shared = crowded.selectExpr(*key, f"ceil(count / {block_vectors}) AS blocks")
     places = salted_join(entries, shared, key, "id").selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
     members = places.join(vectors, "id").selectExpr(
         *key,
@@ -141,14 +144,15 @@ def _tiles(vectors: DataFrame, hashing: StableHashing, block_vectors: int) -> Da
     )
     tiles = members.groupBy(*key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     member = "struct(id, copies, block = least(block, other) AS is_low, embedding)"
-    return tiles.agg(F.expr(f"sort_array(collect_list({member})) AS members")).selectExpr("table", "low = high AS within", "members")
+    filled = tiles.agg(F.expr(f"sort_array(collect_list({member})) AS members"))
+    return filled.selectExpr("table", "low = high AS within", "members")
 
 
 def _check_tiles(hashing: StableHashing, threshold: float, batches: Batches) -> Iterator[Columns]:
     """Per tile: how many rows each vector ``a`` newly links with, and links ``(a, b)`` that span what it connects."""
     for batch in batches:
         members, results = batch["members"].flatten(), []
-        ids, copies, is_low = (members.field(name).to_numpy(zero_copy_only=False) for name in ("id", "copies", "is_low"))
+        ids, copies, is_low = (np.asarray(members.field(name)) for name in ("id", "copies", "is_low"))
         values, starts = members.field("embedding").values.to_numpy(), members.field("embedding").offsets.to_numpy()
         bounds = batch["members"].offsets.to_numpy()
         for table, within, (start, stop) in zip(batch["table"].tolist(), batch["within"].tolist(), pairwise(bounds)):

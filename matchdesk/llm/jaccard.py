@@ -76,10 +76,11 @@ def _group_postings(sets: DataFrame, percent: int) -> DataFrame:
     it with a partner's size is the positional filter, and implies the length filter.
     """
     groups = sets.groupBy("group", "size", F.expr("size(tokens) AS shared"), F.expr("slice(tokens, 1, prefix) AS head"))
+    reach = f"(shared - place) * {100 + percent}L div {percent} - size AS reach"
     postings = (
         groups.count()
         .selectExpr("group", "size", "shared", "count", "posexplode(head) AS (place, token)")
-        .selectExpr("token", "group", "size", "count", f"(shared - place) * {100 + percent}L div {percent} - size AS reach")
+        .selectExpr("token", "group", "size", "count", reach)
     )
     lists = postings.groupBy("token").agg(F.sum("count").alias("listed")).where("listed > 1")
     return salted_join(postings.drop("count"), lists, ["token"], "group")
@@ -100,7 +101,7 @@ def _with_leaders(sets: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``linked``: whether the sets ``a`` and ``b`` are similar enough. Any share of the pairs may have one ``b``."""
+    """Add ``linked``: whether the sets ``a`` and ``b`` are similar enough. One ``b`` may be in most pairs."""
     left, right = (sets.selectExpr(f"id AS {s}", f"size AS size_{s}", f"tokens AS tokens_{s}") for s in "ab")
     both = salted_join(pairs.join(left, "a"), right, ["b"], "a")
     overlap = "bigint(size(array_intersect(tokens_a, tokens_b)))"
@@ -117,8 +118,8 @@ def _cell_pairs(cells: DataFrame, postings: DataFrame) -> DataFrame:
     )
     left, right = (extremes.toDF("token", side, f"{side}_size", f"{side}_reach") for side in ("left", "right"))
     needs_comparing = "left < right OR (left = right AND NOT left.settled)"
-    passing = left.join(right, "token").where(needs_comparing).where("left_size <= right_reach AND right_size <= left_reach")
-    return passing.select("left", "right").distinct()
+    in_reach = "left_size <= right_reach AND right_size <= left_reach"
+    return left.join(right, "token").where(needs_comparing).where(in_reach).select("left", "right").distinct()
 
 
 def _tiles(pairs: DataFrame, cells: DataFrame, sets: DataFrame, block_tokens: int) -> DataFrame:

@@ -68,9 +68,9 @@ def train_ngram_model(docs: DataFrame, order: int = 3, folder: str | None = None
         blocks = map_batches(exchange(blocks, shards), partial(_store_order, tables[:n]), BLOCK_SCHEMA)
     _run(blocks)
 
-    partial_spectra = map_batches(spark.range(shards), partial(_spectra, tables), "n int, r int, grams long, total long")
+    spectra = map_batches(spark.range(shards), partial(_spectra, tables), "n int, r int, grams long, total long")
     grams, totals = np.zeros((2, order, 6), np.int64)
-    for n, count, *sums in partial_spectra.groupBy("n", "r").sum("grams", "total").collect():
+    for n, count, *sums in spectra.groupBy("n", "r").sum("grams", "total").collect():
         grams[n, count], totals[n, count] = sums
     root = np.array([totals[0].sum(), grams[0, 1], grams[0, 2], grams[0, 3:].sum()])
     return NgramModel(vocabulary, tables, np.array([_discounts(g) for g in grams]), root, distinct_tokens, train_tokens)

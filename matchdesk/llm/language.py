@@ -118,7 +118,8 @@ def learn_languages(
     draws = usable.selectExpr(
         "lang",
         "xxhash64(doc_id, text) AS draw",
-        f"substr(text, 1 + int(pmod(draw, greatest(length(text) - {excerpt_chars}, 0) + 1)), {excerpt_chars}) AS excerpt",
+        f"1 + int(pmod(draw, greatest(length(text) - {excerpt_chars}, 0) + 1)) AS start",
+        f"substr(text, start, {excerpt_chars}) AS excerpt",
     )
     samples = (
         draws.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))

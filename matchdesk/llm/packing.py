@@ -40,7 +40,8 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
     """
     end, width = F.lit(np.array([end_id], ID_TYPE).tobytes()), ID_TYPE.itemsize
     ended = encoded.select("doc_id", F.coalesce(F.concat("ids", end), end).alias("whole"))
-    pieces = ended.selectExpr("*", f"posexplode(sequence(0, length(whole) div {width} - 1, {capacity})) AS (piece, start)")
+    starts = f"sequence(0, length(whole) div {width} - 1, {capacity})"
+    pieces = ended.selectExpr("*", f"posexplode({starts}) AS (piece, start)")
     cut = pieces.selectExpr("*", f"substr(whole, int(start * {width} + 1), {capacity * width}) AS ids")
     return cut.selectExpr("doc_id", "piece", "start", f"length(ids) div {width} AS length", "ids")
 
@@ -64,7 +65,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     narrow = rows.selectExpr("row_id", "size", "xxhash64(row.doc_id, row.piece) AS draw")
     shards = max(-(-measured["pieces"] // evolution.shard_pieces), 1)
     numbered = number_rows(narrow, ["draw", "size", "row_id"], "number")
-    items = numbered.selectExpr("row_id", "size", f"(number - 1) % {shards} AS shard", f"(number - 1) div {shards} AS item")
+    items = numbered.selectExpr("*", f"(number - 1) % {shards} AS shard", f"(number - 1) div {shards} AS item")
 
     bins = _best_packings(items, shards, capacity, evolution).selectExpr("shard", "posexplode(packing) AS (item, bin)")
     placed = items.join(bins, ["shard", "item"]).selectExpr("*", f"bigint(bin) * {shards} + shard AS sequence_id")
@@ -75,7 +76,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    pieces = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    pieces = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = "aggregate(pieces.ids, binary(''), (joined, ids) -> concat(joined, ids)) AS ids"
     return pieces.selectExpr("sequence_id", ids, "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
@@ -136,7 +138,8 @@ class Island:
         for _ in range(evolution.children):
             if ranked[0][0] == fewest_bins:
                 break
-            host, donor = (np.frombuffer(ranked[i][-1], np.int32) for i in np.sort(self.random.integers(len(ranked), size=2)))
+            parents = np.sort(self.random.integers(len(ranked), size=2))
+            host, donor = (np.frombuffer(ranked[parent][-1], np.int32) for parent in parents)
             ranked = sorted({*ranked, self._ranking(self.cross(host, donor))})[: evolution.population]
         return [np.frombuffer(genes, np.int32) for *_, genes in ranked]
 

@@ -60,7 +60,9 @@ class Reference(NamedTuple):
     word_shares: np.ndarray
 
 
-def learn_references(docs: DataFrame, rules: QualityRules = QualityRules(), max_languages: int = 1000) -> list[Reference]:
+def learn_references(
+    docs: DataFrame, rules: QualityRules = QualityRules(), max_languages: int = 1000
+) -> list[Reference]:
     """A reference per ``lang``, null included, from all its texts that have at least ``rules.min_words``.
 
     So that junk does not shift it, a class's share is the median over documents, and common words

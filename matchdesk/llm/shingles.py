@@ -128,7 +128,7 @@ def _assemble_sets(percent: int, batches: Batches) -> Iterator[Columns]:
     tokens, doc_ids, tags = tokens[order].view(np.int64), doc_ids[order], tags[order]
     runs = run_bounds(doc_ids, tags)
     starts, shared, sizes = runs[:-1], np.diff(runs), tags[runs[:-1]] >> _VARIANT_BITS
-    # A partner shares at least this part of the set, and so one of the tokens before its last but one.
+    # A partner has at least ``percent`` of the set, which is more than all tokens after the prefix.
     prefixes = shared - (percent * sizes + 99) // 100 + 1
     starts, shared, sizes, prefixes = (column[prefixes > 0] for column in (starts, shared, sizes, prefixes))
 

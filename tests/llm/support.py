@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "one",
     "  Two\twords\n",
     "same line\nsame line\n\n\nsame line\r\nsame line",
-    "no break space\u0085and\x1fcontrol\x00bytes",
-    "ÀÉÎ İstanbul ΟΔΟΣ é straße 漢字かな 🙂🙂 ½ ²",
+    "no\u00a0break\u2003space\u0085and\x1fcontrol\x00bytes",
+    "ÀÉÎ İstanbul ΟΔΟΣ e\u0301 straße 漢字かな 🙂🙂 ½ ²",
     "1234 !!! ### $$$",
     "la " * 30_000,
 ]

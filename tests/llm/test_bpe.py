@@ -11,7 +11,15 @@ from tokenizers import Tokenizer
 
 from matchdesk.llm.bpe import ID_TYPE, WordBpe, decode_ids, default_tokenizer_path, encode_texts
 from matchdesk.llm.queries import document_tokens
-from tests.llm.support import ODD_TEXTS, by_id, document_table, documents, read_rows, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    document_table,
+    documents,
+    read_rows,
+    with_clashing_columns,
+    write_corpus,
+)
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +37,7 @@ def assert_same_ids(bpe: WordBpe, library: Tokenizer, texts: list[str]) -> None:
         assert np.frombuffer(ids, ID_TYPE).tolist() == library.encode(text, add_special_tokens=False).ids, text[:80]
 
 
-FRAGMENTS = ["'s", "'LL", "'", "<|endoftext|>", "<|STARTOFTEXT|>", "</w>", " ", "́", "É", "ß", "Σ", "a", "!", "7"]
+FRAGMENTS = ["'s", "'LL", "'", "<|endoftext|>", "<|STARTOFTEXT|>", "</w>", " ", "\u0301", "É", "ß", "Σ", "a", "!", "7"]
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
@@ -60,7 +68,8 @@ def test_digests_of_sample_and_odd_documents(spark, sample_dir, tmp_path, librar
 
 def test_empty_tables_null_ids_and_repeated_rows(spark, bpe):
     repeated = with_clashing_columns(documents(spark, ["Hello, world"] * 3, doc_id=[1, 1, None]))
-    assert [row.decoded for row in decode_ids(encode_texts(repeated, bpe), bpe).collect()] == ["hello</w> ,</w> world</w>"] * 3
+    decoded = decode_ids(encode_texts(repeated, bpe), bpe)
+    assert [row.decoded for row in decoded.collect()] == ["hello</w> ,</w> world</w>"] * 3
     assert decode_ids(spark.sql("SELECT 1 AS doc_id, binary(NULL) AS ids"), bpe).first().decoded == ""
     assert encode_texts(documents(spark, []), bpe).count() == 0
 

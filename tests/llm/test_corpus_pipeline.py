@@ -8,7 +8,8 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, document_table, read_rows, w
 def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     rows, labels = read_rows(sample_dir, "documents"), pq.read_table(f"{sample_dir}/labels.parquet")
     verdicts = {row["doc_id"]: (row["quality"], row["toxic"]) for row in labels.to_pylist()}
-    clean = [row for row in rows if verdicts.get(row["doc_id"]) == (1, 0) and row["n_chars"] > 2000 and "=" not in row["text"]]
+    plain = (row for row in rows if row["n_chars"] > 2000 and "=" not in row["text"])
+    clean = [row for row in plain if verdicts.get(row["doc_id"]) == (1, 0)]
     fresh, leaky, nameless = ({**row, "text": " ".join(reversed(row["text"].split()))} for row in clean[:30:10])
     planted = [
         *[{**fresh, "doc_id": 5000}] * 2,
@@ -36,5 +37,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
 
 
 def test_an_empty_corpus(spark, sample_dir, tmp_path):
-    data_dir = write_corpus(tmp_path, documents=document_table([]), labels=pq.read_table(f"{sample_dir}/labels.parquet"))
+    labels = pq.read_table(f"{sample_dir}/labels.parquet")
+    data_dir = write_corpus(tmp_path, documents=document_table([]), labels=labels)
     assert corpus_pipeline.run(spark, data_dir).count() == 0

@@ -31,7 +31,8 @@ def test_recall_right_at_the_threshold(corpus_size):
     first, other = (units(part) for part in np.random.default_rng(1).standard_normal((2, 2000, 64)))
     across = units(other - first * (first * other).sum(axis=1, keepdims=True))
     hashing = StableHashing.tuned(corpus_size, 0.95, 0.99)
-    buckets = [hashing.buckets(side, hashing.tables) for side in (first, 0.95 * first + np.sqrt(0.0975) * across, other)]
+    near = 0.95 * first + np.sqrt(1 - 0.95**2) * across
+    buckets = [hashing.buckets(side, hashing.tables) for side in (first, near, other)]
     assert (buckets[0] == buckets[1]).any(axis=0).mean() >= 0.975
     assert (buckets[0] == buckets[2]).mean() <= 5 / corpus_size
 

@@ -75,7 +75,8 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
 
 
 def test_repeated_and_null_ids(spark):
-    docs = documents(spark, ["a b", "a b", "a b", "c d e f g h", "a b", "c d e f g h", "a b"], doc_id=[1, 1, 2, 3, 3, 4, None])
+    short, long = "a b", "c d e f g h"
+    docs = documents(spark, [short, short, short, long, short, long, short], doc_id=[1, 1, 2, 3, 3, 4, None])
     found = {key: row["component_id"] for key, row in by_id(near_duplicate_texts(docs)).items()}
     assert found == {1: 1, 2: 1, 3: 3, 4: 3, None: None}
 

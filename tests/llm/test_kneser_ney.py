@@ -72,7 +72,8 @@ def test_base_figures_and_held_out_gain(spark, sample_dir):
         row = found[key]
         assert (row["held_out"], row["n_tokens"], row["train_tokens"]) == (key in held_out, len(own), total)
         assert row["n_known"] == sum(token in counts for token in own)
-        assert row["base_score"] == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        add_one = ((counts[token] + 1) / (total + len(counts) + 1) for token in own)
+        assert row["base_score"] == pytest.approx(sum(map(math.log10, add_one)))
     assert sum(found[key]["score"] for key in held_out) > sum(found[key]["base_score"] for key in held_out)
 
 

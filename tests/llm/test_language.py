@@ -7,7 +7,15 @@ from hypothesis import strategies as st
 
 from matchdesk.llm.language import PhraseParser, identify_languages, learn_languages
 from matchdesk.llm.queries import document_languages
-from tests.llm.support import ODD_TEXTS, by_id, document_table, documents, read_rows, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    document_table,
+    documents,
+    read_rows,
+    with_clashing_columns,
+    write_corpus,
+)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -52,4 +60,5 @@ def test_odd_texts_ties_and_whole_texts(spark):
 def test_empty_tables_and_repeated_rows(spark):
     nothing, repeated = documents(spark, []), documents(spark, ["abc"] * 3, doc_id=[1, 1, None])
     assert identify_languages(nothing, {}).count() == 0
-    assert [tuple(row[1:]) for row in identify_languages(repeated, learn_languages(nothing)).collect()] == [("und", 0, None)] * 3
+    found = identify_languages(repeated, learn_languages(nothing)).collect()
+    assert [row[1:] for row in found] == [("und", 0, None)] * 3

@@ -76,7 +76,8 @@ def test_odd_pieces_over_several_shards(spark):
 
 
 def test_sequences_hold_the_documents_ids(spark):
-    encoded = spark.createDataFrame([(1, np.arange(5, 10, dtype=ID_TYPE).tobytes()), (2, None)], "doc_id long, ids binary")
+    rows = [(1, np.arange(5, 10, dtype=ID_TYPE).tobytes()), (2, None)]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids binary")
     sequences = assemble_sequences(pack_pieces(cut_pieces(encoded, 4, end_id=1), 4)).collect()
     short, full = sorted((np.frombuffer(row.ids, ID_TYPE).tolist() for row in sequences), key=len)
     assert full == [5, 6, 7, 8] and short in ([9, 1, 1], [1, 9, 1])

@@ -50,7 +50,8 @@ def test_a_later_category_is_learned_from_out_of_fold_probabilities(spark, monke
 def test_odd_documents_and_labels(spark):
     texts, labels = made_up_corpus(120)
     odd_labels = [*labels, *labels[:5], (120, None, 0, None), (121, None, None, None), (999, 1, 1, 1), (None, 1, 1, 1)]
-    docs = with_clashing_columns(documents(spark, texts + ODD_TEXTS).union(documents(spark, texts[:2], doc_id=[0, None])))
+    repeats = documents(spark, texts[:2], doc_id=[0, None])
+    docs = with_clashing_columns(documents(spark, texts + ODD_TEXTS).union(repeats))
     chain = train_chain(docs, with_clashing_columns(spark.createDataFrame(odd_labels, LABELS)), CATEGORIES[:2])
     rows = classify(docs, chain).collect()
     assert len(rows) == len(texts) + len(ODD_TEXTS) + 2
