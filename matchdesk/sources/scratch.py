@@ -37,6 +37,12 @@ def output_dir(spark: SparkSession, target: str | None) -> str:
     return str(target) if target else f"{shared_dir(spark)}/matchdesk-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, folder: str) -> Any:
+    """A folder as an absolute Hadoop path that names its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them reliably and cut their lineage."""
     shared_dir(rows.sparkSession)
@@ -56,13 +62,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["row_count"]
 
 
+def is_broadcastable(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether rows of this size are small enough to broadcast, and the session allows it."""
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and measured_bytes <= MAX_BROADCAST_BYTES
+
+
 def materialize_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialise flat rows, and tell whether they measure small enough to broadcast and the session allows it."""
+    """Materialise flat rows, and tell whether they may be broadcast."""
     texts = [f"coalesce(octet_length({name}), 0)" for name, data_type in rows.dtypes if data_type == "string"]
     row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
     stored, measured = materialize_measured(rows, size=f"coalesce(sum({row_bytes}), 0)")
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return stored, allowed and measured["size"] <= MAX_BROADCAST_BYTES
+    return stored, is_broadcastable(rows.sparkSession, measured["size"])
 
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:

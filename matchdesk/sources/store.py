@@ -1,57 +1,91 @@
 """Parquet tables that readers never see half-written.
 
-Every write goes to a new folder and is then published by creating an empty marker file::
+Every write goes to a new folder and is then published by moving a marker into place::
 
-    <path>/0000000001-whole-<token>/      the whole table
-    <path>/0000000002-added-<token>/      rows added to it
-    <path>/0000000003-recap-<token>/      rows that stand in for everything added so far
-    <path>/_published/<folder name>       one marker per finished folder
+    <path>/0000000001-whole-<token>/          the whole table
+    <path>/0000000001-whole-<token>.<name>/   a side table that belongs to that version
+    <path>/0000000002-added-<token>/          rows added to it
+    <path>/0000000003-recap-<token>/          rows that stand in for everything added so far
+    <path>/_published/<number>/<folder name>  the marker; of two writers, only one gets a number
 
 A job that stops early leaves only a folder without a marker, which nobody reads. Nothing is ever
 overwritten or deleted, so earlier versions stay readable. A write can name its version ``number``,
-and does nothing if that version exists. A table has one writer at a time.
+and does nothing if that version exists.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matchdesk.sources.scratch import in_parallel
+
+# A version whose token starts with this counts only once ``_commits/<token>`` exists beside its table.
+_JOINT = "joint"
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another writer published the next version first. Nothing was changed, and the job can be run again."""
+
 
 class Version(NamedTuple):
     """One published folder."""
 
     number: int
     kind: str
+    token: str
     path: str
 
 
 class StoredTable:
-    """A versioned table on any file system that Spark can write to."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    """A versioned table on any file system that Spark can write to.
+
+    Given a ``joint_token`` from :func:`publishing_together`, its writes stay hidden until that block
+    ends. ``layout`` holds options for the Parquet writer.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        joint_token: str | None = None,
+        layout: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
-        self._markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_published")
-        self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
-        # The writer knows all versions, and so need not list a long history again for every batch.
-        self._written: list[Version] = []
+        self._joint_token = joint_token
+        self._layout = layout or {}
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # A marker never changes, so each is opened only once.
+        self._markers: dict[str, Version] = {}
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        if self._written or not self._files.exists(self._markers):
-            return self._written
-        return sorted(self._version(status.getPath().getName()) for status in self._files.listStatus(self._markers))
+        return [version for version in self._marked() if self._is_committed(version.token)]
 
     def latest(self) -> int:
         """The newest version's number, or 0 before the first write."""
         return max((version.number for version in self.versions()), default=0)
 
+    def next_number(self) -> int:
+        """The number after all that are taken, even by a joint write that never finished."""
+        return max((version.number for version in self._marked()), default=0) + 1
+
+    def expect_next(self, number: int) -> None:
+        """Fail if a version has been published since ``number`` was the next one."""
+        if self.next_number() != number:
+            raise ConcurrentWrite(f"Another writer published version {number} of {self.path} meanwhile")
+
     def parts(self, as_of: int | None = None) -> list[Version]:
         """The versions that make up the table. The folders of all others are needed only to read its past."""
         parts = []
@@ -65,7 +99,7 @@ class StoredTable:
 
     def size_of(self, version: Version) -> int:
         """The bytes in a version's folder."""
-        return self._files.getContentSummary(self.spark._jvm.org.apache.hadoop.fs.Path(version.path)).getLength()
+        return self._files.getContentSummary(self._hadoop_path(version.path)).getLength()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
@@ -81,34 +115,86 @@ class StoredTable:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*(part.path for part in parts))
 
-    def replace(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Publish ``rows`` as the whole table and return them as read back."""
-        return self.read(self._publish(rows, "whole", number, partition_by)).select(*rows.columns)
+    def side_tables(self, as_of: int | None = None, **schemas: StructType) -> dict[str, DataFrame]:
+        """What was stored ``beside`` the last whole version, by name. Known ``schemas`` save looking them up."""
+        patterns = [self._hadoop_path(f"{whole.path}.*") for whole in self.parts(as_of)[:1]]
+        paths = [status.getPath().toString() for pattern in patterns for status in self._files.globStatus(pattern)]
+        named = {path.rpartition(".")[2]: path for path in paths}
+        return {name: self.spark.read.load(path, "parquet", schemas.get(name)) for name, path in named.items()}
+
+    def replace(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        partition_by: Sequence[str] = (),
+        beside: Mapping[str, DataFrame] | None = None,
+    ) -> DataFrame:
+        """Publish ``rows`` as the whole table, in one step with the side tables ``beside``, and read them back."""
+        return self.read(self._publish(rows, "whole", number, partition_by, beside or {})).select(*rows.columns)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Publish ``rows`` as an addition."""
-        self._publish(rows, "added", number, ())
+        self._publish(rows, "added", number, (), {})
 
     def recap(self, rows: DataFrame, number: int) -> None:
         """Publish ``rows`` in place of everything that was added to the last whole version."""
-        self._publish(rows, "recap", number, ())
-
-    def _publish(self, rows: DataFrame, kind: str, number: int | None, partition_by: Sequence[str]) -> int:
-        earlier = self.versions()
-        latest = earlier[-1].number if earlier else 0
-        number = latest + 1 if number is None else number
+        self._publish(rows, "recap", number, (), {})
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        kind: str,
+        asked: int | None,
+        partition_by: Sequence[str],
+        beside: Mapping[str, DataFrame],
+    ) -> int:
         if self.schema is None:
             self.schema = rows.schema
-        if any(version.number == number for version in earlier):
-            return number
-        if number < latest:
-            raise ValueError(f"{self.path} is at version {latest}, so version {number} comes too late")
-        folder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        self._files.create(self._markers.suffix(f"/{folder}"), False).close()
-        self._written = [*earlier, self._version(folder)]
+        if any(version.number == asked for version in self.versions()):
+            return asked
+        following = self.next_number()
+        number = following if asked is None else asked
+        if number < following:
+            raise ValueError(f"{self.path} is at version {following - 1}, so version {number} comes too late")
+        folder = f"{number:010d}-{kind}-{self._joint_token or uuid.uuid4().hex[:12]}"
+        in_parallel(
+            self.spark,
+            partial(rows.write.options(**self._layout).partitionBy(*partition_by).parquet, f"{self.path}/{folder}"),
+            *(partial(side.write.parquet, f"{self.path}/{folder}.{name}") for name, side in beside.items()),
+        )
+        if not self._mark(folder):
+            raise ConcurrentWrite(f"Another writer published version {number} of {self.path} meanwhile")
         return number
 
-    def _version(self, folder: str) -> Version:
-        number, kind, _ = folder.split("-")
-        return Version(int(number), kind, f"{self.path}/{folder}")
+    def _mark(self, folder: str) -> bool:
+        """Take the folder's number if it is free. Renaming a folder never replaces one that holds a file."""
+        draft = self._hadoop_path(f"{self.path}/_published/_draft-{uuid.uuid4().hex}")
+        marker = self._hadoop_path(f"{self.path}/_published/{folder.partition('-')[0]}")
+        self._files.create(draft.suffix(f"/{folder}"), False).close()
+        return self._files.rename(draft, marker) and self._files.exists(marker.suffix(f"/{folder}"))
+
+    def _marked(self) -> list[Version]:
+        for number in self._names_in("_published", r"\d{10}") - self._markers.keys():
+            for folder in self._names_in(f"_published/{number}", r"\d{10}-\w+-\w+"):
+                self._markers[number] = Version(int(number), *folder.split("-")[1:], f"{self.path}/{folder}")
+        return sorted(self._markers.values())
+
+    def _names_in(self, folder: str, pattern: str) -> set[str]:
+        path = self._hadoop_path(f"{self.path}/{folder}")
+        statuses = self._files.listStatus(path) if self._files.exists(path) else []
+        names = (status.getPath().getName() for status in statuses)
+        return {name for name in names if re.fullmatch(pattern, name)}
+
+    def _is_committed(self, token: str) -> bool:
+        if not token.startswith(_JOINT) or token == self._joint_token:
+            return True
+        return self._files.exists(self._hadoop_path(self.path).getParent().suffix(f"/_commits/{token}"))
+
+
+@contextmanager
+def publishing_together(spark: SparkSession, target: str) -> Iterator[str]:
+    """A token for tables directly in ``target``. What they publish with it appears at once, when the block ends."""
+    token = f"{_JOINT}{uuid.uuid4().hex[:12]}"
+    yield token
+    commit = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/_commits/{token}")
+    commit.getFileSystem(spark._jsc.hadoopConfiguration()).create(commit, False).close()

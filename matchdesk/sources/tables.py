@@ -6,11 +6,15 @@ Table ``t`` lies at ``<data_dir>/t.parquet``, as a file or a folder, unless a jo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from matchdesk.schemas import ASSIGNMENTS, BASE_TABLES, BOOKINGS, REQUESTS, Table
+from matchdesk.sources.files import open_parquet
 from matchdesk.sources.store import StoredTable
 
 
@@ -41,16 +45,24 @@ def _locations(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
 
 
 def read_checked(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table after checking its files' schema; Spark alone reads a missing column as nulls."""
-    files = spark.read.parquet(*_locations(spark, data_dir, table))
-    found = {column.name: column.dataType for column in files.schema}
-    for column in table.schema:
-        if column.name not in found:
-            raise SchemaMismatch(f"{table.name} has no column {column.name}")
-        if found[column.name] != column.dataType:
-            actual, declared = found[column.name].simpleString(), column.dataType.simpleString()
-            raise SchemaMismatch(f"{table.name}.{column.name} is {actual}, not {declared}")
-    return read_table(spark, data_dir, table)
+    """Scan a table after the executors have checked every file's schema; Spark reads a missing column as nulls."""
+    rows, declared = read_table(spark, data_dir, table), table.schema
+
+    def find_faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            found = {field.name: field.type for field in open_parquet(uri).schema_arrow}
+            for column in declared:
+                if column.name not in found:
+                    yield pa.record_batch({"fault": [f" has no column {column.name} in {uri}"]})
+                elif (actual := from_arrow_type(found[column.name], prefer_timestamp_ntz=True)) != column.dataType:
+                    types = f"{actual.simpleString()}, not {column.dataType.simpleString()}"
+                    yield pa.record_batch({"fault": [f".{column.name} is {types}, in {uri}"]})
+
+    files = spark.createDataFrame(pa.table({"uri": pa.array(rows.inputFiles(), pa.string())}))
+    fault = files.mapInArrow(find_faults, "fault string").selectExpr("min(fault)").first()[0]
+    if fault:
+        raise SchemaMismatch(table.name + fault)
+    return rows
 
 
 def read_history(spark: SparkSession, data_dir: str) -> History:

@@ -141,6 +141,14 @@ def test_nothing_is_replaced_if_a_table_breaks_its_schema(spark, tmp_path, colum
     assert not (tmp_path / "out").exists()
 
 
+def test_every_file_of_a_table_must_have_its_columns(spark, tmp_path, messy):
+    data_dir = write_tables(tmp_path / "in", **messy)
+    agents = tmp_path / "in/agents.parquet"
+    pq.write_table(pq.read_table(agents).drop_columns("rating"), agents / "z last.parquet")
+    with pytest.raises(SchemaMismatch, match="agents has no column rating"):
+        loading.replace_base_tables(spark, data_dir, tmp_path / "out")
+
+
 def test_each_request_is_stored_once_as_valid_or_invalid(spark, tmp_path, messy_dir):
     checks = records(loading.validate_requests(spark, messy_dir, tmp_path))
     for table, is_valid in [("valid_requests", True), ("quarantine/requests", False)]:
