@@ -1,104 +1,100 @@
-"""The best agent who is not absent when a request comes in."""
+"""The best agent who is not absent when a request comes in.
+
+Requests are never joined to agents. Each profile gets a timeline of its leading agents' comings and
+goings, as changes to a bit mask of who is away. Requests are sorted into that timeline, and the
+first clear bit at a request's moment names its agent.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.config import PROFILE
-from matchdesk.operators.relational import join_null_safe, running_totals, union_all
+from matchdesk.operators.relational import running_totals, union_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.shortlist import top_agents
-from matchdesk.sources.scratch import in_parallel, materialize_counted, materialize_lookup
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_counted, materialize_lookup
+
+_MASK_BITS = 56
+_PROFILE_KEY = f"struct({', '.join(PROFILE)}) AS profile"
+
+
+def effective_absences(absences: DataFrame) -> DataFrame:
+    """The absences that name an agent and cover any time."""
+    return absences.dropna(subset=["agent_id", "starts_at"]).where("ends_at IS NULL OR ends_at > starts_at")
 
 
-def best_available(
-    book: Scorebook, requests: DataFrame, absences: DataFrame, first_depth: int = 8, max_joined_spans: int = 256
-) -> DataFrame:
+def best_available(book: Scorebook, requests: DataFrame, absences: DataFrame, first_depth: int = 8) -> DataFrame:
     """Each distinct request with the best-ranked agent who is present at its time, or nulls if nobody is.
 
     Nearly every request is settled by the first few agents of its ranking. Only the others look
-    further down, eight times as far in each pass, until the ranking ends.
+    further down, eight times as far in each pass, unless the whole roster is away at their time.
     """
-    spans = absences.dropna(subset=["agent_id", "starts_at"]).where("ends_at IS NULL OR ends_at > starts_at")
-    (requests, request_count), all_have_few_spans = in_parallel(
+    requests, moves = in_parallel(
         requests.sparkSession,
-        partial(materialize_counted, distinct_requests(requests, "requested_at")),
-        spans.groupBy("agent_id").count().where(f"count > {max_joined_spans}").isEmpty,
+        partial(materialize, distinct_requests(requests, "requested_at")),
+        lambda: materialize(_moves(effective_absences(absences).join(book.cards, "agent_id", "left_semi"))),
     )
-    keep_present = _present_by_join if all_have_few_spans else _present_by_sweep
-
-    waiting, waiting_count, answers = requests, request_count, []
-    for after, depth in _rank_ranges(first_depth, book.size):
-        if waiting_count * depth > request_count * first_depth:
-            # So many are left that a company-wide closure is likely; those requests need no search.
-            waiting, waiting_count = materialize_counted(_while_staffed(waiting, spans, book))
-        ranking = materialize_lookup(_ranks_between(book, distinct_profiles(waiting), after, depth))
-        offers = join_null_safe(waiting, ranking, PROFILE).drop(*PROFILE)
-        answered, answered_count = materialize_counted(_best_offer(keep_present(offers, spans)))
-        answers.append(answered)
-        if answered_count == waiting_count:
-            break
-        waiting, waiting_count = materialize_counted(waiting.join(answered, "request_id", "left_anti"))
+    answers, depth = [_best_between(book, requests, moves, 0, first_depth)], first_depth
+    waiting, waiting_count = materialize_counted(requests.join(answers[0], "request_id", "left_anti"))
+    if waiting_count:
+        waiting, waiting_count = materialize_counted(_while_staffed(waiting, moves, book.size))
+    while waiting_count:
+        answers.append(_best_between(book, waiting, moves, depth, 8 * depth))
+        waiting, waiting_count = materialize_counted(waiting.join(answers[-1], "request_id", "left_anti"))
+        depth *= 8
     return requests.select("request_id").join(union_all(answers), "request_id", "left")
 
 
-def _rank_ranges(first_depth: int, agent_count: int) -> Iterator[tuple[int, int]]:
-    after, depth = 0, first_depth
-    while after < max(1, agent_count):
-        yield after, depth
-        after, depth = depth, 8 * depth
-
-
-def _ranks_between(book: Scorebook, profiles: DataFrame, after: int, depth: int) -> DataFrame:
-    in_range = top_agents(book, profiles, depth).where(f"agent_rank > {after}")
-    return in_range.select(*PROFILE, "agent_id", "agent_rank", "final_score")
-
-
-def _best_offer(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("request_id").agg(
-        F.expr("min_by(agent_id, agent_rank) AS agent_id"),
-        F.expr("min(agent_rank) AS agent_rank"),
-        F.expr("min_by(final_score, agent_rank) AS final_score"),
+def _moves(spans: DataFrame) -> DataFrame:
+    """When each agent leaves (``step`` 1) and comes back (-1), overlapping absences taken as one."""
+    edges = spans.selectExpr("agent_id", "stack(2, starts_at, 1, ends_at, -1) AS (requested_at, opened)")
+    netted = edges.dropna().groupBy("agent_id", "requested_at").agg(F.sum("opened").alias("opened"))
+    step = "bigint(running_opened > 0) - bigint(running_opened - opened > 0) AS step"
+    opened = running_totals(netted, ["agent_id"], ["requested_at"], ["opened"])
+    return opened.selectExpr("agent_id", "requested_at", step).where("step != 0")
+
+
+def _best_between(book: Scorebook, requests: DataFrame, moves: DataFrame, after: int, depth: int) -> DataFrame:
+    """Answer the requests that find someone present from rank ``after + 1`` to ``depth``."""
+    ranking = materialize_lookup(
+        top_agents(book, distinct_profiles(requests), depth)
+        .where(f"agent_rank > {after}")
+        .select(*PROFILE, "agent_id", "agent_rank", "final_score")
+    ).selectExpr(_PROFILE_KEY, "agent_id", "agent_rank", "final_score")
+    bit, masks = f"(agent_rank - {after + 1})", -(-(min(depth, book.size) - after) // _MASK_BITS)
+    flips = ranking.join(moves, "agent_id").selectExpr(
+        "profile",
+        "requested_at",
+        f"{bit} div {_MASK_BITS} AS mask",
+        f"shiftleft(step, int({bit} % {_MASK_BITS})) AS step",
     )
-
-
-def _present_by_join(offers: DataFrame, spans: DataFrame) -> DataFrame:
-    """Test each offer against every span of its agent, which is cheapest while all agents have few."""
-    covers = F.expr(
-        "agent_id = absent_id AND starts_at <= requested_at AND (ends_at IS NULL OR ends_at > requested_at)"
+    each_mask = f"explode(sequence(0L, {max(masks, 1) - 1}L)) AS mask"
+    probes = requests.selectExpr("request_id", "requested_at", _PROFILE_KEY, each_mask)
+    first_clear_bit = "bit_count(running_step ^ (running_step + 1)) - 1"
+    best = (
+        _with_running_step(probes, flips, ["profile", "mask"])
+        .where(f"{first_clear_bit} < {_MASK_BITS}")
+        .groupBy("request_id", "profile")
+        .agg(F.expr(f"min({after + 1} + mask * {_MASK_BITS} + {first_clear_bit}) AS agent_rank"))
     )
-    return offers.join(spans.withColumnRenamed("agent_id", "absent_id"), covers, "left_anti")
-
-
-def _present_by_sweep(offers: DataFrame, spans: DataFrame) -> DataFrame:
-    """Count the agent's open spans at each offer's time, at a cost that is linear in offers plus spans."""
-    return _with_open_count(offers, _edges(spans), "agent_id").where("open_count = 0")
+    answers = best.join(ranking, ["profile", "agent_rank"])
+    return materialize(answers.select("request_id", "agent_id", "agent_rank", "final_score"))
 
 
-def _while_staffed(requests: DataFrame, spans: DataFrame, book: Scorebook) -> DataFrame:
+def _while_staffed(requests: DataFrame, moves: DataFrame, agent_count: int) -> DataFrame:
     """The requests that come while at least one agent is present."""
-    edges = _edges(spans).join(book.cards, "agent_id", "left_semi")
-    leaving = running_totals(edges, ["agent_id"], ["requested_at"], ["step"]).selectExpr(
-        "0 AS company", "requested_at", "int(running_step > 0) - int(running_step - step > 0) AS step"
-    )
-    absent = _with_open_count(requests.selectExpr("*", "0 AS company"), leaving, "company")
-    return absent.where(f"open_count < {book.size}").select(*requests.columns)
-
-
-def _edges(spans: DataFrame) -> DataFrame:
-    """By how much each agent's number of open spans changes at each moment."""
-    steps = spans.selectExpr("agent_id", "stack(2, starts_at, 1, ends_at, -1) AS (requested_at, step)")
-    return steps.where("requested_at IS NOT NULL").groupBy("agent_id", "requested_at").agg(F.sum("step").alias("step"))
+    away = _with_running_step(*(rows.withColumn("company", F.lit(0)) for rows in (requests, moves)), ["company"])
+    return away.where(f"running_step < {agent_count}").select(*requests.columns)
 
 
-def _with_open_count(probes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
-    """Sum the steps up to each probe's time. An edge has no request id, so it sorts before probes at that time."""
-    netted = edges.groupBy(key, "requested_at").agg(F.sum("step").alias("step"))
+def _with_running_step(probes: DataFrame, moves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum the steps up to each probe's time. A move has no request id, so it sorts before probes at that time."""
+    netted = moves.groupBy(*keys, "requested_at").agg(F.sum("step").alias("step"))
     timeline = union_all([probes.selectExpr("*", "0L AS step"), netted])
-    summed = running_totals(timeline, [key], ["requested_at", "request_id"], ["step"])
-    return summed.where("request_id IS NOT NULL").withColumnRenamed("running_step", "open_count")
+    return running_totals(timeline, keys, ["requested_at", "request_id"], ["step"]).where("request_id IS NOT NULL")

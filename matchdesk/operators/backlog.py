@@ -1,46 +1,65 @@
-"""Spreading a whole backlog of requests over agents, for nearly the highest total score."""
+"""Spreading a whole backlog of requests over agents, for nearly the highest total score.
+
+Requests start out spread evenly. In each pass, agents meet in teams, each bringing the requests they
+hold, and every team shares its requests out anew by auction. A search of the whole roster, net of
+the auctions' seat prices, then proves how far the total can be from the best. If that is too far, the
+agents whom the search found join the teams of the requests that want them, and the next pass begins.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
-from dataclasses import asdict
+import sys
+from dataclasses import replace
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchdesk.config import PROFILE, STANDARD_WEIGHTS
-from matchdesk.operators import matching
-from matchdesk.operators.capacity import team_rows
-from matchdesk.operators.grid import with_every_agent
-from matchdesk.operators.relational import cogroup, number_rows, union_all
+from matchdesk.config import PROFILE, STANDARD_WEIGHTS, Weights
+from matchdesk.operators.relational import join_null_safe, number_rows, running_totals
 from matchdesk.operators.requests import distinct_requests
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.sources.scratch import in_parallel, materialize, materialize_counted
+from matchdesk.operators.scoring import with_variants
+from matchdesk.operators.search import AgentSearch
+from matchdesk.operators.shortlist import agent_search
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup, materialize_measured
+
+# The code travels with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
 # An agent takes at most this multiple of an even share, rounded up.
 MAX_SHARE = Fraction(6, 5)
 
-_AUCTION_SLACK = 0.005
+# Teams double from pass to pass for as long as a task's table of scores stays within this many cells.
+_TASK_CELLS = 4_000_000
+
+# How many agents the search offers each profile.
+_OFFERS = 8
+
+
+class UnprovenAssignment(RuntimeError):
+    """The passes ran out before the total score was proven to be within the tolerance."""
 
 
 def spread_backlog(
     book: Scorebook,
     requests: DataFrame,
     tolerance: float = 0.05,
-    team_sizes: tuple[int, ...] = (256, 1024, 4096),
-    max_task_requests: int = 20_000,
+    weights: Weights = STANDARD_WEIGHTS,
+    team_size: int = 256,
+    max_passes: int = 30,
 ) -> DataFrame:
     """Give every request an agent who has a score, at most a fifth more than an even share each.
 
-    Agents and requests are dealt into like parts, which are solved side by side (Narayanan et al.,
-    "Solving large-scale granular resource allocation problems efficiently with POP", 2021). The
-    parts' seat prices then prove how far the total score can be from the best possible one. If
-    that is more than ``tolerance``, the job starts over with the next of ``team_sizes``.
+    The total score is proven to be within ``tolerance`` of the highest possible; otherwise the job
+    raises :class:`UnprovenAssignment`. ``team_size`` affects only how many passes that takes.
     """
     eligible = book.cards.where("baseline_quality_score IS NOT NULL")
     spark = requests.sparkSession
@@ -49,78 +68,154 @@ def spread_backlog(
         lambda: number_rows(distinct_requests(requests), [*PROFILE, "request_id"], "position"),
         lambda: number_rows(eligible, ["baseline_quality_score", "agent_id"], "seat"),
     )
-    request_count, agent_count = in_parallel(spark, backlog.count, agents.count)
+    # A profile's requests have consecutive positions, the first of which serves as its id.
+    profiles = backlog.groupBy(*PROFILE).agg(F.min("position").alias("profile_id"), F.count("*").alias("request_count"))
+    request_count, agent_count, profile_count, demand = in_parallel(
+        spark, backlog.count, agents.count, profiles.count, lambda: materialize_lookup(profiles)
+    )
     if not request_count or not agent_count:
         return backlog.selectExpr("request_id", "bigint(NULL) AS agent_id", "double(NULL) AS final_score")
-    limit = math.ceil(MAX_SHARE * request_count / agent_count)
-
-    for team_size in team_sizes:
-        teams = math.ceil(agent_count / team_size)
-        shifts = min(limit, math.ceil(request_count / teams / max_task_requests))
-        dealt, members = _deal(backlog, agents, agent_count, teams, shifts, limit)
-        quotas = materialize(_solve_parts(book, dealt, members, teams * shifts))
-        gap = _proven_gap(book, backlog, agents, quotas, limit)
-        if gap <= tolerance or teams == 1:
-            break
-    level = logging.INFO if gap <= tolerance else logging.WARNING
-    log.log(level, "The total score is proven to be within %.2f%% of the best", 100 * gap)
-    return _hand_out(dealt, quotas)
-
-
-def _deal(
-    backlog: DataFrame, agents: DataFrame, agent_count: int, teams: int, shifts: int, limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """Give requests and agents their ``part``, and agents their ``room`` in it.
-
-    Picture the requests passing along the agents' seats in laps. A part is one team's seats on
-    every n-th lap, with the same share of the limit, so it always has room for its requests.
-    """
-    team, shift = f"(position - 1) % {agent_count} % {teams}", f"((position - 1) div {agent_count}) % {shifts}"
-    members = agents.selectExpr("*", f"explode(sequence(0, {shifts - 1})) AS shift").selectExpr(
-        "*",
-        f"(seat - 1) % {teams} * {shifts} + shift AS part",
-        f"({limit + shifts - 1} - shift) div {shifts} AS room",
-    )
-    return backlog.selectExpr("*", f"{team} * {shifts} + {shift} AS part"), members
+    book, limit = replace(book, cards=agents, size=agent_count), math.ceil(MAX_SHARE * request_count / agent_count)
+    largest_team = max(team_size, _TASK_CELLS // profile_count, math.isqrt(_TASK_CELLS // limit))
 
-
-def _solve_parts(book: Scorebook, dealt: DataFrame, members: DataFrame, parts: int) -> DataFrame:
-    share_out, weights, slack = matching.share_out, asdict(STANDARD_WEIGHTS), _AUCTION_SLACK
-    demand = dealt.groupBy("part", *PROFILE).agg(
-        F.count("*").alias("request_count"), F.min("position").alias("profile_id")
+    held = join_null_safe(backlog, demand, PROFILE).selectExpr(
+        "profile_id", f"{agent_count} - (position - 1) % {agent_count} AS seat", "1L AS quota"
     )
-    return cogroup(demand, team_rows(book, members), ["part"], parts).applyInArrow(
-        lambda profiles, team: share_out(profiles, team, weights, slack), from_arrow_schema(matching.QUOTAS)
+    draws, bound = agents.selectExpr("*", "seat AS draw"), math.inf
+    for attempt in range(max_passes):
+        teams = math.ceil(agent_count / min(team_size << attempt, largest_team))
+        members = draws.selectExpr("*", f"int(pmod(draw, {teams})) AS team")
+        held, totals = materialize_measured(
+            _share_out(book, members, held, demand, teams, limit, tolerance / 10, weights),
+            score="sum(quota * final_score)",
+            paid="sum(quota * price)",
+        )
+        offers = materialize(_offers(book, held, demand, weights))
+        bound = min(bound, totals["paid"] + _surplus_bound(offers, limit, min(_OFFERS, agent_count)))
+        log.info("Pass %d: the total score is %.2f, and none can exceed %.2f", attempt + 1, totals["score"], bound)
+        if bound - totals["score"] <= tolerance * abs(bound) + 1e-6:
+            return _hand_out(backlog, held)
+        draws = materialize(_regroup(agents, held, offers, attempt))
+    raise UnprovenAssignment(f"The total score is {totals['score']:.2f}, but up to {bound:.2f} may be possible")
+
+
+def _share_out(
+    book: Scorebook,
+    members: DataFrame,
+    held: DataFrame,
+    demand: DataFrame,
+    teams: int,
+    limit: int,
+    slack: float,
+    weights: Weights,
+) -> DataFrame:
+    """The ``quota`` of each profile that each seat holds after its team's auction, and the seat's ``price``."""
+    brought = held.join(members.select("seat", "team"), "seat").groupBy("team", "profile_id")
+    requested = brought.agg(F.sum("quota").alias("quota")).join(demand, "profile_id").repartitionById(teams, "team")
+    cards = members.toDF(*members.columns).repartitionById(teams, "team")
+    scores = book.score(requested.join(cards.hint("shuffle_hash"), "team"), weights)
+
+    def hold_auction(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([("profile_id", "ascending"), ("seat", "ascending")])
+        seats = len(cells["seat"].unique())
+        values, wanted = cells["final_score"].to_numpy().reshape(-1, seats), cells["quota"].to_numpy()[::seats]
+        quotas, prices = auction(values, wanted, limit, slack)
+        won = np.flatnonzero(quotas)
+        winners = cells.drop_columns(["team", "quota"]).take(won)
+        return winners.append_column("quota", [quotas.ravel()[won]]).append_column("price", [prices[won % seats]])
+
+    cells = scores.select("team", "profile_id", "seat", "agent_id", "final_score", "quota")
+    schema = "profile_id long, seat long, agent_id long, final_score double, quota long, price double"
+    return cells.groupBy("team").applyInArrow(hold_auction, schema)
+
+
+def auction(values: np.ndarray, demand: np.ndarray, capacity: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Share out all ``demand[p]`` requests of each profile to nearly maximise the total of ``values[p, agent]``.
+
+    Requests bid for seats and outbid each other (Bertsekas and Castanon, "The auction algorithm for
+    the transportation problem", 1989), by at least ``slack`` of the mean value. Returns the quotas
+    and each agent's seat price, which is 0 unless the agent is full.
+    """
+    profiles, agents = values.shape
+    step = max(slack * np.average(np.abs(values).mean(axis=1), weights=demand), 1e-12)
+    price, unplaced = np.zeros(agents), demand.copy()
+    owner, seller, seats, bid = *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0)
+    while unplaced.any():
+        bidders = np.flatnonzero(unplaced)
+        gain = values[bidders] - price
+        choice, best = gain.argmax(axis=1), gain.max(axis=1)
+        gain[np.arange(len(bidders)), choice] = -np.inf if agents > 1 else best
+        owner, seller, seats = np.r_[owner, bidders], np.r_[seller, choice], np.r_[seats, unplaced[bidders]]
+        bid = np.r_[bid, values[bidders, choice] - gain.max(axis=1) + step]
+
+        order = np.lexsort((-bid, seller))
+        owner, seller, seats, bid = owner[order], seller[order], seats[order], bid[order]
+        sold_before = np.cumsum(seats) - seats
+        seats = np.clip(capacity - (sold_before - sold_before[np.searchsorted(seller, seller)]), 0, seats)
+        owner, seller, bid, seats = (column[seats > 0] for column in (owner, seller, bid, seats))
+        unplaced = demand - np.bincount(owner, seats, profiles).astype(np.int64)
+        sold_out = np.flatnonzero(np.bincount(seller, seats, agents) == capacity)
+        price[sold_out] = bid[np.searchsorted(seller, sold_out, side="right") - 1]
+    quotas = np.zeros(values.shape, np.int64)
+    np.add.at(quotas, (owner, seller), seats)
+    return quotas, price
+
+
+def _offers(book: Scorebook, held: DataFrame, demand: DataFrame, weights: Weights) -> DataFrame:
+    """Each profile's best agents on the whole roster by ``net``, the score less the seat's price."""
+    prices = held.groupBy("seat").agg(F.max("price").alias("price"))
+    priced = materialize(book.cards.join(prices, "seat", "left").fillna(0, ["price"]))
+    gross = agent_search(replace(book, cards=priced), [weights])
+
+    def less_price(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.withColumns({column: F.col(column) - F.col("price") for column in columns})
+
+    entries = less_price(gross.entries, "promise", "ceiling")
+    search = AgentSearch(entries, lambda pairs: less_price(gross.score(pairs), "final_score"), book.size)
+    best = search.top(with_variants(demand, 1), _OFFERS)
+    return best.selectExpr("profile_id", "request_count", "seat", "agent_rank", "final_score AS net")
+
+
+def _surplus_bound(offers: DataFrame, limit: int, depth: int) -> float:
+    """The most that any assignment can score above the price of all seats, by Lagrangian duality.
+
+    Grant every request the net of its profile's n-th offer. Only earlier offers give more, and each
+    seat can give that excess to its ``limit`` keenest requests at most. Every n yields a bound.
+    """
+    levels = offers.selectExpr("profile_id", "agent_rank AS level", "net AS granted", "request_count * net AS surplus")
+    excess = offers.join(levels, "profile_id").where("agent_rank < level").selectExpr("*", "net - granted AS excess")
+    keenest = Window.partitionBy("level", "seat").orderBy(F.desc("excess"), "profile_id")
+    gains = excess.withColumn("ahead", F.sum("request_count").over(keenest) - F.col("request_count")).selectExpr(
+        "level", f"excess * greatest(least(request_count, {limit} - ahead), 0) AS surplus"
     )
+    bounds = levels.select("level", "surplus").union(gains).groupBy("level").sum("surplus")
+    return min(surplus for _, surplus in bounds.take(depth))
 
 
-def _proven_gap(book: Scorebook, backlog: DataFrame, agents: DataFrame, quotas: DataFrame, limit: int) -> float:
-    """An upper bound on the relative shortfall, by linear-programming duality.
+def _regroup(agents: DataFrame, held: DataFrame, offers: DataFrame, attempt: int) -> DataFrame:
+    """Give each agent a random ``draw``, which picks the team. An agent in demand takes that of whom it would relieve.
 
-    For any seat prices, no assignment is worth more than the price of all seats plus each request's
-    best score net of price.
+    A profile's n-th offer is paired with its n-th worst seat. Of agents who are both sent for and
+    expect a visitor, a random half stays put.
     """
-    # An agent with unsold seats has price 0; a sold-out one's quotas in a part all carry its price.
-    prices = quotas.groupBy("agent_id").agg(F.expr(f"sum(quota * price) / {limit} AS price"))
-    priced, agent_count = materialize_counted(agents.join(prices, "agent_id", "left").fillna(0, ["price"]))
-    demand = backlog.groupBy(*PROFILE).agg(F.count("*").alias("request_count"))
-    gains = (
-        book.score(with_every_agent(book.prepared(demand), priced, agent_count))
-        .groupBy("row_id")
-        .agg(F.expr("max(request_count * (final_score - price)) AS bound"))
+    by_net = F.expr("final_score - price"), F.xxhash64("seat", F.lit(attempt))
+    worst_first = Window.partitionBy("profile_id").orderBy(*by_net)
+    worst = held.withColumn("agent_rank", F.row_number().over(worst_first)).where(f"agent_rank <= {_OFFERS}")
+    hosts = worst.selectExpr("profile_id", "agent_rank", "seat AS host", "final_score - price AS held_net")
+    wishes = offers.join(hosts, ["profile_id", "agent_rank"]).selectExpr("seat", "host", "net - held_net AS gain")
+    visits = wishes.where("gain > 0").groupBy("seat").agg(F.expr("max(struct(gain, host)) AS visit"))
+    expected = visits.groupBy(F.col("visit.host").alias("seat")).agg(F.max("visit.gain").alias("visitor_gain"))
+    stays = f"2 * visitor_gain > visit.gain AND xxhash64({attempt}, seat) < 0"
+    return (
+        agents.join(visits, "seat", "left")
+        .join(expected, "seat", "left")
+        .selectExpr(*agents.columns, f"xxhash64(if({stays}, seat, coalesce(visit.host, seat)), {attempt}) AS draw")
     )
-    spent = quotas.selectExpr("quota * price AS bound", "quota * final_score AS reached")
-    bound, reached = union_all([gains, spent]).selectExpr("sum(bound)", "sum(reached)").first()
-    return (bound - reached) / abs(bound) if bound else float(reached < 0)
 
 
-def _hand_out(dealt: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Match the n-th request of a profile in a part with the n-th seat that the part set aside for it."""
-    alike = Window.partitionBy("part", *PROFILE).orderBy("position")
-    requests = dealt.select(
-        "request_id", F.min("position").over(alike).alias("profile_id"), F.row_number().over(alike).alias("turn")
-    )
-    seats = quotas.selectExpr("*", "sum(quota) OVER (PARTITION BY profile_id ORDER BY agent_id) AS last").selectExpr(
-        "profile_id", "agent_id", "final_score", "explode(sequence(last - quota + 1, last)) AS turn"
-    )
-    return requests.join(seats, ["profile_id", "turn"]).select("request_id", "agent_id", "final_score")
+def _hand_out(backlog: DataFrame, held: DataFrame) -> DataFrame:
+    """Lay the quotas end to end in order of profile, as the requests are, and match them by position."""
+    stacked = running_totals(held, ["profile_id"], ["seat"], ["quota"])
+    ended = stacked.withColumn("end", F.col("profile_id") + F.col("running_quota"))
+    places = ended.selectExpr("agent_id", "final_score", "explode(sequence(end - quota, end - 1)) AS position")
+    return backlog.join(places, "position").select("request_id", "agent_id", "final_score")

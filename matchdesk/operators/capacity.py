@@ -1,124 +1,183 @@
-"""Serving requests in the order they came when an agent can take only so many a day."""
+"""Serving requests in the order they came when an agent can take only so many a day.
+
+Spark ranks each profile once and stores the rankings as lists of seats, a seat being an agent's
+number. Every choice depends on all earlier ones that day, so a day's events stream through one task,
+and days run in parallel. The task scores and sorts nothing. It keeps a counter per agent and a cursor
+per profile, and reads a ranking page by page, only as far as its cursor gets.
+"""
 
 from __future__ import annotations
 
-import math
-from dataclasses import asdict
+import sys
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import lru_cache, partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchdesk.config import OVERALL, PROFILE, STANDARD_WEIGHTS
-from matchdesk.operators import matching
+from matchdesk.config import PROFILE, STANDARD_WEIGHTS, Weights
+from matchdesk.operators.availability import effective_absences
 from matchdesk.operators.grid import rank_all
-from matchdesk.operators.relational import cogroup, join_null_safe, number_rows, union_all
+from matchdesk.operators.relational import join_null_safe, number_rows, union_all, with_summary
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.operators.tallies import VALUE_KEY, stack_dimensions
-from matchdesk.sources.scratch import in_parallel, materialize, materialize_counted, materialize_lookup
+from matchdesk.sources.files import open_parquet
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup, output_dir
+
+# The code travels with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LANE_REQUESTS = 500_000
+PAGE_SEATS = 4096
+
+_CACHED_PAGES = 8192
+_SERVED = pa.schema({"request_id": pa.int64(), "seat": pa.int32(), "agent_rank": pa.int64()})
 
 
 def serve_in_order(
-    book: Scorebook, requests: DataFrame, capacity: int, max_task_rows: int = 5_000_000, wave_size: int = 100_000
+    book: Scorebook,
+    requests: DataFrame,
+    capacity: int,
+    weights: Weights = STANDARD_WEIGHTS,
+    assignments: DataFrame | None = None,
+    absences: DataFrame | None = None,
 ) -> DataFrame:
-    """Serve each day's requests first come, first served, at most ``capacity`` per agent and day.
+    """Give each distinct request, by time and then id, the best agent who has fewer than ``capacity`` that day.
 
-    Every choice depends on all earlier ones that day, so a day is a sequence; days run in parallel.
-    Requests beyond a day's total capacity get nulls and never enter a task. If the roster's scores
-    and a day's capacity fit in ``max_task_rows``, one pass serves everything. Otherwise days advance
-    in waves, and a task sees at most ``wave_size`` requests and as many agents.
+    Existing ``assignments`` use up room on their day, and agents are skipped during their ``absences``.
+    A request that nobody can take, or that has no time, gets nulls.
     """
-    requests = distinct_requests(requests, "requested_at").selectExpr("*", "date(requested_at) AS request_date")
-    numbered = number_rows(requests, ["requested_at", "request_id"], "position")
-    day_starts, (request_count, day_count), score_count = in_parallel(
-        requests.sparkSession,
-        lambda: materialize_lookup(numbered.groupBy("request_date").agg(F.min("position").alias("day_start"))),
-        numbered.selectExpr("count(*)", "count(DISTINCT request_date)").first,
-        book.scores.count,
+    spark = requests.sparkSession
+    dated = distinct_requests(requests, "requested_at").selectExpr("*", "date(requested_at) AS request_date")
+    dated, numbered = in_parallel(
+        spark, partial(materialize, dated), partial(number_rows, book.cards, ["agent_id"], "seat")
     )
-    seats = capacity * book.size
-    queue = numbered.join(day_starts, "request_date").where(f"position - day_start < {seats}")
-    if seats + book.size + score_count <= max_task_rows:
-        served = _serve_whole_days(book, queue, capacity, request_count, day_count)
-    else:
-        served = _serve_in_waves(book, queue, capacity, wave_size)
-    return numbered.select("request_id", "request_date").join(served, "request_id", "left")
-
-
-def team_rows(book: Scorebook, members: DataFrame) -> DataFrame:
-    """What a task needs to score ``members``: cards with the task's number as ``part`` and their ``room`` in it."""
-    baselines = members.selectExpr(
-        "part",
-        "agent_id",
-        "room",
-        "rating",
-        "years_of_service",
-        f"'{OVERALL}' AS dimension",
-        "baseline_quality_score AS score",
+    book = replace(book, cards=numbered.withColumn("seat", F.expr("int(seat - 1)")))
+    queue, seats = dated.where("request_date IS NOT NULL"), book.cards.select("agent_id", "seat")
+
+    events = [join_null_safe(queue, _store_rankings(book, distinct_profiles(queue), weights), PROFILE).drop(*PROFILE)]
+    days = queue.select("request_date").distinct()
+    if assignments is not None:
+        events.append(_room_used(assignments, days).join(seats, "agent_id").drop("agent_id"))
+    if absences is not None:
+        events.append(_comings_and_goings(absences, days, capacity).join(seats, "agent_id").drop("agent_id"))
+    # Events other than requests have no request id, so they come before the requests of their moment.
+    timeline = (
+        union_all(events)
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "request_date")
+        .sortWithinPartitions("request_date", "requested_at", "request_id")
+        .drop("requested_at")
     )
-    earned = book.scores.where("score IS NOT NULL").select("agent_id", *VALUE_KEY, "score")
-    return union_all([baselines, members.select("part", "agent_id").join(earned, "agent_id")])
-
-
-def _serve(queue: DataFrame, team: DataFrame, parts: int) -> DataFrame:
-    serve_queue, weights = matching.serve_queue, asdict(STANDARD_WEIGHTS)
-    tasks = queue.select("part", "day_start", "position", "request_id", "depth", *PROFILE)
-    return cogroup(tasks, team, ["part"], parts).applyInArrow(
-        lambda requests, members: serve_queue(requests, members, weights), from_arrow_schema(matching.SERVED)
+    served = timeline.mapInArrow(partial(serve_events, book.size, capacity), from_arrow_schema(_SERVED))
+    scored = book.score(served.join(dated, "request_id").join(book.cards, "seat"), weights)
+    chosen = scored.select("request_id", "agent_id", "agent_rank", "final_score")
+    return dated.select("request_id", "request_date").join(chosen, "request_id", "left")
+
+
+def _store_rankings(book: Scorebook, profiles: DataFrame, weights: Weights) -> DataFrame:
+    """Write all rankings to the shared folder, and give the ``file`` and ``first_row`` of each profile's."""
+    spark = profiles.sparkSession
+    rankings, folder = rank_all(book, profiles, [*PROFILE, "agent_rank", "seat"], weights), output_dir(spark, None)
+    lists = rankings.selectExpr("seat", f"if(agent_rank = 1, struct({', '.join(PROFILE)}), NULL) AS profile")
+    lists.write.options(**{"parquet.block.row.count.limit": PAGE_SEATS, "maxRecordsPerFile": 0}).parquet(folder)
+    heads = spark.read.schema(lists.schema).parquet(folder).where("profile IS NOT NULL")
+    places = heads.selectExpr("profile.*", "_metadata.file_path AS file", "_metadata.row_index AS first_row")
+    return materialize_lookup(places)
+
+
+def _room_used(assignments: DataFrame, days: DataFrame) -> DataFrame:
+    """Events without a time, which come first in their day: how much room each agent has ``used`` on it."""
+    dated = assignments.selectExpr("agent_id", "date(assigned_at) AS request_date")
+    relevant = dated.join(materialize_lookup(days), "request_date", "left_semi")
+    return relevant.groupBy("request_date", "agent_id").agg(F.count("*").alias("used"), F.lit(0).alias("away"))
+
+
+def _comings_and_goings(absences: DataFrame, days: DataFrame, capacity: int) -> DataFrame:
+    """For each of ``days`` that an absence touches, its start and end. One that outlasts the day uses all room."""
+    spans = with_summary(effective_absences(absences), days.agg(F.collect_list("request_date").alias("days")))
+    touched = "filter(days, day -> day BETWEEN date(starts_at) AND coalesce(date(ends_at), day))"
+    return spans.selectExpr("agent_id", "starts_at", "ends_at", f"explode({touched}) AS request_date").selectExpr(
+        "agent_id",
+        "request_date",
+        f"""inline(if(
+            date(ends_at) = request_date,
+            array(struct(starts_at AS at, 0L AS used, 1 AS away), struct(ends_at AS at, 0L AS used, -1 AS away)),
+            array(struct(starts_at AS at, {capacity}L AS used, 0 AS away))
+        )) AS (requested_at, used, away)""",
     )
 
 
-def _serve_whole_days(book: Scorebook, queue: DataFrame, capacity: int, request_count: int, days: int) -> DataFrame:
-    """Quiet days share a task, so that the roster is not copied once per day."""
-    cores = queue.sparkSession.sparkContext.defaultParallelism
-    lanes = max(1, min(days, cores), math.ceil(request_count / _LANE_REQUESTS))
-    lane = f"((day_start - 1) * {lanes}) div {max(1, request_count)}"
-    members = book.cards.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS part", f"{capacity}L AS room")
-    return _serve(queue.selectExpr("*", f"{lane} AS part", f"{book.size}L AS depth"), team_rows(book, members), lanes)
-
-
-def _serve_in_waves(book: Scorebook, queue: DataFrame, capacity: int, wave_size: int) -> DataFrame:
-    """Each wave serves a day's next requests for as long as its front runners are provably their best choices."""
-    waiting, left = materialize_counted(queue.selectExpr("*", "day_start AS part"))
-    columns = [*PROFILE, "agent_id", "agent_rank", "final_score"]
-    ranking = materialize(rank_all(book, distinct_profiles(waiting), columns))
-    served = waiting.selectExpr("request_id", "part", *PROFILE, "bigint(NULL) AS agent_id").limit(0)
-    while left:
-        heads, days = materialize_counted(waiting.groupBy("part").agg(F.min("position").alias("head")))
-        wave = materialize(waiting.join(heads, "part").where(f"position < head + {wave_size}"))
-        taken = materialize(served.groupBy("part", "agent_id").agg(F.count("*").alias("taken")))
-        front = _front_runners(wave, ranking, taken.where(f"taken = {capacity}"), wave_size)
-
-        members = (
-            front.select("part", "agent_id")
-            .distinct()
-            .join(book.cards, "agent_id")
-            .join(taken, ["part", "agent_id"], "left")
-            .selectExpr("*", f"{capacity} - coalesce(taken, 0) AS room")
-        )
-        wanted = wave.select(stack_dimensions(with_overall=True)).distinct()
-        team = join_null_safe(team_rows(book, members), wanted, VALUE_KEY, "left_semi")
-        depths = front.groupBy("part", *PROFILE).agg(F.count("*").alias("depth"))
-        chosen = materialize(_serve(join_null_safe(wave, depths, ["part", *PROFILE]), team, days))
-
-        served = materialize(served.unionByName(chosen.join(wave, "request_id").select(*served.columns)))
-        waiting, left = materialize_counted(waiting.join(chosen, "request_id", "left_anti"))
-    return join_null_safe(served, ranking, [*PROFILE, "agent_id"]).select(*matching.SERVED.names)
-
-
-def _front_runners(wave: DataFrame, ranking: DataFrame, full: DataFrame, limit: int) -> DataFrame:
-    """For each day and profile of a wave, its best agents with room, so that no day has over ``limit`` agents."""
-    keys = ["part", *PROFILE]
-    lists = join_null_safe(wave.select(*keys).distinct(), ranking, PROFILE)
-    unfilled = lists.join(full, ["part", "agent_id"], "left_anti")
-    firsts = unfilled.groupBy(*keys).agg(F.min("agent_rank").alias("first_rank"))
-    behind = join_null_safe(unfilled, firsts, keys).selectExpr(*keys, "agent_id", "agent_rank - first_rank AS behind")
-    near = materialize(behind.where(f"behind < {limit}"))
-    closest = materialize(near.groupBy("part", "agent_id").agg(F.min("behind").alias("behind")))
-    reach = limit
-    while not closest.where(f"behind < {reach}").groupBy("part").count().where(f"count > {limit}").isEmpty():
-        reach //= 2
-    return near.where(f"behind < {reach}")
+class _Cursor:
+    """How far a profile has got in its ranking today: the seats it has read that may have room, and their ranks."""
+
+    def __init__(self, read_from: Callable[[int], np.ndarray], length: int):
+        self.read_from, self.length, self.read = read_from, length, 0
+        self.seats = self.ranks = np.zeros(0, np.int32)
+
+    def best(self, room: np.ndarray, is_free: np.ndarray) -> tuple[int, int]:
+        """The first free seat and its rank. A seat without room never gets any back, so it is dropped for good."""
+        while True:
+            # Nearly always one of the next few is free, which spares looking at the rest.
+            if (free := is_free.take(self.seats[:64])).any() or (free := is_free.take(self.seats)).any():
+                place = free.argmax()
+                found = self.seats[place], self.ranks[place]
+                first_with_room = (room.take(self.seats[: place + 1]) > 0).argmax()
+                self.seats, self.ranks = self.seats[first_with_room:], self.ranks[first_with_room:]
+                return found
+            if self.read == self.length:
+                raise LookupError("No seat is free")
+            page, is_kept = self.read_from(self.read)[: self.length - self.read], room.take(self.seats) > 0
+            self.seats = np.concatenate([self.seats[is_kept], page])
+            self.ranks = np.concatenate([self.ranks[is_kept], self.read + 1 + np.arange(len(page), dtype=np.int32)])
+            self.read += len(page)
+
+
+def serve_events(agents: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through events that are sorted by day and time, and yield the seat and rank of each request served."""
+    seats_from, day = _page_reader(), None
+    for batch in batches:
+        served = []
+        for event in batch.to_pylist():
+            if event["request_date"] != day:
+                day, cursors, free_count = event["request_date"], {}, agents * (capacity > 0)
+                room, away, is_free = np.full(agents, capacity), np.zeros(agents, int), np.full(agents, capacity > 0)
+            if event["request_id"] is None:
+                seat = event["seat"]
+                room[seat], away[seat] = room[seat] - event["used"], away[seat] + event["away"]
+            elif free_count:
+                ranking = event["file"], event["first_row"]
+                if ranking not in cursors:
+                    cursors[ranking] = _Cursor(partial(seats_from, *ranking), agents)
+                seat, rank = cursors[ranking].best(room, is_free)
+                room[seat] -= 1
+                served.append({"request_id": event["request_id"], "seat": seat, "agent_rank": rank})
+            else:
+                continue
+            was_free, is_free[seat] = is_free[seat], room[seat] > 0 and not away[seat]
+            free_count += int(is_free[seat]) - int(was_free)
+        yield pa.RecordBatch.from_pylist(served, _SERVED)
+
+
+def _page_reader() -> Callable[[str, int, int], np.ndarray]:
+    """A function that gives a file's seats from a ranking's n-th to the end of that page, through a bounded cache."""
+
+    @lru_cache(256)
+    def opened(file: str):
+        parquet = open_parquet(file)
+        sizes = (parquet.metadata.row_group(group).num_rows for group in range(parquet.num_row_groups))
+        return parquet, np.cumsum([0, *sizes])
+
+    @lru_cache(_CACHED_PAGES)
+    def page(file: str, group: int) -> np.ndarray:
+        return opened(file)[0].read_row_group(group, ["seat"], use_threads=False)["seat"].to_numpy()
+
+    def seats_from(file: str, first_row: int, skipped: int) -> np.ndarray:
+        starts, row = opened(file)[1], first_row + skipped
+        group = int(np.searchsorted(starts, row, side="right")) - 1
+        return page(file, group)[row - starts[group] :]
+
+    return seats_from

@@ -2,61 +2,74 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchdesk.config import DIMENSIONS, OVERALL, PROFILE
-from matchdesk.operators.grid import rank_all, ranks_in_place, score_all
+from matchdesk.config import DIMENSIONS, OVERALL, PROFILE, STANDARD_WEIGHTS
+from matchdesk.operators.grid import rank_all, with_every_agent
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.operators.scoring import with_rounded_scores
+from matchdesk.operators.scoring import final_score, with_rounded_scores, with_weights
 from matchdesk.operators.tallies import VALUE_KEY, stack_dimensions
-from matchdesk.sources.scratch import materialize
-
-_BINS_PER_POINT = 10
+from matchdesk.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
 def newcomer_ranks(book: Scorebook, stats: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The scores of agents without any assignment, and their best and worst rank over ``profiles``."""
+    """The scores of agents without any assignment, and their best and worst rank over ``profiles``.
+
+    Newcomers score the same for every request, so they are scored once. Only the few profiles in
+    which one of them may rank highest or lowest are ranked.
+    """
     idle = stats.where(f"dimension = '{OVERALL}' AND attempts = 0").select("agent_id")
-    any_request = idle.selectExpr("agent_id", *(f"string(NULL) AS {column}" for column in PROFILE))
-    scores = with_rounded_scores(book.score_agents(any_request))
-    if not ranks_in_place(book):
-        profiles = _extreme_profiles(book, profiles, scores)
+    # Scores have two decimals, so there are only some thousand different ones.
+    newcomers, seen = materialize_measured(
+        with_rounded_scores(book.score_by_default(book.cards.join(idle, "agent_id"))), scores="collect_set(final_score)"
+    )
+    kinds = book.with_known_values(profiles).select("known.*").distinct()
+    kinds = materialize(kinds.withColumn("profile_id", F.monotonically_increasing_id()))
+    rivals = _rivals(book.cards.join(idle, "agent_id", "left_anti"), seen["scores"])
+    extremes = kinds.join(_extreme_profile_ids(book, kinds, rivals, seen["scores"]), "profile_id", "left_semi")
     ranges = (
-        rank_all(book, profiles, ["agent_id", "agent_rank"])
+        rank_all(book, extremes, ["agent_id", "agent_rank"])
         .groupBy("agent_id")
         .agg(F.min("agent_rank").alias("best_rank"), F.max("agent_rank").alias("worst_rank"))
     )
-    return scores.select("agent_id", "baseline_quality_score", "final_score").join(ranges, "agent_id", "left")
+    return newcomers.select("agent_id", "baseline_quality_score", "final_score").join(ranges, "agent_id", "left")
+
+
+def _rivals(veterans: DataFrame, scores: list[float]) -> DataFrame:
+    """The veterans who can fall among the newcomers' ``scores``. The others are ahead, or behind, everywhere."""
+    floor = final_score(**{d.component: f"least({d.component}_spread.low, default_score)" for d in DIMENSIONS})
+    ceiling = final_score(**{d.component: f"greatest({d.component}_spread.high, default_score)" for d in DIMENSIONS})
+    overlaps = (floor <= max(scores, default=None)) & (ceiling >= min(scores, default=None))
+    return with_weights(veterans, STANDARD_WEIGHTS).where(overlaps).select(*veterans.columns)
 
 
-def _extreme_profiles(book: Scorebook, profiles: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """The few profiles in which some newcomer may rank highest or lowest, so that the others need no sorting.
+def _extreme_profile_ids(book: Scorebook, profiles: DataFrame, rivals: DataFrame, scores: list[float]) -> DataFrame:
+    """Count rivals per score, which brackets, up to ties, how many are ahead of each newcomer in a profile.
 
-    Newcomers score the same everywhere, so only the number of veterans ahead of them varies. A
-    histogram of each profile's scores brackets that number for every bin. Needed are the profile
-    with the best bracket, and those whose bracket leaves room to beat it; likewise for the worst.
+    Needed are the profile with the best bracket, and those whose bracket leaves room to beat it;
+    likewise for the worst. Newcomers without a score have one rank everywhere, so any profile serves.
     """
-    score_bin = f"floor(final_score * {_BINS_PER_POINT}) AS bin"
-    flagged = book.cards.join(newcomers.selectExpr("agent_id", "true AS is_new"), "agent_id", "left")
-    profiles = materialize(profiles.withColumn("profile_id", F.monotonically_increasing_id()))
+    scored = book.score(with_every_agent(profiles, *materialize_counted(rivals)))
+    # All scores above the newcomers' count as one, and those below them not at all.
+    capped = F.least("final_score", F.lit(max(scores, default=0.0) + 1)).alias("score")
+    contending = scored.where(F.col("final_score") >= min(scores, default=None))
+    counted = contending.select("profile_id", capped, F.lit(1).alias("rival"))
+    marks = profiles.select("profile_id", F.explode(F.lit(scores or [0.0])), F.lit(0))
     brackets = materialize(
-        score_all(replace(book, cards=flagged), profiles)
-        .groupBy("profile_id", F.expr(score_bin))
-        .agg(F.expr("count_if(is_new IS NULL) AS veterans"), F.expr("bool_or(is_new) AS has_newcomer"))
-        .selectExpr("*", "sum(veterans) OVER (PARTITION BY profile_id ORDER BY bin DESC) AS most")
+        counted.union(marks)
+        .groupBy("profile_id", "score")
+        .agg(F.sum("rival").alias("tied"), F.expr("min(rival) = 0 AS has_newcomer"))
+        .selectExpr("*", "sum(tied) OVER (PARTITION BY profile_id ORDER BY score DESC) AS most")
         .where("has_newcomer")
-        # Agents without a score are in the same order everywhere, so their bracket leaves no room.
-        .selectExpr("profile_id", "bin", "most", "if(bin IS NULL, most, most - veterans) AS fewest")
+        .selectExpr("profile_id", "score", "most", "most - tied AS fewest")
     )
-    records = brackets.groupBy("bin").agg(
+    records = brackets.groupBy("score").agg(
         F.expr("min((most, profile_id)) AS easiest"), F.expr("max((fewest, profile_id)) AS hardest")
     )
-    needed = brackets.join(records, "bin").where("fewest < easiest.most OR most > hardest.fewest").select("profile_id")
-    holders = records.selectExpr("explode(array(easiest.profile_id, hardest.profile_id)) AS profile_id")
-    return profiles.join(needed.unionByName(holders), "profile_id", "left_semi").drop("profile_id")
+    contenders = brackets.join(records, "score").where("fewest < easiest.most OR most > hardest.fewest")
+    holders = records.selectExpr("explode(array(easiest.profile_id, hardest.profile_id))")
+    return contenders.select("profile_id").union(holders)
 
 
 def with_unseen_values(book: Scorebook, profiles: DataFrame) -> DataFrame:

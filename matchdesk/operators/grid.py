@@ -1,8 +1,8 @@
 """Results that are defined over every agent for every profile or value.
 
-Such a result is as large as its two sides multiplied, whatever the plan. It is produced tile by
-tile: both sides are dealt into parts, each pair of parts is one task of bounded size, and nothing
-is broadcast. Jobs that need only the best agents use :mod:`matchdesk.operators.search` instead.
+Such a result is the product of its two sides, whatever the plan. It is produced tile by tile: both
+sides are dealt into parts, each pair of parts is one task, and nothing is broadcast. Jobs that need
+only the best agents use :mod:`matchdesk.operators.search` instead.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.config import STANDARD_WEIGHTS, Weights
-from matchdesk.operators.relational import number_rows, number_within_partitions
-from matchdesk.operators.scorebook import InlineScorebook, Scorebook
+from matchdesk.operators.relational import number_within_partitions
+from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import best_first
 from matchdesk.sources.scratch import materialize_counted
 
@@ -24,10 +24,14 @@ TILE_ROWS = 112
 
 
 def with_every_agent(rows: DataFrame, agents: DataFrame, agent_count: int, tile_agents: int = TILE_AGENTS) -> DataFrame:
-    """Each of ``rows`` beside each row of ``agents``; ``row_id`` tells which of ``rows`` it is."""
+    """Each of ``rows`` beside each row of ``agents``; ``row_id`` tells which of ``rows`` it is.
+
+    A tile that is wider than usual gets fewer rows.
+    """
     rows, row_count = materialize_counted(rows.withColumn("row_id", F.monotonically_increasing_id()))
     blocks = max(1, math.ceil(agent_count / tile_agents))
-    pages = max(1, math.ceil(row_count / TILE_ROWS))
+    tile_rows = max(1, TILE_ROWS * TILE_AGENTS // max(tile_agents, TILE_AGENTS))
+    pages = max(1, math.ceil(row_count / tile_rows))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if pages > cores:
         # Tiles take about equally long, so a last wave of only a few would leave most cores idle.
@@ -37,35 +41,20 @@ def with_every_agent(rows: DataFrame, agents: DataFrame, agent_count: int, tile_
     left = rows.selectExpr("*", f"explode(sequence({page} * {blocks}, ({page} + 1) * {blocks} - 1)) AS tile")
     right = agents.selectExpr("*", f"explode(sequence({block}, {last_tile}, {blocks})) AS tile")
     left, right = (side.repartitionById(last_tile + 1, "tile") for side in (left, right))
-    return left.join(right.hint("merge"), "tile").drop("tile")
-
-
-def score_all(
-    book: Scorebook, profiles: DataFrame, weights: Weights = STANDARD_WEIGHTS, tile_agents: int = TILE_AGENTS
-) -> DataFrame:
-    """Every agent's scores for each row of ``profiles``."""
-    return book.score(with_every_agent(book.prepared(profiles), book.cards, book.size, tile_agents), weights)
-
-
-def ranks_in_place(book: Scorebook, tile_agents: int = TILE_AGENTS) -> bool:
-    """Whether all of a profile's scores are produced in one tile."""
-    return isinstance(book, InlineScorebook) and book.size <= tile_agents
+    return left.hint("shuffle_hash").join(right, "tile").drop("tile")
 
 
 def rank_all(
-    book: Scorebook,
-    profiles: DataFrame,
-    columns: Sequence[str],
-    weights: Weights = STANDARD_WEIGHTS,
-    tile_agents: int = TILE_AGENTS,
+    book: Scorebook, profiles: DataFrame, columns: Sequence[str], weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """The ``columns``, of which ``agent_rank`` can be one, for every agent and each row of ``profiles``.
 
-    A roster that fits in one tile is ranked where it was scored, without a shuffle. A larger one is
-    sorted across tasks. Every profile has the same number of rows, so position gives rank.
+    The roster streams past a tile's few profiles, and is ranked where it was scored, by a sort that
+    can spill. So the product is never shuffled, and each profile's rows come out together, best first.
     """
-    scored = score_all(book, profiles, weights, tile_agents)
+    size = max(1, book.size)
+    scored = book.score(with_every_agent(profiles, book.cards, size, tile_agents=size), weights)
     needed = {"row_id", "final_score", "rating", "years_of_service", "agent_id", *columns}
-    number = number_within_partitions if ranks_in_place(book, tile_agents) else number_rows
-    numbered = number(scored.drop(*set(scored.columns) - needed), ["row_id", *best_first()], "position")
-    return numbered.selectExpr("*", f"(position - 1) % {max(1, book.size)} + 1 AS agent_rank").select(*columns)
+    narrow = scored.drop(*set(scored.columns) - needed)
+    numbered = number_within_partitions(narrow, ["row_id", *best_first()], "position")
+    return numbered.selectExpr("*", f"(position - 1) % {size} + 1 AS agent_rank").select(*columns)

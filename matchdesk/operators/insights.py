@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import COMPONENT_SCORES, PROFILE, STANDARD_WEIGHTS, Weights
 from matchdesk.functions.arithmetic import round_score
-from matchdesk.operators.grid import score_all, with_every_agent
-from matchdesk.operators.relational import join_null_safe, with_summary
+from matchdesk.operators.grid import with_every_agent
+from matchdesk.operators.relational import with_summary
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import best_first
 from matchdesk.operators.shortlist import top_agents
 from matchdesk.operators.tallies import STATS_KEY, VALUE_KEY
+from matchdesk.sources.scratch import materialize
 
 
 def all_value_scores(book: Scorebook, default_score: float = STANDARD_WEIGHTS.default_score) -> DataFrame:
@@ -70,18 +71,23 @@ def request_load(book: Scorebook, demand: DataFrame, assignments: DataFrame) ->
 
 
 def score_quantiles(book: Scorebook, profiles: DataFrame, accuracy: int = 500) -> DataFrame:
-    """The 10th, 50th and 90th percentile of agents' final scores per profile, to within ``1 / accuracy`` in rank."""
+    """The 10th, 50th and 90th percentile of agents' final scores per profile, to within ``1 / accuracy`` in rank.
+
+    Profiles that differ only in null or unseen values are scored as one. Scores go straight into a
+    sketch per tile, so no row per agent is sorted, shuffled or stored.
+    """
+    profiles = materialize(book.with_known_values(profiles))
+    kinds, scored_cards = profiles.select("known.*").distinct(), book.cards.where("baseline_quality_score IS NOT NULL")
+    quantiles = F.percentile_approx("final_score", [0.1, 0.5, 0.9], accuracy)
     sketched = (
-        score_all(book, profiles)
+        book.score(with_every_agent(kinds, scored_cards, book.size))
         .groupBy(*PROFILE)
-        .agg(
-            F.count("final_score").alias("scored_agents"),
-            F.expr(f"percentile_approx(final_score, array(0.1, 0.5, 0.9), {accuracy}) AS quantiles"),
-        )
+        .agg(F.count("*").alias("scored"), quantiles.alias("quantiles"))
+        .select(F.struct(*PROFILE).alias("known"), "scored", "quantiles")
     )
-    return join_null_safe(profiles, sketched, PROFILE, "left").selectExpr(
+    return profiles.join(sketched, "known", "left").selectExpr(
         *PROFILE,
-        "coalesce(scored_agents, 0) AS scored_agents",
+        "coalesce(scored, 0) AS scored_agents",
         "quantiles[0] AS p10",
         "quantiles[1] AS p50",
         "quantiles[2] AS p90",

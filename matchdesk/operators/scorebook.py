@@ -6,14 +6,12 @@ all. With the sub-scores at hand, scoring an agent for a request is four lookups
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchdesk.config import DIMENSIONS, OVERALL, STANDARD_WEIGHTS, Dimension, Weights
+from matchdesk.config import DIMENSIONS, OVERALL, PROFILE, STANDARD_WEIGHTS, Dimension, Weights
 from matchdesk.functions.text import agent_name
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scoring import (
@@ -25,12 +23,10 @@ from matchdesk.operators.scoring import (
     with_final_score,
 )
 from matchdesk.operators.stats import snapshot
-from matchdesk.operators.tallies import VALUE_KEY
-from matchdesk.sources.scratch import in_parallel, materialize
+from matchdesk.operators.tallies import VALUE_KEY, stack_dimensions
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_counted, materialize_lookup
 from matchdesk.sources.tables import History, read_history, read_requests
 
-MAX_INLINE_VALUES = 256
-
 
 @dataclass(frozen=True)
 class Scorebook:
@@ -38,13 +34,11 @@ class Scorebook:
 
     ``scores`` has one row per dimension, value and agent id with history; every other combination
     takes the default. ``cards`` has one row per agent: name, tie-breakers, baseline and, for each
-    dimension, the low, mean and high of the agent's scores as ``<component>_spread``.
-
-    A book that was built for given ``profiles`` covers only their values and must not be used for
-    others. Its spreads are narrower, so a search prunes more.
+    dimension, the agent's own scores by value hash as ``<component>_scores``, and their low, mean and
+    high as ``<component>_spread``. A card grows with what its agent has tried, not with all values.
 
-    Lookups are joins, which work for any number of distinct values. With at most
-    ``MAX_INLINE_VALUES`` of them, the constructors return the faster :class:`InlineScorebook`.
+    A book that was built for given ``profiles`` covers only their values. Its cards are smaller and
+    its spreads narrower, so a search prunes more.
     """
 
     cards: DataFrame
@@ -66,37 +60,44 @@ class Scorebook:
     def from_snapshot(stats: DataFrame, agents: DataFrame, profiles: DataFrame | None = None) -> Scorebook:
         """Score a stored or materialised snapshot of this roster, for any request or only for distinct ``profiles``."""
         overall = agents.join(stats.where(f"dimension = '{OVERALL}'"), "agent_id")
-        maxima = value_maxima(stats)
+        needed = value_maxima(stats)
         if profiles is not None:
-            maxima = maxima.join(requested_values(profiles), list(VALUE_KEY), "left_semi")
-        first_maxima, roster_maxima, size = in_parallel(
-            stats.sparkSession,
-            maxima.limit(MAX_INLINE_VALUES + 1).toArrow,
-            baseline_maxima(overall).first,
-            agents.count,
+            needed = needed.join(requested_values(profiles), list(VALUE_KEY), "left_semi")
+        maxima, best = in_parallel(
+            stats.sparkSession, lambda: materialize_lookup(needed), baseline_maxima(overall).first
         )
-        constants = {name: F.lit(value).cast("double") for name, value in roster_maxima.asDict().items()}
+        constants = {name: F.lit(value).cast("double") for name, value in best.asDict().items()}
         roster = with_baseline_from_maxima(overall.withColumns(constants)).select(
             "agent_id", agent_name().alias("agent_name"), "rating", "years_of_service", "baseline_quality_score"
         )
-        if first_maxima.num_rows <= MAX_INLINE_VALUES:
-            return InlineScorebook.build(stats, first_maxima, roster, size, profiles)
-        scores = materialize(value_scores(stats, materialize(maxima)))
-        return Scorebook(materialize(_cards(roster, scores)), scores, size, profiles)
+        scores = value_scores(stats, maxima)
+        summaries = [*map(_spread, DIMENSIONS), *map(_score_map, DIMENSIONS)]
+        earned = scores.where("score IS NOT NULL").groupBy("agent_id").agg(*summaries)
+        cards, size = materialize_counted(roster.join(earned, "agent_id", "left"))
+        return Scorebook(cards, scores, size, profiles)
 
     def cards_by_value(self, dimension: Dimension) -> DataFrame:
         """Each card once for every value of ``dimension`` on which the agent earned a score, with that score."""
-        return self.cards.join(self._scores_on(dimension), "agent_id")
+        earned = self.scores.where(f"dimension = '{dimension.name}' AND score IS NOT NULL").selectExpr(
+            "agent_id", f"dimension_value AS {dimension.name}", f"score AS {dimension.score_column}"
+        )
+        return self.cards.join(earned, "agent_id")
 
-    def prepared(self, profiles: DataFrame) -> DataFrame:
-        """Profiles with whatever speeds up their lookups; worthwhile before pairing them with many cards."""
-        return profiles
+    def with_known_values(self, profiles: DataFrame) -> DataFrame:
+        """Add ``known`` to distinct profiles: the profile with nulls for values that nobody has a score on.
+
+        Profiles with the same ``known`` give every agent the same score.
+        """
+        earned = self.scores.where("score IS NOT NULL").selectExpr(*VALUE_KEY, "dimension_value AS value").distinct()
+        values = profiles.select(*PROFILE, stack_dimensions()).join(earned, list(VALUE_KEY), "left")
+        fields = (f"max(value) FILTER (WHERE dimension = '{name}') AS {name}" for name in PROFILE)
+        return values.groupBy(*PROFILE).agg(F.expr(f"struct({', '.join(fields)}) AS known"))
 
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add the four earned dimension scores, or nulls, to rows that hold a profile and a card."""
-        for dimension in DIMENSIONS:
-            pairs = pairs.join(self._scores_on(dimension), ["agent_id", dimension.name], "left")
-        return pairs.drop(*_columns("spread"))
+        earned = (f"{d.component}_scores[xxhash64({d.name})] AS {d.score_column}" for d in DIMENSIONS)
+        used = (f"{d.component}_{suffix}" for d in DIMENSIONS for suffix in ("scores", "spread"))
+        return pairs.selectExpr("*", *earned).drop(*used)
 
     def score(self, pairs: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
         """Add all unrounded sub-scores and the rounded ``final_score`` to rows that hold a profile and a card."""
@@ -106,48 +107,9 @@ class Scorebook:
         """Score rows that hold a profile and an ``agent_id``. Rows of agents outside the roster are dropped."""
         return self.score(pairs.join(self.cards, "agent_id"), weights)
 
-    def _scores_on(self, dimension: Dimension) -> DataFrame:
-        return self.scores.where(f"dimension = '{dimension.name}' AND score IS NOT NULL").selectExpr(
-            "agent_id", f"dimension_value AS {dimension.name}", f"score AS {dimension.score_column}"
-        )
-
-
-@dataclass(frozen=True)
-class InlineScorebook(Scorebook):
-    """A scorebook whose lookups need no join.
-
-    ``values`` holds each dimension's few values as a constant array, and each card holds the agent's
-    scores in the same order as ``<component>_scores``.
-    """
-
-    values: Mapping[str, Column]
-
-    @classmethod
-    def build(
-        cls, stats: DataFrame, maxima: pa.Table, roster: DataFrame, size: int, profiles: DataFrame | None
-    ) -> InlineScorebook:
-        scores = value_scores(stats, F.broadcast(stats.sparkSession.createDataFrame(maxima)))
-        cards, values = _cards(roster, scores, *map(_score_map, DIMENSIONS)), {}
-        for dimension, column in zip(DIMENSIONS, _columns("scores")):
-            known = [row["dimension_value"] for row in maxima.to_pylist() if row["dimension"] == dimension.name]
-            values[dimension.name] = F.lit(known).cast("array<string>")
-            cards = cards.withColumn(column, _in_order(F.col(column), values[dimension.name]))
-        return cls(materialize(cards), scores, size, profiles, values)
-
-    def cards_by_value(self, dimension: Dimension) -> DataFrame:
-        each_score = f"posexplode({dimension.component}_scores) AS (at, {dimension.score_column})"
-        earned = self.cards.selectExpr("*", each_score).where(f"{dimension.score_column} IS NOT NULL")
-        return earned.withColumn(dimension.name, F.get(self.values[dimension.name], "at")).drop("at")
-
-    def prepared(self, profiles: DataFrame) -> DataFrame:
-        if set(_columns("slot")) <= set(profiles.columns):
-            return profiles
-        slots = (F.array_position(self.values[d.name], F.col(d.name)) for d in DIMENSIONS)
-        return profiles.withColumns(dict(zip(_columns("slot"), slots)))
-
-    def look_up(self, pairs: DataFrame) -> DataFrame:
-        earned = (f"get({d.component}_scores, int({d.component}_slot) - 1) AS {d.score_column}" for d in DIMENSIONS)
-        return self.prepared(pairs).selectExpr("*", *earned).drop(*_columns("slot", "scores", "spread"))
+    def score_by_default(self, cards: DataFrame) -> DataFrame:
+        """Score cards for a request on which their agents have no history."""
+        return self.score(cards.selectExpr("*", *(f"string(NULL) AS {column}" for column in PROFILE))).drop(*PROFILE)
 
 
 def read_book_and_requests(spark: SparkSession, data_dir: str) -> tuple[Scorebook, DataFrame]:
@@ -156,15 +118,6 @@ def read_book_and_requests(spark: SparkSession, data_dir: str) -> tuple[Scoreboo
     return Scorebook.from_history(read_history(spark, data_dir), requests), requests
 
 
-def _columns(*suffixes: str) -> list[str]:
-    return [f"{dimension.component}_{suffix}" for suffix in suffixes for dimension in DIMENSIONS]
-
-
-def _cards(roster: DataFrame, scores: DataFrame, *extras: Column) -> DataFrame:
-    earned = scores.where("score IS NOT NULL").groupBy("agent_id").agg(*map(_spread, DIMENSIONS), *extras)
-    return roster.join(earned, "agent_id", "left")
-
-
 def _spread(dimension: Dimension) -> Column:
     own = f"FILTER (WHERE dimension = '{dimension.name}')"
     mean = f"sum(score * attempts) {own} / sum(attempts) {own}"
@@ -174,9 +127,5 @@ def _spread(dimension: Dimension) -> Column:
 
 
 def _score_map(dimension: Dimension) -> Column:
-    entries = f"collect_list(struct(dimension_value, score)) FILTER (WHERE dimension = '{dimension.name}')"
+    entries = f"collect_list(struct(xxhash64(dimension_value), score)) FILTER (WHERE dimension = '{dimension.name}')"
     return F.expr(f"map_from_entries({entries}) AS {dimension.component}_scores")
-
-
-def _in_order(scores: Column, values: Column) -> Column:
-    return F.transform(values, lambda value: scores[value])

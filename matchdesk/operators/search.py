@@ -28,9 +28,6 @@ from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.scoring import best_first
 from matchdesk.sources.scratch import materialize_measured
 
-# Spark cuts a ranking window short before its shuffle only up to 1,000 rows, spare seeds included.
-MAX_SEARCH_DEPTH = 600
-
 # Spare seeds raise the bar; they pay off in proportion to the square root of the roster, up to this many.
 _MAX_SPARE_SEEDS = 400
 _MAX_SEED_LANES = 32

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.config import DESTINATION, DIMENSIONS, PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Weights
-from matchdesk.operators.grid import rank_all
 from matchdesk.operators.relational import join_null_safe, union_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import final_score, with_final_score, with_rounded_scores, with_variants, with_weights
-from matchdesk.operators.search import MAX_SEARCH_DEPTH, AgentSearch
+from matchdesk.operators.search import AgentSearch
 from matchdesk.sources.scratch import materialize_lookup
 
 RANKING_COLUMNS = (
@@ -61,10 +60,7 @@ def top_agents(
 ) -> DataFrame:
     """The ``k`` best agents for each row of distinct ``profiles``, with unrounded sub-scores and ``agent_rank``."""
     details = [column for column in RANKING_COLUMNS if column != "customer_name"]
-    if k <= MAX_SEARCH_DEPTH:
-        best = agent_search(book, [weights]).top(with_variants(profiles, 1), k, margin)
-    else:
-        best = rank_all(book, profiles, [*profiles.columns, *details], weights).where(f"agent_rank <= {k}")
+    best = agent_search(book, [weights]).top(with_variants(profiles, 1), k, margin)
     return best.select(*profiles.columns, *details)
 
 
@@ -76,7 +72,13 @@ def answer(requests: DataFrame, rankings: DataFrame, how: str = "inner") -> Data
 def best_agents(
     book: Scorebook, requests: DataFrame, k: int, weights: Weights = STANDARD_WEIGHTS, margin: float = 0.0
 ) -> DataFrame:
-    """The ``k`` best agents for every distinct request, with their score breakdown."""
+    """The ``k`` best agents for every distinct request, with their score breakdown.
+
+    A book that was built for other requests fails the job at the first profile it does not cover.
+    """
     profiles = distinct_profiles(requests) if book.profiles is None else book.profiles
     rankings = top_agents(book, profiles, k, weights, margin)
-    return answer(distinct_requests(requests, "customer_name"), rankings).select("request_id", *RANKING_COLUMNS)
+    answered = answer(distinct_requests(requests, "customer_name"), rankings, "left")
+    uncovered = "raise_error(concat('The scorebook was not built for the profile of request ', request_id))"
+    ranked = answered.where(f"if(agent_rank IS NULL, {uncovered if book.size else 'false'}, true)")
+    return ranked.select("request_id", *RANKING_COLUMNS)

@@ -6,9 +6,11 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from matchdesk import read_history
+from matchdesk import Scorebook, read_history
 from matchdesk.config import COMPONENT_SCORES, HOLDOUT_START, PROFILE
+from matchdesk.functions.times import local_time
 from matchdesk.models.conversion import ConversionModel
 from matchdesk.models.expected_revenue import top_earners
 from matchdesk.models.revenue import RevenueModel
@@ -120,6 +122,21 @@ def test_top_earners_equal_predicting_for_everyone(spark, messy_dir, messy_reque
         assert row["expected_revenue"] == pytest.approx(sorted(by_agent.values())[-row["agent_rank"]])
 
 
+def test_expected_revenue_orders_held_out_earnings_better_than_the_hand_set_score(spark, sample_dir):
+    history, is_earlier = read_history(spark, sample_dir), F.col("assigned_at") < local_time(HOLDOUT_START)
+    agents, earlier, bookings = known = history._replace(assignments=history.assignments.where(is_earlier))
+    conversion = ConversionModel.fit(profile_tallies(earlier, bookings), agents)
+    revenue = RevenueModel.fit(booked_pairs(earlier, bookings))
+    later = Scorebook.from_history(known).score_agents(booked_pairs(history.assignments.where(~is_earlier), bookings))
+    earned = "double(if(booking_status = 'Confirmed', coalesce(total_revenue, 0), 0)) AS earned"
+    predicted = revenue.predict(conversion.predict(later.selectExpr(*PROFILE, "agent_id", "final_score", earned)))
+    pairs = predicted.selectExpr("*", "probability * predicted_revenue AS expected").toArrow().to_pandas()
+    # Ranking within a destination keeps the model from winning just by knowing which ones are dear.
+    ranks = pairs.dropna(subset="final_score").groupby("destination")[["earned", "expected", "final_score"]]
+    agreement = ranks.rank(pct=True).corr()["earned"]
+    assert agreement["expected"] > agreement["final_score"] > 0
+
+
 def test_every_request_gets_its_best_earners(spark, messy, messy_dir):
     ranking = learning.expected_revenue_ranking(spark, messy_dir, k=2)
     assert not set(PROFILE) & set(ranking.columns)

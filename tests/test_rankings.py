@@ -1,12 +1,11 @@
-"""The pruned search and the tiled ranking agree with scoring everyone by hand, on each of their paths."""
-
-from unittest.mock import patch
+"""The pruned search and the tiled ranking agree with scoring everyone by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchdesk import Request, Scorebook, read_history
 from matchdesk.config import EXAMPLE_REQUEST, PROFILE
-from matchdesk.operators import defaults, scorebook, search, what_if
+from matchdesk.operators import defaults, grid, search, shortlist, what_if
 from matchdesk.operators.grid import rank_all
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.serving import rank_requests, stored_ranking
@@ -30,12 +29,9 @@ def by_hand(messy):
     return [{**dict(zip(PROFILE, profile)), **row} for profile in profiles for row in scorer.ranking(profile)]
 
 
-@pytest.fixture(scope="module", params=["inline", "joined"])
-def book(request, spark, messy_dir, messy_requests):
-    with patch.object(scorebook, "MAX_INLINE_VALUES", 100 if request.param == "inline" else 3):
-        book = Scorebook.from_history(read_history(spark, messy_dir), messy_requests)
-    assert isinstance(book, scorebook.InlineScorebook) == (request.param == "inline")
-    return book
+@pytest.fixture(scope="module")
+def book(spark, messy_dir, messy_requests):
+    return Scorebook.from_history(read_history(spark, messy_dir), messy_requests)
 
 
 @pytest.mark.parametrize("k", [1, 5, 100])
@@ -59,13 +55,30 @@ def test_agents_without_a_score_fill_the_shortlist(spark, tmp_path, messy, score
 
 
 @pytest.mark.parametrize("tile_agents", [1000, 9])
-def test_full_ranking_with_one_tile_of_agents_or_several(book, messy_requests, by_hand, tile_agents, many_partitions):
-    ranked = rank_all(book, distinct_profiles(messy_requests), COLUMNS, tile_agents=tile_agents)
-    assert_same_rows(ranked, by_hand)
+def test_full_ranking_with_one_tile_of_agents_or_several(book, messy_requests, by_hand, tile_agents, monkeypatch):
+    monkeypatch.setattr(grid, "TILE_AGENTS", tile_agents)
+    assert_same_rows(rank_all(book, book.profiles, COLUMNS), by_hand)
+    scored = book.score(grid.with_every_agent(book.profiles, book.cards, book.size, tile_agents))
+    unranked = [{column: row[column] for column in COLUMNS if column != "agent_rank"} for row in by_hand]
+    assert_same_rows(scored.select(*unranked[0]), unranked)
+
+
+def test_hundreds_of_distinct_values(spark, tmp_path, messy):
+    def respelt(rows: list[dict], key: str) -> list[dict]:
+        return [{**row, "destination": f"place {(row[key] or 0) % 400}"} for row in rows]
+
+    tables = {f"{name}s": respelt(messy[f"{name}s"], f"{name}_id") for name in ("booking", "request")}
+    data_dir = write_tables(tmp_path, **{**messy, **tables})
+    assert_same_rows(best_agents(spark, data_dir), run_sql(data_dir, statement("best_agents")))
+
+
+def test_a_book_for_other_requests_fails_and_drops_nothing_silently(book, messy_requests):
+    stranger = messy_requests.limit(1).withColumn("destination", F.lit("Nowhere Yet"))
+    with pytest.raises(Exception, match="not built for the profile"):
+        shortlist.best_agents(book, stranger, 1).count()
 
 
-def test_newcomers_rank_highest_and_lowest_in_the_extreme_profiles(spark, book, messy_dir, messy_requests, monkeypatch):
-    monkeypatch.setattr(defaults, "ranks_in_place", lambda book: False)
+def test_newcomers_rank_highest_and_lowest_in_the_extreme_profiles(spark, book, messy_dir, messy_requests):
     ranks = defaults.newcomer_ranks(book, snapshot(read_history(spark, messy_dir)), distinct_profiles(messy_requests))
     assert_same_rows(ranks, run_sql(messy_dir, statement("cold_start_scores")))
 
