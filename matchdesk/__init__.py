@@ -4,6 +4,7 @@ from matchdesk.config import Request, Weights
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.shortlist import best_agents
 from matchdesk.operators.single_request import rank_for_request
+from matchdesk.operators.upkeep import read_last_refresh
 from matchdesk.session import build_session
 from matchdesk.sources.store import StoredTable
 from matchdesk.sources.tables import History, read_history
@@ -18,4 +19,5 @@ __all__ = [
     "build_session",
     "rank_for_request",
     "read_history",
+    "read_last_refresh",
 ]

@@ -8,17 +8,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def percentage(part: str, whole: str) -> Column:
+def percentage_sql(part: str, whole: str) -> str:
     """``100 * part / whole`` rounded half-up to two decimals, or 0 if ``whole`` is 0.
 
     The rounding is done on integers: in doubles, 23 of 160 would come out as 14.37 and not 14.38.
     """
-    return F.expr(f"if({whole} = 0, 0D, ((20000L * {part} + {whole}) div (2L * {whole})) / 100)")
+    return f"if({whole} = 0, 0D, ((20000L * {part} + {whole}) div (2L * {whole})) / 100)"
 
 
-def mean_or_zero(total: str, count: str) -> Column:
+def percentage(part: str, whole: str) -> Column:
+    return F.expr(percentage_sql(part, whole))
+
+
+def mean_or_zero_sql(total: str, count: str) -> str:
     """The mean of an exact decimal ``total`` over ``count`` values, or 0 if there are none."""
-    return F.expr(f"coalesce(try_divide(double({total}), {count}), 0D)")
+    return f"coalesce(try_divide(double({total}), {count}), 0D)"
+
+
+def mean_or_zero(total: str, count: str) -> Column:
+    return F.expr(mean_or_zero_sql(total, count))
 
 
 def mean_to_one_decimal(total: str, count: str) -> Column:

@@ -9,14 +9,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchdesk.operators.relational import join_null_safe, latest_per_key, union_all
-from matchdesk.operators.stats import snapshot
+from matchdesk.config import PROFILE
+from matchdesk.operators.relational import latest_per_key, union_all
+from matchdesk.operators.stats import snapshot_rows
+from matchdesk.operators.tallies import MEASURES, by_dimension, negated, profile_tallies
 from matchdesk.schemas import BASE_TABLES, Table
-from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup, materialize_sized
+from matchdesk.sources.scratch import (
+    in_parallel,
+    is_broadcastable,
+    materialize,
+    materialize_counted,
+    materialize_lookup,
+)
 from matchdesk.sources.tables import History
 
 IS_KEPT = "NOT change_type <=> 'delete'"
 
+_ID_ROW_BYTES = 16
+
 
 class Changes(NamedTuple):
     """The last change to each row of a table, and the ids of those rows, ready to filter the table by."""
@@ -25,10 +35,19 @@ class Changes(NamedTuple):
     ids: DataFrame
 
 
-def last_changes(log: DataFrame, table: Table) -> Changes:
-    """For each id, the change with the highest ``change_id``. Times and row order play no part."""
-    rows = materialize(latest_per_key(log.drop("changed_at"), [table.id_column], "change_id"))
-    return Changes(rows, materialize_lookup(rows.select(table.id_column)))
+def last_changes(log: DataFrame, table: Table, applied: DataFrame | None = None) -> Changes:
+    """For each id, the change with the highest ``change_id``. Times and row order play no part.
+
+    ``applied`` gives the ``change_id`` that last wrote each id; changes up to that one are left out.
+    """
+    key = table.id_column
+    latest = latest_per_key(log.drop("changed_at"), [key], "change_id")
+    if applied is not None:
+        known = applied.selectExpr(f"{key} AS applied_to", "change_id AS applied_id")
+        latest = latest.join(known, F.expr(f"{key} = applied_to AND change_id <= applied_id"), "left_anti")
+    rows, count = materialize_counted(latest)
+    ids = rows.select(key)
+    return Changes(rows, F.broadcast(ids) if is_broadcastable(log.sparkSession, count * _ID_ROW_BYTES) else ids)
 
 
 def last_changes_of(logs: History) -> list[Changes]:
@@ -48,25 +67,41 @@ def merge_history(history: History, changes: Sequence[Changes]) -> History:
     return History(*map(merge, history, changes))
 
 
-def affected_agents(history: History, changes: Sequence[Changes]) -> DataFrame:
-    """The agent ids, null included, whose statistics the changes can alter: owners both before and after."""
-    agents, assignments, bookings = changes
+def touched_assignments(history: History, changes: Sequence[Changes]) -> DataFrame:
+    """The ids of assignments that change, or gain, lose or alter a booking. Only their owners are affected."""
+    _, assignments, bookings = changes
     replaced_bookings = history.bookings.join(bookings.ids, "booking_id", "left_semi")
-    touched = union_all(rows.select("assignment_id") for rows in (replaced_bookings, bookings.rows, assignments.rows))
-    old_owners = history.assignments.join(materialize_lookup(touched.distinct()), "assignment_id", "left_semi")
-    new_owners = assignments.rows.where(IS_KEPT)
-    return union_all(rows.select("agent_id") for rows in (old_owners, new_owners, agents.rows)).distinct()
-
-
-def refreshed_snapshot(stats: DataFrame, history: History, changes: Sequence[Changes]) -> DataFrame:
-    """The snapshot of ``history`` after ``changes``, given its snapshot before. Unaffected agents are carried over."""
-    affected = materialize_lookup(affected_agents(history, changes))
-    merged = merge_history(history, changes)
-    agents, assignments = (join_null_safe(rows, affected, ["agent_id"], "left_semi") for rows in merged[:2])
-    bookings = merged.bookings
-    ids, are_few = materialize_sized(assignments.select("assignment_id"))
-    if are_few:
-        # Other agents' bookings can be dropped as they are scanned, before any shuffle.
-        bookings = bookings.join(F.broadcast(ids), "assignment_id", "left_semi")
-    recomputed = snapshot(History(agents, assignments, bookings))
-    return join_null_safe(stats, affected, ["agent_id"], "left_anti").unionByName(recomputed)
+    return union_all(rows.select("assignment_id") for rows in (replaced_bookings, bookings.rows, assignments.rows))
+
+
+def refresh_snapshot_rows(
+    stored: DataFrame, pending: DataFrame | None, history: History, changes: Sequence[Changes]
+) -> tuple[DataFrame, DataFrame]:
+    """The snapshot rows of ``history`` after ``changes``, given the ``stored`` ones, and the new ``pending``.
+
+    Only touched assignments are tallied, before and after, and the difference is added to their
+    agents' rows. ``pending`` records what those assignments now count for, or null tallies if they
+    count for nothing. The next refresh takes that as their state before, so it is right whether
+    or not these changes have been merged into the tables meanwhile.
+    """
+    ids = touched_assignments(history, changes)
+    if pending is not None:
+        ids = ids.union(pending.select("assignment_id"))
+    touched = materialize_lookup(ids.dropna().distinct())
+    scans = (rows.join(touched, "assignment_id", "left_semi") for rows in _scored_columns(history))
+    facts = in_parallel(stored.sparkSession, *(partial(materialize, scan) for scan in scans))
+
+    def tallies(assignments: DataFrame, bookings: DataFrame) -> DataFrame:
+        joined = profile_tallies(assignments, bookings, keep_unbooked=True, combine_first=True)
+        return joined.select("assignment_id", "agent_id", *PROFILE, "is_booked", *MEASURES)
+
+    before, after = tallies(*facts), tallies(*map(merge, facts, changes[1:]))
+    if pending is not None:
+        before = before.join(pending, "assignment_id", "left_anti").unionByName(pending.where("attempts IS NOT NULL"))
+    difference = by_dimension(after.unionByName(negated(before)))
+    refreshed = snapshot_rows(union_all([stored, difference]), merge(history.agents, changes[0]))
+    return refreshed, union_all([after, touched])
+
+
+def _scored_columns(history: History) -> tuple[DataFrame, DataFrame]:
+    return history.assignments.drop("customer_name", "assigned_at"), history.bookings.drop("package_name", "booked_at")

@@ -17,21 +17,25 @@ def invalid_ratings(ratings: DataFrame, assignments: DataFrame) -> DataFrame:
     return bad_stars.unionByName(unlinked.selectExpr("*", "'unknown_assignment' AS reason")).distinct()
 
 
-def with_fresh_ratings(agents: DataFrame, assignments: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The roster with ``rating`` set to the mean of each assignment's latest valid rating.
-
-    Adds ``old_rating`` and ``rating_count``. An agent whom nobody rated keeps the old rating.
-    """
+def stars_by_agent(assignments: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each agent's ``rating_count`` and total ``stars``, over the latest valid rating of each assignment."""
     latest = (
         ratings.where(_HAS_VALID_STARS)
         .groupBy("assignment_id")
         .agg(F.expr("max_by(stars, (rated_at, rating_id)) AS stars"))
     )
-    per_agent = (
+    return (
         assignments.join(latest, "assignment_id")
         .groupBy("agent_id")
         .agg(F.count("*").alias("rating_count"), F.sum("stars").alias("stars"))
     )
-    rated = agents.selectExpr("*", "rating AS old_rating").join(per_agent, "agent_id", "left")
+
+
+def with_fresh_ratings(agents: DataFrame, stars: DataFrame) -> DataFrame:
+    """The roster with ``rating`` set to the mean of each agent's ``stars``.
+
+    Adds ``old_rating`` and ``rating_count``. An agent whom nobody rated keeps the old rating.
+    """
+    rated = agents.selectExpr("*", "rating AS old_rating").join(stars, "agent_id", "left")
     fresh_rating = F.coalesce(mean_to_one_decimal("stars", "rating_count"), "rating")
     return rated.withColumn("rating", fresh_rating).fillna(0, ["rating_count"]).drop("stars")

@@ -2,41 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from matchdesk.operators.relational import number_rows
-from matchdesk.schemas import ASSIGNMENTS, REQUESTS
+from matchdesk.functions.text import exceeds_limits
+from matchdesk.operators.relational import number_rows, union_all
+from matchdesk.operators.requests import distinct_requests
+from matchdesk.operators.upkeep import base_store, recorded_assignments
+from matchdesk.schemas import ASSIGNMENTS
 from matchdesk.sources.store import StoredTable
 
 _MAX_ID = 2**63 - 1
 
 
-def assignment_store(spark: SparkSession, target: str) -> StoredTable:
-    """The stored assignments, each with the ``request_id`` that it answers; null for older history.
+def open_assignments(assignments: DataFrame, target: str) -> StoredTable:
+    """The stored assignments of ``target``, which begin as ``assignments``."""
+    store = base_store(assignments.sparkSession, target, ASSIGNMENTS)
+    if not store.latest():
+        store.replace(assignments)
+    return store
 
-    Keeping that link in the row itself means one write both adds an assignment and marks its request as done.
-    """
-    schema = StructType([*ASSIGNMENTS.schema, REQUESTS.schema["request_id"]])
-    return StoredTable(spark, f"{target}/{ASSIGNMENTS.name}", schema)
+
+def screen_requests(requests: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests whose texts fit the assignments table, and the others, which are quarantined."""
+    too_long = exceeds_limits(ASSIGNMENTS.text_limits)
+    quarantine = StoredTable(requests.sparkSession, f"{target}/quarantine/overlong_requests")
+    fitting = distinct_requests(requests.where(~too_long), "customer_name", "requested_at")
+    return fitting, quarantine.replace(requests.where(too_long).distinct())
 
 
-def recorded_assignments(store: StoredTable) -> DataFrame:
-    """Every assignment that was ever added for a request, even if another job has rewritten the table since."""
-    return store.read_parts([version for version in store.versions() if version.kind == "added"])
+def unrecorded(store: StoredTable, requests: DataFrame) -> DataFrame:
+    """The requests that have no assignment yet."""
+    return requests.join(recorded_assignments(store).select("request_id"), "request_id", "left_anti")
 
 
 def record_assignments(store: StoredTable, answered: DataFrame) -> None:
-    """Append those of the ``answered`` requests that the store lacks, under unused ids in order of request id."""
-    stored = store.read()
-    done = recorded_assignments(store).select("request_id")
-    fresh = number_rows(answered.join(done, "request_id", "left_anti"), ["request_id"], "position")
+    """Append those of the ``answered`` requests that the store lacks, under unused ids in order of request id.
+
+    A row holds its request's id, so one write both adds an assignment and marks its request as done.
+    """
+    number, stored = store.next_number(), store.read()
+    fresh = number_rows(unrecorded(store, answered), ["request_id"], "position")
     count = fresh.count()
     if count:
-        new_id = F.col("position") - 1 + F.lit(first_free_id(stored, count)).cast("bigint")
+        # The ids of deleted assignments are not given out again.
+        used = union_all(rows.select("assignment_id") for rows in (stored, *store.side_tables().values()))
+        new_id = F.col("position") - 1 + F.lit(first_free_id(used, count)).cast("bigint")
         rows = fresh.withColumns({"assignment_id": new_id, "assigned_at": F.col("requested_at")})
-        store.append(rows.select(*stored.columns))
+        store.expect_next(number)
+        store.append(rows.select(*stored.columns), number)
 
 
 def first_free_id(assignments: DataFrame, count: int) -> int:

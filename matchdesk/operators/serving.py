@@ -2,60 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchdesk.config import PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
+from matchdesk.operators.folding import folded_snapshot_rows
 from matchdesk.operators.grid import rank_all
 from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.requests import distinct_requests, profile_demand
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import with_rounded_scores
-from matchdesk.operators.stats import SNAPSHOT_SCHEMA, snapshot
+from matchdesk.operators.stats import SNAPSHOT_ROWS_SCHEMA, history_rows, visible_stats
 from matchdesk.schemas import AGENTS
-from matchdesk.sources.scratch import in_parallel
 from matchdesk.sources.store import StoredTable
 from matchdesk.sources.tables import History, read_history
 
+# The side tables of a snapshot: one marks it as folded, the other holds changes that it took in ahead of the tables.
+SPELLINGS, PENDING = "spellings", "pending"
+
 
 class Release(NamedTuple):
-    """A snapshot version together with the roster that it was taken for."""
+    """A snapshot version: its stored rows, the roster that it was taken for, and its side tables."""
 
     version: int
-    stats: DataFrame
+    rows: DataFrame
     agents: DataFrame
+    beside: Mapping[str, DataFrame]
+
+    @property
+    def stats(self) -> DataFrame:
+        return visible_stats(self.rows)
+
+    @property
+    def is_folded(self) -> bool:
+        """Whether its values are folded, so that those of requests must be too."""
+        return SPELLINGS in self.beside
 
 
-def snapshot_table(spark: SparkSession, target: str) -> StoredTable:
+def snapshot_table(spark: SparkSession, target: str, joint_token: str | None = None) -> StoredTable:
     """The stored snapshots in ``target``. Each is a folder of its own, with a sub-folder per dimension."""
-    return StoredTable(spark, f"{target}/stats_snapshot", SNAPSHOT_SCHEMA)
+    return StoredTable(spark, f"{target}/stats_snapshot", SNAPSHOT_ROWS_SCHEMA, joint_token)
 
 
-def publish_release(stats: DataFrame, agents: DataFrame, target: str) -> Release:
-    """Store a snapshot and its roster under the next version, and return them as read back."""
-    spark = stats.sparkSession
-    snapshots, rosters = snapshot_table(spark, target), _rosters(spark, target)
-    version = max(snapshots.latest(), rosters.latest()) + 1
-    stored = in_parallel(
-        spark,
-        lambda: snapshots.replace(stats.select(*SNAPSHOT_SCHEMA.names), version, partition_by=["dimension"]),
-        lambda: rosters.replace(agents, version),
-    )
-    return Release(version, *stored)
+def publish_release(
+    rows: DataFrame, agents: DataFrame, target: str, joint_token: str | None = None, **beside: DataFrame
+) -> Release:
+    """Store snapshot rows and their roster under the next version, and return them as read back."""
+    snapshots = snapshot_table(rows.sparkSession, target, joint_token)
+    version = snapshots.next_number()
+    snapshots.replace(rows, version, partition_by=["dimension"], beside={"roster": agents, **beside})
+    return _read_release(snapshots, version)
 
 
-def release_history(history: History, target: str) -> Release:
+def release_history(history: History, target: str, joint_token: str | None = None) -> Release:
     """Take a snapshot of the base tables and publish it."""
-    return publish_release(snapshot(history), history.agents, target)
+    return publish_release(history_rows(history), history.agents, target, joint_token)
+
+
+def release_folded(history: History, target: str) -> Release:
+    """Take a snapshot that ignores case and accents, and publish it marked as such."""
+    rows, spellings = folded_snapshot_rows(history)
+    return publish_release(rows, history.agents, target, **{SPELLINGS: spellings})
 
 
 def latest_release(spark: SparkSession, target: str) -> Release | None:
-    """The newest version in ``target`` of which both halves were stored, if there is one."""
-    tables = snapshot_table(spark, target), _rosters(spark, target)
-    complete = set.intersection(*({version.number for version in table.versions()} for table in tables))
-    return Release(max(complete), *(table.read(max(complete)) for table in tables)) if complete else None
+    """The newest release in ``target``, if there is one."""
+    snapshots = snapshot_table(spark, target)
+    return _read_release(snapshots, version) if (version := snapshots.latest()) else None
+
+
+def _read_release(snapshots: StoredTable, version: int) -> Release:
+    beside = snapshots.side_tables(version, roster=AGENTS.schema)
+    return Release(version, snapshots.read(version), beside.pop("roster"), beside)
 
 
 def current_release(spark: SparkSession, data_dir: str, target: str) -> Release:
@@ -87,7 +108,3 @@ def stored_ranking(spark: SparkSession, target: str, request: Request) -> DataFr
     for column in PROFILE:
         rankings = rankings.where(F.col(column).eqNullSafe(getattr(request, column)))
     return rankings.orderBy("agent_rank")
-
-
-def _rosters(spark: SparkSession, target: str) -> StoredTable:
-    return StoredTable(spark, f"{target}/snapshot_roster", AGENTS.schema)

@@ -13,8 +13,7 @@ from matchdesk.config import BASELINE_POINTS, DIMENSIONS, OVERALL, STANDARD_WEIG
 from matchdesk.functions.arithmetic import mean_or_zero, percentage, share_of_maxima
 from matchdesk.functions.text import agent_name
 from matchdesk.functions.times import quarter_start
-from matchdesk.operators.relational import join_null_safe, number_rows, with_summary
-from matchdesk.operators.scorebook import Scorebook
+from matchdesk.operators.relational import join_null_safe, number_rows, union_all
 from matchdesk.operators.scoring import best_first, with_baseline_from_maxima, with_final_score, with_rounded_scores
 from matchdesk.operators.shortlist import RANKING_COLUMNS
 from matchdesk.operators.tallies import booking_tallies, sums, with_outcomes
@@ -25,23 +24,42 @@ _COUNTED = ("attempts", "confirmed", "sales", "revenue")
 _PREFIXES = ("", *(f"{dimension.component}_" for dimension in DIMENSIONS))
 _WIDE_MEASURES = [prefix + measure for prefix in _PREFIXES for measure in _COUNTED]
 
+# The baseline's maxima are taken over the roster, and a dimension's over all ids that have tried its value.
+_MAXIMA = {f"max_{measure}": f"max(if(on_roster, {measure}, NULL))" for measure in BASELINE_POINTS} | {
+    f"max_{d.component}_{measure}": f"max(if({d.component}_attempts > 0, {d.component}_{measure}, NULL))"
+    for d in DIMENSIONS
+    for measure in d.points
+}
+
 
 def rank_for_request(history: History, request: Request, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Every agent with the five sub-scores, the final score and a rank, best first."""
-    figures = materialize(_with_roster(_request_tallies(history, request), history.agents))
-    return _ranked(_score(figures, weights), request)
+    return _rank_figures(_with_roster(_request_tallies(history, request), history.agents), request, weights)
 
 
-def rank_from_stats(
-    stats: DataFrame, agents: DataFrame, request: Request, weights: Weights = STANDARD_WEIGHTS
+def rank_from_snapshot_rows(
+    rows: DataFrame, agents: DataFrame, request: Request, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
-    """The same ranking from a stored snapshot, of which only overall rows and the requested values are read."""
-    values = {dimension.name: F.lit(getattr(request, dimension.name)).cast("string") for dimension in DIMENSIONS}
+    """The same ranking from snapshot rows, of which only the overall ones and the requested values are read."""
     is_needed = F.col("dimension") == OVERALL
-    for name, value in values.items():
-        is_needed |= (F.col("dimension") == name) & (F.col("dimension_value") == value)
-    book = Scorebook.from_snapshot(stats.where(is_needed), agents)
-    return _ranked(book.score(book.cards.withColumns(values), weights), request)
+    for name in (dimension.name for dimension in DIMENSIONS):
+        is_needed |= (F.col("dimension") == name) & (F.col("dimension_value") == getattr(request, name))
+    wide = (
+        F.expr(f"coalesce(max({measure}) FILTER (WHERE dimension = '{name}'), 0) AS {prefix}{measure}")
+        for name, prefix in zip((OVERALL, *(dimension.name for dimension in DIMENSIONS)), _PREFIXES)
+        for measure in _COUNTED
+    )
+    roster = _roster(agents)
+    details = (F.max(column).alias(column) for column in roster.columns[1:])
+    figures = union_all([rows.where(is_needed), roster]).groupBy("agent_id").agg(*wide, *details)
+    return _rank_figures(figures, request, weights)
+
+
+def _rank_figures(figures: DataFrame, request: Request, weights: Weights) -> DataFrame:
+    """Rank wide rows of tallies. Their maxima are taken while they are materialised."""
+    figures, maxima = materialize_measured(_with_rates(figures), **_MAXIMA)
+    constants = {name: F.lit(value).cast("double") for name, value in maxima.items()}
+    return _ranked(_score(figures.withColumns(constants), weights), request)
 
 
 def _ranked(scored: DataFrame, request: Request) -> DataFrame:
@@ -67,7 +85,9 @@ def leave_quarters_out(history: History, request: Request, weights: Weights = ST
     figures = join_null_safe(
         totals.selectExpr("*", f"explode(array({trials})) AS trial"), left_out, ["agent_id", "trial"], "left"
     ).withColumns({measure: F.expr(f"{measure} - coalesce(left_out.{measure}, 0)") for measure in _WIDE_MEASURES})
-    scored = _score(materialize(figures.drop("left_out")), weights, "trial")
+    figures = materialize(_with_rates(figures.drop("left_out")))
+    maxima = figures.groupBy("trial").agg(*(F.expr(f"{maximum} AS {name}") for name, maximum in _MAXIMA.items()))
+    scored = _score(join_null_safe(figures, maxima, ["trial"]), weights)
 
     contestants = scored.select("trial", "agent_id", "final_score", "rating", "years_of_service")
     ranked = number_rows(contestants, ["trial", *best_first()], "position").selectExpr(
@@ -102,28 +122,26 @@ def _with_requested(tallies: DataFrame, request: Request, table: str, only: str
     return tallies.withColumns(wanted).selectExpr("*", *copies)
 
 
+def _roster(agents: DataFrame) -> DataFrame:
+    details = agent_name().alias("agent_name"), "rating", "years_of_service", F.lit(True).alias("on_roster")
+    return agents.select("agent_id", *details)
+
+
 def _with_roster(tallies: DataFrame, agents: DataFrame) -> DataFrame:
     """Keep both idle agents, who are ranked, and ids outside the roster, which can set a dimension's maxima."""
-    roster = agents.select("agent_id", agent_name().alias("agent_name"), "rating", "years_of_service")
-    return tallies.join(roster.selectExpr("*", "true AS on_roster"), "agent_id", "full").fillna(0, _WIDE_MEASURES)
+    return tallies.join(_roster(agents), "agent_id", "full").fillna(0, _WIDE_MEASURES)
 
 
-def _score(figures: DataFrame, weights: Weights, *by: str) -> DataFrame:
+def _with_rates(figures: DataFrame) -> DataFrame:
     rates = {f"{p}conversion_rate": percentage(f"{p}confirmed", f"{p}attempts") for p in _PREFIXES}
     revenues = {f"{p}avg_revenue": mean_or_zero(f"{p}revenue", f"{p}sales") for p in _PREFIXES}
-    figures = figures.withColumns({**rates, **revenues})
+    return figures.withColumns({**rates, **revenues})
+
 
-    competitors = dict.fromkeys(BASELINE_POINTS, "on_roster")
+def _score(figures: DataFrame, weights: Weights) -> DataFrame:
+    """Score the agents on the roster, from rows that hold their figures and the maxima."""
     scores = {}
     for dimension in DIMENSIONS:
-        has_tried = f"{dimension.component}_attempts > 0"
         points = {f"{dimension.component}_{measure}": worth for measure, worth in dimension.points.items()}
-        competitors.update(dict.fromkeys(points, has_tried))
-        scores[dimension.score_column] = F.when(F.expr(has_tried), share_of_maxima(points))
-    maxima = figures.groupBy(*by).agg(
-        *(F.expr(f"max({measure}) FILTER (WHERE {who}) AS max_{measure}") for measure, who in competitors.items())
-    )
-
-    roster = figures.where("on_roster")
-    normalised = join_null_safe(roster, maxima, by) if by else with_summary(roster, maxima)
-    return with_final_score(with_baseline_from_maxima(normalised).withColumns(scores), weights)
+        scores[dimension.score_column] = F.when(F.expr(f"{dimension.component}_attempts > 0"), share_of_maxima(points))
+    return with_final_score(with_baseline_from_maxima(figures.where("on_roster")).withColumns(scores), weights)

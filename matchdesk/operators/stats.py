@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from matchdesk.config import COMMUNICATION, DESTINATION, LAUNCH_LOCATION, LEAD_SOURCE, OVERALL, Dimension
 from matchdesk.operators.relational import union_all
 from matchdesk.operators.tallies import (
     MEASURES,
+    REVENUE_TOTAL,
     STATS_KEY,
     assignment_tallies,
     booking_columns,
@@ -34,6 +35,10 @@ SNAPSHOT_SCHEMA = struct(
     avg_revenue=DoubleType(),
 )
 
+# A stored snapshot also keeps the exact sums behind its averages, so that differences can be added to it.
+SNAPSHOT_ROWS_SCHEMA = StructType([*SNAPSHOT_SCHEMA, *struct(sales=LongType(), revenue=REVENUE_TOTAL)])
+UNLISTED = "unlisted"
+
 # The names under which SQL users find the statistics.
 OVERALL_VIEW = "v_agent_overall_stats"
 DIMENSION_VIEWS = {
@@ -73,16 +78,38 @@ def all_dimension_stats(assignments: DataFrame, bookings: DataFrame) -> DataFram
     return with_rates(total(dimension_tallies(assignments, bookings, with_overall=False), *STATS_KEY))
 
 
-def snapshot_from_tallies(tallies: DataFrame, agents: DataFrame) -> DataFrame:
-    """Sum dimension tallies into snapshot rows. Exactly the agents on the roster get an overall row."""
+def snapshot_rows(tallies: DataFrame, agents: DataFrame) -> DataFrame:
+    """Sum dimension tallies, or earlier rows and differences to them, into rows of ``SNAPSHOT_ROWS_SCHEMA``.
+
+    Exactly the agents on the roster get an overall row. The totals of other ids are kept as
+    ``UNLISTED``, in case they join it.
+    """
     roster = agents.selectExpr(f"'{OVERALL}' AS dimension", "agent_id", "true AS on_roster")
-    summed = union_all([tallies, roster]).groupBy(*STATS_KEY).agg(*sums(), F.max("on_roster").alias("on_roster"))
-    return with_rates(summed.where(f"dimension != '{OVERALL}' OR on_roster")).select(*SNAPSHOT_SCHEMA.names)
+    relisted = tallies.withColumn("dimension", F.expr(f"if(dimension = '{UNLISTED}', '{OVERALL}', dimension)"))
+    summed = union_all([relisted, roster]).groupBy(*STATS_KEY).agg(*sums(), F.max("on_roster").alias("on_roster"))
+    listed = F.expr(f"if(dimension = '{OVERALL}' AND on_roster IS NULL, '{UNLISTED}', dimension)")
+    rows = summed.where("attempts > 0 OR on_roster").withColumn("dimension", listed)
+    return with_rates(rows).select(*SNAPSHOT_ROWS_SCHEMA.names)
+
+
+def visible_stats(rows: DataFrame) -> DataFrame:
+    """The statistics in snapshot rows, without what is kept only to update them."""
+    return rows.where(f"dimension != '{UNLISTED}'").select(*SNAPSHOT_SCHEMA.names)
+
+
+def snapshot_from_tallies(tallies: DataFrame, agents: DataFrame) -> DataFrame:
+    """The statistics that dimension tallies give for this roster."""
+    return visible_stats(snapshot_rows(tallies, agents))
+
+
+def history_rows(history: History) -> DataFrame:
+    """The snapshot rows of the base tables, from one pass over them."""
+    return snapshot_rows(dimension_tallies(history.assignments, history.bookings), history.agents)
 
 
 def snapshot(history: History) -> DataFrame:
-    """All five sets of statistics in one long table, from one pass over the history."""
-    return snapshot_from_tallies(dimension_tallies(history.assignments, history.bookings), history.agents)
+    """All five sets of statistics in one long table."""
+    return visible_stats(history_rows(history))
 
 
 def register_views(history: History) -> list[str]:
@@ -93,10 +120,10 @@ def register_views(history: History) -> list[str]:
     return [OVERALL_VIEW, *DIMENSION_VIEWS]
 
 
-def describe_view(spark: SparkSession, name: str) -> DataFrame:
+def describe_view(view: DataFrame, name: str) -> DataFrame:
     """One row that sums up what a statistics view holds."""
     attempts = "total_assignments" if name == OVERALL_VIEW else "attempts"
-    return spark.table(name).selectExpr(
+    return view.selectExpr(
         f"'{name}' AS view_name",
         "count(*) AS row_count",
         f"coalesce(sum({attempts}), 0) AS attempts",

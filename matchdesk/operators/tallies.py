@@ -112,12 +112,14 @@ def profile_tallies(
     return assignment_tallies(assignments, bookings, booking_columns(), keep_unbooked, combine_first)
 
 
-def by_dimension(tallies: DataFrame, with_overall: bool = True) -> DataFrame:
+def by_dimension(
+    tallies: DataFrame, with_overall: bool = True, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
     """What each row of profile tallies adds to its agent's figures on every dimension; sum it by ``STATS_KEY``.
 
     Unbooked assignments count in the overall figures only.
     """
-    stacked = tallies.select(stack_dimensions(with_overall=with_overall), "agent_id", "is_booked", *MEASURES)
+    stacked = tallies.select(stack_dimensions(dimensions, with_overall), "agent_id", "is_booked", *MEASURES)
     return stacked.where(f"is_booked OR dimension = '{OVERALL}'").drop("is_booked")
 
 

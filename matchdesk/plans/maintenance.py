@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matchdesk.operators import changes, ratings, serving, what_if
+from matchdesk.config import PROFILE, SCORE_COLUMNS
+from matchdesk.operators import changes, ratings, serving, shortlist, what_if
 from matchdesk.operators.requests import profile_demand
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.schemas import AGENTS, ASSIGNMENTS, BOOKINGS, SERVICE_RATINGS, Table
+from matchdesk.operators.scoring import with_rounded_scores
+from matchdesk.operators.upkeep import SHORTLISTS, KeptTable
+from matchdesk.schemas import AGENTS, ASSIGNMENTS, BASE_TABLES, BOOKINGS, SERVICE_RATINGS, Table
 from matchdesk.sources.scratch import in_parallel, materialize, output_dir
-from matchdesk.sources.store import StoredTable
-from matchdesk.sources.tables import read_change_logs, read_history, read_requests, read_table
+from matchdesk.sources.store import StoredTable, publishing_together
+from matchdesk.sources.tables import History, read_change_logs, read_history, read_requests, read_table
 
 
 def merge_agent_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -29,30 +34,57 @@ def merge_booking_changes(spark: SparkSession, data_dir: str, target: str | None
 
 
 def _merge_and_store(spark: SparkSession, data_dir: str, target: str | None, table: Table) -> DataFrame:
-    store = StoredTable(spark, f"{output_dir(spark, target)}/{table.name}", table.schema)
-    log = changes.last_changes(read_table(spark, data_dir, table.change_log), table)
-    return store.replace(changes.merge(_current_rows(store, data_dir, table), log))
+    return _merged(spark, data_dir, output_dir(spark, target), table).publish()
 
 
-def _current_rows(store: StoredTable, data_dir: str, table: Table) -> DataFrame:
-    """The stored copy of a table, which begins as the input table."""
-    return store.read() if store.latest() else read_table(store.spark, data_dir, table)
+def _merged(spark: SparkSession, data_dir: str, target: str, table: Table) -> KeptTable:
+    """The stored table with its log applied. Portions of a log may come in any order, and more than once."""
+    return KeptTable.open(spark, data_dir, target, table).merged(read_table(spark, data_dir, table.change_log))
 
 
 def refresh_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish a snapshot that takes in the three change logs, recomputing only the agents they affect.
 
-    It starts from the newest snapshot in ``target``, which must be one of the input tables, with or
-    without these changes. If there is none, one is taken first.
+    It starts from the newest snapshot in ``target``, which must be of the input tables, apart from
+    the changes that its own refresh took in. If there is none, one is taken first.
     """
     target, history = output_dir(spark, target), read_history(spark, data_dir)
-    before, pending = in_parallel(
+    before, logs = in_parallel(
         spark,
         lambda: serving.current_release(spark, data_dir, target),
         lambda: changes.last_changes_of(read_change_logs(spark, data_dir)),
     )
-    refreshed = changes.refreshed_snapshot(before.stats, history, pending)
-    return serving.publish_release(refreshed, changes.merge_history(history, pending).agents, target).stats
+    if before.is_folded:
+        raise ValueError("A folded snapshot is not refreshed: merge the changes and run folded_stats_snapshot again.")
+    rows, pending = changes.refresh_snapshot_rows(before.rows, before.beside.get(serving.PENDING), history, logs)
+    roster = changes.merge(history.agents, logs[0])
+    return serving.publish_release(rows, roster, target, **{serving.PENDING: pending}).stats
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, target: str | None = None, k: int = 3) -> DataFrame:
+    """Merge all change logs, refresh ratings and statistics, and store the ``k`` best agents per requested profile.
+
+    Tables, snapshot and best agents appear in one step at the very end, so a run that stops changes
+    none of them. ``matchdesk.read_last_refresh`` opens them as of one run.
+    """
+    target, given = output_dir(spark, target), read_table(spark, data_dir, SERVICE_RATINGS)
+    roster, *facts = in_parallel(spark, *(partial(_merged, spark, data_dir, target, table) for table in BASE_TABLES))
+    with publishing_together(spark, target) as token:
+        assignments, bookings, demand = in_parallel(
+            spark,
+            *(partial(table.publish, token) for table in facts),
+            lambda: materialize(profile_demand(read_requests(spark, data_dir))),
+        )
+        agents, _ = in_parallel(
+            spark,
+            lambda: roster.rerated(ratings.stars_by_agent(assignments, given)).publish(token),
+            lambda: _quarantine_ratings(given, assignments, target),
+        )
+        release = serving.release_history(History(agents, assignments, bookings), target, token)
+        book = Scorebook.from_snapshot(release.stats, agents, demand.select(*PROFILE))
+        best = with_rounded_scores(shortlist.top_agents(book, demand, k))
+        columns = [*demand.columns, "agent_rank", "agent_id", "rating", *SCORE_COLUMNS]
+        return StoredTable(spark, f"{target}/{SHORTLISTS}", joint_token=token).replace(best.select(*columns))
 
 
 def rerank_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +103,17 @@ def rerank_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_agent_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Update the stored roster's ratings from what customers said, and quarantine invalid ratings."""
     target = output_dir(spark, target)
-    roster = StoredTable(spark, f"{target}/{AGENTS.name}", AGENTS.schema)
-    quarantine = StoredTable(spark, f"{target}/quarantine/{SERVICE_RATINGS.name}")
     assignments, given = read_table(spark, data_dir, ASSIGNMENTS), read_table(spark, data_dir, SERVICE_RATINGS)
-    rated, _ = in_parallel(
+    stars, _ = in_parallel(
         spark,
-        lambda: materialize(ratings.with_fresh_ratings(_current_rows(roster, data_dir, AGENTS), assignments, given)),
-        lambda: quarantine.replace(ratings.invalid_ratings(given, assignments)),
+        lambda: materialize(ratings.stars_by_agent(assignments, given)),
+        lambda: _quarantine_ratings(given, assignments, target),
     )
-    roster.replace(rated.select(*AGENTS.columns))
+    rated = ratings.with_fresh_ratings(read_table(spark, data_dir, AGENTS), stars)
+    KeptTable.open(spark, data_dir, target, AGENTS).rerated(stars).publish()
     return rated.select("agent_id", "old_rating", "rating_count", "rating")
+
+
+def _quarantine_ratings(given: DataFrame, assignments: DataFrame, target: str) -> None:
+    quarantine = StoredTable(given.sparkSession, f"{target}/quarantine/{SERVICE_RATINGS.name}")
+    quarantine.replace(ratings.invalid_ratings(given, assignments))

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchdesk.config import EXAMPLE_REQUEST, PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
-from matchdesk.functions.text import exceeds_limits, fold
+from matchdesk.config import EXAMPLE_REQUEST, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
 from matchdesk.operators import availability, backlog, capacity, recording, serving, shortlist
-from matchdesk.operators.facts import ignoring_case_and_accents
-from matchdesk.operators.requests import distinct_profiles, distinct_requests
+from matchdesk.operators.folding import fold_request, fold_requests, folded_snapshot_rows
+from matchdesk.operators.relational import union_all
+from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scorebook import Scorebook, read_book_and_requests
-from matchdesk.operators.single_request import rank_for_request, rank_from_stats
+from matchdesk.operators.single_request import rank_for_request, rank_from_snapshot_rows
+from matchdesk.operators.stats import visible_stats
+from matchdesk.operators.upkeep import recorded_assignments
 from matchdesk.schemas import AGENT_ABSENCES, ASSIGNMENTS
 from matchdesk.sources.scratch import in_parallel, materialize, output_dir
 from matchdesk.sources.store import StoredTable
-from matchdesk.sources.tables import History, read_history, read_requests, read_table
+from matchdesk.sources.tables import read_history, read_requests, read_table
 
 
 def rank_agents(
@@ -29,8 +30,7 @@ def rank_agents(
     """Rank all agents for one customer, best first, with the five sub-scores and the final score."""
     history = read_history(spark, data_dir)
     if ignore_case_and_accents:
-        history = History(*map(ignoring_case_and_accents, history))
-        request = replace(request, **{name: fold(value) for name in PROFILE if (value := getattr(request, name))})
+        return rank_from_snapshot_rows(folded_snapshot_rows(history)[0], history.agents, fold_request(request), weights)
     return rank_for_request(history, request, weights)
 
 
@@ -43,7 +43,8 @@ def rank_from_snapshot(
 ) -> DataFrame:
     """Rank all agents for one customer from the newest snapshot in ``target``, taking one if there is none."""
     release = serving.current_release(spark, data_dir, output_dir(spark, target))
-    return rank_from_stats(release.stats, release.agents, request, weights)
+    request = fold_request(request) if release.is_folded else request
+    return rank_from_snapshot_rows(release.rows, release.agents, request, weights)
 
 
 def rank_request_profiles(
@@ -70,9 +71,14 @@ def approx_best_agent(spark: SparkSession, data_dir: str, margin: float = 1.0) -
 
 def best_agent_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's best agent when case and accents in dimension values and statuses are ignored."""
-    history = History(*map(ignoring_case_and_accents, read_history(spark, data_dir)))
-    requests = materialize(ignoring_case_and_accents(read_requests(spark, data_dir)))
-    best = shortlist.best_agents(Scorebook.from_history(history, requests), requests, 1)
+    history = read_history(spark, data_dir)
+    stats, requests = in_parallel(
+        spark,
+        lambda: materialize(visible_stats(folded_snapshot_rows(history)[0])),
+        lambda: fold_requests(read_requests(spark, data_dir)),
+    )
+    book = Scorebook.from_snapshot(stats, history.agents, materialize(distinct_profiles(requests)))
+    best = shortlist.best_agents(book, requests, 1)
     return best.select("request_id", "agent_id", *SCORE_COLUMNS)
 
 
@@ -82,14 +88,18 @@ def best_available_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.best_available(*read_book_and_requests(spark, data_dir), absences)
 
 
-def capacity_assignment(spark: SparkSession, data_dir: str, daily_capacity: int = 2) -> DataFrame:
+def capacity_assignment(
+    spark: SparkSession, data_dir: str, daily_capacity: int = 2, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
     """Assign requests, first come first served, to the best agent who still has room that day."""
-    return capacity.serve_in_order(*read_book_and_requests(spark, data_dir), daily_capacity)
+    return capacity.serve_in_order(*read_book_and_requests(spark, data_dir), daily_capacity, weights)
 
 
-def optimal_capacity_assignment(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+def optimal_capacity_assignment(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.05, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
     """Spread the whole backlog nearly evenly over agents, for a total score within ``tolerance`` of the best."""
-    return backlog.spread_backlog(*read_book_and_requests(spark, data_dir), tolerance)
+    return backlog.spread_backlog(*read_book_and_requests(spark, data_dir), tolerance, weights)
 
 
 def assign_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -98,19 +108,48 @@ def assign_requests(spark: SparkSession, data_dir: str, target: str | None = Non
     The first run on a target starts that history from the input assignments. Requests whose texts
     do not fit the history table are quarantined.
     """
-    target, history = output_dir(spark, target), read_history(spark, data_dir)
-    requests, too_long = read_requests(spark, data_dir), exceeds_limits(ASSIGNMENTS.text_limits)
-    store = recording.assignment_store(spark, target)
-    quarantine = StoredTable(spark, f"{target}/quarantine/overlong_requests")
-    book, _, _ = in_parallel(
+    book, store, (fitting, _) = _prepare_recording(spark, data_dir, output_dir(spark, target))
+    winners = shortlist.top_agents(book, book.profiles, 1)
+    recording.record_assignments(store, shortlist.answer(fitting, winners, "left").select(*fitting.columns, "agent_id"))
+    recorded = recorded_assignments(store).join(fitting.select("request_id"), "request_id", "left_semi")
+    return recorded.select("request_id", *ASSIGNMENTS.columns)
+
+
+def dispatch_requests(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    daily_capacity: int = 2,
+    weights: Weights = STANDARD_WEIGHTS,
+) -> DataFrame:
+    """Give every request the best agent who is present and has room that day, and record it exactly once.
+
+    A request's ``outcome`` is ``assigned``, ``quarantined`` if its texts do not fit the history table,
+    or ``waiting`` if it has no time or nobody can take it. All stored assignments of a day use room.
+    Waiting requests are stored, and a later run that is given them tries them again.
+    """
+    target, absences = output_dir(spark, target), read_table(spark, data_dir, AGENT_ABSENCES)
+    book, store, (fitting, quarantined) = _prepare_recording(spark, data_dir, target)
+    version, new = store.next_number(), materialize(recording.unrecorded(store, fitting))
+    served = capacity.serve_in_order(book, new, daily_capacity, weights, store.read(), absences)
+    choices = materialize(served.select("request_id", "agent_id").where("agent_id IS NOT NULL"))
+    store.expect_next(version)
+    recording.record_assignments(store, new.join(choices, "request_id"))
+    waiting = StoredTable(spark, f"{target}/waiting_requests").replace(new.join(choices, "request_id", "left_anti"))
+
+    recorded = recorded_assignments(store).select("request_id", "assignment_id", "agent_id", "assigned_at")
+    assigned = book.score(fitting.join(recorded, "request_id").join(book.cards, "agent_id", "left"), weights)
+    outcomes = {"assigned": assigned, "waiting": waiting, "quarantined": quarantined}
+    labelled = union_all(rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in outcomes.items())
+    return labelled.select("request_id", "outcome", "assignment_id", "agent_id", "final_score", "assigned_at")
+
+
+def _prepare_recording(spark: SparkSession, data_dir: str, target: str) -> list:
+    """The scorebook, the stored assignments, and the requests that fit them and those that do not."""
+    history, requests = read_history(spark, data_dir), read_requests(spark, data_dir)
+    return in_parallel(
         spark,
         lambda: Scorebook.from_history(history, requests),
-        lambda: store.replace(history.assignments, number=1),
-        lambda: quarantine.replace(requests.where(too_long).distinct()),
+        lambda: recording.open_assignments(history.assignments, target),
+        lambda: recording.screen_requests(requests, target),
     )
-    winners = shortlist.top_agents(book, distinct_profiles(requests), 1)
-    fitting = distinct_requests(requests.where(~too_long), "customer_name", "requested_at")
-    recording.record_assignments(store, shortlist.answer(fitting, winners, "left").select(*fitting.columns, "agent_id"))
-    asked = requests.select("request_id").distinct()
-    recorded = recording.recorded_assignments(store).join(asked, "request_id", "left_semi")
-    return recorded.select("request_id", *ASSIGNMENTS.columns)

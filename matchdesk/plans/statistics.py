@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchdesk.config import COMMUNICATION, DESTINATION, LAUNCH_LOCATION, LEAD_SOURCE
-from matchdesk.operators import facts, rates, serving, stats
+from matchdesk.operators import catalog, facts, rates, serving, stats
 from matchdesk.operators.relational import union_all
-from matchdesk.sources.scratch import output_dir
+from matchdesk.operators.upkeep import KeptTable, base_store
+from matchdesk.schemas import BASE_TABLES, BOOKINGS, Table
+from matchdesk.sources.scratch import in_parallel, output_dir
 from matchdesk.sources.store import StoredTable
-from matchdesk.sources.tables import read_facts, read_history
+from matchdesk.sources.tables import read_facts, read_history, read_table
 
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,35 @@ def launch_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_stats_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create or replace the five statistics views for SQL users, and sum up what each holds."""
-    return union_all(stats.describe_view(spark, name) for name in stats.register_views(read_history(spark, data_dir)))
+    names = stats.register_views(read_history(spark, data_dir))
+    return union_all(stats.describe_view(spark.table(name), name) for name in names)
+
+
+def publish_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str = "matchdesk"
+) -> DataFrame:
+    """Publish the base tables and five live statistics views in ``database``, then apply the booking changes.
+
+    Returns what a new SQL session finds under each name at the stages ``published`` and ``changed``.
+    A session that has already read a table sees later changes after ``REFRESH TABLE``.
+    """
+    target = output_dir(spark, target)
+
+    def load(table: Table) -> None:
+        base_store(spark, target, table).replace(read_table(spark, data_dir, table))
+        catalog.publish_table(spark, database, target, table)
+
+    def seen_at(stage: str) -> DataFrame:
+        eight_rows = catalog.describe_catalog(spark.newSession(), database).toArrow()
+        return spark.createDataFrame(eight_rows).selectExpr(f"'{stage}' AS stage", "*")
+
+    catalog.create_database(spark, database, target)
+    in_parallel(spark, *(partial(load, table) for table in BASE_TABLES))
+    catalog.publish_views(spark, database)
+    published = seen_at("published")
+    KeptTable.open(spark, data_dir, target, BOOKINGS).merged(read_table(spark, data_dir, BOOKINGS.change_log)).publish()
+    catalog.publish_table(spark, database, target, BOOKINGS)
+    return published.union(seen_at("changed"))
 
 
 def stats_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -49,6 +80,11 @@ def stats_snapshot(spark: SparkSession, data_dir: str, target: str | None = None
     return serving.release_history(read_history(spark, data_dir), output_dir(spark, target)).stats
 
 
+def folded_stats_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish a snapshot that ignores case and accents; jobs that answer from it then fold their requests too."""
+    return serving.release_folded(read_history(spark, data_dir), output_dir(spark, target)).stats
+
+
 def agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every agent's assignments with flagged outcomes, keeping idle agents and unbooked assignments."""
     return facts.agent_history(*read_history(spark, data_dir))

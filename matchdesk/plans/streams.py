@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchdesk.operators.serving import current_release
@@ -16,6 +18,7 @@ from matchdesk.streaming.outcomes import track_outcomes
 from matchdesk.streaming.runner import CATCH_UP, Pace, read_stream
 from matchdesk.streaming.running_stats import track_dimension_stats
 from matchdesk.streaming.sessions import track_sessions
+from matchdesk.streaming.switch import SWITCH_TIME, answer_across_switch
 
 
 def stream_best_agents(
@@ -32,6 +35,15 @@ def stream_best_agents(
     return answers.select("request_id", *RANKING_COLUMNS)
 
 
+def stream_snapshot_switch(
+    spark: SparkSession, data_dir: str, target: str | None = None, switch_time: datetime = SWITCH_TIME
+) -> DataFrame:
+    """Answer arrived requests, stop, take in the booking changes before ``switch_time``, and answer later ones."""
+    history, changes = read_history(spark, data_dir), read_table(spark, data_dir, BOOKINGS.change_log)
+    requests = read_stream(spark, data_dir, REQUESTS)
+    return answer_across_switch(history, changes, requests, f"{output_dir(spark, target)}/switch", switch_time)
+
+
 def stream_live_ranking(
     spark: SparkSession, data_dir: str, target: str | None = None, k: int = 3, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from matchdesk.config import PROFILE, SCORE_COLUMNS
+from matchdesk.operators.folding import fold_requests
 from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scorebook import Scorebook
@@ -15,7 +16,6 @@ from matchdesk.operators.shortlist import RANKING_COLUMNS, answer, top_agents
 from matchdesk.schemas import ID, INT, TEXT, struct
 from matchdesk.sources.scratch import materialize_counted
 from matchdesk.sources.store import StoredTable
-from matchdesk.streaming.keyed_table import KeyedTable
 from matchdesk.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
 
 _RANKED_AGENT = struct(
@@ -47,15 +47,14 @@ def answer_requests(requests: DataFrame, target: str, k: int, pace: Pace = CATCH
     if release is None:
         raise FileNotFoundError(f"No snapshot has been released in {target}")
     book = Scorebook.from_snapshot(release.stats, release.agents)
-    shortlists = KeyedTable(
-        spark, f"{target}/shortlists/snapshot-{release.version}-top-{k}", _SHORTLIST_SCHEMA, [*PROFILE, "agent_rank"]
-    )
+    shortlists = StoredTable(spark, f"{target}/shortlists/snapshot-{release.version}-top-{k}", _SHORTLIST_SCHEMA)
 
     def handle(batch: DataFrame, version: int) -> None:
+        batch = fold_requests(batch) if release.is_folded else batch
         known = shortlists.read().where("agent_rank = 1").select(*PROFILE)
         new_profiles, count = materialize_counted(join_null_safe(distinct_profiles(batch), known, PROFILE, "left_anti"))
         if count:
-            shortlists.update(version, top_agents(book, new_profiles, k))
+            shortlists.replace(shortlists.read().unionByName(top_agents(book, new_profiles, k)), version)
         answered = answer(batch, shortlists.read()).select("request_id", *RANKING_COLUMNS)
         answers.append(answered.withColumn("snapshot_version", F.lit(release.version)), version)
 

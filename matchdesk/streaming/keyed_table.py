@@ -1,17 +1,47 @@
-"""A stored table that a stream updates by key, writing only the rows that changed."""
+"""A stored table that a stream reads and updates by key, at a cost that follows the batch and not the table.
+
+Rows are stored in order of their first key, in small Parquet pages. A batch's keys become range
+filters, with which Spark's Parquet reader skips all other row groups and pages.
+"""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from matchdesk.operators.relational import join_null_safe, latest_per_key, union_all
 from matchdesk.schemas import struct
+from matchdesk.sources.scratch import materialize_lookup
 from matchdesk.sources.store import StoredTable, Version
 from matchdesk.streaming.runner import START_VERSION
 
+_LAYOUT = {"parquet.block.row.count.limit": "65536", "parquet.page.row.count.limit": "1024"}
+_FILTER_RANGES = 32
+
+
+class Selection(NamedTuple):
+    """Some values of one column, and a filter of a few ranges that covers them."""
+
+    values: DataFrame
+    ranges: Column
+
+    @staticmethod
+    def of(rows: DataFrame, column: str) -> Selection:
+        values, key = materialize_lookup(rows.select(column).distinct()), F.col(column)
+        spans = values.repartitionByRange(_FILTER_RANGES, key).groupBy(F.spark_partition_id())
+        bounds = spans.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
+        ranges = (key.between(low, high) | (key.isNull() & has_null) for _, low, high, has_null in bounds)
+        return Selection(values, reduce(operator.or_, ranges, F.lit(False)))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows.where(self.ranges), self.values, self.values.columns, "left_semi")
+
 
 class KeyedTable:
     """A whole version of the table plus the updates since, merged when it is read.
@@ -26,29 +56,20 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.keys = list(keys)
         self.columns = schema.fieldNames()
-        self.store = StoredTable(
-            spark, path, StructType([*schema, *struct(_version=LongType(), _removed=BooleanType())])
-        )
-
-    def start_with(self, rows: DataFrame) -> None:
-        """Store the rows that the table holds before the first batch, unless that has been done."""
-        self.store.replace(rows.select(*self.columns), START_VERSION)
-
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of ``matching`` in all its columns.
+        stored_schema = StructType([*schema, *struct(_version=LongType(), _removed=BooleanType())])
+        self.store = StoredTable(spark, path, stored_schema, layout=_LAYOUT)
 
-        The selection is made first, so with a small ``matching`` the table is scanned but not shuffled.
-        """
-
-        def selected(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else join_null_safe(rows, matching, matching.columns, "left_semi")
+    def start_with(self, rows: DataFrame, version: int = START_VERSION) -> None:
+        """Store the rows that the table holds before any update, unless that has been done."""
+        self.store.replace(rows.select(*self.columns).orderBy(self.keys[0]), version)
 
+    def read(self, as_of: int | None = None, matching: Selection | None = None) -> DataFrame:
+        """The table's rows, or only those that match a selection of its first key."""
         parts = self.store.parts(as_of)
-        whole = selected(self.store.read_parts(parts[:1])).select(*self.columns)
-        if len(parts) < 2:
-            return whole
-        updates = self.store.read_parts(parts[1:])
-        return self._untouched(whole, updates).unionByName(selected(self._surviving(updates)))
+        whole, updates = (self.store.read_parts(chosen) for chosen in (parts[:1], parts[1:]))
+        if matching is not None:
+            whole, updates = matching.among(whole), matching.among(updates)
+        return self._merged(whole, updates) if parts[1:] else whole.select(*self.columns)
 
     def update(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Publish ``rows`` in place of all rows with their keys, and drop the other keys in ``removed``."""
@@ -58,25 +79,22 @@ class KeyedTable:
             updates = union_all([updates, markers])
         parts = self.store.parts(version - 1)
         if not parts:
-            self.store.replace(rows.select(*self.columns), version)
+            self.start_with(rows, version)
         elif len(parts) < self.max_parts:
-            self.store.append(updates, version)
+            self.store.append(updates.sortWithinPartitions(self.keys[0]), version)
         else:
             self._condense(version, parts, self.store.read_parts(parts[1:]).unionByName(updates))
 
     def _condense(self, version: int, parts: Sequence[Version], updates: DataFrame) -> None:
         whole_size, *update_sizes = map(self.store.size_of, parts)
         if sum(update_sizes) < self.rewrite_share * whole_size:
-            self.store.recap(self._newest(updates), version)
+            self.store.recap(self._newest(updates).orderBy(self.keys[0]), version)
         else:
-            untouched = self._untouched(self.store.read_parts(parts[:1]).select(*self.columns), updates)
-            self.store.replace(untouched.unionByName(self._surviving(updates)), version)
-
-    def _untouched(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
-        return join_null_safe(rows, updates.select(*self.keys), self.keys, "left_anti")
+            self.start_with(self._merged(self.store.read_parts(parts[:1]), updates), version)
 
     def _newest(self, updates: DataFrame) -> DataFrame:
         return latest_per_key(updates, self.keys, "(_version, NOT _removed)")
 
-    def _surviving(self, updates: DataFrame) -> DataFrame:
-        return self._newest(updates).where("NOT _removed").select(*self.columns)
+    def _merged(self, whole: DataFrame, updates: DataFrame) -> DataFrame:
+        untouched = join_null_safe(whole, updates.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(self._newest(updates).where("NOT _removed")).select(*self.columns)

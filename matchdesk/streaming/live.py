@@ -2,38 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchdesk.config import OVERALL
-from matchdesk.operators.changes import IS_KEPT, last_changes
+from matchdesk.config import DIMENSIONS, OVERALL, Dimension
+from matchdesk.operators.changes import IS_KEPT, Changes, last_changes, merge
 from matchdesk.operators.relational import union_all
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.shortlist import best_agents
-from matchdesk.operators.stats import OVERALL_FIGURES, snapshot_from_tallies
-from matchdesk.operators.tallies import by_dimension, dimension_tallies, negated, profile_tallies
+from matchdesk.operators.stats import OVERALL_FIGURES, SNAPSHOT_ROWS_SCHEMA, snapshot_from_tallies
+from matchdesk.operators.tallies import (
+    MEASURES,
+    booking_columns,
+    booking_tallies,
+    by_dimension,
+    negated,
+    total,
+    with_outcomes,
+)
 from matchdesk.schemas import AGENTS, ASSIGNMENTS, BASE_TABLES, BOOKINGS, Table
-from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup
+from matchdesk.sources.scratch import in_parallel, materialize
 from matchdesk.sources.tables import History
 from matchdesk.streaming.answers import answers_table
-from matchdesk.streaming.keyed_table import KeyedTable
+from matchdesk.streaming.keyed_table import KeyedTable, Selection
 from matchdesk.streaming.runner import CATCH_UP, START_VERSION, Pace, first_deliveries, interleave, rows_of, run_stream
 from matchdesk.streaming.running_stats import RunningStats
 
 
 class LiveHistory:
-    """Stored copies of the three base tables and of their statistics, advanced one batch of changes at a time.
+    """Stored copies of the base tables and of their statistics, advanced one batch of changes at a time.
 
     Every stored row remembers the change that wrote it, and a deleted row stays as a marker. So a
     copy of a change does nothing, and an older change that comes late neither overwrites nor revives.
+    Bookings are also kept as ``outcomes``, summed by assignment, so that every lookup is by a table's key.
+    The statistics are the overall ones and those of ``dimensions``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, dimensions: Sequence[Dimension] = DIMENSIONS):
         self.spark = spark
+        self.dimensions = dimensions
         self.stats = RunningStats(spark, f"{path}/stats")
         self.tables = {
             table.name: KeyedTable(
@@ -44,6 +55,9 @@ class LiveHistory:
             )
             for table in BASE_TABLES
         }
+        keys = ["assignment_id", *booking_columns(dimensions)]
+        schema = StructType([*(BOOKINGS.schema[key] for key in keys), *(SNAPSHOT_ROWS_SCHEMA[m] for m in MEASURES)])
+        self.outcomes = KeyedTable(spark, f"{path}/outcomes", schema, keys)
 
     def start_with(self, history: History) -> None:
         """Store the starting tables and their statistics, unless an earlier run did."""
@@ -51,48 +65,63 @@ class LiveHistory:
             return
         unchanged = ("*", "bigint(NULL) AS change_id", "string(NULL) AS change_type")
         starts = zip(self.tables.values(), history)
-        in_parallel(self.spark, *(partial(table.start_with, rows.selectExpr(*unchanged)) for table, rows in starts))
-        self.stats.add(START_VERSION, dimension_tallies(self.rows(ASSIGNMENTS), self.rows(BOOKINGS)))
-
-    def rows(self, table: Table, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        in_parallel(
+            self.spark,
+            *(partial(table.start_with, rows.selectExpr(*unchanged)) for table, rows in starts),
+            partial(self.outcomes.start_with, total(booking_tallies(history.bookings), *self.outcomes.keys)),
+        )
+        self.stats.add(START_VERSION, self._tallies(self.rows(ASSIGNMENTS), self.outcomes.read()))
+
+    def rows(self, table: Table, as_of: int | None = None, matching: Selection | None = None) -> DataFrame:
         """A base table with all changes up to version ``as_of`` applied."""
         return self.tables[table.name].read(as_of, matching).where(IS_KEPT).select(*table.columns)
 
     def snapshot(self, as_of: int | None = None) -> DataFrame:
         """The statistics at version ``as_of``; equal to a snapshot computed afresh from :meth:`rows`."""
-        return snapshot_from_tallies(self.stats.read(as_of).where("attempts > 0"), self.rows(AGENTS, as_of))
+        return snapshot_from_tallies(self.stats.read(as_of), self.rows(AGENTS, as_of))
 
     def apply(self, version: int, logs: Mapping[str, DataFrame]) -> None:
         """Merge a batch of changes, given by table name, and correct the statistics.
 
-        The assignments that the changes touch are tallied before and after, and the difference is
-        added. No other row of history is shuffled or written.
+        The touched assignments and their outcomes are read once, and their new state is derived from
+        that. The difference between their tallies is added. No other part of history is read or written.
         """
-        merges = [partial(self._merge, version, table, logs[table.name]) for table in BASE_TABLES if table.name in logs]
-        involved = [rows for rows in in_parallel(self.spark, *merges) if "assignment_id" in rows.columns]
-        if not involved:
+        changed = [table for table in BASE_TABLES if table.name in logs]
+        merges = in_parallel(self.spark, *(partial(self._merge, version, table, logs[table.name]) for table in changed))
+        facts = {table.name: merged for table, merged in zip(changed, merges) if table is not AGENTS}
+        if not facts:
             return
-        touched = materialize_lookup(union_all(rows.select("assignment_id") for rows in involved).dropna().distinct())
-
-        def tallies(as_of: int) -> DataFrame:
-            assignments, bookings = (self.rows(table, as_of, touched) for table in (ASSIGNMENTS, BOOKINGS))
-            return profile_tallies(assignments, bookings, keep_unbooked=True, combine_first=True)
-
-        self.stats.add(version, by_dimension(tallies(version).unionByName(negated(tallies(version - 1)))))
-
-    def _merge(self, version: int, table: Table, log: DataFrame) -> DataFrame:
-        """Store the changes that are newer than the stored rows. Returns both the old rows and the changes."""
+        involved = (rows.select("assignment_id") for old, changes in facts.values() for rows in (old, changes.rows))
+        touched = Selection.of(union_all(involved).dropna(), "assignment_id")
+        stored = self.rows(ASSIGNMENTS, version - 1, touched), self.outcomes.read(version - 1, touched)
+        before = assignments, outcomes = in_parallel(self.spark, *(partial(materialize, rows) for rows in stored))
+
+        if ASSIGNMENTS.name in facts:
+            assignments = merge(assignments, facts[ASSIGNMENTS.name][1])
+        if BOOKINGS.name in facts:
+            old, changes = facts[BOOKINGS.name]
+            added, withdrawn = (booking_tallies(rows.where(IS_KEPT)) for rows in (changes.rows, old))
+            moves = [outcomes, added, negated(withdrawn)]
+            outcomes = materialize(total(union_all(moves).dropna(subset="assignment_id"), *self.outcomes.keys))
+            self.outcomes.update(version, outcomes)
+        self.stats.add(version, self._tallies(assignments, outcomes).unionByName(negated(self._tallies(*before))))
+
+    def _merge(self, version: int, table: Table, log: DataFrame) -> tuple[DataFrame, Changes]:
+        """Store the changes that are newer than the stored rows. Returns the rows they replace, and those changes."""
         stored, key = self.tables[table.name], table.id_column
-        changes = last_changes(log, table)
-        old = materialize(stored.read(version - 1, matching=changes.ids))
-        applied = old.where("change_id IS NOT NULL").selectExpr(key, "change_id AS applied_id")
-        stored.update(version, changes.rows.join(applied, key, "left").where("(change_id <= applied_id) IS NOT TRUE"))
-        return old.unionByName(changes.rows)
+        old = materialize(stored.read(version - 1, Selection.of(log, key)))
+        changes = last_changes(log, table, applied=old.where("change_id IS NOT NULL"))
+        stored.update(version, changes.rows)
+        return old.join(changes.ids, key, "left_semi"), changes
+
+    def _tallies(self, assignments: DataFrame, outcomes: DataFrame) -> DataFrame:
+        joined = with_outcomes(assignments, outcomes.where("attempts > 0"), keep_unbooked=True)
+        return by_dimension(joined, dimensions=self.dimensions)
 
 
 def track_booking_changes(history: History, changes: DataFrame, target: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Merge a stream of booking changes into stored history, and return every agent's overall figures after it."""
-    live = LiveHistory(changes.sparkSession, f"{target}/tracked")
+    live = LiveHistory(changes.sparkSession, f"{target}/tracked", dimensions=())
     live.start_with(history)
     run_stream(
         changes, lambda batch, version: live.apply(version, {BOOKINGS.name: batch}), f"{target}/progress/tracked", pace
@@ -106,9 +135,10 @@ def answer_live(
 ) -> DataFrame:
     """Answer streamed requests from statistics that three change streams keep current; return all answers.
 
-    A request sees every change that arrived before it or in its own batch, and its answer is never
-    revised. One change can move a maximum and with it every score, so scores are rebuilt from the
-    statistics whenever requests follow changes.
+    As with live views, time is the order of arrival, and its resolution is one micro-batch: a request
+    sees the changes of its own batch and all earlier ones, and none of a later one. ``changed_at`` and
+    ``requested_at`` play no part, so ``pace`` sets how fine that is. An answer is never revised. One
+    change can move a maximum and so every score; scores are rebuilt whenever requests follow changes.
     """
     spark = requests.sparkSession
     live, answers = LiveHistory(spark, f"{target}/live"), answers_table(spark, f"{target}/live")

@@ -17,7 +17,7 @@ from matchdesk.operators.skew import hot_keys, join_to_parents
 from matchdesk.operators.tallies import sums
 from matchdesk.schemas import ID, TIME, struct
 from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup
-from matchdesk.streaming.keyed_table import KeyedTable
+from matchdesk.streaming.keyed_table import KeyedTable, Selection
 from matchdesk.streaming.runner import CATCH_UP, Pace, interleave, rows_of, run_stream
 
 OUTCOME_SCHEMA = struct(
@@ -43,7 +43,7 @@ def track_outcomes(
     def handle(batch: DataFrame, version: int) -> None:
         known, booked, waited = rows_of(batch, "assigned"), rows_of(batch, "booked"), None
         if outcomes.store.parts(version - 1):
-            touched = materialize_lookup(union_all([known, booked]).select("assignment_id").distinct())
+            touched = Selection.of(union_all([known, booked]), "assignment_id")
             waited = materialize(waiting.read(version - 1, matching=touched))
             known = materialize(union_all([known, outcomes.read(version - 1, matching=touched)]))
             booked = booked.unionByName(waited)

@@ -12,19 +12,19 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchdesk.operators.relational import union_all
 from matchdesk.schemas import Table
-from matchdesk.sources.scratch import is_local, materialize
+from matchdesk.sources.scratch import materialize
+from matchdesk.sources.store import StoredTable
+from matchdesk.sources.tables import table_path
 
 # The version at which a table holds its starting rows; batches are numbered on from it.
 START_VERSION = 1
 
-_DEDUPLICATION_LANES = 64
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # Nothing may be dropped for being late, so there is no watermark, and state must be able to outgrow memory.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,7 +51,15 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace = CATCH_UP) -> DataFrame:
-    """Stream a table's Parquet files with its declared schema."""
+    """Stream a table's Parquet files with its declared schema.
+
+    The file or folder must exist. A stored table is refused, since each new version would deliver its rows again.
+    """
+    if StoredTable(spark, f"{data_dir}/{table.name}").latest():
+        raise ValueError(f"{data_dir}/{table.name} is a stored table; stream the files that it was loaded from")
+    source = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).exists(source):
+        raise FileNotFoundError(f"There is nothing to stream at {table_path(data_dir, table)}")
     # Spark streams a single file only if it is named by a glob; a folder works either way.
     path = f"{data_dir}/{{{table.name}.parquet}}"
     # By default Spark would skip a file that arrives with a modification time over a week old.
@@ -62,11 +70,15 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace = C
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """Drop every copy of a request, however much later it comes.
 
-    Streaming deduplication does not combine before its shuffle, so copies are thinned in separate
-    lanes first. A storm of copies of one request then reaches that request's task as a few rows.
+    Streaming deduplication does not combine before its shuffle, so each task first thins its own
+    rows, without state. A storm of copies of one request then reaches that request's task as a few rows.
     """
-    laned = requests.withColumn("lane", F.spark_partition_id() % _DEDUPLICATION_LANES)
-    return laned.dropDuplicates(["request_id", "lane"]).drop("lane").dropDuplicates(["request_id"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["request_id"].unique(), batch["request_id"]))
+
+    return requests.mapInArrow(thin, requests.schema).dropDuplicates(["request_id"])
 
 
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -105,17 +117,10 @@ def run_stream(
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Change the session while a stream starts, which is when it copies the settings. A chosen store is kept."""
     settings = {key: value for key, value in _STATE_STORE.items() if spark.conf.get(key, None) is None}
-    if is_local(spark):
-        # State partitions are never coalesced, and hundreds of stores per operator would swamp one machine.
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
-    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in settings:
+            spark.conf.unset(key)

@@ -3,49 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
-
-from matchdesk.operators.stats import SNAPSHOT_SCHEMA
-from matchdesk.operators.tallies import (
-    MEASURES,
-    REVENUE_TOTAL,
-    STATS_KEY,
-    by_dimension,
-    profile_tallies,
-    total,
-    with_rates,
-)
-from matchdesk.schemas import struct
-from matchdesk.sources.scratch import materialize, materialize_lookup
-from matchdesk.streaming.keyed_table import KeyedTable
+from pyspark.sql.types import StructType
+
+from matchdesk.operators.stats import SNAPSHOT_ROWS_SCHEMA, SNAPSHOT_SCHEMA
+from matchdesk.operators.tallies import MEASURES, VALUE_KEY, by_dimension, profile_tallies, total, with_rates
+from matchdesk.schemas import ASSIGNMENTS
+from matchdesk.sources.scratch import materialize
+from matchdesk.streaming.keyed_table import KeyedTable, Selection
 from matchdesk.streaming.runner import CATCH_UP, Pace, run_stream
 
+_OWNER_COLUMNS = ("assignment_id", "agent_id", "communication_method", "lead_source")
+
 
 class RunningStats(KeyedTable):
-    """Snapshot rows that also keep the exact sums behind their averages."""
+    """Snapshot rows, found by agent."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType([*SNAPSHOT_SCHEMA, *struct(sales=LongType(), revenue=REVENUE_TOTAL)])
-        super().__init__(spark, path, schema, STATS_KEY)
+        super().__init__(spark, path, SNAPSHOT_ROWS_SCHEMA, ["agent_id", *VALUE_KEY])
 
     def add(self, version: int, differences: DataFrame) -> None:
-        """Add dimension tallies, which may be negative. Only the rows that they touch are written."""
-        differences = total(differences, *STATS_KEY)
+        """Add dimension tallies, which may be negative. Only the rows of their agents are read and written."""
+        differences = total(differences, *self.keys)
         if self.store.parts(version - 1):
             differences = materialize(differences)
-            touched = materialize_lookup(differences.select(*STATS_KEY))
-            before = self.read(version - 1, matching=touched).select(*STATS_KEY, *MEASURES)
-            differences = total(before.unionByName(differences), *STATS_KEY)
+            before = self.read(version - 1, Selection.of(differences, "agent_id")).select(*self.keys, *MEASURES)
+            differences = total(before.unionByName(differences), *self.keys)
         self.update(version, with_rates(differences))
 
 
 def track_dimension_stats(assignments: DataFrame, bookings: DataFrame, target: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the stored statistics of all four dimensions current as ``bookings`` stream in, and return them."""
-    stats = RunningStats(bookings.sparkSession, f"{target}/dimension_stats")
+    """Keep the stored statistics of all four dimensions current as ``bookings`` stream in, and return them.
+
+    Each run first stores ``assignments`` in order of id, so that a batch reads only those it books.
+    """
+    spark, schema = bookings.sparkSession, StructType([ASSIGNMENTS.schema[name] for name in _OWNER_COLUMNS])
+    stats = RunningStats(spark, f"{target}/dimension_stats")
+    owners = KeyedTable(spark, f"{target}/assignment_owners", schema, ["assignment_id"])
+    owners.start_with(assignments, owners.store.next_number())
 
     def handle(batch: DataFrame, version: int) -> None:
-        booked_ids = materialize_lookup(batch.select("assignment_id").distinct())
-        booked = assignments.join(booked_ids, "assignment_id", "left_semi")
+        booked = owners.read(matching=Selection.of(batch, "assignment_id"))
         stats.add(version, by_dimension(profile_tallies(booked, batch, combine_first=True), with_overall=False))
 
     run_stream(bookings, handle, f"{target}/progress/dimension_stats", pace)

@@ -13,8 +13,8 @@ from pyspark.sql.types import LongType
 
 from matchdesk.operators.relational import union_all
 from matchdesk.schemas import ID, TEXT, TIME, struct
-from matchdesk.sources.scratch import materialize, materialize_lookup
-from matchdesk.streaming.keyed_table import KeyedTable
+from matchdesk.sources.scratch import materialize
+from matchdesk.streaming.keyed_table import KeyedTable, Selection
 from matchdesk.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
 
 SESSION_SCHEMA = struct(customer_name=TEXT, first_at=TIME, last_at=TIME, request_count=LongType(), first_request_id=ID)
@@ -63,8 +63,7 @@ def track_sessions(requests: DataFrame, target: str, gap_minutes: int, pace: Pac
         if not sessions.store.parts(version - 1):
             sessions.update(version, merge_sessions(pieces, gap_minutes))
             return
-        customers = materialize_lookup(batch.select("customer_name").distinct())
-        before = materialize(sessions.read(version - 1, matching=customers))
+        before = materialize(sessions.read(version - 1, Selection.of(batch, "customer_name")))
         after = materialize(merge_sessions(union_all([before, pieces]), gap_minutes))
         changed = after.join(before, SESSION_SCHEMA.names, "left_anti")
         sessions.update(version, changed, removed=before.join(after, sessions.keys, "left_anti"))

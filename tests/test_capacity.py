@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from matchdesk.operators import availability, backlog, capacity, matching, shortlist
-from matchdesk.plans.rankings import capacity_assignment, optimal_capacity_assignment
+from matchdesk import StoredTable, Weights, best_agents
+from matchdesk.operators import availability, backlog, capacity
+from matchdesk.plans.rankings import capacity_assignment, dispatch_requests, optimal_capacity_assignment
 from matchdesk.plans.sql import statement
-from matchdesk.schemas import AGENT_ABSENCES
+from matchdesk.schemas import AGENT_ABSENCES, ASSIGNMENTS
 from matchdesk.sources.tables import read_table
 from tests.by_hand import HandScorer, once, profile_of
-from tests.support import assert_same_rows, records, run_sql, write_tables
+from tests.support import add_file, assert_same_rows, records, run_sql, stopping_at, write_tables
 
 UNSERVED = dict(agent_id=None, agent_rank=None, final_score=None)
 
@@ -61,15 +62,65 @@ def test_first_come_first_served(spark, sample_dir):
 
 @pytest.mark.parametrize("daily_capacity", [0, 1, 3])
 def test_rankings_can_be_paged_through(messy_dir, messy_book, messy_requests, daily_capacity, monkeypatch):
-    monkeypatch.setattr(matching, "_PAGE", 7)
-    monkeypatch.setattr(matching, "_SCAN", 3)
+    monkeypatch.setattr(capacity, "PAGE_SEATS", 7)
     served = capacity.serve_in_order(messy_book, messy_requests, daily_capacity)
     assert_same_rows(served, served_one_by_one(messy_dir, daily_capacity))
 
 
-def test_waves_give_the_same_result_when_the_roster_does_not_fit_a_task(messy_dir, messy_book, messy_requests):
-    served = capacity.serve_in_order(messy_book, messy_requests, 2, max_task_rows=0, wave_size=32)
-    assert_same_rows(served, served_one_by_one(messy_dir, 2))
+def test_other_weights_rank_as_they_do_elsewhere(messy_book, messy_requests):
+    weights, columns = Weights(destination=1, baseline=0.05, default_score=55), ["request_id", *UNSERVED]
+    dated = messy_requests.where("requested_at IS NOT NULL")
+    served = capacity.serve_in_order(messy_book, dated, 10_000, weights)
+    assert_same_rows(served.select(*columns), best_agents(messy_book, dated, 1, weights).select(*columns))
+
+
+def dispatched_one_by_one(data_dir: str) -> list[dict]:
+    rankings, absences, dispatched = {}, {}, []
+    for row in records(run_sql(data_dir, f"FROM ({statement('rank_request_profiles')}) ORDER BY agent_rank")):
+        rankings.setdefault(profile_of(row), []).append((row["agent_id"], row["final_score"]))
+    for row in records(run_sql(data_dir, "FROM agent_absences WHERE starts_at IS NOT NULL")):
+        absences.setdefault(row["agent_id"], []).append((row["starts_at"], row["ends_at"] or datetime.max))
+    earlier = records(run_sql(data_dir, "SELECT assigned_at::DATE AS day, agent_id FROM assignments"))
+    taken = Counter((row["day"], row["agent_id"]) for row in earlier)
+    for request in records(run_sql(data_dir, "SELECT DISTINCT * FROM requests ORDER BY requested_at, request_id")):
+        fits = all(len(request[column] or "") <= limit for column, limit in ASSIGNMENTS.text_limits.items())
+        now, choice = request["requested_at"], ["waiting" if fits else "quarantined", None, None, None]
+        for agent, score in rankings.get(profile_of(request), []) if fits and now else []:
+            if taken[now.date(), agent] < 2 and not any(start <= now < end for start, end in absences.get(agent, [])):
+                taken[now.date(), agent] += 1
+                choice = ["assigned", agent, score, now]
+                break
+        columns = ("request_id", "outcome", "agent_id", "final_score", "assigned_at")
+        dispatched.append(dict(zip(columns, [request["request_id"], *choice])))
+    return dispatched
+
+
+def test_dispatch_respects_absences_and_room(spark, sample_dir, empty_dir):
+    assert_same_rows(dispatch_requests(spark, sample_dir).drop("assignment_id"), dispatched_one_by_one(sample_dir))
+    assert dispatch_requests(spark, empty_dir).count() == 0
+
+
+def test_dispatch_records_once_and_later_requests_find_the_room_that_is_left(spark, tmp_path, messy, monkeypatch):
+    monkeypatch.setattr(capacity, "PAGE_SEATS", 7)
+    times = sorted(row["requested_at"] for row in messy["requests"] if row["requested_at"])
+    busy = [
+        dict(assignment_id=-9 - at, agent_id=agent["agent_id"], assigned_at=times[0])
+        for at, agent in enumerate(messy["agents"])
+    ]
+    early = [row for row in messy["requests"] if (row["requested_at"] or times[0]) < times[20]]
+    tables = {**messy, "assignments": messy["assignments"] + busy, "requests": early}
+    data_dir, target = write_tables(tmp_path / "in", **tables), tmp_path / "out"
+    with stopping_at(target / "waiting_requests"):
+        dispatch_requests(spark, data_dir, target)
+    add_file(data_dir, "requests", messy["requests"])
+    found = dispatch_requests(spark, data_dir, target).toArrow()
+    assert_same_rows(found.drop_columns("assignment_id"), dispatched_one_by_one(data_dir))
+    assert_same_rows(dispatch_requests(spark, data_dir, target), found)
+
+    outcomes, stored = Counter(found["outcome"].to_pylist()), records(read_table(spark, target, ASSIGNMENTS))
+    assert len(outcomes) == 3 and StoredTable(spark, target / "waiting_requests").read().count() == outcomes["waiting"]
+    assert len(stored) == len({row["assignment_id"] for row in stored})
+    assert len(stored) == len(tables["assignments"]) + outcomes["assigned"]
 
 
 def test_without_agents_requests_stay_unserved(spark, tmp_path, messy):
@@ -84,12 +135,12 @@ def test_without_agents_requests_stay_unserved(spark, tmp_path, messy):
 def test_the_auction_is_feasible_and_nearly_optimal(values, data):
     demand = data.draw(arrays(np.int64, len(values), elements=st.integers(1, 6)))
     limit = math.ceil(demand.sum() / values.shape[1]) + data.draw(st.integers(0, 1))
-    quotas, _ = matching.auction(values.astype(float), demand, limit, slack=0.005)
+    quotas, _ = backlog.auction(values.astype(float), demand, limit, slack=0.005)
     assert (quotas >= 0).all() and (quotas.sum(axis=1) == demand).all() and (quotas.sum(axis=0) <= limit).all()
     assert (quotas * values).sum() >= 0.99 * best_total(np.repeat(values, demand, axis=0), limit)
 
 
-@pytest.mark.parametrize("options", [{}, {"team_sizes": (3, 20, 40)}, {"max_task_requests": 130}])
+@pytest.mark.parametrize("options", [{}, {"team_size": 2}])
 def test_the_backlog_is_spread_within_the_tolerance(messy, messy_book, messy_requests, options):
     scorer, profiles = HandScorer(messy), {row["request_id"]: profile_of(row) for row in messy["requests"]}
     limit = math.ceil(6 * len(profiles) / (5 * len(scorer.baselines)))
@@ -101,11 +152,32 @@ def test_the_backlog_is_spread_within_the_tolerance(messy, messy_book, messy_req
     assert sum(row["final_score"] for row in spread) >= 0.95 * best_total(values, limit)
 
 
-@pytest.mark.parametrize("max_joined_spans", [10_000, 0], ids=["join", "sweep"])
+def test_every_request_can_reach_its_one_specialist_on_a_large_roster(spark, tmp_path):
+    keys = range(4200)
+    data_dir = write_tables(
+        tmp_path,
+        agents=[dict(agent_id=key, rating=4.0, years_of_service=5) for key in keys],
+        assignments=[dict(assignment_id=key, agent_id=key) for key in keys],
+        bookings=[
+            dict(assignment_id=key, booking_status="Confirmed", destination=f"place {key}", total_revenue=100)
+            for key in keys
+        ],
+        requests=[dict(request_id=key, destination=f"place {key}") for key in keys[::14]],
+    )
+    spread = records(optimal_capacity_assignment(spark, data_dir))
+    assert len({row["agent_id"] for row in spread}) == 300
+    assert sum(row["final_score"] for row in spread) >= 0.95 * 300 * 65
+
+
+def test_an_unproven_spread_is_never_returned(messy_book, messy_requests):
+    with pytest.raises(backlog.UnprovenAssignment):
+        backlog.spread_backlog(messy_book, messy_requests, team_size=1, max_passes=1)
+
+
 def test_the_search_for_a_present_agent_goes_all_the_way_down(
-    spark, tmp_path, messy, messy_book, messy_requests, max_joined_spans, monkeypatch
+    spark, tmp_path, messy, messy_book, messy_requests, monkeypatch
 ):
-    monkeypatch.setattr(shortlist, "MAX_SEARCH_DEPTH", 10)
+    monkeypatch.setattr(availability, "_MASK_BITS", 5)
     # Everyone is away for two hours; for two more, only one agent without a rating is back.
     first_back = next(agent for agent in messy["agents"] if agent["rating"] is None)["agent_id"]
     closure = [
@@ -120,6 +192,6 @@ def test_the_search_for_a_present_agent_goes_all_the_way_down(
     others = [row for row in messy["agent_absences"] if row["agent_id"] != first_back]
     data_dir = write_tables(tmp_path, **{**messy, "agent_absences": closure + others})
     absences = read_table(spark, data_dir, AGENT_ABSENCES)
-    found = records(availability.best_available(messy_book, messy_requests, absences, 1, max_joined_spans))
+    found = records(availability.best_available(messy_book, messy_requests, absences, first_depth=1))
     assert {None, first_back} <= {row["agent_id"] for row in found}
     assert_same_rows(found, run_sql(data_dir, statement("best_available_agent")))

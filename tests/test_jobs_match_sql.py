@@ -27,6 +27,7 @@ JOBS = [
     (statistics.launch_location_stats, "launch_location_stats"),
     (statistics.register_stats_views, "stats_view_summaries"),
     (statistics.stats_snapshot, "stats_snapshot"),
+    (statistics.folded_stats_snapshot, "folded_stats_snapshot"),
     (statistics.agent_history, "agent_history"),
     (statistics.booked_assignments, "booked_assignments"),
     (statistics.point_in_time_stats, "point_in_time_stats"),
@@ -45,6 +46,7 @@ JOBS = [
     (rankings.best_agent_folded, "best_agent_folded"),
     (rankings.best_available_agent, "best_available_agent"),
     (rankings.assign_requests, "new_assignments"),
+    (maintenance.nightly_refresh, "refreshed_shortlists"),
     (maintenance.merge_agent_changes, "merged_agents"),
     (maintenance.merge_assignment_changes, "merged_assignments"),
     (maintenance.merge_booking_changes, "merged_bookings"),

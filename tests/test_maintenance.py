@@ -2,14 +2,16 @@
 
 import pytest
 
-from matchdesk import StoredTable, read_history
+from matchdesk import Request, StoredTable, read_history, read_last_refresh
 from matchdesk.operators import changes
-from matchdesk.operators.recording import assignment_store, first_free_id
+from matchdesk.operators.recording import first_free_id
 from matchdesk.operators.serving import snapshot_table
-from matchdesk.plans import loading, maintenance, statistics
+from matchdesk.operators.upkeep import base_store
+from matchdesk.plans import loading, maintenance, statistics, streams
 from matchdesk.plans.rankings import assign_requests, rank_agents, rank_from_snapshot
-from matchdesk.plans.sql import statement
-from matchdesk.sources.tables import read_change_logs
+from matchdesk.plans.sql import expand, statement
+from matchdesk.schemas import AGENTS, ASSIGNMENTS, BASE_TABLES
+from matchdesk.sources.tables import read_change_logs, read_table
 from tests.by_hand import once
 from tests.made_up import golden_tables
 from tests.support import add_file, assert_same_rows, records, run_sql, stopping_at, write_tables
@@ -33,9 +35,10 @@ def test_merging_a_log_again_changes_nothing(spark, tmp_path, messy_dir):
 def test_only_old_and_new_owners_are_affected(spark, tmp_path, log, change, affected):
     data_dir = write_tables(tmp_path, **golden_tables(), **{log: [{"change_id": 1, **change}]})
     pending = changes.last_changes_of(read_change_logs(spark, data_dir))
-    assert {
-        row.agent_id for row in changes.affected_agents(read_history(spark, data_dir), pending).collect()
-    } == affected
+    history = read_history(spark, data_dir)
+    owners = history.assignments.union(pending[1].rows.where(changes.IS_KEPT).select(*ASSIGNMENTS.columns))
+    touched = owners.join(changes.touched_assignments(history, pending), "assignment_id", "left_semi")
+    assert {row.agent_id for row in touched.collect() + pending[0].rows.collect()} == affected
 
 
 def test_refreshing_keeps_the_old_snapshot_and_can_be_repeated(spark, tmp_path, messy_dir):
@@ -44,14 +47,14 @@ def test_refreshing_keeps_the_old_snapshot_and_can_be_repeated(spark, tmp_path,
         maintenance.refresh_stats(spark, messy_dir, tmp_path), run_sql(messy_dir, statement("refreshed_stats"))
     )
     first = snapshot_table(spark, tmp_path).versions()[0]
-    overall = spark.read.parquet(f"{first.path}/dimension=overall")
+    overall = spark.read.parquet(f"{first.path}/dimension=overall").drop("sales", "revenue")
     expected = f"SELECT * EXCLUDE dimension FROM ({statement('stats_snapshot')}) WHERE dimension = 'overall'"
     assert_same_rows(overall, run_sql(messy_dir, expected))
 
 
 def test_the_last_complete_snapshot_ranks_without_history(spark, tmp_path, messy_dir):
     statistics.stats_snapshot(spark, messy_dir, tmp_path)
-    with stopping_at(tmp_path / "snapshot_roster"):
+    with stopping_at(tmp_path / "stats_snapshot"):
         maintenance.refresh_stats(spark, messy_dir, tmp_path)
     assert_same_rows(
         rank_from_snapshot(spark, "/no/such/folder", tmp_path), run_sql(messy_dir, statement("rank_agents"))
@@ -75,7 +78,8 @@ def test_views_are_open_to_sql(spark, messy_dir):
 
 def test_fresh_ratings_leave_other_columns_alone(spark, tmp_path, messy, messy_dir):
     maintenance.refresh_agent_ratings(spark, messy_dir, tmp_path)
-    maintenance.refresh_agent_ratings(spark, messy_dir, tmp_path)
+    again = maintenance.refresh_agent_ratings(spark, messy_dir, tmp_path)
+    assert_same_rows(again, run_sql(messy_dir, statement("refreshed_ratings")))
     ratings = {row["agent_id"]: row["rating"] for row in records(run_sql(messy_dir, statement("refreshed_ratings")))}
     roster = [{**agent, "rating": ratings[agent["agent_id"]]} for agent in records(run_sql(messy_dir, "FROM agents"))]
     assert_same_rows(StoredTable(spark, tmp_path / "agents").read(), roster)
@@ -101,7 +105,7 @@ def test_requests_are_recorded_exactly_once(spark, tmp_path, messy):
     add_file(data_dir, "requests", [dict(request_id=-100), messy["requests"][0]])
     second = records(assign_requests(spark, data_dir, target))
     assert_same_rows([row for row in second if row["request_id"] != -100], first)
-    stored = assignment_store(spark, target).read()
+    stored = base_store(spark, target, ASSIGNMENTS).read()
     assert_same_rows(stored.where("request_id IS NULL").drop("request_id"), messy["assignments"])
     assert stored.count() == stored.select("assignment_id").distinct().count() == len(
         messy["assignments"]
@@ -112,7 +116,7 @@ def test_merging_changes_does_not_make_recorded_requests_new_again(spark, tmp_pa
     first = records(assign_requests(spark, messy_dir, tmp_path))
     merged = maintenance.merge_assignment_changes(spark, messy_dir, tmp_path)
     assert_same_rows(assign_requests(spark, messy_dir, tmp_path), first)
-    assert_same_rows(assignment_store(spark, tmp_path).read().drop("request_id"), merged)
+    assert_same_rows(base_store(spark, tmp_path, ASSIGNMENTS).read().drop("request_id"), merged)
 
 
 def test_new_ids_use_a_gap_when_the_highest_id_is_taken(spark):
@@ -120,3 +124,92 @@ def test_new_ids_use_a_gap_when_the_highest_id_is_taken(spark):
     first = first_free_id(spark.createDataFrame([(key,) for key in taken], "assignment_id bigint"), 100)
     assert -(2**63) <= first <= 2**63 - 100
     assert not set(taken) & set(range(first, first + 100))
+
+
+def test_requests_are_recorded_again_after_the_history_was_reloaded(spark, tmp_path, messy, messy_dir):
+    assign_requests(spark, messy_dir, tmp_path)
+    loading.replace_base_tables(spark, messy_dir, tmp_path)
+    added = records(assign_requests(spark, messy_dir, tmp_path).drop("request_id"))
+    assert added
+    assert_same_rows(read_table(spark, tmp_path, ASSIGNMENTS), messy["assignments"] + added)
+
+
+def with_half_of_each_log(folder, tables: dict, newer: bool) -> str:
+    halves = {}
+    for name in (table.change_log.name for table in BASE_TABLES):
+        middle = sorted(row["change_id"] for row in tables[name])[len(tables[name]) // 2]
+        halves[name] = [row for row in tables[name] if (row["change_id"] >= middle) == newer]
+    return write_tables(folder / f"newer-{newer}", **{**tables, **halves})
+
+
+def test_an_older_log_changes_nothing_that_a_newer_one_wrote(spark, tmp_path, messy, messy_dir):
+    for newer in (True, False):
+        data_dir = with_half_of_each_log(tmp_path, messy, newer)
+        merged = maintenance.merge_booking_changes(spark, data_dir, tmp_path / "out")
+    assert_same_rows(merged, run_sql(messy_dir, statement("merged_bookings")))
+
+
+def test_a_refresh_can_follow_one_whose_changes_were_merged_since(spark, tmp_path, messy, messy_dir):
+    older = with_half_of_each_log(tmp_path, messy, newer=False)
+    maintenance.refresh_stats(spark, older, tmp_path / "out")
+    merged = {table.name: records(run_sql(older, statement(f"merged_{table.name}"))) for table in BASE_TABLES}
+    newer = with_half_of_each_log(tmp_path, {**messy, **merged}, newer=True)
+    refreshed = maintenance.refresh_stats(spark, newer, tmp_path / "out")
+    assert_same_rows(refreshed, run_sql(messy_dir, statement("refreshed_stats")))
+
+
+def test_the_nightly_refresh_takes_logs_in_any_order_and_hides_a_stopped_run(spark, tmp_path, messy, messy_dir):
+    target, (newer, older) = tmp_path / "out", (with_half_of_each_log(tmp_path, messy, half) for half in (True, False))
+    maintenance.nightly_refresh(spark, newer, target)
+    first = [rows.toArrow() for rows in read_history(spark, target)]
+    with stopping_at(target / "profile_shortlists", after_publishing=True):
+        maintenance.nightly_refresh(spark, older, target)
+    for rows, before in zip(read_history(spark, target), first):
+        assert_same_rows(rows, before)
+    assert snapshot_table(spark, target).latest() == 1
+
+    expected = run_sql(messy_dir, statement("refreshed_shortlists"))
+    assert_same_rows(maintenance.nightly_refresh(spark, older, target), expected)
+    stored = read_last_refresh(spark, target)
+    assert_same_rows(stored["profile_shortlists"], expected)
+    assert_same_rows(stored["bookings"], run_sql(messy_dir, statement("merged_bookings")))
+    assert_same_rows(stored["stats_snapshot"], run_sql(messy_dir, statement("refreshed_stats")))
+
+
+def test_an_agent_whose_rated_assignment_is_deleted_gets_the_listed_rating_back(spark, tmp_path):
+    def rating_after_refresh() -> float:
+        maintenance.nightly_refresh(spark, data_dir, tmp_path / "out")
+        return read_table(spark, tmp_path / "out", AGENTS).first().rating
+
+    data_dir = write_tables(
+        tmp_path / "in",
+        agents=[dict(agent_id=1, rating=4.5)],
+        assignments=[dict(assignment_id=1, agent_id=1)],
+        service_ratings=[dict(rating_id=1, assignment_id=1, stars=2)],
+    )
+    assert rating_after_refresh() == 2
+    add_file(data_dir, "assignment_changes", [dict(change_id=1, change_type="delete", assignment_id=1)])
+    assert rating_after_refresh() == 4.5
+
+
+def test_requests_are_folded_when_the_snapshot_is(spark, tmp_path, messy_dir):
+    statistics.folded_stats_snapshot(spark, messy_dir, tmp_path)
+    request = Request("Ada", "TEXT", "órganic", "MÁRS", None)
+    ranking = rank_from_snapshot(spark, messy_dir, tmp_path, request)
+    assert ranking.where("destination_score != 30").count()
+    assert_same_rows(ranking, rank_agents(spark, messy_dir, request, ignore_case_and_accents=True))
+    expected = run_sql(messy_dir, statement("best_agent_folded"))
+    answers = streams.stream_best_agents(spark, messy_dir, tmp_path, k=1)
+    assert_same_rows(answers.select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir", "messy_dir"])
+def test_another_session_queries_the_published_catalog(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    stages = statistics.publish_catalog(spark, data_dir, database="agency")
+    assert_same_rows(stages, run_sql(data_dir, statement("catalog_stages")))
+    reader = spark.newSession()
+    assert_same_rows(reader.sql("SELECT * FROM agency.assignments"), run_sql(data_dir, "FROM assignments"))
+    for view, name in [("v_agent_overall_stats", "overall_stats"), ("v_agent_destination_stats", "destination_stats")]:
+        changed = expand("WITH new AS {{merged_bookings}} FROM (WITH bookings AS (FROM new) FROM {{%s}})" % name)
+        assert_same_rows(reader.sql(f"SELECT * FROM agency.{view}"), run_sql(data_dir, changed))

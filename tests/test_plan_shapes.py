@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchdesk import read_history
-from matchdesk.operators import facts, skew, stats
+from matchdesk.operators import defaults, facts, grid, skew, stats
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scorebook import read_book_and_requests
 from matchdesk.operators.scoring import with_variants
 from matchdesk.operators.search import AgentSearch
 from matchdesk.operators.shortlist import agent_search
-from matchdesk.plans import diagnostics, rankings, statistics
+from matchdesk.plans import diagnostics, maintenance, rankings, statistics
 from matchdesk.plans.sql import statement
 from tests.support import assert_same_rows, run_sql
 
@@ -52,6 +52,43 @@ def test_a_single_request_reads_only_its_values_from_a_snapshot(all_plans, sampl
     assert re.search(r"PartitionFilters: \[[^]]*dimension", plans) and "= Mars" in plans
 
 
+def test_ranking_from_a_snapshot_takes_fewer_jobs_than_from_history(spark, sample_dir, tmp_path):
+    def jobs_of(job, *arguments) -> int:
+        scheduler = spark._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        job(spark, sample_dir, *arguments).collect()
+        return scheduler.numTotalJobs() - before
+
+    statistics.stats_snapshot(spark, sample_dir, tmp_path)
+    assert jobs_of(rankings.rank_from_snapshot, tmp_path) < jobs_of(rankings.rank_agents)
+
+
+def test_a_refresh_scans_the_facts_three_times(spark, all_plans, sample_dir, tmp_path):
+    statistics.stats_snapshot(spark, sample_dir, tmp_path)
+    plans = all_plans(lambda *arguments: maintenance.refresh_stats(*arguments, tmp_path), sample_dir)
+    assert len(re.findall(r"FileScan parquet \[(?:assignment|booking)_id", plans)) == 3
+
+
+def test_only_distinct_spellings_are_folded_in_python(all_plans, sample_dir):
+    inputs = re.findall(r"ArrowEvalPython.*\n\W*(\w+)", all_plans(rankings.best_agent_folded, sample_dir))
+    assert inputs == ["HashAggregate"] * 3
+
+
+def test_newcomer_ranks_score_a_part_of_all_pairs_and_sort_few(spark, data_root, monkeypatch):
+    pairs, with_every_agent = [], grid.with_every_agent
+
+    def counted(rows, agents, agent_count, **options):
+        pairs.append(rows.count() * agent_count)
+        return with_every_agent(rows, agents, agent_count, **options)
+
+    for module in (grid, defaults):
+        monkeypatch.setattr(module, "with_every_agent", counted)
+    diagnostics.cold_start_scores(spark, str(data_root / "sf0.1"))
+    book, _ = read_book_and_requests(spark, str(data_root / "sf0.1"))
+    scored, sorted_pairs = (count / (book.size * book.profiles.count()) for count in pairs)
+    assert scored < 0.8 and sorted_pairs < 0.05
+
+
 def test_the_search_scores_a_small_part_of_all_pairs(spark, data_root):
     book, requests = read_book_and_requests(spark, str(data_root / "sf0.1"))
     search, profiles, scored = agent_search(book), distinct_profiles(requests), []

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from matchdesk import StoredTable
 from matchdesk.sources import scratch
-from matchdesk.streaming.keyed_table import KeyedTable
+from matchdesk.sources.store import ConcurrentWrite, publishing_together
+from matchdesk.streaming.keyed_table import KeyedTable, Selection
 
 
 def ids(rows) -> list[int]:
@@ -38,6 +39,34 @@ def test_a_version_is_published_only_once(spark, tmp_path):
         table.append(spark.range(1), number=3)
 
 
+def test_two_handles_never_publish_one_version_twice(spark, tmp_path, monkeypatch):
+    first, second = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
+    first.replace(spark.range(1))
+    second.append(spark.range(1, 2), number=2)
+    first.append(spark.range(1, 2), number=2)
+    # The second handle gets in between the first one's write and its marker.
+    mark = first._mark
+    monkeypatch.setattr(first, "_mark", lambda folder: second.append(spark.range(2, 3)) or mark(folder))
+    with pytest.raises(ConcurrentWrite):
+        first.append(spark.range(9, 10))
+    assert [version.number for version in first.versions()] == [1, 2, 3]
+    assert ids(StoredTable(spark, tmp_path).read()) == [0, 1, 2]
+
+
+def test_tables_published_together_appear_together(spark, tmp_path):
+    def seen() -> list[list[int]]:
+        return [ids(StoredTable(spark, tmp_path / name, spark.range(0).schema).read()) for name in "ab"]
+
+    with pytest.raises(OSError), publishing_together(spark, tmp_path) as token:
+        StoredTable(spark, tmp_path / "a", joint_token=token).replace(spark.range(9))
+        raise OSError("stopped")
+    with publishing_together(spark, tmp_path) as token:
+        for name in "ab":
+            StoredTable(spark, tmp_path / name, joint_token=token).replace(spark.range(1))
+        assert seen() == [[], []]
+    assert seen() == [[0], [0]]
+
+
 def test_an_unwritten_table_is_empty_or_missing(spark, tmp_path):
     assert ids(StoredTable(spark, tmp_path, spark.range(0).schema).read()) == []
     with pytest.raises(FileNotFoundError):
@@ -60,7 +89,7 @@ def test_keyed_updates_survive_compaction(spark, tmp_path, rewrite_share, parts)
     assert ids(table.read(as_of=2)) == [1, 11, 20, 21, 30, 30]
     assert ids(table.read(as_of=3)) == [1, 22, 30, 30]
     assert ids(table.read()) == [1, 12, 22, 30, 30, 40]
-    assert ids(table.read(as_of=3, matching=rows("(0, 11), (0, 20), (0, 22)").select("id"))) == [22]
+    assert ids(table.read(as_of=3, matching=Selection.of(rows("(1, 0), (2, 0), (NULL, 0)"), "key"))) == [1, 22]
 
 
 def test_only_a_lookup_that_measures_small_is_broadcast(spark, monkeypatch, with_settings):

@@ -9,12 +9,15 @@ import pytest
 
 from matchdesk import read_history
 from matchdesk.operators.serving import release_history
-from matchdesk.plans import streams
+from matchdesk.plans import loading, streams
 from matchdesk.plans.sql import statement
-from matchdesk.schemas import BASE_TABLES, REQUESTS
+from matchdesk.schemas import BASE_TABLES, BOOKINGS, REQUESTS
+from matchdesk.sources.tables import read_table
 from matchdesk.streaming.answers import answer_requests
+from matchdesk.streaming.keyed_table import KeyedTable, Selection
 from matchdesk.streaming.live import LiveHistory
 from matchdesk.streaming.runner import Pace, read_stream
+from matchdesk.streaming.switch import answer_across_switch
 from tests.support import add_file, assert_same_rows, records, run_sql, stopping_at, write_tables
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -143,3 +146,47 @@ def test_live_answers_follow_the_changes_that_came_before_them(spark, tmp_path,
     assert_same_rows(live.snapshot(), run_sql(changed_dir, statement("stats_snapshot")))
     for table in BASE_TABLES:
         assert_same_rows(live.rows(table), run_sql(changed_dir, f"FROM {table.name}"))
+
+
+def test_the_switch_resumes_after_a_stop_between_its_runs(spark, tmp_path, messy, messy_dir):
+    early, target = messy["requests"][:100], tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", **{**messy, "requests": early})
+    with stopping_at(target / "switch/answers", after_publishing=True):
+        streams.stream_snapshot_switch(spark, data_dir, target, datetime.max)
+    history, changes = read_history(spark, data_dir), read_table(spark, data_dir, BOOKINGS.change_log)
+    with pytest.raises(ZeroDivisionError):
+        requests = read_stream(spark, data_dir, REQUESTS)
+        answer_across_switch(history, changes, requests, target / "switch", datetime.max, while_stopped=lambda: 1 / 0)
+    add_file(data_dir, "requests", messy["requests"])
+    answers = streams.stream_snapshot_switch(spark, data_dir, target, datetime.max)
+
+    fresher = {**messy, "bookings": records(run_sql(messy_dir, statement("merged_bookings")))}
+    early_ids = {row["request_id"] for row in early}
+    expected = [
+        {**row, "snapshot_version": 1 if row["request_id"] in early_ids else 2}
+        for row in answers_before_and_after(early, messy_dir, write_tables(tmp_path / "fresher", **fresher))
+        if row["agent_rank"] == 1
+    ]
+    assert_same_rows(answers, [{column: row[column] for column in answers.columns} for row in expected])
+
+
+def test_a_missing_source_and_a_stored_table_are_refused(spark, tmp_path, messy_dir):
+    with pytest.raises(FileNotFoundError):
+        read_stream(spark, tmp_path, BOOKINGS)
+    loading.replace_base_tables(spark, messy_dir, tmp_path)
+    with pytest.raises(ValueError, match="stored table"):
+        read_stream(spark, tmp_path, BOOKINGS)
+
+
+def test_a_small_batch_reads_as_few_rows_from_ten_times_the_history(spark, tmp_path):
+    def rows_scanned(size: int) -> int:
+        history = spark.range(size).selectExpr("xxhash64(id) AS key", "id")
+        table = KeyedTable(spark, tmp_path / str(size), history.schema, ["key"])
+        table.start_with(history)
+        batch = Selection.of(history.where("id < 10"), "key")
+        assert sorted(row.id for row in table.read(matching=batch).collect()) == list(range(10))
+        scan = table.store.read().where(batch.ranges)
+        scan.collect()
+        return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert rows_scanned(500_000) <= 1.5 * rows_scanned(50_000) < 20_000
