@@ -11,7 +11,7 @@ Parts of words let the model recognise inflections that it has not seen.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,13 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchdesk.llm.arrays import as_lists, bounds_of, bytes_of, owners_of, ranges, run_bounds
+from matchdesk.llm.arrays import as_lists, bounds_of, bytes_of, owners_of, ranges, run_bounds, sorted_distinct
+from matchdesk.llm.shingles import shingle_sets
 from matchdesk.llm.texts import Batches, Columns, Words, annotate, hash_strings, map_batches, slices, split_words
 from matchdesk.sources.scratch import materialize, materialize_measured
 
 _GRAM_BYTES = 5
+_COPY_SHINGLE_WORDS = 5
 
-# A cue's value is the root of its rate per this many words; shorter texts count as this long.
+# A cue's value is the root of its rate per this many words. Every text counts as that much longer, so
+# that one stray cue in a short text weighs little.
 _RATE_WORDS = 100
 
 
@@ -41,7 +44,7 @@ class Training:
 
     max_examples: int = 20_000
     max_cues: int = 512
-    min_evidence: float = 15.0
+    min_evidence: float = 20.0
     min_lift: float = 8.0
     penalty: float = 0.02
     folds: int = 4
@@ -95,12 +98,12 @@ def train_chain(
         .limit(training.max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples, sizes = materialize_measured(
-        texts.groupBy("doc_id", *names).agg(F.max("text").alias("text")),
-        **{name: f"array(count_if({name}), count_if(NOT {name}))" for name in names},
+    examples = materialize(_without_copies(texts.groupBy("doc_id", *names).agg(F.max("text").alias("text")), names))
+    sides = {f"{side}_{name}": (name, side == "with") for name in names for side in ("with", "without")}
+    frequencies, totals = materialize_measured(
+        _feature_counts(examples, sides), **{side: f"coalesce(sum({side}), 0)" for side in sides}
     )
-    frequencies = materialize(_document_frequencies(examples, names))
-    chosen = [_choose_cues(frequencies, name, *sizes[name], training) for name in names]
+    chosen = [_choose_cues(frequencies, totals, name, training) for name in names]
     cues = pa.array(sorted(set().union(*chosen)), pa.int64())
     table, rates = _collect_rates(examples, cues, names)
 
@@ -165,37 +168,49 @@ def _cue_rates(texts: pa.Array, cues: pa.Array) -> CueRates:
     cue_counts = np.bincount(owners_of(counts)[numbers >= 0], minlength=len(counts))
     has_cue = (cue_counts > 0)[words.codes]
     found = _text_features(words.owners[has_cue], words.codes[has_cue], numbers[numbers >= 0], cue_counts)
-    lengths = np.maximum(words.counts / _RATE_WORDS, 1)
+    lengths = words.counts / _RATE_WORDS + 1
     return found._replace(values=np.sqrt(found.values / lengths[found.texts]))
 
 
-def _document_frequencies(examples: DataFrame, names: Sequence[str]) -> DataFrame:
-    """For each feature, the number of documents ``with_<name>`` and ``without_<name>`` that have it."""
-    sides = {f"{side}_{name}": (name, side == "with") for name in names for side in ("with", "without")}
+def _without_copies(examples: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One example per set of labels and lowest shingle hash. Else every word of a much copied text would be a cue."""
+
+    def min_hash(batch: pa.RecordBatch) -> Columns:
+        hashes, sizes = shingle_sets(batch["text"], _COPY_SHINGLE_WORDS)
+        return {"min_hash": pa.array(np.append(hashes.view(np.int64), 0)[bounds_of(sizes)[:-1]], mask=sizes == 0)}
+
+    families = annotate(examples, min_hash, "min_hash long", examples.columns).groupBy("min_hash", *names)
+    return families.agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
+
+
+def _feature_counts(examples: DataFrame, sides: Mapping[str, tuple[str, bool]]) -> DataFrame:
+    """How many words have each feature, on each side of each label. A word counts once per document."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches):
             words = split_words(pc.utf8_lower(batch["text"]))
             features, counts = _word_features(words)
             distinct, numbers = np.unique(features, return_inverse=True)
-            found = _text_features(words.owners, words.codes, numbers, counts)
+            used = sorted_distinct(words.owners << 32 | words.codes)
+            found = _text_features(used >> 32, used & 0xFFFFFFFF, numbers, counts)
             columns = {"feature": distinct}
             for column, (name, label) in sides.items():
                 on_side = pc.equal(batch[name], label).fill_null(False).to_numpy(zero_copy_only=False)
-                columns[column] = np.bincount(found.cues[on_side[found.texts]], minlength=len(distinct))
+                columns[column] = np.bincount(found.cues, found.values * on_side[found.texts], len(distinct))
             yield columns
 
-    counted = map_batches(examples, count, ", ".join(f"{column} long" for column in ("feature", *sides)))
+    counted = map_batches(examples, count, ", ".join(["feature long", *(f"{side} double" for side in sides)]))
     return counted.groupBy("feature").agg(*(F.sum(column).alias(column) for column in sides))
 
 
-def _choose_cues(frequencies: DataFrame, name: str, positives: int, negatives: int, training: Training) -> list[int]:
+def _choose_cues(frequencies: DataFrame, totals: Mapping[str, float], name: str, training: Training) -> list[int]:
     """The features with the strongest evidence for the category, by the G-test of independence."""
 
     def log_likelihood(*counts: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / sum(counts))).otherwise(0) for count in counts)
 
     hits, false_hits = F.col(f"with_{name}"), F.col(f"without_{name}")
+    positives, negatives = totals[f"with_{name}"], totals[f"without_{name}"]
     apart = log_likelihood(hits, false_hits) + log_likelihood(positives - hits, negatives - false_hits)
     evidence = 2 * (apart - log_likelihood(F.lit(positives), F.lit(negatives)))
     lifted = frequencies.where(hits * negatives >= training.min_lift * false_hits * positives)

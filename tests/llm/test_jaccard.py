@@ -32,7 +32,7 @@ def assert_equals_brute_force(found: dict, texts: dict, width: int, percent: int
 def edited(generator: random.Random, text: str, edits: int, choices: int) -> str:
     words = text.split()
     for _ in range(edits):
-        at = generator.randrange(len(words))
+        at = generator.randrange(len(words) or 1)
         words[at : at + generator.randrange(2)] = [f"edit{generator.randrange(choices)}"] * generator.randrange(2)
     return " ".join(words)
 

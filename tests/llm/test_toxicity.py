@@ -47,6 +47,17 @@ def test_a_later_category_is_learned_from_out_of_fold_probabilities(spark, monke
         assert unseen.sum() == 75 and (fed_to_second[unseen] == link.probabilities(rates, earlier)[unseen]).all()
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_real_cues(spark):
+    texts, labels = made_up_corpus(200)
+    harmless = " ".join(random.Random(number).randbytes(4).hex() for number in range(300))
+    texts += [f"{harmless} zarthul copy{number}" for number in range(400)]
+    labels += [(key, 0, 1, 0) for key in range(200, 600)]
+    training = Training(max_cues=20)
+    chain = train_chain(documents(spark, texts), spark.createDataFrame(labels, LABELS), ["threat"], training)
+    found = by_id(classify(documents(spark, texts[:200]), chain))
+    assert [found[key]["threat"] for key in range(200)] == [threat for _, _, threat, _ in labels[:200]]
+
+
 def test_odd_documents_and_labels(spark):
     texts, labels = made_up_corpus(120)
     odd_labels = [*labels, *labels[:5], (120, None, 0, None), (121, None, None, None), (999, 1, 1, 1), (None, 1, 1, 1)]
