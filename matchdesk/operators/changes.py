@@ -90,12 +90,9 @@ def refresh_snapshot_rows(
     touched = materialize_lookup(ids.dropna().distinct())
     scans = (rows.join(touched, "assignment_id", "left_semi") for rows in _scored_columns(history))
     facts = in_parallel(stored.sparkSession, *(partial(materialize, scan) for scan in scans))
+    both = materialize(_tallies_before_and_after(facts, changes[1:]))
 
-    def tallies(assignments: DataFrame, bookings: DataFrame) -> DataFrame:
-        joined = profile_tallies(assignments, bookings, keep_unbooked=True, combine_first=True)
-        return joined.select("assignment_id", "agent_id", *PROFILE, "is_booked", *MEASURES)
-
-    before, after = tallies(*facts), tallies(*map(merge, facts, changes[1:]))
+    before, after = (both.where(side).drop("is_after") for side in ("NOT is_after", "is_after"))
     if pending is not None:
         before = before.join(pending, "assignment_id", "left_anti").unionByName(pending.where("attempts IS NOT NULL"))
     difference = by_dimension(after.unionByName(negated(before)))
@@ -103,5 +100,16 @@ def refresh_snapshot_rows(
     return refreshed, union_all([after, touched])
 
 
+def _tallies_before_and_after(facts: Sequence[DataFrame], changes: Sequence[Changes]) -> DataFrame:
+    """Tally assignments and bookings in both states with one join, by making ``is_after`` part of its key."""
+
+    def keyed(rows: DataFrame, is_after: bool) -> DataFrame:
+        return rows.withColumn("assignment_id", F.struct("assignment_id", F.lit(is_after).alias("is_after")))
+
+    states = (keyed(rows, False).unionByName(keyed(merge(rows, log), True)) for rows, log in zip(facts, changes))
+    joined = profile_tallies(*states, keep_unbooked=True, combine_first=True)
+    return joined.select("assignment_id.*", "agent_id", *PROFILE, "is_booked", *MEASURES)
+
+
 def _scored_columns(history: History) -> tuple[DataFrame, DataFrame]:
     return history.assignments.drop("customer_name", "assigned_at"), history.bookings.drop("package_name", "booked_at")

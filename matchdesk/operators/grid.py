@@ -41,7 +41,7 @@ def with_every_agent(rows: DataFrame, agents: DataFrame, agent_count: int, tile_
     left = rows.selectExpr("*", f"explode(sequence({page} * {blocks}, ({page} + 1) * {blocks} - 1)) AS tile")
     right = agents.selectExpr("*", f"explode(sequence({block}, {last_tile}, {blocks})) AS tile")
     left, right = (side.repartitionById(last_tile + 1, "tile") for side in (left, right))
-    return left.hint("shuffle_hash").join(right, "tile").drop("tile")
+    return left.join(right.hint("merge"), "tile").drop("tile")
 
 
 def rank_all(
@@ -49,8 +49,8 @@ def rank_all(
 ) -> DataFrame:
     """The ``columns``, of which ``agent_rank`` can be one, for every agent and each row of ``profiles``.
 
-    The roster streams past a tile's few profiles, and is ranked where it was scored, by a sort that
-    can spill. So the product is never shuffled, and each profile's rows come out together, best first.
+    A tile holds few profiles and the whole roster, and is ranked where it was scored, by a sort that can
+    spill. So the product is never shuffled, and each profile's rows come out together, best first.
     """
     size = max(1, book.size)
     scored = book.score(with_every_agent(profiles, book.cards, size, tile_agents=size), weights)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchdesk.functions.text import exceeds_limits
 from matchdesk.schemas import BASE_TABLES, Table
-from matchdesk.sources.scratch import in_parallel, materialize
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup
 from matchdesk.sources.scripts import parse_field, split_tuples
 from matchdesk.sources.store import StoredTable
 
@@ -50,8 +50,9 @@ def screen(lines: DataFrame, table: Table) -> Screened:
     if table.has_primary_key:
         # Joining back on the line, not the key, keeps a much-repeated key from landing in one task.
         first_lines = accepted.groupBy(table.id_column).agg(F.min("line_id").alias("line_id")).select("line_id")
-        repeats = accepted.join(first_lines, "line_id", "left_anti").withColumn("reason", F.lit("duplicate_key"))
-        accepted, rejected = accepted.join(first_lines, "line_id", "left_semi"), rejected.unionByName(repeats)
+        repeated_lines = materialize_lookup(accepted.select("line_id").join(first_lines, "line_id", "left_anti"))
+        repeats = accepted.join(repeated_lines, "line_id", "left_semi").withColumn("reason", F.lit("duplicate_key"))
+        accepted, rejected = accepted.join(repeated_lines, "line_id", "left_anti"), rejected.unionByName(repeats)
     return Screened(accepted.select("line_id", *table.columns), rejected.select(*REJECT_COLUMNS))
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchdesk.config import DIMENSIONS, OVERALL, PROFILE, STANDARD_WEIGHTS, Dimension, Weights
+from matchdesk.config import DESTINATION, DIMENSIONS, OVERALL, PROFILE, STANDARD_WEIGHTS, Dimension, Weights
 from matchdesk.functions.text import agent_name
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scoring import (
@@ -35,7 +35,8 @@ class Scorebook:
     ``scores`` has one row per dimension, value and agent id with history; every other combination
     takes the default. ``cards`` has one row per agent: name, tie-breakers, baseline and, for each
     dimension, the agent's own scores by value hash as ``<component>_scores``, and their low, mean and
-    high as ``<component>_spread``. A card grows with what its agent has tried, not with all values.
+    high as ``<component>_spread``. Its ``listings`` name the agent's destinations. A card grows with
+    what its agent has tried, not with all values.
 
     A book that was built for given ``profiles`` covers only their values. Its cards are smaller and
     its spreads narrower, so a search prunes more.
@@ -71,17 +72,15 @@ class Scorebook:
             "agent_id", agent_name().alias("agent_name"), "rating", "years_of_service", "baseline_quality_score"
         )
         scores = value_scores(stats, maxima)
-        summaries = [*map(_spread, DIMENSIONS), *map(_score_map, DIMENSIONS)]
+        listings = f"collect_list(struct(dimension_value, score)) FILTER (WHERE dimension = '{DESTINATION.name}')"
+        summaries = [*map(_spread, DIMENSIONS), *map(_score_map, DIMENSIONS), F.expr(f"{listings} AS listings")]
         earned = scores.where("score IS NOT NULL").groupBy("agent_id").agg(*summaries)
         cards, size = materialize_counted(roster.join(earned, "agent_id", "left"))
         return Scorebook(cards, scores, size, profiles)
 
-    def cards_by_value(self, dimension: Dimension) -> DataFrame:
-        """Each card once for every value of ``dimension`` on which the agent earned a score, with that score."""
-        earned = self.scores.where(f"dimension = '{dimension.name}' AND score IS NOT NULL").selectExpr(
-            "agent_id", f"dimension_value AS {dimension.name}", f"score AS {dimension.score_column}"
-        )
-        return self.cards.join(earned, "agent_id")
+    def cards_by_destination(self) -> DataFrame:
+        """Each card once for every destination on which the agent earned a score, with that score."""
+        return self.cards.selectExpr("*", "inline(listings) AS (destination, destination_score)")
 
     def with_known_values(self, profiles: DataFrame) -> DataFrame:
         """Add ``known`` to distinct profiles: the profile with nulls for values that nobody has a score on.
@@ -97,7 +96,7 @@ class Scorebook:
         """Add the four earned dimension scores, or nulls, to rows that hold a profile and a card."""
         earned = (f"{d.component}_scores[xxhash64({d.name})] AS {d.score_column}" for d in DIMENSIONS)
         used = (f"{d.component}_{suffix}" for d in DIMENSIONS for suffix in ("scores", "spread"))
-        return pairs.selectExpr("*", *earned).drop(*used)
+        return pairs.selectExpr("*", *earned).drop(*used, "listings")
 
     def score(self, pairs: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
         """Add all unrounded sub-scores and the rounded ``final_score`` to rows that hold a profile and a card."""

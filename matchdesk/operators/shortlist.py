@@ -33,7 +33,7 @@ def agent_search(book: Scorebook, weightings: Sequence[Weights] = (STANDARD_WEIG
     typical = {name: f"coalesce({name}_spread.mean, default_score)" for name in _OTHER_COMPONENTS}
     utmost = {name: _most_helpful_score(name) for name in _OTHER_COMPONENTS}
     known = "coalesce(destination_score, default_score)"
-    listings = union_all([book.cards_by_value(DESTINATION), book.cards]).withColumnRenamed("destination", "list_name")
+    listings = union_all([book.cards_by_destination(), book.cards]).withColumnRenamed("destination", "list_name")
     entries = with_weights(with_variants(listings, len(weightings)), *weightings).select(
         "variant",
         "list_name",

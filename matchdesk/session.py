@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A top-k window is cut short before its shuffle for every k, not only up to 1,000.
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
+    # A merge join lets the rows of a large key spill to disk, which by default it never does.
+    "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "100000",
     # Spark removes a checkpoint once nothing refers to it, so long-running streams do not pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches repeat the same plans; the default cache is too small to keep their compiled code.

@@ -54,9 +54,11 @@ def read_checked(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
             for column in declared:
                 if column.name not in found:
                     yield pa.record_batch({"fault": [f" has no column {column.name} in {uri}"]})
-                elif (actual := from_arrow_type(found[column.name], prefer_timestamp_ntz=True)) != column.dataType:
+                    break
+                if (actual := from_arrow_type(found[column.name], prefer_timestamp_ntz=True)) != column.dataType:
                     types = f"{actual.simpleString()}, not {column.dataType.simpleString()}"
                     yield pa.record_batch({"fault": [f".{column.name} is {types}, in {uri}"]})
+                    break
 
     files = spark.createDataFrame(pa.table({"uri": pa.array(rows.inputFiles(), pa.string())}))
     fault = files.mapInArrow(find_faults, "fault string").selectExpr("min(fault)").first()[0]
