@@ -3,7 +3,7 @@
 A hash's high half picks a bucket and its low half is the fingerprint. Each shard is one file in the
 shared folder with the fingerprints in sorted order, where each bucket starts, and for each entry a
 code into the shard's few distinct rows of counts. That takes about six bytes an entry, and a
-missing hash is mistaken for a present one less than once in a hundred million lookups.
+missing hash is mistaken for a present one about once in a hundred million lookups.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class HashArrays:
 
     @property
     def _buckets_per_shard(self) -> int:
-        return min(1 << 17, (1 << 32) // self.shards)
+        return min(1 << 15, (1 << 32) // self.shards)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """What the map keeps of each hash. Keys sort by shard, then bucket, then fingerprint."""

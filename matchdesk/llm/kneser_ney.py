@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.llm.arrays import hash_rows, run_bounds
-from matchdesk.llm.blocks import BLOCK_SCHEMA, exchange, gather, scatter, shard_count
+from matchdesk.llm.blocks import BLOCK_SCHEMA, dropping_shuffle_files, exchange, gather, scatter, shard_count
 from matchdesk.llm.hash_arrays import HashArrays
 from matchdesk.llm.texts import Batches, Columns, Words, annotate, hash_strings, map_batches, slices, split_words
-from matchdesk.sources.scratch import materialize_measured, output_dir
+from matchdesk.sources.scratch import materialize_measured, output_dir, qualified
 
 # Word ids: 0 is any unknown word, 1 pads the start of a text, and the vocabulary follows.
 _START, _FIRST_WORD = 1, 2
@@ -58,7 +58,7 @@ def train_ngram_model(docs: DataFrame, order: int = 3, folder: str | None = None
     token is unknown and has probability 1.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    folder = output_dir(spark, folder)
+    folder = qualified(spark, output_dir(spark, folder)).toUri().toASCIIString()
     vocabulary, distinct_tokens, train_tokens = _store_vocabulary(texts, f"{folder}/vocabulary")
     shards = shard_count(spark, train_tokens)
     tables = [HashArrays(f"{folder}/order-{n}", shards, _TALLIES if n < order else 1) for n in range(1, order + 1)]
@@ -143,10 +143,11 @@ def _store_vocabulary(texts: DataFrame, folder: str) -> tuple[HashArrays, int, i
             tokens = _tokens(batch["text"])
             yield {"word": hash_strings(tokens.vocabulary).view(np.int64), "n": np.bincount(tokens.codes)}
 
-    counted = map_batches(texts, count_words, "word long, n long").where("n > 0")
-    words, sizes = materialize_measured(
-        counted.groupBy("word").agg(F.sum("n").alias("n")), words="count(*)", tokens="coalesce(sum(n), 0)"
-    )
+    with dropping_shuffle_files(texts.sparkSession):
+        counted = map_batches(texts, count_words, "word long, n long").where("n > 0")
+        words, sizes = materialize_measured(
+            counted.groupBy("word").agg(F.sum("n").alias("n")), words="count(*)", tokens="coalesce(sum(n), 0)"
+        )
     if sizes["words"] > 4_000_000_000:
         raise ValueError("Word ids have 32 bits, which is too few for this vocabulary.")
     table = HashArrays(folder, shard_count(texts.sparkSession, sizes["words"]), 2)
