@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchdesk.llm.arrays import run_bounds
 from matchdesk.llm.texts import Batches, Columns
+from matchdesk.sources.scratch import materialize_measured
 
 BLOCK_SCHEMA = "shard int, payload binary"
 
@@ -28,6 +29,12 @@ def shard_count(spark: SparkSession, records: int) -> int:
     return max(-(-records // RECORDS_PER_SHARD), spark.sparkContext.defaultParallelism)
 
 
+def materialize_compact(rows: DataFrame, records: str = "1") -> DataFrame:
+    """Materialise ``rows``, to be read by only as many tasks as they need. ``records`` is SQL for a row's weight."""
+    stored, measured = materialize_measured(rows, records=f"coalesce(sum({records}), 0)")
+    return stored.coalesce(shard_count(rows.sparkSession, measured["records"]))
+
+
 def scatter(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
     """Turn records into one block per shard, keeping their order within it."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchdesk.llm.blocks import materialize_compact
 from matchdesk.llm.joins import salted_join
-from matchdesk.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step points nodes at a smaller neighbour, and never adds links, until every component is
     a star. The steps needed grow with the logarithm of a component's size, and hubs are salted.
     """
-    edges = materialize(_downward(links))
+    edges = materialize_compact(_downward(links))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize_compact(_small_star(materialize_compact(_large_star(edges))))
     return edges.toDF("node", "component")
 
 

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.llm.arrays import owners_of, ranges, sorted_distinct
+from matchdesk.llm.blocks import materialize_compact
 from matchdesk.llm.components import connected_components, spanning_roots
 from matchdesk.llm.joins import salted_join
 from matchdesk.llm.shingles import ordered_sets
 from matchdesk.llm.texts import Batches, Columns, map_batches
-from matchdesk.sources.scratch import materialize
 
 # In a block's budget of tokens, a set weighs this much more than it holds, which bounds the sets in a block.
 _SET_WEIGHT = 256
@@ -46,7 +46,8 @@ def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, blo
     """
     sizes, all_sets = ordered_sets(docs, width, percent)
     columns = (F.first(name).alias(name) for name in ("size", "prefix", "group", "tokens"))
-    sets = materialize(all_sets.groupBy("identity").agg(F.min("doc_id").alias("id"), *columns))
+    distinct = all_sets.groupBy("identity").agg(F.min("doc_id").alias("id"), *columns)
+    sets = materialize_compact(distinct, "size(tokens)")
 
     components = connected_components(_spanning_links(sets, percent, block_tokens)).toDF("id", "component")
     labelled = sets.select("identity", "id").join(components, "id", "left")
@@ -58,11 +59,11 @@ def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, blo
 
 def _spanning_links(sets: DataFrame, percent: int, block_tokens: int) -> DataFrame:
     """Verified links ``(a, b)`` between distinct sets that connect all that any links would."""
-    postings = materialize(_group_postings(sets, percent))
-    members = materialize(_verified(_with_leaders(sets, postings), sets, percent))
+    postings = materialize_compact(_group_postings(sets, percent))
+    members = materialize_compact(_verified(_with_leaders(sets, postings), sets, percent))
     cells = members.selectExpr("a AS id", "group", "weight", "struct(b AS leader, linked AS settled) AS cell")
     candidates = _cell_pairs(cells, postings).selectExpr("*", "left.leader AS a", "right.leader AS b")
-    pairs = materialize(_verified(materialize(candidates), sets, percent))
+    pairs = materialize_compact(_verified(materialize_compact(candidates), sets, percent))
     open_pairs = pairs.where("NOT (linked AND left.settled AND right.settled)").select("left", "right")
     tiles = _tiles(open_pairs, cells, sets, block_tokens)
     found = map_batches(tiles, partial(_check_tiles, percent), "a long, b long")
@@ -95,7 +96,7 @@ def _with_leaders(sets: DataFrame, postings: DataFrame) -> DataFrame:
         f"size(tokens) + {_SET_WEIGHT} AS weight",
         "struct(size - size(tokens) AS own, -tokens[0] AS rarity, id) AS oddness",
     )
-    anchored = materialize(salted_join(narrow, anchors, ["group"], "a"))
+    anchored = materialize_compact(salted_join(narrow, anchors, ["group"], "a"))
     leaders = anchored.groupBy("anchor").agg(F.expr("min(oddness).id AS b"))
     return salted_join(anchored.drop("oddness"), leaders, ["anchor"], "a").drop("anchor")
 
@@ -126,17 +127,19 @@ def _tiles(pairs: DataFrame, cells: DataFrame, sets: DataFrame, block_tokens: in
     """Cut the paired cells into blocks of bounded size, and give a row with the sets of each two blocks."""
     paired = pairs.selectExpr("explode(array(left, right)) AS cell").distinct()
     splits = cells.groupBy("cell").agg(F.ceil(F.sum("weight") / block_tokens).alias("parts")).join(paired, "cell")
-    splits = materialize(splits)
-    blocks = materialize(
+    splits = materialize_compact(splits)
+    blocks = materialize_compact(
         salted_join(cells.select("id", "cell"), splits, ["cell"], "id")
         .join(sets, "id")
         .groupBy("cell", F.expr("pmod(xxhash64(id), parts) AS part"))
-        .agg(F.collect_list(F.struct("id", "size", "prefix", "group", "tokens")))
+        .agg(F.collect_list(F.struct("id", "size", "prefix", "group", "tokens")).alias("sets")),
+        "size(flatten(sets.tokens))",
     )
     for side in ("left", "right"):
         pairs = pairs.join(splits.toDF(side, "parts"), side)
         pairs = pairs.withColumn(f"{side}_part", F.expr("explode(sequence(0, parts - 1))")).drop("parts")
-    tiles = materialize(pairs.where("left < right OR left_part <= right_part").selectExpr("*", "xxhash64(*) AS tile"))
+    once = pairs.where("left < right OR left_part <= right_part")
+    tiles = materialize_compact(once.selectExpr("*", "xxhash64(*) AS tile"))
     for side in ("left", "right"):
         tiles = salted_join(tiles, blocks.toDF(side, f"{side}_part", f"{side}_sets"), [side, f"{side}_part"], "tile")
     return tiles.select("left_sets", "right_sets")

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchdesk.llm.arrays import cross_counts, row_codes, sorted_distinct
+from matchdesk.llm.blocks import materialize_compact
 from matchdesk.llm.texts import Batches, Columns, Words, annotate, map_batches, slices, split_words
 from matchdesk.operators.relational import join_null_safe
-from matchdesk.sources.scratch import materialize
 
 CLASSES = ("space", "markup", "lower", "upper", "caseless", "digit", "punctuation", "other")
 
@@ -81,7 +81,7 @@ def learn_references(
     schema = "lang string, word string, class_share int, n long, documents long"
     tallies = map_batches(docs.select("lang", "text"), tally, schema)
     summed = tallies.groupBy("lang", "word", "class_share").agg(*(F.sum(c).alias(c) for c in ("n", "documents")))
-    return _references(materialize(summed), rules.common_words, max_languages)
+    return _references(materialize_compact(summed), rules.common_words, max_languages)
 
 
 def _tallies(texts: pa.Array, classes: np.ndarray, min_words: int) -> Iterator[Columns]:

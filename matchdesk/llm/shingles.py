@@ -18,9 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.llm.arrays import as_lists, bounds_of, hash_rows, ranges, run_bounds, sorted_distinct
-from matchdesk.llm.blocks import BLOCK_SCHEMA, dropping_shuffle_files, exchange, gather, scatter, shard_count
+from matchdesk.llm.blocks import (
+    BLOCK_SCHEMA,
+    dropping_shuffle_files,
+    exchange,
+    gather,
+    materialize_compact,
+    scatter,
+    shard_count,
+)
 from matchdesk.llm.texts import Batches, Columns, hash_strings, map_batches, slices, split_words
-from matchdesk.sources.scratch import materialize, materialize_measured
+from matchdesk.sources.scratch import materialize_measured
 
 # A shingle is hot if this many documents of one slice have it. Hot shingles are dealt by document, so
 # that they fill no shard, and sort last. The list is bounded; shingles beyond it take the usual way.
@@ -69,7 +77,7 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
         blocks = map_batches(exchange(blocks, shards), partial(_rename_shared, hot, shards), BLOCK_SCHEMA)
         schema = "doc_id long, tag long, size long, prefix int, identity binary, group binary, tokens array<long>"
         sets = map_batches(exchange(blocks, shards), partial(_assemble_sets, percent), schema)
-        sets = materialize(sets.join(tags, ["doc_id", "tag"], "left_semi").drop("tag"))
+        sets = materialize_compact(sets.join(tags, ["doc_id", "tag"], "left_semi").drop("tag"), "size(tokens)")
     return tags.select("doc_id", F.shiftright("tag", _VARIANT_BITS).alias("n_shingles")), sets
 
 

@@ -28,6 +28,7 @@ from matchdesk.sources.scratch import materialize, materialize_measured
 
 _GRAM_BYTES = 5
 _COPY_SHINGLE_WORDS = 5
+_EXAMPLES_PER_TASK = 1200
 
 # A cue's value is the root of its rate per this many words. Every text counts as that much longer, so
 # that one stray cue in a short text weighs little.
@@ -98,10 +99,13 @@ def train_chain(
         .limit(training.max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = materialize(_without_copies(texts.groupBy("doc_id", *names).agg(F.max("text").alias("text")), names))
+    # The sample is bounded, so its tasks are sized by that bound and not by the corpus.
+    tasks = -(-training.max_examples // _EXAMPLES_PER_TASK)
+    one_per_id = texts.groupBy("doc_id", *names).agg(F.max("text").alias("text")).coalesce(tasks)
+    examples = materialize(_without_copies(one_per_id, names).coalesce(tasks))
     sides = {f"{side}_{name}": (name, side == "with") for name in names for side in ("with", "without")}
     frequencies, totals = materialize_measured(
-        _feature_counts(examples, sides), **{side: f"coalesce(sum({side}), 0)" for side in sides}
+        _feature_counts(examples, sides).coalesce(tasks), **{side: f"coalesce(sum({side}), 0)" for side in sides}
     )
     chosen = [_choose_cues(frequencies, totals, name, training) for name in names]
     cues = pa.array(sorted(set().union(*chosen)), pa.int64())
