@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.llm.blocks import materialize_compact
-from matchdesk.llm.joins import salted_join
+from matchdesk.llm.joins import salted_join, with_key_aggregate
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,19 +26,16 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its lowest one."""
-    moved = salted_join(edges, _lowest_neighbours(edges, "low"), ["low"], "high", "left")
+    lowest_neighbours = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    moved = salted_join(edges, lowest_neighbours, ["low"], "high", "left")
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node, with its smaller neighbours, to the lowest of them."""
-    moved = salted_join(edges, _lowest_neighbours(edges, "high"), ["high"], "low")
+    moved = with_key_aggregate(edges, ["high"], "low", "min(low) AS lowest")
     return _downward(moved.selectExpr("if(low = lowest, high, low) AS a", "lowest AS b"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matchdesk.llm.arrays import hash_rows
 from matchdesk.llm.components import connected_components, spanning_roots
-from matchdesk.llm.joins import salted_join
+from matchdesk.llm.joins import salted_join, with_key_aggregate
 from matchdesk.llm.texts import Batches, Columns, map_batches
 from matchdesk.sources.scratch import materialize, materialize_counted
 
@@ -130,10 +130,9 @@ def _tiles(vectors: DataFrame, hashing: StableHashing, block_vectors: int) -> Da
 
     key = ["table", "size", "bucket"]
     hashed = map_batches(vectors.select("id", "embedding"), hash_vectors, "id long, table int, size int, bucket long")
-    entries = materialize(hashed)
-    crowded = entries.groupBy(*key).count().where("count > 1")
-    shared = crowded.selectExpr(*key, f"ceil(count / {block_vectors}) AS blocks")
-    places = salted_join(entries, shared, key, "id").selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
+    shared = with_key_aggregate(materialize(hashed), key, "id", "count(*) AS crowd", having="crowd > 1")
+    blocks = f"ceil(crowd / {block_vectors}) AS blocks"
+    places = shared.selectExpr(*key, "id", blocks, "pmod(xxhash64(id), blocks) AS block")
     members = places.join(vectors, "id").selectExpr(
         *key,
         "explode(sequence(0, blocks - 1)) AS other",

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from matchdesk.llm.arrays import owners_of, ranges, sorted_distinct
 from matchdesk.llm.blocks import materialize_compact
 from matchdesk.llm.components import connected_components, spanning_roots
-from matchdesk.llm.joins import salted_join
+from matchdesk.llm.joins import salted_join, with_key_aggregate
 from matchdesk.llm.shingles import ordered_sets
 from matchdesk.llm.texts import Batches, Columns, map_batches
 
@@ -83,8 +83,7 @@ def _group_postings(sets: DataFrame, percent: int) -> DataFrame:
         .selectExpr("group", "size", "shared", "count", "posexplode(head) AS (place, token)")
         .selectExpr("token", "group", "size", "count", reach)
     )
-    lists = postings.groupBy("token").agg(F.sum("count").alias("listed")).where("listed > 1")
-    return salted_join(postings.drop("count"), lists, ["token"], "group")
+    return with_key_aggregate(postings, ["token"], "group", "sum(count) AS listed", having="listed > 1").drop("count")
 
 
 def _with_leaders(sets: DataFrame, postings: DataFrame) -> DataFrame:
@@ -97,8 +96,8 @@ def _with_leaders(sets: DataFrame, postings: DataFrame) -> DataFrame:
         "struct(size - size(tokens) AS own, -tokens[0] AS rarity, id) AS oddness",
     )
     anchored = materialize_compact(salted_join(narrow, anchors, ["group"], "a"))
-    leaders = anchored.groupBy("anchor").agg(F.expr("min(oddness).id AS b"))
-    return salted_join(anchored.drop("oddness"), leaders, ["anchor"], "a").drop("anchor")
+    led = with_key_aggregate(anchored, ["anchor"], "a", "min(oddness).id AS b")
+    return materialize_compact(led.drop("anchor", "oddness"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -1,20 +1,47 @@
-"""A many-to-one join in which any share of the rows may have the same key."""
+"""Many-to-one joins in which any share of the rows may have the same key.
+
+A key's rows are dealt over all shuffle partitions by a salt. What they are joined with is copied only
+to the salts that occur, so rare keys are not multiplied. A key's set of salts is no larger than the
+number of partitions.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join to ``lookup``, which has one row per key.
 
-    A key's rows are dealt over all shuffle partitions by the column ``salt_by``. Its lookup row is
-    copied only to the salts that occur, so rare keys are not multiplied. ``rows`` is read twice.
+    The column ``salt_by`` deals a key's rows over the tasks. ``rows`` is read twice.
+    """
+    salted = _with_salt(rows, salt_by)
+    return _join_copies(salted, _salts_per_key(salted, keys).join(lookup, list(keys)), keys, how)
+
+
+def with_key_aggregate(
+    rows: DataFrame, keys: Sequence[str], salt_by: str, aggregate: str, having: str = "true"
+) -> DataFrame:
+    """Add the SQL ``aggregate`` over each key's rows to them, as a window would, but without gathering them.
+
+    Rows go if their key is null or their aggregate fails ``having``. ``rows`` is read twice.
     """
+    salted = _with_salt(rows, salt_by)
+    return _join_copies(salted, _salts_per_key(salted, keys, F.expr(aggregate)).where(having), keys, "inner")
+
+
+def _with_salt(rows: DataFrame, salt_by: str) -> DataFrame:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)).cast("int"))
+
+
+def _salts_per_key(salted: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    return salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *aggregates)
+
+
+def _join_copies(salted: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    copies = per_key.withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from matchdesk.llm.arrays import cross_counts, row_codes, sorted_distinct
 from matchdesk.llm.blocks import materialize_compact
 from matchdesk.llm.texts import Batches, Columns, Words, annotate, map_batches, slices, split_words
-from matchdesk.operators.relational import join_null_safe
+from matchdesk.operators.relational import union_all
 
 CLASSES = ("space", "markup", "lower", "upper", "caseless", "digit", "punctuation", "other")
 
@@ -106,18 +106,20 @@ def _references(tallies: DataFrame, common_words: int, max_languages: int) -> li
         tallies.where("n > 0 AND word != ''")
         .withColumn("rank", F.row_number().over(by_spread))
         .where(F.col("rank") <= common_words)
-        .groupBy("lang")
-        .agg(F.expr("sort_array(collect_list(struct(word, n))) AS common"))
+        .selectExpr("lang", "struct(word, n) AS common")
     )
     medians = (
         tallies.where("class_share IS NOT NULL")
         .groupBy("lang", F.expr(f"class_share % {len(CLASSES)} AS class"))
         .agg(F.expr(f"percentile(class_share div {len(CLASSES)}, 0.5, documents) AS median"))
+        .selectExpr("lang", "struct(class, median) AS class_median")
+    )
+    rows = (
+        union_all([tallies.select("lang", "n"), medians, common])
         .groupBy("lang")
-        .agg(F.expr("sort_array(collect_list(struct(class, median))).median AS medians"))
+        .agg(F.sum("n"), F.sort_array(F.collect_list("class_median"))["median"], F.sort_array(F.collect_list("common")))
+        .orderBy("lang")
     )
-    totals = tallies.groupBy("lang").agg(F.sum("n").alias("total"))
-    rows = join_null_safe(join_null_safe(totals, medians, ["lang"]), common, ["lang"]).orderBy("lang")
     references = []
     for lang, total, class_medians, words in rows.take(max_languages + 1):
         counts = np.array([*(n for _, n in words), total - sum(n for _, n in words)])

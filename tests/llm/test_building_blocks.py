@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from matchdesk.llm.arrays import hash_rows, row_codes
 from matchdesk.llm.components import connected_components, spanning_roots
 from matchdesk.llm.hash_arrays import HashArrays
-from matchdesk.llm.joins import salted_join
+from matchdesk.llm.joins import salted_join, with_key_aggregate
 from tests.llm.support import smallest_reachable
 
 
@@ -33,6 +33,15 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, many_partiti
     assert max(count for _, count in hot.collect()) < 5000
 
 
+def test_a_key_aggregate_equals_a_window_but_spreads_a_hot_key(spark, many_partitions):
+    rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 5 END AS key", "id")
+    counted = with_key_aggregate(rows, ["key"], "id", "count(*) AS n", having="n > 1")
+    by_window = rows.dropna().selectExpr("*", "count(*) OVER (PARTITION BY key) AS n").where("n > 1")
+    assert sorted(counted.collect()) == sorted(by_window.collect())
+    hot = counted.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.col("key") == -1))
+    assert max(count for _, count in hot.collect()) <= 5000
+
+
 def test_row_codes_do_not_overflow():
     wide = np.array([0, 2**40, 0, 2**40, 2**40])
     assert row_codes(wide, wide, np.array([1, 2**40, 1, 0, 2**40])).tolist() == [0, 1, 0, 2, 1]
