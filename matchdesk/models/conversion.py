@@ -17,6 +17,7 @@ from matchdesk.config import PROFILE
 from matchdesk.models.effects import Term, add_effects, fit_stages, lookup_of, summed_effects
 from matchdesk.operators.grid import with_every_agent
 from matchdesk.operators.relational import union_all
+from matchdesk.operators.skew import NO_SKEW, Skew
 from matchdesk.operators.tallies import sums
 from matchdesk.sources.scratch import materialize, materialize_measured
 from matchdesk.sources.store import StoredTable
@@ -78,15 +79,16 @@ class ConversionModel:
         base = rows.withColumn("log_odds", F.lit(self.intercept))
         return add_effects(base, lookup_of(self.effects, terms), terms, "log_odds")
 
-    def with_agent_chance(self, rows: DataFrame) -> DataFrame:
+    def with_agent_chance(self, rows: DataFrame, busy: Skew = NO_SKEW) -> DataFrame:
         """Add ``probability`` to rows from :meth:`with_request_odds` that name an agent."""
         terms = [SKILL, *(term for term in KNACKS if term.dimension in rows.columns)]
-        adjusted = add_effects(rows.withColumn("probability", F.col("log_odds")), self.effects, terms, "probability")
+        average = rows.withColumn("probability", F.col("log_odds"))
+        adjusted = add_effects(average, self.effects, terms, "probability", busy)
         return adjusted.withColumn("probability", F.expr(probability("probability")))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, busy: Skew = NO_SKEW) -> DataFrame:
         """Add ``probability`` to rows with an agent id and dimension values, known or not."""
-        return self.with_agent_chance(self.with_request_odds(rows)).drop("log_odds")
+        return self.with_agent_chance(self.with_request_odds(rows), busy).drop("log_odds")
 
 
 def _with_trait_priors(effects: DataFrame, cells: DataFrame, agents: DataFrame, intercept: float) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.operators.relational import union_all
+from matchdesk.operators.skew import NO_SKEW, Skew
 from matchdesk.sources.scratch import materialize_lookup, materialize_sized
 
 _KEY = ("term", "agent_id", "dimension_value")
@@ -41,12 +42,14 @@ def coefficients(effects: DataFrame, term: Term) -> DataFrame:
     return effects.where(f"term = '{term.name}'").selectExpr(*agent, *value, f"effect AS {term.name}")
 
 
-def add_effects(rows: DataFrame, effects: DataFrame, terms: Sequence[Term], column: str) -> DataFrame:
-    """Add to ``column`` the coefficients that apply to each row."""
+def add_effects(
+    rows: DataFrame, effects: DataFrame, terms: Sequence[Term], column: str, busy: Skew = NO_SKEW
+) -> DataFrame:
+    """Add to ``column`` the coefficients that apply to each row, spreading those of ``busy`` agents over the tasks."""
     joined = rows
     for term in terms:
         own = coefficients(effects, term)
-        joined = joined.join(own, own.columns[:-1], "left")
+        joined = (busy if term.per_agent else NO_SKEW).join(joined, own, own.columns[:-1], "left")
     total = " + ".join([column, *(f"coalesce({term.name}, 0)" for term in terms)])
     return joined.withColumn(column, F.expr(total)).select(*rows.columns)
 
@@ -60,7 +63,7 @@ def fit_stages(
     log-likelihood's first and negated second derivative there. A stage is one penalised Newton
     step for all its coefficients, computed by one aggregation. A term may appear in several stages.
     """
-    steps = []
+    steps, agent_ids = [], cells.select("agent_id")
     for terms in stages:
         keys = ", ".join(
             f"'{t.name}', {'agent_id' if t.per_agent else 'bigint(NULL)'}, {t.dimension or 'string(NULL)'}, {t.prior}D"
@@ -76,7 +79,10 @@ def fit_stages(
             .agg(F.expr(f"least(greatest({_NEWTON_STEP}, -{_MAX_STEP}), {_MAX_STEP}) AS effect"))
         )
         steps.append(step)
-        cells = add_effects(cells, F.broadcast(step) if is_small else step, terms, column)
+        if is_small:
+            cells = add_effects(cells, F.broadcast(step), terms, column)
+        else:
+            cells = add_effects(cells, step, terms, column, Skew.of(agent_ids, "agent_id"))
     return summed_effects(steps)
 
 

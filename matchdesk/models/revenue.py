@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from matchdesk.config import CONFIRMED, PROFILE
 from matchdesk.models.effects import Term, add_effects, coefficients, fit_stages, lookup_of
 from matchdesk.operators.relational import union_all
+from matchdesk.operators.skew import NO_SKEW, Skew
 from matchdesk.sources.scratch import materialize
 from matchdesk.sources.store import StoredTable
 
@@ -69,14 +70,14 @@ class RevenueModel:
         adjusted = add_effects(priced, lookup_of(self.effects, REQUEST_TERMS), REQUEST_TERMS, "log_factor")
         return adjusted.selectExpr(*rows.columns, "price * exp(log_factor) AS request_value")
 
-    def with_upselling(self, rows: DataFrame) -> DataFrame:
+    def with_upselling(self, rows: DataFrame, busy: Skew = NO_SKEW) -> DataFrame:
         """Add ``upselling``: the factor by which the row's agent raises a sale."""
-        adjusted = add_effects(rows.withColumn("upselling", F.lit(0.0)), self.effects, [UPSELLING], "upselling")
+        adjusted = add_effects(rows.withColumn("upselling", F.lit(0.0)), self.effects, [UPSELLING], "upselling", busy)
         return adjusted.withColumn("upselling", F.exp("upselling"))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, busy: Skew = NO_SKEW) -> DataFrame:
         """Add ``predicted_revenue`` to rows with an agent id and a profile, known or not."""
-        parts = self.with_upselling(self.with_request_value(rows))
+        parts = self.with_upselling(self.with_request_value(rows), busy)
         return parts.selectExpr(*rows.columns, "request_value * upselling AS predicted_revenue")
 
 

@@ -12,14 +12,14 @@ from matchdesk.functions.arithmetic import percentage
 from matchdesk.functions.outcomes import is_confirmed
 from matchdesk.functions.times import local_time, month_start
 from matchdesk.operators.facts import booked_pairs
-from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import with_rounded_scores
 from matchdesk.operators.shortlist import top_agents
+from matchdesk.operators.skew import Skew, join_lookup
 from matchdesk.operators.stats import snapshot_from_tallies
 from matchdesk.operators.tallies import by_dimension, profile_tallies, total
-from matchdesk.sources.scratch import materialize, materialize_lookup
+from matchdesk.sources.scratch import materialize
 from matchdesk.sources.tables import History
 
 
@@ -28,8 +28,9 @@ def scores_in_hindsight(history: History, cutoff: datetime) -> DataFrame:
     agents, assignments, bookings = history
     start = local_time(cutoff)
     known = History(agents, assignments.where(F.col("assigned_at") < start), bookings.where(F.col("booked_at") < start))
-    later = booked_pairs(assignments.where(F.col("assigned_at") >= start), bookings)
-    scored = with_rounded_scores(Scorebook.from_history(known).score_agents(later))
+    recent = assignments.where(F.col("assigned_at") >= start)
+    later, busy = booked_pairs(recent, bookings), Skew.of(recent, "agent_id")
+    scored = with_rounded_scores(Scorebook.from_history(known).score_agents(later, busy=busy))
     return scored.select(
         "assignment_id", "booking_id", "agent_id", *SCORE_COLUMNS, is_confirmed().alias("is_confirmed")
     )
@@ -90,13 +91,13 @@ def regret_by_month(history: History) -> DataFrame:
     best = top_agents(book, distinct_profiles(booked), 1).selectExpr(
         *PROFILE, "agent_id AS best_agent_id", "final_score AS best_score"
     )
-    assigned = book.score_agents(booked).where("final_score IS NOT NULL")
+    assigned = book.score_agents(booked, busy=Skew.of(booked, "agent_id")).where("final_score IS NOT NULL")
 
     def exact_mean(score: str) -> str:
         return f"double(sum(attempts * cast({score} AS decimal(22, 2)))) / sum(attempts)"
 
     return (
-        join_null_safe(assigned, materialize_lookup(best), PROFILE)
+        join_lookup(assigned, best, PROFILE)
         .groupBy("month_start")
         .agg(
             F.expr("sum(attempts) AS pair_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import PROFILE
 from matchdesk.operators.relational import latest_per_key, union_all
+from matchdesk.operators.skew import NO_SKEW, Skew
 from matchdesk.operators.stats import snapshot_rows
 from matchdesk.operators.tallies import MEASURES, by_dimension, negated, profile_tallies
 from matchdesk.schemas import BASE_TABLES, Table
@@ -33,6 +34,12 @@ class Changes(NamedTuple):
 
     rows: DataFrame
     ids: DataFrame
+    is_broadcast: bool
+
+    def filter(self, rows: DataFrame, how: str) -> DataFrame:
+        """Semi- or anti-join ``rows`` to the ids. Any share of them may have one id, or none."""
+        keys = self.ids.columns
+        return (NO_SKEW if self.is_broadcast else Skew.of(rows, *keys)).join(rows, self.ids, keys, how)
 
 
 def last_changes(log: DataFrame, table: Table, applied: DataFrame | None = None) -> Changes:
@@ -46,8 +53,8 @@ def last_changes(log: DataFrame, table: Table, applied: DataFrame | None = None)
         known = applied.selectExpr(f"{key} AS applied_to", "change_id AS applied_id")
         latest = latest.join(known, F.expr(f"{key} = applied_to AND change_id <= applied_id"), "left_anti")
     rows, count = materialize_counted(latest)
-    ids = rows.select(key)
-    return Changes(rows, F.broadcast(ids) if is_broadcastable(log.sparkSession, count * _ID_ROW_BYTES) else ids)
+    ids, is_small = rows.select(key), is_broadcastable(log.sparkSession, count * _ID_ROW_BYTES)
+    return Changes(rows, F.broadcast(ids) if is_small else ids, is_small)
 
 
 def last_changes_of(logs: History) -> list[Changes]:
@@ -58,7 +65,7 @@ def last_changes_of(logs: History) -> list[Changes]:
 
 def merge(rows: DataFrame, changes: Changes) -> DataFrame:
     """Remove all rows with a changed id, and put each id's last change in their place unless it is a delete."""
-    untouched = rows.join(changes.ids, changes.ids.columns, "left_anti")
+    untouched = changes.filter(rows, "left_anti")
     return untouched.unionByName(changes.rows.where(IS_KEPT).select(*rows.columns))
 
 
@@ -70,7 +77,7 @@ def merge_history(history: History, changes: Sequence[Changes]) -> History:
 def touched_assignments(history: History, changes: Sequence[Changes]) -> DataFrame:
     """The ids of assignments that change, or gain, lose or alter a booking. Only their owners are affected."""
     _, assignments, bookings = changes
-    replaced_bookings = history.bookings.join(bookings.ids, "booking_id", "left_semi")
+    replaced_bookings = bookings.filter(history.bookings, "left_semi")
     return union_all(rows.select("assignment_id") for rows in (replaced_bookings, bookings.rows, assignments.rows))
 
 

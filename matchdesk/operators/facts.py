@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from matchdesk.functions.outcomes import confirmed_revenue, is_cancelled, is_confirmed
 from matchdesk.functions.text import agent_name
 from matchdesk.operators.relational import union_all
-from matchdesk.operators.skew import hot_keys, join_to_parents
+from matchdesk.operators.skew import Skew, hot_keys, join_to_parents
 
 FACT_COLUMNS = (
     "assignment_id",
@@ -37,7 +37,8 @@ def agent_history(agents: DataFrame, assignments: DataFrame, bookings: DataFrame
     """Every agent with all assignments and flagged outcomes, idle agents and unbooked assignments included."""
     unbooked = assignments.join(bookings.select("assignment_id").distinct(), "assignment_id", "left_anti")
     idle = agents.join(assignments.select("agent_id").distinct(), "agent_id", "left_anti").select("agent_id")
-    rows = union_all([booked_pairs(assignments, bookings), unbooked, idle]).join(agents, "agent_id")
+    listed = union_all([booked_pairs(assignments, bookings), unbooked, idle])
+    rows = Skew.of(assignments, "agent_id").join(listed, agents, ["agent_id"])
     return rows.select(
         "agent_id",
         agent_name().alias("agent_name"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import CANCELLED, CONFIRMED, PROFILE, Request
 from matchdesk.functions.text import fold, fold_text
-from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.requests import distinct_profiles
+from matchdesk.operators.skew import join_lookup
 from matchdesk.operators.stats import snapshot_rows
 from matchdesk.operators.tallies import STATS_KEY, dimension_tallies, total
 from matchdesk.sources.scratch import materialize, materialize_lookup
@@ -36,7 +36,7 @@ def fold_requests(requests: DataFrame) -> DataFrame:
     """``requests`` with their four dimension values folded."""
     folded = {name: f"folded_{name}" for name in PROFILE}
     profiles = distinct_profiles(requests).withColumns({folded[name]: fold_text(name) for name in PROFILE})
-    joined = join_null_safe(requests, materialize_lookup(profiles), PROFILE)
+    joined = join_lookup(requests, profiles, PROFILE)
     return joined.select(*(F.col(folded.get(column, column)).alias(column) for column in requests.columns))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import DESTINATION
 from matchdesk.functions.arithmetic import mean_or_zero, percentage
-from matchdesk.operators.relational import join_null_safe, running_totals, union_all, with_summary
+from matchdesk.operators.relational import running_totals, union_all, with_summary
 from matchdesk.operators.skew import hot_keys, join_to_parents
+from matchdesk.operators.skew import join_lookup
 from matchdesk.operators.stats import all_dimension_stats, dimension_stats
 from matchdesk.operators.tallies import STATS_KEY, VALUE_KEY, assignment_tallies, booking_tallies, sums
 from matchdesk.sources.scratch import materialize, materialize_counted, materialize_lookup
@@ -81,7 +82,7 @@ def smoothed(assignments: DataFrame, bookings: DataFrame, prior_attempts: float)
     """Each dimension rate, as if the agent had ``prior_attempts`` more attempts at the value's pooled rate."""
     cells = materialize(all_dimension_stats(assignments, bookings).select(*STATS_KEY, "attempts", "confirmed"))
     pooled = cells.groupBy(*VALUE_KEY).agg(F.expr("100 * sum(confirmed) / sum(attempts) AS pooled_rate"))
-    return join_null_safe(cells, materialize_lookup(pooled), VALUE_KEY).selectExpr(
+    return join_lookup(cells, pooled, VALUE_KEY).selectExpr(
         "*", f"(100 * confirmed + {prior_attempts}D * pooled_rate) / (attempts + {prior_attempts}D) AS smoothed_rate"
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.functions.arithmetic import mean_to_one_decimal
+from matchdesk.operators.skew import Skew
 
 _HAS_VALID_STARS = "stars BETWEEN 1 AND 5"
 
@@ -13,7 +14,8 @@ _HAS_VALID_STARS = "stars BETWEEN 1 AND 5"
 def invalid_ratings(ratings: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each invalid rating once, with the ``reason``."""
     bad_stars = ratings.where(f"({_HAS_VALID_STARS}) IS NOT TRUE").selectExpr("*", "'bad_stars' AS reason")
-    unlinked = ratings.where(_HAS_VALID_STARS).join(assignments.select("assignment_id"), "assignment_id", "left_anti")
+    starred, known = ratings.where(_HAS_VALID_STARS), assignments.select("assignment_id")
+    unlinked = Skew.of(ratings, "assignment_id").join(starred, known, ["assignment_id"], "left_anti")
     return bad_stars.unionByName(unlinked.selectExpr("*", "'unknown_assignment' AS reason")).distinct()
 
 

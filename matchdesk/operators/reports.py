@@ -9,7 +9,7 @@ from matchdesk.config import CONFIRMED, PROFILE
 from matchdesk.functions.arithmetic import percentage
 from matchdesk.functions.times import month_start
 from matchdesk.operators.facts import booked_pairs
-from matchdesk.operators.relational import join_null_safe
+from matchdesk.operators.skew import join_lookup
 from matchdesk.operators.stats import roster_tallies
 from matchdesk.operators.tallies import assignment_tallies, profile_tallies, sums, total, with_rates
 from matchdesk.sources.scratch import materialize
@@ -83,7 +83,7 @@ def package_sales(history: History) -> DataFrame:
     cells = materialize(total(sales, "agent_id", *keys))
     norms = cells.groupBy("destination").agg(F.expr("double(sum(revenue)) / sum(sales) AS norm"))
     packages = (
-        join_null_safe(cells, norms, ["destination"])
+        join_lookup(cells, norms, ["destination"])
         .join(history.agents.select("agent_id"), "agent_id")
         .groupBy("agent_id", "package_name")
         .agg(*sums(["sales", "revenue"]), F.expr("sum(sales * norm) AS norm_revenue"))

@@ -22,6 +22,7 @@ from matchdesk.operators.scoring import (
     with_baseline_from_maxima,
     with_final_score,
 )
+from matchdesk.operators.skew import NO_SKEW, Skew
 from matchdesk.operators.stats import snapshot
 from matchdesk.operators.tallies import VALUE_KEY, stack_dimensions
 from matchdesk.sources.scratch import in_parallel, materialize, materialize_counted, materialize_lookup
@@ -102,9 +103,12 @@ class Scorebook:
         """Add all unrounded sub-scores and the rounded ``final_score`` to rows that hold a profile and a card."""
         return with_final_score(self.look_up(pairs), weights)
 
-    def score_agents(self, pairs: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
-        """Score rows that hold a profile and an ``agent_id``. Rows of agents outside the roster are dropped."""
-        return self.score(pairs.join(self.cards, "agent_id"), weights)
+    def score_agents(self, pairs: DataFrame, weights: Weights = STANDARD_WEIGHTS, busy: Skew = NO_SKEW) -> DataFrame:
+        """Score rows that hold a profile and an ``agent_id``, spreading those of ``busy`` agents over the tasks.
+
+        Rows of agents outside the roster are dropped.
+        """
+        return self.score(busy.join(pairs, self.cards, ["agent_id"]), weights)
 
     def score_by_default(self, cards: DataFrame) -> DataFrame:
         """Score cards for a request on which their agents have no history."""

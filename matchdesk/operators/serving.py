@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from matchdesk.config import PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
 from matchdesk.operators.folding import folded_snapshot_rows
 from matchdesk.operators.grid import rank_all
-from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.requests import distinct_requests, profile_demand
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import with_rounded_scores
+from matchdesk.operators.skew import Skew
 from matchdesk.operators.stats import SNAPSHOT_ROWS_SCHEMA, history_rows, visible_stats
 from matchdesk.schemas import AGENTS
 from matchdesk.sources.store import StoredTable
@@ -93,7 +93,8 @@ def profile_rankings(book: Scorebook, requests: DataFrame, weights: Weights = ST
 
 def rank_requests(rankings: DataFrame, requests: DataFrame) -> DataFrame:
     """Each distinct request's full list from :func:`profile_rankings`: one row per request and agent."""
-    lists = join_null_safe(distinct_requests(requests, "customer_name"), rankings, PROFILE)
+    asking = distinct_requests(requests, "customer_name")
+    lists = Skew.of(requests, *PROFILE).join(asking, rankings, PROFILE, null_safe=True)
     return lists.select("request_id", "agent_rank", "customer_name", "agent_id", *SCORE_COLUMNS)
 
 

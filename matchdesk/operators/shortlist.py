@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.config import DESTINATION, DIMENSIONS, PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Weights
-from matchdesk.operators.relational import join_null_safe, union_all
+from matchdesk.operators.relational import union_all
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.scoring import final_score, with_final_score, with_rounded_scores, with_variants, with_weights
 from matchdesk.operators.search import AgentSearch
-from matchdesk.sources.scratch import materialize_lookup
+from matchdesk.operators.skew import join_lookup
 
 RANKING_COLUMNS = (
     "agent_rank",
@@ -66,7 +66,7 @@ def top_agents(
 
 def answer(requests: DataFrame, rankings: DataFrame, how: str = "inner") -> DataFrame:
     """Give each request the ranking rows of its profile, with the scores rounded for display."""
-    return join_null_safe(requests, materialize_lookup(with_rounded_scores(rankings)), PROFILE, how)
+    return join_lookup(requests, with_rounded_scores(rankings), PROFILE, how)
 
 
 def best_agents(

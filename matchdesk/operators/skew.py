@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchdesk.operators.relational import join_null_safe
+from matchdesk.sources.scratch import materialize_sized
+
 HOT_KEY_ROWS = 5000
 
 _PROBE_HITS = 10
@@ -41,5 +45,47 @@ def join_to_parents(children: DataFrame, parents: DataFrame, key: str, hot: Sequ
     return children.where(~is_hot).join(parents.hint("merge"), key).unionByName(in_place)
 
 
+class Skew(NamedTuple):
+    """The SQL that hashes some columns, and the hashes of those values, null included, that very many rows hold."""
+
+    hashing: str = ""
+    hashes: Sequence[int] = ()
+
+    @staticmethod
+    def of(rows: DataFrame, *columns: str) -> Skew:
+        # Equal numbers of different types hash differently, so both sides of a join hash them as these types.
+        typed = (f"try_cast({name} AS {data_type})" for name, data_type in rows.select(*columns).dtypes)
+        hashing = f"xxhash64({', '.join(typed)})"
+        return Skew(hashing, hot_keys(rows.selectExpr(f"{hashing} AS hash"), "hash"))
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+    ) -> DataFrame:
+        """An inner or left-sided join on ``keys``, which include the skewed columns. Each side is read once.
+
+        Rows with a hot value are salted with the number of the task that holds them, so they stay as
+        spread as they came, even if they are all alike. Only their partners are copied, once per salt.
+        """
+        join = join_null_safe if null_safe else type(rows).join
+        if not self.hashes:
+            return join(rows, lookup, list(keys), how)
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = _is_one_of(self.hashing, self.hashes)
+        salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
+        copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
+        return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+NO_SKEW = Skew()
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join flat ``lookup`` rows, with null keys matching: by broadcast if they measure small, or else salted."""
+    stored, is_small = materialize_sized(lookup)
+    if is_small:
+        return join_null_safe(rows, F.broadcast(stored), keys, how)
+    return Skew.of(rows, *keys).join(rows, stored, keys, how, null_safe=True)
+
+
 def _is_one_of(key: str, ids: Sequence[int]) -> str:
     return f"{key} IN ({', '.join(f'{value}L' for value in ids)})" if ids else "false"

@@ -17,11 +17,11 @@ from matchdesk.models.revenue import RevenueModel, sales
 from matchdesk.models.weights import fit_weights
 from matchdesk.operators.backtest import scores_in_hindsight
 from matchdesk.operators.facts import booked_pairs
-from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
+from matchdesk.operators.skew import Skew, join_lookup
 from matchdesk.operators.stats import overall_stats
 from matchdesk.operators.tallies import assignment_tallies, profile_tallies
-from matchdesk.sources.scratch import in_parallel, materialize_lookup, output_dir
+from matchdesk.sources.scratch import in_parallel, output_dir
 from matchdesk.sources.tables import read_facts, read_history, read_requests
 
 
@@ -38,7 +38,7 @@ def conversion_model(
     earlier, later = _split(assignments, cutoff)
     path = f"{output_dir(spark, target)}/conversion_model"
     ConversionModel.fit(profile_tallies(earlier, bookings), agents).save(path)
-    predicted = ConversionModel.load(spark, path).predict(booked_pairs(later, bookings))
+    predicted = ConversionModel.load(spark, path).predict(booked_pairs(later, bookings), Skew.of(later, "agent_id"))
     return predicted.select(
         "assignment_id", "booking_id", "agent_id", is_confirmed().alias("is_confirmed"), "probability"
     )
@@ -52,7 +52,7 @@ def revenue_model(
     earlier, later = _split(assignments, cutoff)
     path = f"{output_dir(spark, target)}/revenue_model"
     RevenueModel.fit(booked_pairs(earlier, bookings)).save(path)
-    predicted = RevenueModel.load(spark, path).predict(sales(booked_pairs(later, bookings)))
+    predicted = RevenueModel.load(spark, path).predict(sales(booked_pairs(later, bookings)), Skew.of(later, "agent_id"))
     return predicted.select("assignment_id", "booking_id", "agent_id", "total_revenue", "predicted_revenue")
 
 
@@ -65,8 +65,8 @@ def expected_revenue_ranking(spark: SparkSession, data_dir: str, k: int = 3) ->
         lambda: ConversionModel.fit(profile_tallies(assignments, bookings), agents),
         lambda: RevenueModel.fit(booked_pairs(assignments, bookings)),
     )
-    best = materialize_lookup(top_earners(conversion, revenue, agents, distinct_profiles(requests), k))
-    return join_null_safe(distinct_requests(requests), best, PROFILE).drop(*PROFILE)
+    best = top_earners(conversion, revenue, agents, distinct_profiles(requests), k)
+    return join_lookup(distinct_requests(requests), best, PROFILE).drop(*PROFILE)
 
 
 def destination_affinity_model(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from matchdesk.operators.relational import join_null_safe, latest_per_key, union_all
+from matchdesk.operators.skew import NO_SKEW, Skew
 from matchdesk.schemas import struct
 from matchdesk.sources.scratch import materialize_lookup
 from matchdesk.sources.store import StoredTable, Version
@@ -90,11 +91,12 @@ class KeyedTable:
         if sum(update_sizes) < self.rewrite_share * whole_size:
             self.store.recap(self._newest(updates).orderBy(self.keys[0]), version)
         else:
-            self.start_with(self._merged(self.store.read_parts(parts[:1]), updates), version)
+            whole = self.store.read_parts(parts[:1])
+            self.start_with(self._merged(whole, updates, Skew.of(whole, *self.keys)), version)
 
     def _newest(self, updates: DataFrame) -> DataFrame:
         return latest_per_key(updates, self.keys, "(_version, NOT _removed)")
 
-    def _merged(self, whole: DataFrame, updates: DataFrame) -> DataFrame:
-        untouched = join_null_safe(whole, updates.select(*self.keys), self.keys, "left_anti")
+    def _merged(self, whole: DataFrame, updates: DataFrame, skew: Skew = NO_SKEW) -> DataFrame:
+        untouched = skew.join(whole, updates.select(*self.keys), self.keys, "left_anti", null_safe=True)
         return untouched.unionByName(self._newest(updates).where("NOT _removed")).select(*self.columns)
