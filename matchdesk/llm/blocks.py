@@ -35,11 +35,18 @@ def materialize_compact(rows: DataFrame, records: str = "1") -> DataFrame:
     return stored.coalesce(shard_count(rows.sparkSession, measured["records"]))
 
 
-def scatter(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
-    """Turn records into one block per shard, keeping their order within it."""
+def scatter(shards: np.ndarray, columns: Sequence[np.ndarray], as_steps: bool = False) -> Columns:
+    """Turn records into one block per shard, keeping their order within it.
+
+    With ``as_steps``, the first column travels as differences, which are small if it is sorted.
+    """
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards, columns = shards[order], [column[order] for column in columns]
     bounds, compressor = run_bounds(shards), zstandard.ZstdCompressor(level=1)
+    if as_steps:
+        steps = np.diff(columns[0], prepend=columns[0][:1])
+        steps[bounds[:-1]] = columns[0][bounds[:-1]]
+        columns[0] = steps
     payloads = [b"".join(_compress([c[start:stop] for c in columns], compressor)) for start, stop in pairwise(bounds)]
     return {"shard": shards[bounds[:-1]].astype(np.int32), "payload": payloads}
 
@@ -59,8 +66,11 @@ def exchange(blocks: DataFrame, shards: int) -> DataFrame:
     return blocks.union(markers).repartitionById(shards, "shard")
 
 
-def gather(batches: Batches, types: Sequence[type]) -> tuple[int, list[np.ndarray]]:
-    """After ``exchange``: the task's shard and the columns of all its records, in no particular order."""
+def gather(batches: Batches, types: Sequence[type], as_steps: bool = False) -> tuple[int, list[np.ndarray]]:
+    """After ``exchange``: the task's shard and the columns of all its records, in no particular order.
+
+    ``as_steps`` must be what ``scatter`` was given.
+    """
     shard, parts = 0, [[np.empty(0, dtype)] for dtype in types]
     widths, decompressor = np.cumsum([np.dtype(dtype).itemsize for dtype in types]), zstandard.ZstdDecompressor()
     for batch in batches:
@@ -69,6 +79,8 @@ def gather(batches: Batches, types: Sequence[type]) -> tuple[int, list[np.ndarra
             planes = np.frombuffer(decompressor.decompress(payload.as_buffer()), np.uint8).reshape(widths[-1], -1)
             for column, dtype, own_planes in zip(parts, types, np.split(planes, widths[:-1])):
                 column.append(np.stack(own_planes, axis=1).view(dtype).ravel())
+            if as_steps:
+                parts[0][-1] = np.cumsum(parts[0][-1], dtype=types[0])
     return shard, [np.concatenate(parts.pop(0)) for _ in types]
 
 

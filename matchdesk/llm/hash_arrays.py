@@ -2,8 +2,9 @@
 
 A hash's high half picks a bucket and its low half is the fingerprint. Each shard is one file in the
 shared folder with the fingerprints in sorted order, where each bucket starts, and for each entry a
-code into the shard's few distinct rows of counts. That takes about six bytes an entry, and a
-missing hash is mistaken for a present one about once in a hundred million lookups.
+one-byte code into the shard's commonest rows of counts. The few other entries have rows of their own.
+That takes about five bytes an entry, and a missing hash is mistaken for a present one about once in a
+hundred million lookups.
 """
 
 from __future__ import annotations
@@ -27,13 +28,26 @@ _MAPPED_SHARDS = 8192
 # Where the shared folder is not mounted, a task keeps this many shards of a map in memory instead.
 _FETCHED_SHARDS = 16
 
+# The code of entries whose row of counts is not among the commonest.
+_RARE = 255
+
 
 class Shard(NamedTuple):
+    """``values`` holds the commonest rows of counts, and then one row for each of the ``rare_places``."""
+
     bucket_starts: np.ndarray
     fingerprints: np.ndarray
     codes: np.ndarray
+    rare_places: np.ndarray
     values: np.ndarray
 
+    def rows_of(self, places: np.ndarray) -> np.ndarray:
+        """Which row of ``values`` the entries at these places have."""
+        rows = self.codes.take(places).astype(np.intp)
+        rare = np.flatnonzero(rows == _RARE)
+        rows[rare] += np.searchsorted(self.rare_places, places[rare].astype(self.rare_places.dtype))
+        return rows
+
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -57,15 +71,7 @@ class HashArrays:
     def write(self, shard: int, keys: np.ndarray, counts: Sequence[np.ndarray]) -> None:
         """Store a shard's ascending ``keys`` with their ``counts``. The file appears whole, so a retry is harmless."""
         buckets = np.arange(self._buckets_per_shard + 1, dtype=np.uint64) + shard * self._buckets_per_shard
-        codes = row_codes(*counts)
-        example = np.zeros(codes.max(initial=-1) + 1, np.intp)
-        example[codes] = np.arange(len(codes))
-        arrays = Shard(
-            np.searchsorted(keys >> 32, buckets).astype(np.int32),
-            keys.astype(np.uint32),
-            codes.astype(np.min_scalar_type(len(example))),
-            np.column_stack([column[example] for column in counts]).astype(np.int64).ravel(),
-        )
+        arrays = Shard(np.searchsorted(keys >> 32, buckets).astype(np.int32), keys.astype(np.uint32), *_coded(counts))
         batch = pa.record_batch({name: as_lists(array, [0, len(array)]) for name, array in arrays._asdict().items()})
         files, path = self._locate(shard)
         draft = f"{path}.{uuid.uuid4().hex}"
@@ -96,7 +102,7 @@ class HashArrays:
                 shard = read(int(shards[start]))
                 buckets = ((keys[start:stop] >> 32) - shards[start] * self._buckets_per_shard).astype(np.intp)
                 found, places = _search(shard, buckets, keys[start:stop].astype(np.uint32))
-                counts[order[start + found]] = shard.values.take(shard.codes.take(places), axis=0)
+                counts[order[start + found]] = shard.values.take(shard.rows_of(places), axis=0)
             return counts
 
         return look_up
@@ -105,6 +111,20 @@ class HashArrays:
         return fs.FileSystem.from_uri(f"{self.folder.replace('s3a://', 's3://', 1)}/{shard}.arrow")
 
 
+def _coded(counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's codes, rare places and flattened values, for the columns of its entries' counts."""
+    rows = row_codes(*counts)
+    frequencies = np.bincount(rows)
+    commonest = np.argsort(-frequencies, kind="stable")[:_RARE]
+    code_of, example = np.full(len(frequencies), _RARE, np.uint8), np.zeros(len(frequencies), np.intp)
+    code_of[commonest], example[rows] = np.arange(len(commonest)), np.arange(len(rows))
+    codes = code_of[rows]
+    rare_places = np.flatnonzero(codes == _RARE)
+    stored = np.concatenate([example[commonest], rare_places])
+    values = np.column_stack([column[stored] for column in counts]).ravel()
+    return codes, rare_places.astype(np.int32), values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def _search(shard: Shard, buckets: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Binary search within each bucket, all in step. Gives the queries that are present, and their places."""
     places, stops = shard.bucket_starts.take(buckets).astype(np.intp), shard.bucket_starts.take(buckets + 1)

@@ -181,7 +181,7 @@ def _count_ngrams(vocabulary: HashArrays, tables: Sequence[HashArrays], batches:
 def _store_order(tables: Sequence[HashArrays], batches: Batches) -> Iterator[Columns]:
     """Sum and store one shard of the last table, and yield what its n-grams add to the order below."""
     *lower, table = tables
-    shard, columns = gather(batches, [np.uint32] * len(tables) + [np.int64] * table.width)
+    shard, columns = gather(batches, [np.uint32] * len(tables) + [np.int64] * table.width, as_steps=True)
     keys = table.keys(hash_rows(columns[: len(tables)]))
     order = np.argsort(keys)
     starts = run_bounds(keys[order])[:-1]
@@ -200,11 +200,12 @@ def _store_order(tables: Sequence[HashArrays], batches: Batches) -> Iterator[Col
 def _summed_blocks(table: HashArrays, grams: Sequence[np.ndarray], tallies: Sequence[np.ndarray]) -> Columns:
     """Sum equal n-grams and deal them to the table's shards, ordered by first word so that it compresses."""
     hashes = hash_rows(grams)
-    order = np.argsort(grams[0].astype(np.uint64) << 32 | hashes >> 32)
+    order = np.argsort(grams[0].astype(np.uint64) << 32 | (grams[1] if len(grams) == 2 else hashes >> 32))
     starts = run_bounds(hashes[order])[:-1]
     sums = [np.add.reduceat(tally[order], starts, dtype=np.int64) for tally in tallies]
     firsts = order[starts]
-    return scatter(table.shards_of(table.keys(hashes[firsts])), [*(column[firsts] for column in grams), *sums])
+    records = [*(column[firsts] for column in grams), *sums]
+    return scatter(table.shards_of(table.keys(hashes[firsts])), records, as_steps=True)
 
 
 def _spectra(tables: Sequence[HashArrays], batches: Batches) -> Iterator[Columns]:
@@ -212,7 +213,7 @@ def _spectra(tables: Sequence[HashArrays], batches: Batches) -> Iterator[Columns
     for number in (number for batch in batches for number in batch["id"].to_pylist()):
         for n, table in enumerate(tables):
             shard = table.read(number)
-            counts, grams = shard.values[:, 0], np.bincount(shard.codes)
+            counts, grams = shard.values[:, 0].astype(np.int64), np.bincount(shard.rows_of(np.arange(len(shard.codes))))
             yield {"n": np.full(len(grams), n), "r": np.minimum(counts, 5), "grams": grams, "total": grams * counts}
 
 
@@ -226,4 +227,6 @@ def _discounts(spectrum: np.ndarray) -> Sequence[float]:
 
 
 def _run(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("overwrite").save()
+    """Run tasks that store their own results, after which the shuffles that fed them are not needed."""
+    with dropping_shuffle_files(rows.sparkSession):
+        rows.write.format("noop").mode("overwrite").save()
