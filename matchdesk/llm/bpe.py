@@ -1,9 +1,7 @@
-"""Byte-pair encoding by backtracking, with exactly the ids that merging by rank gives.
+"""Encoding texts to byte-pair ids and decoding them, with the results of the ``tokenizers`` library.
 
-A token sequence is the encoding of its bytes if and only if every two neighbours are compatible:
-encoded on their own, they come out as those two tokens. So the encoder goes from left to right,
-tries the longest token that starts at its place, then ever shorter ones, and steps back when none is
-compatible with the last. A place that failed once is never entered again, so the time is linear.
+A task encodes each distinct word of a slice once, by :mod:`matchdesk.llm.backtracking`, and decodes
+through an offset table. Neither needs a shuffle.
 """
 
 from __future__ import annotations
@@ -12,10 +10,8 @@ import json
 import os
 import re
 import string
-from array import array
 from collections.abc import Callable, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,20 +19,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from matchdesk.llm.arrays import as_binaries, as_lists, bytes_of
+from matchdesk.llm.backtracking import ID_TYPE, SYMBOLS, WORD_END, BacktrackingEncoder
 from matchdesk.llm.texts import Columns, annotate, split_words
 
-# A text's ids are one binary value of little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
-
 # Each distinct word of a slice is encoded once, so larger slices repeat less work.
 _SLICE_BYTES = 8 << 20
 
-# A task forgets the pieces or token pairs it has worked out when it holds this many.
-_MEMO_ENTRIES = 500_000
-
-# A token is a string of symbols, one per byte. The byte that ends a word is raised by this.
-_WORD_END = 256
-
 # Byte-level vocabularies write printable bytes as themselves, and the others as the characters from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF_CHARACTER = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), start=256))
@@ -51,71 +39,6 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class BacktrackingEncoder:
-    """Encodes single pieces. ``symbols`` spells each token; ``merges`` maps two tokens to their later, joint id."""
-
-    def __init__(self, symbols: dict[int, str], merges: dict[tuple[int, int], int]):
-        self.size = max(symbols) + 1
-        self.lengths = [len(symbols.get(token, "")) for token in range(self.size)]
-        self.merged = {left * self.size + right: token for (left, right), token in merges.items()}
-        self.halves = {token: pair for pair, token in merges.items()}
-        self.compatibility: dict[int, bool] = {}
-
-        # A token whose own bytes merge in another way can never be produced.
-        usable = {token for token, spelling in symbols.items() if len(spelling) == 1}
-        for (left, right), token in merges.items():
-            if left in usable and right in usable and self._stay_apart(left, right, token):
-                usable.add(token)
-        tokens = {symbols[token]: token for token in usable}
-        self.shorter = [-1] * self.size
-        # Matching backwards finds, at each place, the tokens that start there.
-        self.matcher = ahocorasick.Automaton()
-        for spelling, token in tokens.items():
-            self.matcher.add_word(spelling[::-1], token)
-            prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
-            self.shorter[token] = next((tokens[prefix] for prefix in prefixes if prefix in tokens), -1)
-        self.matcher.make_automaton()
-
-    def _stay_apart(self, left: int, right: int, before: int) -> bool:
-        """Whether both tokens form without a merge across their border that ranks ``before``.
-
-        Their merges are undone from the last one on; of two equal merges, the right one is the later.
-        """
-        while self.merged.get(left * self.size + right, before) >= before:
-            if left > right and left in self.halves:
-                before, left = left, self.halves[left][1]
-            elif right in self.halves:
-                before, right = right + 1, self.halves[right][0]
-            else:
-                return True
-        return False
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of a piece that is not empty."""
-        lengths, shorter, compatibility, size = self.lengths, self.shorter, self.compatibility, self.size
-        backwards = chr(piece[-1] + _WORD_END) + piece[-2::-1].decode("latin-1")
-        # Places count down to -1, the piece's end. At each, the automaton reports the longest match first.
-        longest = dict(reversed(list(self.matcher.iter(backwards))))
-        place, tokens, failed = len(piece) - 1, [], set()
-        token = longest[place]
-        while True:
-            fits = place - lengths[token] not in failed
-            if fits and tokens:
-                fits = compatibility.get(pair := tokens[-1] * size + token)
-                if fits is None:
-                    fits = compatibility[pair] = self._stay_apart(tokens[-1], token, size)
-            if fits:
-                tokens.append(token)
-                place -= lengths[token]
-                if place < 0:
-                    return tokens
-                token = longest[place]
-            elif (token := shorter[token]) < 0:
-                failed.add(place)
-                token = tokens.pop()
-                place += lengths[token]
-
-
 class WordBpe:
     """Encodes and decodes with a ``tokenizers`` file of lower-casing, byte-level BPE with word ends.
 
@@ -132,13 +55,12 @@ class WordBpe:
         if model["type"] != "BPE" or not suffix or settings["decoder"] or not self._splits_plain_words():
             raise ValueError("Only lower-casing, byte-level BPE with word ends and no decoder is supported.")
         merges = {(ids[left], ids[right]): ids[left + right] for left, right in model["merges"]}
-        if list(merges.values()) != list(range(2 * _WORD_END, 2 * _WORD_END + len(merges))):
+        if list(merges.values()) != list(range(SYMBOLS, SYMBOLS + len(merges))):
             raise ValueError("The vocabulary must list all bytes, then one token per merge in order of rank.")
         self.specials = {added["content"]: added["id"] for added in settings["added_tokens"]}
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, self.specials)) or '(?!)'})")
         symbols = {token: _symbols(text, suffix) for text, token in ids.items() if text not in self.specials}
         self.encoder = BacktrackingEncoder(symbols, merges)
-        self.encoded: dict[bytes, bytes] = {}
         # The offset table: one buffer of all tokens' text, and where each id's text starts in it.
         self.spellings = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
 
@@ -159,43 +81,38 @@ class WordBpe:
         return as_binaries(data, bounds[words.bounds])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        for memo in (self.encoded, self.encoder.compatibility):
-            if len(memo) > _MEMO_ENTRIES:
-                memo.clear()
         letters, marks = pc.utf8_lower(pc.ascii_rtrim(words, _PLAIN_MARKS)), pc.utf8_ltrim(words, _PLAIN_LETTERS)
         is_plain = pc.equal(pc.ascii_rtrim(marks, _PLAIN_MARKS), "")
         parts = [
-            _map_distinct(pc.if_else(is_plain, letters, ""), self._encode_piece),
-            _map_distinct(pc.if_else(is_plain, marks, ""), self._encode_piece),
-            _map_distinct(pc.if_else(is_plain, "", words), self._encode_any_word),
+            _map_distinct(pc.if_else(is_plain, letters, ""), self.encoder.encode),
+            _map_distinct(pc.if_else(is_plain, marks, ""), self.encoder.encode),
+            _map_distinct(pc.if_else(is_plain, "", words), self._encode_any_words),
         ]
         return pc.binary_join_element_wise(*parts, b"")
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        ids = self.encoded.get(piece)
-        if ids is None:
-            ids = self.encoded[piece] = array("I", self.encoder.encode(piece)).tobytes() if piece else b""
-        return ids
-
-    def _encode_any_word(self, word: bytes) -> bytes:
-        ids = []
-        for part in self.special_pattern.split(word.decode()):
-            if part in self.specials:
-                ids.append(self.specials[part].to_bytes(ID_TYPE.itemsize, "little"))
-            else:
-                ids.extend(map(self._encode_piece, self._pieces(part)))
-        return b"".join(ids)
+    def _encode_any_words(self, words: pa.Array) -> pa.Array:
+        """A word is a row of parts, each either a piece to encode or the ready id of a special token."""
+        parts, bounds = [], [0]
+        for word in words.to_pylist():
+            for text in self.special_pattern.split(word):
+                if text in self.specials:
+                    parts.append((b"", self.specials[text].to_bytes(ID_TYPE.itemsize, "little")))
+                else:
+                    parts.extend((piece, b"") for piece in self._pieces(text))
+            bounds.append(len(parts))
+        pieces, specials = (pa.array([part[side] for part in parts], pa.binary()) for side in (0, 1))
+        data, starts = bytes_of(pc.binary_join_element_wise(_map_distinct(pieces, self.encoder.encode), specials, b""))
+        return as_binaries(data, starts[bounds])
 
 
 def _symbols(token: str, suffix: str) -> str:
     spelling = token.removesuffix(suffix).translate(_BYTE_OF_CHARACTER)
-    return spelling[:-1] + chr(ord(spelling[-1]) + _WORD_END) if token.endswith(suffix) else spelling
+    return spelling[:-1] + chr(ord(spelling[-1]) + WORD_END) if token.endswith(suffix) else spelling
 
 
-def _map_distinct(strings: pa.Array, convert: Callable[[bytes], bytes]) -> pa.Array:
-    distinct = strings.cast(pa.binary()).dictionary_encode()
-    converted = list(map(convert, distinct.dictionary.to_numpy(zero_copy_only=False)))
-    return pa.array(converted, pa.binary()).take(distinct.indices)
+def _map_distinct(strings: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    distinct = strings.dictionary_encode()
+    return convert(distinct.dictionary).cast(pa.binary()).take(distinct.indices)
 
 
 def encode_texts(docs: DataFrame, bpe: WordBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

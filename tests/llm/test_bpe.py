@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from matchdesk.llm import backtracking
 from matchdesk.llm.bpe import ID_TYPE, WordBpe, decode_ids, default_tokenizer_path, encode_texts
 from matchdesk.llm.queries import document_tokens
 from tests.llm.support import (
@@ -56,6 +57,15 @@ def test_very_long_pieces_and_runs_of_one_letter(bpe, library):
     assert_same_ids(bpe, library, [letters, "a" * 100_001, *(mark * n for mark in "o!.-é🙂" for n in range(1, 70))])
 
 
+@pytest.mark.parametrize("table_slots", [7, 1_048_573])
+def test_many_pieces_in_step_whatever_the_table_forgets(library, monkeypatch, table_slots):
+    monkeypatch.setattr(backtracking, "_TABLE_SLOTS", table_slots)
+    draw = random.Random(1)
+    alphabets = ["etaoinshr", "ah", "éßøñ", "!.-?", "🙂😂❤", "дом", FRAGMENTS]
+    words = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(1, 90))) for _ in range(3000)]
+    assert_same_ids(WordBpe(), library, words)
+
+
 def test_digests_of_sample_and_odd_documents(spark, sample_dir, tmp_path, library):
     texts = [*ODD_TEXTS, "a<|endoftext|>b", *(row["text"] for row in read_rows(sample_dir, "documents"))]
     found = by_id(document_tokens(spark, write_corpus(tmp_path, documents=document_table(texts))))
