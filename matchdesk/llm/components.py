@@ -16,12 +16,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step points nodes at a smaller neighbour, and never adds links, until every component is
     a star. The steps needed grow with the logarithm of a component's size, and hubs are salted.
     """
-    edges = materialize_compact(_downward(links))
+    edges = _stored_afresh(_downward(links))
     while not _are_stars(edges):
-        edges = materialize_compact(_small_star(materialize_compact(_large_star(edges))))
+        edges = _stored_afresh(_small_star(materialize_compact(_large_star(edges))))
     return edges.toDF("node", "component")
 
 
+def _stored_afresh(edges: DataFrame) -> DataFrame:
+    """Materialise ``edges`` as a new frame, without the size estimate of the plan that made them.
+
+    A checkpoint keeps that estimate, and a join multiplies those of its sides. The number would get
+    four times as many digits with every step, until planning one takes far longer than running it.
+    """
+    spark, stored = edges.sparkSession, materialize_compact(edges)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
 def _downward(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
 

@@ -19,6 +19,12 @@ def test_components_of_a_shuffled_path_a_hub_and_loose_pairs(spark):
     assert dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect()) == expected
 
 
+def test_the_size_estimate_of_components_does_not_compound_with_the_steps(spark):
+    components = connected_components(spark.range(8).selectExpr("id AS a", "id + 1 AS b"))
+    assert dict(components.collect()) == dict.fromkeys(range(1, 9), 0)
+    assert int(components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() <= 64
+
+
 def test_spanning_roots_equal_a_plain_union_find():
     left, right = np.random.default_rng(0).integers(300, size=(2, 220))
     assert dict(enumerate(spanning_roots(300, left, right))) == smallest_reachable(range(300), zip(left, right))
