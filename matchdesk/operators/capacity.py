@@ -9,8 +9,8 @@ per profile, and reads a ranking page by page, only as far as its cursor gets.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import replace
 from functools import lru_cache, partial
 
 import numpy as np
@@ -22,19 +22,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchdesk.config import PROFILE, STANDARD_WEIGHTS, Weights
 from matchdesk.operators.availability import effective_absences
-from matchdesk.operators.grid import rank_all
-from matchdesk.operators.relational import join_null_safe, number_rows, union_all, with_summary
+from matchdesk.operators.relational import join_null_safe, union_all, with_summary
 from matchdesk.operators.requests import distinct_profiles, distinct_requests
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.sources.files import open_parquet
-from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup, output_dir
+from matchdesk.operators.tiles import Tiling, merge_runs, places_in_runs, unpacked, with_seats
+from matchdesk.sources.files import locate
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_lookup, output_dir, qualified
 
 # The code travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SEATS = 4096
 
-_CACHED_PAGES = 8192
+_STORED_SEAT = np.dtype("<i4")
 _SERVED = pa.schema({"request_id": pa.int64(), "seat": pa.int32(), "agent_rank": pa.int64()})
 
 
@@ -53,13 +53,12 @@ def serve_in_order(
     """
     spark = requests.sparkSession
     dated = distinct_requests(requests, "requested_at").selectExpr("*", "date(requested_at) AS request_date")
-    dated, numbered = in_parallel(
-        spark, partial(materialize, dated), partial(number_rows, book.cards, ["agent_id"], "seat")
-    )
-    book = replace(book, cards=numbered.withColumn("seat", F.expr("int(seat - 1)")))
+    dated, book = in_parallel(spark, partial(materialize, dated), partial(with_seats, book))
     queue, seats = dated.where("request_date IS NOT NULL"), book.cards.select("agent_id", "seat")
 
-    events = [join_null_safe(queue, _store_rankings(book, distinct_profiles(queue), weights), PROFILE).drop(*PROFILE)]
+    folder = qualified(spark, output_dir(spark, None)).toUri().toASCIIString()
+    rankings = _store_rankings(Tiling.of(book, distinct_profiles(queue), weights), folder)
+    events = [join_null_safe(queue, rankings, PROFILE).drop(*PROFILE)]
     days = queue.select("request_date").distinct()
     if assignments is not None:
         events.append(_room_used(assignments, days).join(seats, "agent_id").drop("agent_id"))
@@ -72,21 +71,30 @@ def serve_in_order(
         .sortWithinPartitions("request_date", "requested_at", "request_id")
         .drop("requested_at")
     )
-    served = timeline.mapInArrow(partial(serve_events, book.size, capacity), from_arrow_schema(_SERVED))
+    served = timeline.mapInArrow(partial(serve_events, folder, book.size, capacity), from_arrow_schema(_SERVED))
     scored = book.score(served.join(dated, "request_id").join(book.cards, "seat"), weights)
     chosen = scored.select("request_id", "agent_id", "agent_rank", "final_score")
     return dated.select("request_id", "request_date").join(chosen, "request_id", "left")
 
 
-def _store_rankings(book: Scorebook, profiles: DataFrame, weights: Weights) -> DataFrame:
-    """Write all rankings to the shared folder, and give the ``file`` and ``first_row`` of each profile's."""
-    spark = profiles.sparkSession
-    rankings, folder = rank_all(book, profiles, [*PROFILE, "agent_rank", "seat"], weights), output_dir(spark, None)
-    lists = rankings.selectExpr("seat", f"if(agent_rank = 1, struct({', '.join(PROFILE)}), NULL) AS profile")
-    lists.write.options(**{"parquet.block.row.count.limit": PAGE_SEATS, "maxRecordsPerFile": 0}).parquet(folder)
-    heads = spark.read.schema(lists.schema).parquet(folder).where("profile IS NOT NULL")
-    places = heads.selectExpr("profile.*", "_metadata.file_path AS file", "_metadata.row_index AS first_row")
-    return materialize_lookup(places)
+def _store_rankings(tiling: Tiling, folder: str) -> DataFrame:
+    """Write each profile's seats, best first, to a new ``file`` in ``folder``, and give the profile with its name.
+
+    A file is a bare array, so a page is found by its offset and a reader holds no index of the pages.
+    """
+
+    def store(runs: pa.Table) -> pa.Table:
+        runs, (files, path), name = runs.sort_by("block"), locate(folder), uuid.uuid4().hex
+        seats = unpacked(runs["seats"], np.int32)
+        ranking = np.empty(len(seats), _STORED_SEAT)
+        ranking[places_in_runs(*merge_runs(runs))] = seats
+        files.create_dir(path)
+        with files.open_output_stream(f"{path}/{name}") as file:
+            file.write(ranking.tobytes())
+        return pa.table({"profile_id": runs["profile_id"][:1], "file": [name]})
+
+    stored = tiling.runs(list_seats=True).groupBy("profile_id").applyInArrow(store, "profile_id long, file string")
+    return materialize_lookup(tiling.profiles.join(stored, "profile_id").drop("profile_id"))
 
 
 def _room_used(assignments: DataFrame, days: DataFrame) -> DataFrame:
@@ -136,9 +144,11 @@ class _Cursor:
             self.read += len(page)
 
 
-def serve_events(agents: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def serve_events(
+    folder: str, agents: int, capacity: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Go through events that are sorted by day and time, and yield the seat and rank of each request served."""
-    seats_from, day = _page_reader(), None
+    seats_from, day = _page_reader(folder), None
     for batch in batches:
         served = []
         for event in batch.to_pylist():
@@ -149,9 +159,9 @@ def serve_events(agents: int, capacity: int, batches: Iterator[pa.RecordBatch])
                 seat = event["seat"]
                 room[seat], away[seat] = room[seat] - event["used"], away[seat] + event["away"]
             elif free_count:
-                ranking = event["file"], event["first_row"]
+                ranking = event["file"]
                 if ranking not in cursors:
-                    cursors[ranking] = _Cursor(partial(seats_from, *ranking), agents)
+                    cursors[ranking] = _Cursor(partial(seats_from, ranking), agents)
                 seat, rank = cursors[ranking].best(room, is_free)
                 room[seat] -= 1
                 served.append({"request_id": event["request_id"], "seat": seat, "agent_rank": rank})
@@ -162,22 +172,15 @@ def serve_events(agents: int, capacity: int, batches: Iterator[pa.RecordBatch])
         yield pa.RecordBatch.from_pylist(served, _SERVED)
 
 
-def _page_reader() -> Callable[[str, int, int], np.ndarray]:
-    """A function that gives a file's seats from a ranking's n-th to the end of that page, through a bounded cache."""
+def _page_reader(folder: str) -> Callable[[str, int], np.ndarray]:
+    """A function that gives a page of a stored ranking's seats, after skipping some. It keeps no pages."""
+    (files, path), width = locate(folder), _STORED_SEAT.itemsize
 
     @lru_cache(256)
-    def opened(file: str):
-        parquet = open_parquet(file)
-        sizes = (parquet.metadata.row_group(group).num_rows for group in range(parquet.num_row_groups))
-        return parquet, np.cumsum([0, *sizes])
-
-    @lru_cache(_CACHED_PAGES)
-    def page(file: str, group: int) -> np.ndarray:
-        return opened(file)[0].read_row_group(group, ["seat"], use_threads=False)["seat"].to_numpy()
-
-    def seats_from(file: str, first_row: int, skipped: int) -> np.ndarray:
-        starts, row = opened(file)[1], first_row + skipped
-        group = int(np.searchsorted(starts, row, side="right")) - 1
-        return page(file, group)[row - starts[group] :]
+    def opened(file: str) -> pa.NativeFile:
+        return files.open_input_file(f"{path}/{file}")
+
+    def seats_from(file: str, skipped: int) -> np.ndarray:
+        return np.frombuffer(opened(file).read_at(PAGE_SEATS * width, skipped * width), _STORED_SEAT)
 
     return seats_from

@@ -1,4 +1,4 @@
-"""Opening Parquet files from inside a task."""
+"""Opening files from inside a task."""
 
 from __future__ import annotations
 
@@ -12,7 +12,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path that a Hadoop URI names."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def open_parquet(uri: str) -> pq.ParquetFile:
     """Open a file that Spark has listed. Only its footer is read."""
-    files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    files, path = locate(uri)
     return pq.ParquetFile(path, filesystem=files)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from matchdesk import StoredTable, Weights, best_agents
-from matchdesk.operators import availability, backlog, capacity
+from matchdesk.operators import availability, backlog, capacity, tiles
 from matchdesk.plans.rankings import capacity_assignment, dispatch_requests, optimal_capacity_assignment
 from matchdesk.plans.sql import statement
 from matchdesk.schemas import AGENT_ABSENCES, ASSIGNMENTS
@@ -67,6 +67,17 @@ def test_rankings_can_be_paged_through(messy_dir, messy_book, messy_requests, da
     assert_same_rows(served, served_one_by_one(messy_dir, daily_capacity))
 
 
+def test_rankings_merged_from_blocks_are_stored_without_an_index_of_pages(
+    tmp_path, messy, messy_dir, messy_book, messy_requests, monkeypatch
+):
+    monkeypatch.setattr(tiles, "BLOCK_SEATS", 9)
+    monkeypatch.setattr(capacity, "output_dir", lambda *_: str(tmp_path / "seat lists"))
+    assert_same_rows(capacity.serve_in_order(messy_book, messy_requests, 1), served_one_by_one(messy_dir, 1))
+    profiles = {profile_of(row) for row in messy["requests"] if row["requested_at"]}
+    sizes = [file.stat().st_size for file in (tmp_path / "seat lists").iterdir()]
+    assert sizes == [4 * messy_book.size] * len(profiles)
+
+
 def test_other_weights_rank_as_they_do_elsewhere(messy_book, messy_requests):
     weights, columns = Weights(destination=1, baseline=0.05, default_score=55), ["request_id", *UNSERVED]
     dated = messy_requests.where("requested_at IS NOT NULL")
