@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import PROFILE, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
 from matchdesk.operators.folding import folded_snapshot_rows
-from matchdesk.operators.grid import rank_all
+from matchdesk.operators.full_rankings import full_rankings
 from matchdesk.operators.requests import distinct_requests, profile_demand
 from matchdesk.operators.scorebook import Scorebook
-from matchdesk.operators.scoring import with_rounded_scores
 from matchdesk.operators.skew import Skew
 from matchdesk.operators.stats import SNAPSHOT_ROWS_SCHEMA, history_rows, visible_stats
 from matchdesk.schemas import AGENTS
@@ -86,9 +85,7 @@ def current_release(spark: SparkSession, data_dir: str, target: str) -> Release:
 
 def profile_rankings(book: Scorebook, requests: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """The complete ranking, once for each profile in ``requests``, with the profile's number of requests."""
-    demand = profile_demand(requests)
-    columns = [*demand.columns, "agent_rank", "agent_id", *SCORE_COLUMNS]
-    return with_rounded_scores(rank_all(book, demand, columns, weights))
+    return full_rankings(book, profile_demand(requests), weights)
 
 
 def rank_requests(rankings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -100,7 +97,7 @@ def rank_requests(rankings: DataFrame, requests: DataFrame) -> DataFrame:
 
 def rankings_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored complete rankings, one per profile."""
-    return StoredTable(spark, f"{target}/profile_rankings")
+    return StoredTable(spark, f"{target}/profile_rankings", layout={"compression": "zstd"})
 
 
 def stored_ranking(spark: SparkSession, target: str, request: Request) -> DataFrame:

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matchdesk import Request, Scorebook, read_history
+from matchdesk import Request, Scorebook, Weights, read_history
 from matchdesk.config import EXAMPLE_REQUEST, PROFILE
-from matchdesk.operators import defaults, grid, search, shortlist, what_if
+from matchdesk.operators import defaults, grid, search, shortlist, tiles, what_if
 from matchdesk.operators.grid import rank_all
-from matchdesk.operators.requests import distinct_profiles
-from matchdesk.operators.serving import rank_requests, stored_ranking
+from matchdesk.operators.requests import distinct_profiles, profile_demand
+from matchdesk.operators.scoring import with_rounded_scores
+from matchdesk.operators.serving import profile_rankings, rank_requests, stored_ranking
 from matchdesk.operators.shortlist import top_agents
 from matchdesk.operators.stats import snapshot
 from matchdesk.plans.diagnostics import rank_stability
@@ -63,6 +64,14 @@ def test_full_ranking_with_one_tile_of_agents_or_several(book, messy_requests, b
     assert_same_rows(scored.select(*unranked[0]), unranked)
 
 
+@pytest.mark.parametrize("weights", [Weights(), Weights(destination=900, lead_source=-1, baseline=0, default_score=55)])
+def test_complete_rankings_come_from_blocks_without_a_sort_of_their_rows(book, messy_requests, weights, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SEATS", 9)
+    found = profile_rankings(book, messy_requests, weights)
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() == "MapInArrow"
+    assert_same_rows(found, with_rounded_scores(rank_all(book, profile_demand(messy_requests), found.columns, weights)))
+
+
 def test_hundreds_of_distinct_values(spark, tmp_path, messy):
     def respelt(rows: list[dict], key: str) -> list[dict]:
         return [{**row, "destination": f"place {(row[key] or 0) % 400}"} for row in rows]
