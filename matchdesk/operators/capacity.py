@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+from collections import OrderedDict
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -34,6 +35,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SEATS = 4096
 
+# What all cursors of a task hold together, at eight bytes a seat.
+HELD_SEATS = 24_000_000
+
 _STORED_SEAT = np.dtype("<i4")
 _SERVED = pa.schema({"request_id": pa.int64(), "seat": pa.int32(), "agent_rank": pa.int64()})
 
@@ -122,26 +126,58 @@ def _comings_and_goings(absences: DataFrame, days: DataFrame, capacity: int) ->
 class _Cursor:
     """How far a profile has got in its ranking today: the seats it has read that may have room, and their ranks."""
 
-    def __init__(self, read_from: Callable[[int], np.ndarray], length: int):
-        self.read_from, self.length, self.read = read_from, length, 0
+    def __init__(self, read_from: Callable[[int], np.ndarray], read: int):
+        self.read_from, self.read, self.held = read_from, read, 0
         self.seats = self.ranks = np.zeros(0, np.int32)
 
     def best(self, room: np.ndarray, is_free: np.ndarray) -> tuple[int, int]:
         """The first free seat and its rank. A seat without room never gets any back, so it is dropped for good."""
-        while True:
-            # Nearly always one of the next few is free, which spares looking at the rest.
-            if (free := is_free.take(self.seats[:64])).any() or (free := is_free.take(self.seats)).any():
-                place = free.argmax()
-                found = self.seats[place], self.ranks[place]
-                first_with_room = (room.take(self.seats[: place + 1]) > 0).argmax()
-                self.seats, self.ranks = self.seats[first_with_room:], self.ranks[first_with_room:]
-                return found
-            if self.read == self.length:
+        # Nearly always one of the next few is free, which spares looking at the rest.
+        while not ((free := is_free.take(self.seats[:64])).any() or (free := is_free.take(self.seats)).any()):
+            self._read_on(room, is_free)
+        place = free.argmax()
+        found = self.seats[place], self.ranks[place]
+        if room[self.seats[0]] <= 0:
+            first_with_room = (room.take(self.seats[: place + 1]) > 0).argmax()
+            self.seats, self.ranks = self.seats[first_with_room:], self.ranks[first_with_room:]
+        return found
+
+    def _read_on(self, room: np.ndarray, is_free: np.ndarray) -> None:
+        """Read up to the next page with a free seat, and keep only the seats that have room."""
+        is_kept = room.take(self.seats) > 0
+        seats, ranks = [self.seats[is_kept]], [self.ranks[is_kept]]
+        while not is_free.take(seats[-1]).any():
+            if not len(page := self.read_from(self.read)):
                 raise LookupError("No seat is free")
-            page, is_kept = self.read_from(self.read)[: self.length - self.read], room.take(self.seats) > 0
-            self.seats = np.concatenate([self.seats[is_kept], page])
-            self.ranks = np.concatenate([self.ranks[is_kept], self.read + 1 + np.arange(len(page), dtype=np.int32)])
+            kept = np.flatnonzero(room.take(page) > 0)
+            seats.append(page[kept])
+            ranks.append(self.read + 1 + kept.astype(np.int32))
             self.read += len(page)
+        self.seats, self.ranks = np.concatenate(seats), np.concatenate(ranks)
+        self.held = len(self.seats)
+
+
+class _Cursors:
+    """A day's cursors. Each holds the absent agents that it has passed, so together they could hold very many.
+
+    Beyond ``HELD_SEATS``, the one that was used longest ago is closed. If its profile comes again, it
+    reads on from the first seat that it held, so no choice changes.
+    """
+
+    def __init__(self, seats_from: Callable[[str, int], np.ndarray]):
+        self.seats_from, self.open, self.passed, self.held = seats_from, OrderedDict(), {}, 0
+
+    def best(self, file: str, room: np.ndarray, is_free: np.ndarray) -> tuple[int, int]:
+        """The first free seat of the ranking in ``file``, and its rank."""
+        cursor = self.open.pop(file, None) or _Cursor(partial(self.seats_from, file), self.passed.get(file, 0))
+        self.open[file], before = cursor, cursor.held
+        found = cursor.best(room, is_free)
+        self.held += cursor.held - before
+        while self.held > HELD_SEATS:
+            oldest, closed = self.open.popitem(last=False)
+            self.passed[oldest] = int(closed.ranks[0]) - 1
+            self.held -= closed.held
+        return found
 
 
 def serve_events(
@@ -153,16 +189,13 @@ def serve_events(
         served = []
         for event in batch.to_pylist():
             if event["request_date"] != day:
-                day, cursors, free_count = event["request_date"], {}, agents * (capacity > 0)
+                day, cursors, free_count = event["request_date"], _Cursors(seats_from), agents * (capacity > 0)
                 room, away, is_free = np.full(agents, capacity), np.zeros(agents, int), np.full(agents, capacity > 0)
             if event["request_id"] is None:
                 seat = event["seat"]
                 room[seat], away[seat] = room[seat] - event["used"], away[seat] + event["away"]
             elif free_count:
-                ranking = event["file"]
-                if ranking not in cursors:
-                    cursors[ranking] = _Cursor(partial(seats_from, ranking), agents)
-                seat, rank = cursors[ranking].best(room, is_free)
+                seat, rank = cursors.best(event["file"], room, is_free)
                 room[seat] -= 1
                 served.append({"request_id": event["request_id"], "seat": seat, "agent_rank": rank})
             else:

@@ -1,10 +1,12 @@
 """Assignment under absences and capacity limits, against plain simulation and exact optimisation."""
 
 import math
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -134,6 +136,26 @@ def test_dispatch_records_once_and_later_requests_find_the_room_that_is_left(spa
     assert len(stored) == len(tables["assignments"]) + outcomes["assigned"]
 
 
+def test_absent_agents_are_not_held_for_every_profile_and_are_found_when_back(tmp_path, monkeypatch):
+    monkeypatch.setattr(capacity, "HELD_SEATS", 20_000)
+    agents, absent, profiles = 6000, 5000, 300
+    for profile in range(profiles):
+        np.arange(agents, dtype="<i4").tofile(tmp_path / str(profile))
+    blank = dict(request_date=1, request_id=None, file=None, seat=None, used=0, away=0)
+    leaving, returning = ([{**blank, "seat": seat, "away": away} for seat in range(absent)] for away in (1, -1))
+    asking = [{**blank, "request_id": key, "file": str(key % profiles)} for key in range(2 * profiles)]
+    events = pa.Table.from_pylist(leaving + asking[:profiles] + returning + asking[profiles:]).to_batches(100)
+    tracemalloc.start()
+    try:
+        served = pa.Table.from_batches(capacity.serve_events(tmp_path.as_uri(), agents, 1, events))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    seats = [*range(absent, absent + profiles), *range(profiles)]
+    assert served["seat"].to_pylist() == seats and served["agent_rank"].to_pylist() == [seat + 1 for seat in seats]
+    assert peak < absent * profiles
+
+
 def test_without_agents_requests_stay_unserved(spark, tmp_path, messy):
     data_dir = write_tables(tmp_path, **{**messy, "agents": []})
     assert_same_rows(capacity_assignment(spark, data_dir), served_one_by_one(data_dir, 2))
