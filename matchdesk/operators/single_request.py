@@ -1,12 +1,15 @@
 """The whole ranking for one customer.
 
 Only four dimension values matter here, so each agent's tallies fit in one wide row and the history
-is read with a single shuffle per table.
+is joined once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.config import BASELINE_POINTS, DIMENSIONS, OVERALL, STANDARD_WEIGHTS, Request, Weights
@@ -16,10 +19,13 @@ from matchdesk.functions.times import quarter_start
 from matchdesk.operators.relational import join_null_safe, number_rows, union_all
 from matchdesk.operators.scoring import best_first, with_baseline_from_maxima, with_final_score, with_rounded_scores
 from matchdesk.operators.shortlist import RANKING_COLUMNS
-from matchdesk.operators.tallies import booking_tallies, sums, with_outcomes
-from matchdesk.sources.scratch import materialize, materialize_measured
+from matchdesk.operators.skew import gather_by, hot_keys
+from matchdesk.operators.tallies import MEASURES, booking_tallies, sums, total, with_outcomes
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_measured
 from matchdesk.sources.tables import History
 
+FACTS_PER_TASK = 1_000_000
+
 _COUNTED = ("attempts", "confirmed", "sales", "revenue")
 _PREFIXES = ("", *(f"{dimension.component}_" for dimension in DIMENSIONS))
 _WIDE_MEASURES = [prefix + measure for prefix in _PREFIXES for measure in _COUNTED]
@@ -103,23 +109,40 @@ def leave_quarters_out(history: History, request: Request, weights: Weights = ST
 
 
 def _request_tallies(history: History, request: Request, *by: str) -> DataFrame:
-    """Per agent id: the overall tallies, and under each component's prefix those for the requested value."""
-    bookings = _with_requested(booking_tallies(history.bookings), request, "bookings")
-    outcomes = bookings.groupBy("assignment_id").agg(*sums([m for m in _WIDE_MEASURES if m in bookings.columns]))
-    joined = with_outcomes(history.assignments, outcomes, keep_unbooked=True)
-    wide = _with_requested(joined, request, "assignments", only="is_booked")
+    """Per agent id: the overall tallies, and under each component's prefix those for the requested value.
+
+    Facts stay narrow until they are gathered by agent, and the number of tasks follows their rows, so
+    what a task holds does not grow with the history. Only a busy assignment's bookings are summed first.
+    """
+    _, assignments, bookings = history
+    *sizes, busy_agents, busy_assignments = in_parallel(
+        assignments.sparkSession,
+        assignments.count,
+        bookings.count,
+        partial(hot_keys, assignments, "agent_id"),
+        partial(hot_keys, bookings, "assignment_id"),
+    )
+    tasks = max(math.ceil(sum(sizes) / FACTS_PER_TASK), assignments.sparkSession.sparkContext.defaultParallelism)
+    owners = assignments.select("assignment_id", "agent_id", *by, *_requested_flags(request, "assignments"))
+    outcomes = booking_tallies(bookings).select("assignment_id", *_requested_flags(request, "bookings"), *MEASURES)
+    if busy_assignments:
+        is_busy, keys = F.col("assignment_id").isin(busy_assignments), outcomes.drop(*MEASURES).columns
+        outcomes = outcomes.where(~is_busy).unionByName(total(outcomes.where(is_busy), *keys))
+    owners, outcomes = (side.repartition(tasks, "assignment_id") for side in (owners, outcomes))
+    joined = with_outcomes(owners, outcomes, keep_unbooked=True)
+    copies = (
+        f"if(is_booked AND has_{d.name}, {measure}, NULL) AS {d.component}_{measure}"
+        for d in DIMENSIONS
+        for measure in _COUNTED
+    )
+    wide = gather_by(joined, "agent_id", busy_agents, "assignment_id", tasks).selectExpr("*", *copies)
     return wide.groupBy("agent_id", *by).agg(*sums(_WIDE_MEASURES))
 
 
-def _with_requested(tallies: DataFrame, request: Request, table: str, only: str = "true") -> DataFrame:
-    dimensions = [dimension for dimension in DIMENSIONS if dimension.table == table]
-    wanted = {f"wanted_{d.name}": F.lit(getattr(request, d.name)) for d in dimensions}
-    copies = [
-        f"if({only} AND {d.name} = wanted_{d.name}, {measure}, NULL) AS {d.component}_{measure}"
-        for d in dimensions
-        for measure in _COUNTED
-    ]
-    return tallies.withColumns(wanted).selectExpr("*", *copies)
+def _requested_flags(request: Request, table: str) -> list[Column]:
+    """For each dimension in ``table``, ``has_<dimension>``: whether a row has the requested value."""
+    names = (dimension.name for dimension in DIMENSIONS if dimension.table == table)
+    return [(F.col(name) == F.lit(getattr(request, name))).alias(f"has_{name}") for name in names]
 
 
 def _roster(agents: DataFrame) -> DataFrame:

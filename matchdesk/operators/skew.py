@@ -28,9 +28,10 @@ def hot_keys(rows: DataFrame, key: str) -> list[int]:
     return [row[key] for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
-def gather_by(rows: DataFrame, key: str, hot: Sequence[int], spread_by: str) -> DataFrame:
-    """Bring each id's rows into one task, but spread those of ``hot`` and null ids over all tasks."""
-    return rows.repartition(key, F.expr(f"if({key} IS NULL OR {_is_one_of(key, hot)}, {spread_by}, NULL)"))
+def gather_by(rows: DataFrame, key: str, hot: Sequence[int], spread_by: str, tasks: int | None = None) -> DataFrame:
+    """Bring each id's rows into one task, but spread those of ``hot`` and null ids over all ``tasks``."""
+    keys = key, F.expr(f"if({key} IS NULL OR {_is_one_of(key, hot)}, {spread_by}, NULL)")
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
 def join_to_parents(children: DataFrame, parents: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:

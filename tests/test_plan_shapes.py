@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchdesk import read_history
-from matchdesk.operators import defaults, facts, grid, skew, stats
+from matchdesk.operators import defaults, facts, grid, single_request, skew, stats
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scorebook import read_book_and_requests
 from matchdesk.operators.scoring import with_variants
@@ -120,6 +120,20 @@ def test_the_plans_for_hot_keys_give_the_same_rows(spark, messy_dir, monkeypatch
     assert_same_rows(job(spark, messy_dir), run_sql(messy_dir, statement(job.__name__)))
 
 
+def test_a_longer_history_is_tallied_by_more_tasks_and_busy_keys_change_nothing(
+    spark, all_plans, messy, messy_dir, monkeypatch
+):
+    monkeypatch.setattr(single_request, "FACTS_PER_TASK", (len(messy["assignments"]) + len(messy["bookings"])) / 18.5)
+    tasks = max(19, spark.sparkContext.defaultParallelism)
+    plans = all_plans(diagnostics.rank_stability, messy_dir)
+    assert re.findall(r"hashpartitioning\(assignment_id#\w+, (\d+)\)", plans) == [str(tasks)] * 2
+    assert "HashAggregate(keys=[assignment_id" not in plans
+
+    monkeypatch.undo()
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    assert_same_rows(rankings.rank_agents(spark, messy_dir), run_sql(messy_dir, statement("rank_agents")))
+
+
 def test_overall_statistics_shuffle_each_fact_table_once(spark, sample_dir):
     assert plan_of(stats.overall_stats(read_history(spark, sample_dir))).count("hashpartitioning(assignment_id") == 2
 
