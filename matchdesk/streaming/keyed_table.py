@@ -9,6 +9,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,13 +38,27 @@ class Selection(NamedTuple):
         values, key = materialize_lookup(rows.select(column).distinct()), F.col(column)
         spans = values.repartitionByRange(_FILTER_RANGES, key).groupBy(F.spark_partition_id())
         bounds = spans.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
-        ranges = (key.between(low, high) | (key.isNull() & has_null) for _, low, high, has_null in bounds)
-        return Selection(values, reduce(operator.or_, ranges, F.lit(False)))
+        covered = _joined([(low, high) for _, low, high, _ in bounds if low is not None])
+        nulls = key.isNull() if any(has_null for *_, has_null in bounds) else F.lit(False)
+        return Selection(values, reduce(operator.or_, (key.between(*span) for span in covered), nulls))
 
     def among(self, rows: DataFrame) -> DataFrame:
         return join_null_safe(rows.where(self.ranges), self.values, self.values.columns, "left_semi")
 
 
+def _joined(spans: Sequence[tuple]) -> list[tuple]:
+    """Join ranges of ids across gaps that are no wider than either neighbour, which at most doubles their cover.
+
+    Such gaps skip next to nothing, and a long filter on every row costs several times as much as reading it.
+    """
+    spans = sorted(spans)
+    joined = spans[:1]
+    for (first, last), (low, high) in pairwise(spans):
+        is_near = isinstance(low, int) and low - last <= min(last - first, high - low) + 1
+        joined.append((joined.pop()[0] if is_near else low, high))
+    return joined
+
+
 class KeyedTable:
     """A whole version of the table plus the updates since, merged when it is read.
 

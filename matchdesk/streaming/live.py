@@ -14,6 +14,7 @@ from matchdesk.operators.changes import IS_KEPT, Changes, last_changes, merge
 from matchdesk.operators.relational import union_all
 from matchdesk.operators.scorebook import Scorebook
 from matchdesk.operators.shortlist import best_agents
+from matchdesk.operators.skew import gather_by, hot_keys
 from matchdesk.operators.stats import OVERALL_FIGURES, SNAPSHOT_ROWS_SCHEMA, snapshot_from_tallies
 from matchdesk.operators.tallies import (
     MEASURES,
@@ -65,12 +66,24 @@ class LiveHistory:
             return
         unchanged = ("*", "bigint(NULL) AS change_id", "string(NULL) AS change_type")
         starts = zip(self.tables.values(), history)
-        in_parallel(
+        *_, busy_agents = in_parallel(
             self.spark,
             *(partial(table.start_with, rows.selectExpr(*unchanged)) for table, rows in starts),
-            partial(self.outcomes.start_with, total(booking_tallies(history.bookings), *self.outcomes.keys)),
+            partial(self._start_outcomes, history.bookings),
+            partial(hot_keys, history.assignments, "agent_id"),
         )
-        self.stats.add(START_VERSION, self._tallies(self.rows(ASSIGNMENTS), self.outcomes.read()))
+        joined = self._joined(self.rows(ASSIGNMENTS), self.outcomes.read())
+        if self.dimensions:
+            # On a large roster, a task sees each agent too rarely to combine the rows of the dimensions.
+            joined = gather_by(joined, "agent_id", busy_agents, spread_by="assignment_id")
+        self.stats.add(START_VERSION, by_dimension(joined, dimensions=self.dimensions))
+
+    def _start_outcomes(self, bookings: DataFrame) -> None:
+        """Sum and order the bookings with one shuffle, unless a busy assignment's must be summed before it."""
+        tallies = booking_tallies(bookings).select(*self.outcomes.columns).dropna(subset="assignment_id")
+        if not hot_keys(bookings, "assignment_id"):
+            tallies = tallies.repartitionByRange("assignment_id")
+        self.outcomes.start_with(total(tallies, *self.outcomes.keys))
 
     def rows(self, table: Table, as_of: int | None = None, matching: Selection | None = None) -> DataFrame:
         """A base table with all changes up to version ``as_of`` applied."""
@@ -115,8 +128,11 @@ class LiveHistory:
         return old.join(changes.ids, key, "left_semi"), changes
 
     def _tallies(self, assignments: DataFrame, outcomes: DataFrame) -> DataFrame:
-        joined = with_outcomes(assignments, outcomes.where("attempts > 0"), keep_unbooked=True)
-        return by_dimension(joined, dimensions=self.dimensions)
+        return by_dimension(self._joined(assignments, outcomes), dimensions=self.dimensions)
+
+    @staticmethod
+    def _joined(assignments: DataFrame, outcomes: DataFrame) -> DataFrame:
+        return with_outcomes(assignments, outcomes.where("attempts > 0"), keep_unbooked=True)
 
 
 def track_booking_changes(history: History, changes: DataFrame, target: str, pace: Pace = CATCH_UP) -> DataFrame:

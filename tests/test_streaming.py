@@ -190,3 +190,13 @@ def test_a_small_batch_reads_as_few_rows_from_ten_times_the_history(spark, tmp_p
         return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
     assert rows_scanned(500_000) <= 1.5 * rows_scanned(50_000) < 20_000
+
+
+def test_a_scattered_batch_is_selected_by_a_short_filter_that_keeps_its_wide_gaps(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 1) AS key")
+    batch = rows.where("key IS NULL OR key % 7 = 0 AND key < 50000")
+    selection = Selection.of(batch, "key")
+    assert str(selection.ranges).count(">=") == 1
+    assert rows.where(selection.ranges).count() < 50_000
+    assert_same_rows(selection.among(rows), batch)
+    assert rows.where(Selection.of(rows.where("key IN (5, 40000, 90000)"), "key").ranges).count() == 3
