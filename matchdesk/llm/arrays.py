@@ -36,6 +36,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def keep_rows(columns: list[np.ndarray], rows: np.ndarray) -> None:
+    """Replace each column in the list by its ``rows``, one at a time, so that only one is ever held twice."""
+    for index in range(len(columns)):
+        columns[index] = columns[index][rows]
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values, ascending. For many integers this is much faster than ``np.unique``, which hashes them."""
     ordered = np.sort(values)

@@ -7,7 +7,7 @@ one shard as a single row: a block of their columns, each byte plane compressed
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +23,9 @@ BLOCK_SCHEMA = "shard int, payload binary"
 # What one task holds in memory. The number of shards grows with the data, not their size.
 RECORDS_PER_SHARD = 1_500_000
 
+# Outside the heap, a batch is held twice by the executor and once more by its Python worker.
+BATCH_BYTES = 6 << 20
+
 
 def shard_count(spark: SparkSession, records: int) -> int:
     """Enough shards to keep each within bounds and every core busy."""
@@ -40,14 +43,15 @@ def scatter(shards: np.ndarray, columns: Sequence[np.ndarray], as_steps: bool =
 
     With ``as_steps``, the first column travels as differences, which are small if it is sorted.
     """
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, columns = shards[order], [column[order] for column in columns]
-    bounds, compressor = run_bounds(shards), zstandard.ZstdCompressor(level=1)
-    if as_steps:
-        steps = np.diff(columns[0], prepend=columns[0][:1])
-        steps[bounds[:-1]] = columns[0][bounds[:-1]]
-        columns[0] = steps
-    payloads = [b"".join(_compress([c[start:stop] for c in columns], compressor)) for start, stop in pairwise(bounds)]
+    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    order = np.argsort(shards, kind="stable")
+    shards = shards[order]
+    bounds, compressor, payloads = run_bounds(shards), zstandard.ZstdCompressor(level=1), []
+    for start, stop in pairwise(bounds):
+        block = [column[order[start:stop]] for column in columns]
+        if as_steps:
+            block[0][1:] = np.diff(block[0])
+        payloads.append(b"".join(_compress(block, compressor)))
     return {"shard": shards[bounds[:-1]].astype(np.int32), "payload": payloads}
 
 
@@ -84,12 +88,20 @@ def gather(batches: Batches, types: Sequence[type], as_steps: bool = False) -> t
     return shard, [np.concatenate(parts.pop(0)) for _ in types]
 
 
-@contextmanager
-def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+def dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop an action's shuffle files as soon as it ends. Meant for actions that store their result."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return _with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def bounded_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have actions hand rows to Python in batches of at most ``BATCH_BYTES`` plus one row, however wide they are."""
+    return _with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+@contextmanager
+def _with_setting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.llm.arrays import owners_of, ranges, sorted_distinct
-from matchdesk.llm.blocks import materialize_compact
+from matchdesk.llm.blocks import bounded_batches, materialize_compact
 from matchdesk.llm.components import connected_components, spanning_roots
 from matchdesk.llm.joins import salted_join, with_key_aggregate
 from matchdesk.llm.shingles import ordered_sets
@@ -32,7 +32,7 @@ from matchdesk.llm.texts import Batches, Columns, map_batches
 # In a block's budget of tokens, a set weighs this much more than it holds, which bounds the sets in a block.
 _SET_WEIGHT = 256
 
-_COLUMNS_AT_ONCE = 2048
+_ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 512, 2048
 
 
 def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, block_tokens: int = 400_000) -> DataFrame:
@@ -44,12 +44,13 @@ def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, blo
     A text with fewer words is one shingle. A null or blank text has none and links with nothing, as
     does a row without an id. Of rows that share an id, the one with the most shingles counts.
     """
-    sizes, all_sets = ordered_sets(docs, width, percent)
-    columns = (F.first(name).alias(name) for name in ("size", "prefix", "group", "tokens"))
-    distinct = all_sets.groupBy("identity").agg(F.min("doc_id").alias("id"), *columns)
-    sets = materialize_compact(distinct, "size(tokens)")
+    with bounded_batches(docs.sparkSession):
+        sizes, all_sets = ordered_sets(docs, width, percent)
+        columns = (F.first(name).alias(name) for name in ("size", "prefix", "group", "tokens"))
+        distinct = all_sets.groupBy("identity").agg(F.min("doc_id").alias("id"), *columns)
+        sets = materialize_compact(distinct, "size(tokens)")
+        components = connected_components(_spanning_links(sets, percent, block_tokens)).toDF("id", "component")
 
-    components = connected_components(_spanning_links(sets, percent, block_tokens)).toDF("id", "component")
     labelled = sets.select("identity", "id").join(components, "id", "left")
     members = salted_join(all_sets.select("doc_id", "identity"), labelled, ["identity"], "doc_id")
     return sizes.join(members, "doc_id", "left").selectExpr(
@@ -171,14 +172,24 @@ def _check_tiles(percent: int, batches: Batches) -> Iterator[Columns]:
     """Per tile, links that span what its similar pairs connect."""
     for batch in batches:
         for left_sets, right_sets in zip(batch["left_sets"], batch["right_sets"]):
-            left, right = _Block.of(left_sets.values), _Block.of(right_sets.values)
-            rows, columns = _similar_pairs(left, right, percent)
-            if len(rows):
-                ids, nodes = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
-                roots = ids[spanning_roots(len(ids), nodes[rows], nodes[len(left.ids) + columns])]
+            ids, roots = _tile_roots(left_sets.values, right_sets.values, percent)
+            if (ids != roots).any():
                 yield {"a": ids[ids != roots], "b": roots[ids != roots]}
 
 
+def _tile_roots(left_sets: pa.StructArray, right_sets: pa.StructArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A tile's ids and the smallest that each reaches. All its pairs may be similar, so they are merged in strips."""
+    right = _Block.of(right_sets)
+    ids = np.union1d(left_sets.field("id").to_numpy(), right.ids)
+    roots, right_nodes = np.arange(len(ids)), np.searchsorted(ids, right.ids)
+    for first in range(0, len(left_sets), _ROWS_AT_ONCE):
+        left = _Block.of(left_sets.slice(first, _ROWS_AT_ONCE))
+        rows, columns = _similar_pairs(left, right, percent)
+        left_roots, right_roots = roots[np.searchsorted(ids, left.ids)], roots[right_nodes]
+        roots = spanning_roots(len(ids), left_roots[rows], right_roots[columns])[roots]
+    return ids, ids[roots]
+
+
 def _similar_pairs(left: _Block, right: _Block, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Filter the pairs of groups, expand the survivors to their members, and verify those."""
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchdesk.llm.arrays import as_lists, bounds_of, hash_rows, ranges, run_bounds, sorted_distinct
+from matchdesk.llm.arrays import as_lists, bounds_of, hash_rows, keep_rows, ranges, run_bounds, sorted_distinct
 from matchdesk.llm.blocks import (
     BLOCK_SCHEMA,
     dropping_shuffle_files,
@@ -46,6 +46,13 @@ _SLICE_BYTES = 6 << 20
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes, end to end, and how many it has. Fewer than ``width`` words are one."""
+    parts = [_slice_shingles(part["text"], width) for part in slices([pa.record_batch({"text": texts})])]
+    hashes, sizes = zip(*parts)
+    return np.concatenate(hashes), np.concatenate(sizes)
+
+
+def _slice_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of a few texts. Splitting and hashing take many times the memory of the result."""
     words = split_words(pc.ascii_lower(texts))
     padded = np.maximum(words.counts, width) * (words.counts > 0)
     starts, stream = bounds_of(padded), np.zeros(padded.sum() + width, np.uint64)
@@ -104,40 +111,51 @@ def _measure_sets(width: int, batches: Batches) -> Iterator[Columns]:
 
 def _deal_shingles(width: int, hot: np.ndarray, shards: int, batches: Batches) -> Iterator[Columns]:
     """Send every (shingle, document, tag) to the shard that counts the shingle."""
-    for batch in slices(batches, slice_bytes=_SLICE_BYTES):
+
+    def deal(batch: pa.RecordBatch) -> Columns:
         hashes, sizes = shingle_sets(batch["text"], width)
-        doc_ids, tags = np.repeat(batch["doc_id"].to_numpy(), sizes), np.repeat(_tags(hashes, sizes), sizes)
+        doc_ids, tags = batch["doc_id"].to_numpy(), _tags(hashes, sizes)
         targets, is_hot = hashes % shards, pc.is_in(hashes, pa.array(hot)).to_numpy(zero_copy_only=False)
-        targets[is_hot] = _home_shards(doc_ids[is_hot], shards)
-        yield scatter(targets, [hashes, doc_ids, tags])
+        np.copyto(targets, np.repeat(_home_shards(doc_ids, shards), sizes), where=is_hot)
+        return scatter(targets, [hashes, np.repeat(doc_ids, sizes), np.repeat(tags, sizes)])
+
+    return map(deal, slices(batches, slice_bytes=_SLICE_BYTES))
 
 
 def _rename_shared(hot: np.ndarray, shards: int, batches: Batches) -> Iterator[Columns]:
     """Count one shard's shingles, and send the shared ones back to their documents as tokens."""
-    shard, (hashes, doc_ids, tags) = gather(batches, _RECORD)
-    order = np.argsort(hashes)
-    runs = run_bounds(hashes[order])
+    shard, records = gather(batches, _RECORD)
+    keep_rows(records, np.argsort(records[0]))
+    records[0] = _shared_tokens(records[0], hot, shard, shards)
+    keep_rows(records, records[0] > 0)
+    yield scatter(_home_shards(records[1], shards), records)
+
+
+def _shared_tokens(hashes: np.ndarray, hot: np.ndarray, shard: int, shards: int) -> np.ndarray:
+    """The token for each of a shard's ascending ``hashes``, or 0 where only one document has the shingle."""
+    runs = run_bounds(hashes)
+    hot_ranks = pc.index_in(hashes[runs[:-1]], pa.array(hot)).fill_null(-1).to_numpy()
     frequencies = np.diff(runs)
-    hot_ranks = pc.index_in(hashes[order[runs[:-1]]], pa.array(hot)).fill_null(-1).to_numpy().astype(np.int64)
-    shared = np.flatnonzero((frequencies > 1) | (hot_ranks >= 0))
-    frequencies, hot_ranks = frequencies[shared], hot_ranks[shared]
-    counted = np.minimum(frequencies, _HOT_FREQUENCY - 1) << _SERIAL_BITS | np.arange(len(shared)) * shards + shard
-    tokens = np.where(hot_ranks < 0, counted, _HOT_FREQUENCY << _SERIAL_BITS | hot_ranks)
-    records = order[ranges(runs[shared], frequencies)]
-    doc_ids, tags = doc_ids[records], tags[records]
-    yield scatter(_home_shards(doc_ids, shards), [np.repeat(tokens, frequencies), doc_ids, tags])
+    is_shared = (frequencies > 1) | (hot_ranks >= 0)
+    places = np.repeat(is_shared, frequencies)
+    frequencies, hot_ranks = frequencies[is_shared], hot_ranks[is_shared].astype(np.int64)
+    counted = np.minimum(frequencies, _HOT_FREQUENCY - 1) << _SERIAL_BITS | np.arange(len(frequencies)) * shards + shard
+    tokens = np.zeros(len(hashes), np.int64)
+    tokens[places] = np.where(hot_ranks < 0, counted, _HOT_FREQUENCY << _SERIAL_BITS | hot_ranks).repeat(frequencies)
+    return tokens
 
 
 def _assemble_sets(percent: int, batches: Batches) -> Iterator[Columns]:
     """Put each document's tokens in order, and keep the documents that have any in their prefix."""
-    _, (tokens, doc_ids, tags) = gather(batches, _RECORD)
-    order = np.lexsort((tokens, tags, doc_ids))
-    order = order[run_bounds(doc_ids[order], tags[order], tokens[order])[:-1]]
-    tokens, doc_ids, tags = tokens[order].view(np.int64), doc_ids[order], tags[order]
+    _, records = gather(batches, _RECORD)
+    keep_rows(records, np.lexsort((records[0], records[2], records[1])))
+    keep_rows(records, run_bounds(*records)[:-1])
+    tokens, doc_ids, tags = (column.view(np.int64) for column in records)
     runs = run_bounds(doc_ids, tags)
     starts, shared, sizes = runs[:-1], np.diff(runs), tags[runs[:-1]] >> _VARIANT_BITS
     # A partner has at least ``percent`` of the set, which is more than all tokens after the prefix.
     prefixes = shared - (percent * sizes + 99) // 100 + 1
+    is_kept = np.repeat(prefixes > 0, shared)
     starts, shared, sizes, prefixes = (column[prefixes > 0] for column in (starts, shared, sizes, prefixes))
 
     def fingerprints(lengths: np.ndarray, seeds: np.ndarray) -> list[bytes]:
@@ -152,5 +170,5 @@ def _assemble_sets(percent: int, batches: Batches) -> Iterator[Columns]:
         "prefix": prefixes,
         "identity": fingerprints(shared, own),
         "group": fingerprints(prefixes, sizes),
-        "tokens": as_lists(tokens[ranges(starts, shared)], bounds_of(shared)),
+        "tokens": as_lists(tokens[is_kept], bounds_of(shared)),
     }

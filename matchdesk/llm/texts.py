@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -62,20 +64,33 @@ def slices(batches: Batches, column: str = "text", slice_bytes: int = SLICE_BYTE
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` for a function that yields columns by name; they are cast to ``schema``."""
+    """``mapInArrow`` for a function that yields columns by name; they are cast to ``schema``.
+
+    A task ends by giving the memory that it has freed back to the system.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {field.name: field.type for field in to_arrow_schema(schema)}
 
     def typed(values: Any, wanted: pa.DataType) -> pa.Array:
         return values.cast(wanted) if isinstance(values, pa.Array) else pa.array(values, wanted)
 
+    def as_batch(columns: Columns) -> pa.RecordBatch:
+        return pa.record_batch({name: typed(columns[name], wanted) for name, wanted in types.items()})
+
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch({name: typed(columns[name], wanted) for name, wanted in types.items()})
+        yield from map(as_batch, work(batches))
+        _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _release_freed_memory() -> None:
+    """Arrow's allocator and the C library's each keep what was freed, so a reused worker would hold both peaks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def annotate(
     rows: DataFrame,
     measure: Callable[[pa.RecordBatch], Columns],
