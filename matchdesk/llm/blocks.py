@@ -34,8 +34,15 @@ def shard_count(spark: SparkSession, records: int) -> int:
 
 def materialize_compact(rows: DataFrame, records: str = "1") -> DataFrame:
     """Materialise ``rows``, to be read by only as many tasks as they need. ``records`` is SQL for a row's weight."""
-    stored, measured = materialize_measured(rows, records=f"coalesce(sum({records}), 0)")
-    return stored.coalesce(shard_count(rows.sparkSession, measured["records"]))
+    return materialize_compact_measured(rows, records)[0]
+
+
+def materialize_compact_measured(
+    rows: DataFrame, records: str = "1", **counts: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize_compact``, evaluating the SQL aggregates ``counts`` in the same pass."""
+    stored, measured = materialize_measured(rows, records=f"coalesce(sum({records}), 0)", **counts)
+    return stored.coalesce(shard_count(rows.sparkSession, measured["records"])), measured
 
 
 def scatter(shards: np.ndarray, columns: Sequence[np.ndarray], as_steps: bool = False) -> Columns:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from matchdesk.llm.arrays import as_binaries, as_lists, bytes_of
 from matchdesk.llm.backtracking import ID_TYPE, SYMBOLS, WORD_END, BacktrackingEncoder
-from matchdesk.llm.texts import Columns, annotate, split_words
+from matchdesk.llm.texts import Columns, annotate, release_freed_memory, split_words
 
 # Each distinct word of a slice is encoded once, so larger slices repeat less work.
 _SLICE_BYTES = 8 << 20
@@ -47,7 +47,12 @@ class WordBpe:
     """
 
     def __init__(self, path: str | None = None):
-        tokenizer = Tokenizer.from_file(path or default_tokenizer_path())
+        self._load(path or default_tokenizer_path())
+        release_freed_memory()
+
+    def _load(self, path: str) -> None:
+        """Build the tables. Parsing the file takes several times their memory."""
+        tokenizer = Tokenizer.from_file(path)
         settings = json.loads(tokenizer.to_str())
         model = settings["model"]
         suffix, ids = model.get("end_of_word_suffix"), model["vocab"]

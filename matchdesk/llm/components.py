@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchdesk.llm.blocks import materialize_compact
-from matchdesk.llm.joins import salted_join, with_key_aggregate
+from matchdesk.llm.blocks import materialize_compact, materialize_compact_measured
+from matchdesk.llm.joins import is_small, salted_join, with_key_aggregate
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     a star. The steps needed grow with the logarithm of a component's size, and hubs are salted.
     """
     edges = _stored_afresh(_downward(links))
-    while not _are_stars(edges):
-        edges = _stored_afresh(_small_star(materialize_compact(_large_star(edges))))
-    return edges.toDF("node", "component")
+    while True:
+        lowest, counts = materialize_compact_measured(
+            _lowest_neighbours(edges), nodes="count(*)", unsettled="count_if(neighbours > 1)"
+        )
+        if not counts["unsettled"]:
+            return edges.toDF("node", "component")
+        small = is_small(links.sparkSession, counts["nodes"])
+        moved = _large_star(edges, lowest, small)
+        edges = _stored_afresh(_small_star(moved if small else materialize_compact(moved), small))
 
 
 def _stored_afresh(edges: DataFrame) -> DataFrame:
@@ -36,26 +42,25 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with a smaller neighbour: the ``lowest``, and its number of ``neighbours``, in a star just one."""
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
+    nodes = ends.groupBy("node").agg(F.min("smaller").alias("lowest"), F.count("*").alias("neighbours"))
+    return nodes.where("lowest IS NOT NULL")
+
+
+def _large_star(edges: DataFrame, lowest: DataFrame, small: bool) -> DataFrame:
     """Move each node's larger neighbours to its lowest one."""
-    lowest_neighbours = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    moved = salted_join(edges, lowest_neighbours, ["low"], "high", "left")
+    moved = salted_join(edges, lowest.selectExpr("node AS low", "lowest"), ["low"], "high", "left", small)
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     """Move each node, with its smaller neighbours, to the lowest of them."""
-    moved = with_key_aggregate(edges, ["high"], "low", "min(low) AS lowest")
+    moved = with_key_aggregate(edges, ["high"], "low", "min(low) AS lowest", small=small)
     return _downward(moved.selectExpr("if(low = lowest, high, low) AS a", "lowest AS b"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
-    unsettled = ends.groupBy("node").agg(F.expr("any(points_down) AND count(*) > 1 AS unsettled"))
-    return unsettled.where("unsettled").count() == 0
-
-
 def spanning_roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Within a task: the smallest node that each one reaches by the links ``left``-``right``."""
     roots = np.arange(nodes)

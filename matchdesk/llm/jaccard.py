@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from matchdesk.llm.arrays import owners_of, ranges, sorted_distinct
 from matchdesk.llm.blocks import bounded_batches, materialize_compact
 from matchdesk.llm.components import connected_components, spanning_roots
-from matchdesk.llm.joins import salted_join, with_key_aggregate
+from matchdesk.llm.joins import broadcast_if, materialize_for_joins, salted_join, salted_joins, with_key_aggregate
 from matchdesk.llm.shingles import ordered_sets
 from matchdesk.llm.texts import Batches, Columns, map_batches
 
@@ -48,25 +48,27 @@ def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, blo
         sizes, all_sets = ordered_sets(docs, width, percent)
         columns = (F.first(name).alias(name) for name in ("size", "prefix", "group", "tokens"))
         distinct = all_sets.groupBy("identity").agg(F.min("doc_id").alias("id"), *columns)
-        sets = materialize_compact(distinct, "size(tokens)")
-        components = connected_components(_spanning_links(sets, percent, block_tokens)).toDF("id", "component")
+        sets, few_sets = materialize_for_joins(distinct, "size(tokens)")
+        components = connected_components(_spanning_links(sets, few_sets, percent, block_tokens))
 
+    components = broadcast_if(few_sets, components.toDF("id", "component"))
     labelled = sets.select("identity", "id").join(components, "id", "left")
-    members = salted_join(all_sets.select("doc_id", "identity"), labelled, ["identity"], "doc_id")
+    members = salted_join(all_sets.select("doc_id", "identity"), labelled, ["identity"], "doc_id", small=few_sets)
     return sizes.join(members, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, id, doc_id) AS component_id", "doc_id <=> component_id AS kept"
     )
 
 
-def _spanning_links(sets: DataFrame, percent: int, block_tokens: int) -> DataFrame:
+def _spanning_links(sets: DataFrame, few_sets: bool, percent: int, block_tokens: int) -> DataFrame:
     """Verified links ``(a, b)`` between distinct sets that connect all that any links would."""
     postings = materialize_compact(_group_postings(sets, percent))
-    members = materialize_compact(_verified(_with_leaders(sets, postings), sets, percent))
+    members = materialize_compact(_verified(_with_leaders(sets, few_sets, postings), few_sets, sets, percent))
     cells = members.selectExpr("a AS id", "group", "weight", "struct(b AS leader, linked AS settled) AS cell")
-    candidates = _cell_pairs(cells, postings).selectExpr("*", "left.leader AS a", "right.leader AS b")
-    pairs = materialize_compact(_verified(materialize_compact(candidates), sets, percent))
+    candidates = _cell_pairs(cells, few_sets, postings).selectExpr("*", "left.leader AS a", "right.leader AS b")
+    candidates, few_pairs = materialize_for_joins(candidates)
+    pairs = materialize_compact(_verified(candidates, few_pairs, sets, percent))
     open_pairs = pairs.where("NOT (linked AND left.settled AND right.settled)").select("left", "right")
-    tiles = _tiles(open_pairs, cells, sets, block_tokens)
+    tiles = _tiles(open_pairs, cells, sets, few_sets, block_tokens)
     found = map_batches(tiles, partial(_check_tiles, percent), "a long, b long")
     return found.union(members.where("linked").select("a", "b")).union(pairs.where("linked").select("a", "b"))
 
@@ -87,7 +89,7 @@ def _group_postings(sets: DataFrame, percent: int) -> DataFrame:
     return with_key_aggregate(postings, ["token"], "group", "sum(count) AS listed", having="listed > 1").drop("count")
 
 
-def _with_leaders(sets: DataFrame, postings: DataFrame) -> DataFrame:
+def _with_leaders(sets: DataFrame, few_sets: bool, postings: DataFrame) -> DataFrame:
     """Each set ``a`` that has a candidate, with its anchor's leader ``b``: the set there with the least of its own."""
     anchors = postings.groupBy("group").agg(F.expr("max(struct(listed, token)).token AS anchor"))
     narrow = sets.selectExpr(
@@ -96,24 +98,24 @@ def _with_leaders(sets: DataFrame, postings: DataFrame) -> DataFrame:
         f"size(tokens) + {_SET_WEIGHT} AS weight",
         "struct(size - size(tokens) AS own, -tokens[0] AS rarity, id) AS oddness",
     )
-    anchored = materialize_compact(salted_join(narrow, anchors, ["group"], "a"))
-    led = with_key_aggregate(anchored, ["anchor"], "a", "min(oddness).id AS b")
+    anchored = materialize_compact(salted_join(narrow, anchors, ["group"], "a", small=few_sets))
+    led = with_key_aggregate(anchored, ["anchor"], "a", "min(oddness).id AS b", small=few_sets)
     return materialize_compact(led.drop("anchor", "oddness"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, few_pairs: bool, sets: DataFrame, percent: int) -> DataFrame:
     """Add ``linked``: whether the sets ``a`` and ``b`` are similar enough. One ``b`` may be in most pairs."""
     left, right = (sets.selectExpr(f"id AS {s}", f"size AS size_{s}", f"tokens AS tokens_{s}") for s in "ab")
-    both = salted_join(pairs.join(left, "a"), right, ["b"], "a")
+    both = salted_join(broadcast_if(few_pairs, pairs).join(left, "a"), right, ["b"], "a")
     overlap = "bigint(size(array_intersect(tokens_a, tokens_b)))"
     linked = f"a = b OR {overlap} * {100 + percent} >= {percent} * (size_a + size_b) AS linked"
     return both.select(*pairs.columns, F.expr(linked))
 
 
-def _cell_pairs(cells: DataFrame, postings: DataFrame) -> DataFrame:
+def _cell_pairs(cells: DataFrame, few_sets: bool, postings: DataFrame) -> DataFrame:
     """The pairs of cells between which some pair of groups may pass the filter, judged by each cell's extremes."""
     extremes = (
-        postings.join(cells.select("group", "cell").distinct(), "group")
+        postings.join(broadcast_if(few_sets, cells.select("group", "cell").distinct()), "group")
         .groupBy("token", "cell")
         .agg(F.min("size"), F.max("reach"))
     )
@@ -123,26 +125,26 @@ def _cell_pairs(cells: DataFrame, postings: DataFrame) -> DataFrame:
     return left.join(right, "token").where(needs_comparing).where(in_reach).select("left", "right").distinct()
 
 
-def _tiles(pairs: DataFrame, cells: DataFrame, sets: DataFrame, block_tokens: int) -> DataFrame:
+def _tiles(pairs: DataFrame, cells: DataFrame, sets: DataFrame, few_sets: bool, block_tokens: int) -> DataFrame:
     """Cut the paired cells into blocks of bounded size, and give a row with the sets of each two blocks."""
     paired = pairs.selectExpr("explode(array(left, right)) AS cell").distinct()
     splits = cells.groupBy("cell").agg(F.ceil(F.sum("weight") / block_tokens).alias("parts")).join(paired, "cell")
     splits = materialize_compact(splits)
+    members = salted_join(cells.select("id", "cell"), splits, ["cell"], "id", small=few_sets)
     blocks = materialize_compact(
-        salted_join(cells.select("id", "cell"), splits, ["cell"], "id")
+        broadcast_if(few_sets, members)
         .join(sets, "id")
         .groupBy("cell", F.expr("pmod(xxhash64(id), parts) AS part"))
         .agg(F.collect_list(F.struct("id", "size", "prefix", "group", "tokens")).alias("sets")),
         "size(flatten(sets.tokens))",
     )
     for side in ("left", "right"):
-        pairs = pairs.join(splits.toDF(side, "parts"), side)
+        pairs = pairs.join(broadcast_if(few_sets, splits.toDF(side, "parts")), side)
         pairs = pairs.withColumn(f"{side}_part", F.expr("explode(sequence(0, parts - 1))")).drop("parts")
     once = pairs.where("left < right OR left_part <= right_part")
     tiles = materialize_compact(once.selectExpr("*", "xxhash64(*) AS tile"))
-    for side in ("left", "right"):
-        tiles = salted_join(tiles, blocks.toDF(side, f"{side}_part", f"{side}_sets"), [side, f"{side}_part"], "tile")
-    return tiles.select("left_sets", "right_sets")
+    sides = [(blocks.toDF(side, f"{side}_part", f"{side}_sets"), [side, f"{side}_part"]) for side in ("left", "right")]
+    return salted_joins(tiles, sides, "tile").select("left_sets", "right_sets")
 
 
 class _Block(NamedTuple):

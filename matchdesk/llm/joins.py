@@ -3,6 +3,9 @@
 A key's rows are dealt over all shuffle partitions by a salt. What they are joined with is copied only
 to the salts that occur, so rare keys are not multiplied. A key's set of salts is no larger than the
 number of partitions.
+
+That takes several shuffles, each with a task per partition, and Spark keeps a record of every stage
+and task in memory. So a side that has been counted and found ``small`` is broadcast instead.
 """
 
 from __future__ import annotations
@@ -12,25 +15,64 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchdesk.llm.blocks import materialize_compact_measured
+from matchdesk.sources.scratch import is_broadcastable
+
+# Only rows of a few numbers and hashes are broadcast, and no more than about 2 MB of them.
+MAX_SMALL_ROWS, _NARROW_ROW_BYTES = 1 << 15, 64
+
+
+def is_small(spark: SparkSession, rows: int) -> bool:
+    """Whether this many narrow rows may be broadcast."""
+    return rows <= MAX_SMALL_ROWS and is_broadcastable(spark, rows * _NARROW_ROW_BYTES)
+
+
+def materialize_for_joins(rows: DataFrame, records: str = "1") -> tuple[DataFrame, bool]:
+    """``materialize_compact``, and whether a narrow table with no more rows than these is small."""
+    stored, measured = materialize_compact_measured(rows, records, row_count="count(*)")
+    return stored, is_small(rows.sparkSession, measured["row_count"])
+
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+def broadcast_if(small: bool, rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if they are ``small``."""
+    return F.broadcast(rows) if small else rows
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner", small: bool = False
+) -> DataFrame:
     """An inner or left join to ``lookup``, which has one row per key.
 
-    The column ``salt_by`` deals a key's rows over the tasks. ``rows`` is read twice.
+    The column ``salt_by`` deals a key's rows over the tasks. ``rows`` is read twice, unless ``lookup`` is ``small``.
     """
-    salted = _with_salt(rows, salt_by)
-    return _join_copies(salted, _salts_per_key(salted, keys).join(lookup, list(keys)), keys, how)
+    if small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_joins(rows, [(lookup, keys)], salt_by, how)
+
+
+def salted_joins(
+    rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Salted joins to several lookups, each on its own keys of ``rows``. No join is repeated to find the next salts."""
+    joined = salted = _with_salt(rows, salt_by)
+    for lookup, keys in lookups:
+        joined = _join_copies(joined, _salts_per_key(salted, keys).join(lookup, list(keys)), keys, how)
+    return joined.drop("_salt")
 
 
 def with_key_aggregate(
-    rows: DataFrame, keys: Sequence[str], salt_by: str, aggregate: str, having: str = "true"
+    rows: DataFrame, keys: Sequence[str], salt_by: str, aggregate: str, having: str = "true", small: bool = False
 ) -> DataFrame:
     """Add the SQL ``aggregate`` over each key's rows to them, as a window would, but without gathering them.
 
     Rows go if their key is null or their aggregate fails ``having``. ``rows`` is read twice.
+    ``small`` says that the table of aggregates is.
     """
+    if small:
+        return rows.join(F.broadcast(rows.groupBy(*keys).agg(F.expr(aggregate)).where(having)), list(keys))
     salted = _with_salt(rows, salt_by)
-    return _join_copies(salted, _salts_per_key(salted, keys, F.expr(aggregate)).where(having), keys, "inner")
+    per_key = _salts_per_key(salted, keys, F.expr(aggregate)).where(having)
+    return _join_copies(salted, per_key, keys, "inner").drop("_salt")
 
 
 def _with_salt(rows: DataFrame, salt_by: str) -> DataFrame:
@@ -44,4 +86,4 @@ def _salts_per_key(salted: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 def _join_copies(salted: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     copies = per_key.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how)

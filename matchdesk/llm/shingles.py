@@ -84,7 +84,9 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
         blocks = map_batches(exchange(blocks, shards), partial(_rename_shared, hot, shards), BLOCK_SCHEMA)
         schema = "doc_id long, tag long, size long, prefix int, identity binary, group binary, tokens array<long>"
         sets = map_batches(exchange(blocks, shards), partial(_assemble_sets, percent), schema)
-        sets = materialize_compact(sets.join(tags, ["doc_id", "tag"], "left_semi").drop("tag"), "size(tokens)")
+        # Joined on the id alone, the tags need no second shuffle.
+        sets = sets.join(tags.toDF("doc_id", "highest"), "doc_id").where("tag >= highest")
+        sets = materialize_compact(sets.drop("tag", "highest"), "size(tokens)")
     return tags.select("doc_id", F.shiftright("tag", _VARIANT_BITS).alias("n_shingles")), sets
 
 

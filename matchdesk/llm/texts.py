@@ -79,13 +79,13 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from map(as_batch, work(batches))
-        _release_freed_memory()
+        release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
 
-def _release_freed_memory() -> None:
-    """Arrow's allocator and the C library's each keep what was freed, so a reused worker would hold both peaks."""
+def release_freed_memory() -> None:
+    """Arrow's allocator and the C library's each keep what was freed, so a lasting process would hold both peaks."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(ctypes.c_size_t(0))

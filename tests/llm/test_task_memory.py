@@ -1,5 +1,7 @@
 import os
 import re
+import subprocess
+import sys
 import tracemalloc
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -33,6 +35,22 @@ def test_an_idle_worker_does_not_keep_what_its_task_freed(spark):
     assert held(Path(f"/proc/{task.pid}/status").read_text()) - held(task.before) < task.used / 8
 
 
+def test_loading_a_tokenizer_does_not_keep_what_parsing_freed():
+    script = """
+from pathlib import Path
+import ctypes
+from matchdesk.llm.bpe import WordBpe
+
+bpe = WordBpe()
+print(Path("/proc/self/status").read_text())
+ctypes.CDLL(None).malloc_trim(ctypes.c_size_t(0))
+print(Path("/proc/self/status").read_text())
+"""
+    statuses = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[2], text=True)
+    loaded, trimmed = (int(held) << 10 for held in re.findall(r"RssAnon:\s+(\d+)", statuses))
+    assert loaded - trimmed < 4 << 20
+
+
 def test_wide_rows_reach_python_in_bounded_batches(spark):
     def work(batches):
         return ({"rows": [len(batch)], "bytes": [batch.nbytes]} for batch in batches)
