@@ -97,7 +97,7 @@ def _store_rankings(tiling: Tiling, folder: str) -> DataFrame:
             file.write(ranking.tobytes())
         return pa.table({"profile_id": runs["profile_id"][:1], "file": [name]})
 
-    stored = tiling.runs(list_seats=True).groupBy("profile_id").applyInArrow(store, "profile_id long, file string")
+    stored = tiling.map_rankings(store, "profile_id long, file string")
     return materialize_lookup(tiling.profiles.join(stored, "profile_id").drop("profile_id"))
 
 

@@ -57,6 +57,12 @@ def last_changes(log: DataFrame, table: Table, applied: DataFrame | None = None)
     return Changes(rows, F.broadcast(ids) if is_small else ids, is_small)
 
 
+def no_changes(rows: DataFrame, table: Table) -> Changes:
+    """The changes that leave a table's ``rows`` as they are."""
+    nothing = rows.limit(0).selectExpr("*", "string(NULL) AS change_type")
+    return Changes(nothing, nothing.select(table.id_column), is_broadcast=True)
+
+
 def last_changes_of(logs: History) -> list[Changes]:
     """:func:`last_changes` for agents, assignments and bookings."""
     steps = (partial(last_changes, log, table) for log, table in zip(logs, BASE_TABLES))

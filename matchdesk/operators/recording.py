@@ -36,21 +36,23 @@ def unrecorded(store: StoredTable, requests: DataFrame) -> DataFrame:
     return requests.join(recorded_assignments(store).select("request_id"), "request_id", "left_anti")
 
 
-def record_assignments(store: StoredTable, answered: DataFrame) -> None:
+def record_assignments(store: StoredTable, answered: DataFrame) -> DataFrame:
     """Append those of the ``answered`` requests that the store lacks, under unused ids in order of request id.
 
     A row holds its request's id, so one write both adds an assignment and marks its request as done.
+    Returns the added rows, which keep all columns of ``answered``.
     """
     number, stored = store.next_number(), store.read()
     fresh = number_rows(unrecorded(store, answered), ["request_id"], "position")
     count = fresh.count()
+    # The ids of deleted assignments are not given out again.
+    used = union_all(rows.select("assignment_id") for rows in (stored, *store.side_tables().values()))
+    new_id = F.col("position") - 1 + F.lit(first_free_id(used, count) if count else None).cast("bigint")
+    added = fresh.withColumns({"assignment_id": new_id, "assigned_at": F.col("requested_at")}).drop("position")
     if count:
-        # The ids of deleted assignments are not given out again.
-        used = union_all(rows.select("assignment_id") for rows in (stored, *store.side_tables().values()))
-        new_id = F.col("position") - 1 + F.lit(first_free_id(used, count)).cast("bigint")
-        rows = fresh.withColumns({"assignment_id": new_id, "assigned_at": F.col("requested_at")})
         store.expect_next(number)
-        store.append(rows.select(*stored.columns), number)
+        store.append(added.select(*stored.columns), number)
+    return added
 
 
 def first_free_id(assignments: DataFrame, count: int) -> int:

@@ -120,6 +120,17 @@ class Tiling:
         schema = "profile_id long, block long, scores binary, counts binary, seats binary"
         return self.map(rows, partial(_rank_block, list_seats), schema)
 
+    def map_rankings(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Run ``work`` on each profile's runs and seats. They are shuffled only to bring several blocks together."""
+        if self.blocks > 1:
+            return self.runs(list_seats=True).groupBy("profile_id").applyInArrow(work, schema)
+
+        def in_place(page: pa.Table, block: Block) -> Iterator[pa.RecordBatch]:
+            for runs in _rank_block(True, page, block):
+                yield from work(pa.Table.from_batches([runs])).to_batches()
+
+        return self.map(self.profiles.selectExpr("*", "0 AS block"), in_place, schema)
+
 
 def _rank_block(list_seats: bool, page: pa.Table, block: Block) -> Iterator[pa.RecordBatch]:
     for profile in page.to_pylist():

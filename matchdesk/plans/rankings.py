@@ -15,7 +15,7 @@ from matchdesk.operators.single_request import rank_for_request, rank_from_snaps
 from matchdesk.operators.stats import visible_stats
 from matchdesk.operators.upkeep import recorded_assignments
 from matchdesk.schemas import AGENT_ABSENCES, ASSIGNMENTS
-from matchdesk.sources.scratch import in_parallel, materialize, output_dir
+from matchdesk.sources.scratch import in_parallel, materialize, materialize_measured, output_dir
 from matchdesk.sources.store import StoredTable
 from matchdesk.sources.tables import read_history, read_requests, read_table
 
@@ -133,17 +133,35 @@ def dispatch_requests(
     version, new = store.next_number(), materialize(recording.unrecorded(store, fitting))
     served = capacity.serve_in_order(book, new, daily_capacity, weights, store.read(), absences)
     choices = materialize(served.select("request_id", "agent_id").where("agent_id IS NOT NULL"))
+    decided, has_shared_ids = _with_choices(new, choices)
+    earlier = _with_assignments(fitting, store)
     store.expect_next(version)
-    recording.record_assignments(store, new.join(choices, "request_id"))
-    waiting = StoredTable(spark, f"{target}/waiting_requests").replace(new.join(choices, "request_id", "left_anti"))
+    added = recording.record_assignments(store, decided.where("agent_id IS NOT NULL"))
+    unserved = decided.where("agent_id IS NULL").drop("agent_id")
+    waiting = StoredTable(spark, f"{target}/waiting_requests").replace(unserved)
 
-    recorded = recorded_assignments(store).select("request_id", "assignment_id", "agent_id", "assigned_at")
-    assigned = book.score(fitting.join(recorded, "request_id").join(book.cards, "agent_id", "left"), weights)
+    # Added rows bring their profile along. Only rows that share an id must look up each other's assignments.
+    recorded = _with_assignments(fitting, store) if has_shared_ids else earlier.unionByName(added)
+    assigned = book.score(recorded.join(book.cards, "agent_id", "left"), weights)
     outcomes = {"assigned": assigned, "waiting": waiting, "quarantined": quarantined}
     labelled = union_all(rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in outcomes.items())
     return labelled.select("request_id", "outcome", "assignment_id", "agent_id", "final_score", "assigned_at")
 
 
+def _with_choices(requests: DataFrame, choices: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialise requests with their chosen ``agent_id`` or null, and tell whether any of them share an id."""
+    decided = requests.join(choices, "request_id", "left")
+    counted = decided.selectExpr("*", "count(*) OVER (PARTITION BY request_id) AS rows_of_id")
+    stored, measured = materialize_measured(counted, shared="count_if(rows_of_id > 1)")
+    return stored.drop("rows_of_id"), bool(measured["shared"])
+
+
+def _with_assignments(requests: DataFrame, store: StoredTable) -> DataFrame:
+    """The requests that have been recorded so far, with their assignments."""
+    recorded = recorded_assignments(store).select("request_id", "assignment_id", "agent_id", "assigned_at")
+    return requests.join(recorded, "request_id")
+
+
 def _prepare_recording(spark: SparkSession, data_dir: str, target: str) -> list:
     """The scorebook, the stored assignments, and the requests that fit them and those that do not."""
     history, requests = read_history(spark, data_dir), read_requests(spark, data_dir)

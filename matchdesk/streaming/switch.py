@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchdesk.functions.times import local_time
-from matchdesk.operators.changes import last_changes, merge
-from matchdesk.operators.serving import release_history, snapshot_table
-from matchdesk.schemas import BOOKINGS
+from matchdesk.operators.changes import Changes, last_changes, merge, no_changes, refresh_snapshot_rows
+from matchdesk.operators.serving import Release, publish_release, release_history, snapshot_table
+from matchdesk.schemas import AGENTS, ASSIGNMENTS, BOOKINGS
 from matchdesk.sources.tables import History
 from matchdesk.streaming.answers import answer_requests
 
@@ -33,11 +33,22 @@ def answer_across_switch(
     ``while_stopped`` is called just before the stream resumes. Returns each request's best agent.
     """
     published = snapshot_table(requests.sparkSession, target).latest()
-    if published < 1:
-        release_history(history, target)
+    first = release_history(history, target) if published < 1 else None
     if published < 2:
         answer_requests(requests, target, k=1)
         changes = last_changes(booking_changes.where(F.col("changed_at") < local_time(switch_time)), BOOKINGS)
-        release_history(history._replace(bookings=merge(history.bookings, changes)), target)
+        _release_changed(history, changes, first, target)
     while_stopped()
     return answer_requests(requests, target, k=1).select("request_id", "snapshot_version", "agent_id", "final_score")
+
+
+def _release_changed(history: History, bookings: Changes, unchanged: Release | None, target: str) -> Release:
+    """Publish the snapshot of ``history`` with changed ``bookings``, by adding the difference to its ``unchanged`` one.
+
+    A snapshot that an earlier call left may stem from other tables. Without one of this history, all of it is tallied.
+    """
+    if unchanged is None:
+        return release_history(history._replace(bookings=merge(history.bookings, bookings)), target)
+    changes = no_changes(history.agents, AGENTS), no_changes(history.assignments, ASSIGNMENTS), bookings
+    rows, _ = refresh_snapshot_rows(unchanged.rows, None, history, changes)
+    return publish_release(rows, history.agents, target)
