stream_snapshot_switch: shuffle only what the next step needs

Symptom: stream_snapshot_switch wrote and read 316 MB of shuffle for 0.08 GB of input.
Evidence: Facts crossed two shuffles with their dimension texts and ids (173 MB), the searches moved 46 MB of agent cards, and requests carried an unused time.
Fix: Shuffle small codes for the texts (up to 256 values a table, else texts as before), leave the assignment id and request time behind, and first drop cards that reach no bar of their destination.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1350 -> 1319 s, shuffle 4.84 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.37 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4257 -> 3689 s, shuffle 32.84 -> 19.94 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 8.15 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 546 -> 547 MB; with hot keys, at 1 GB of input CPU 1279 -> 1292 s, shuffle 4.75 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.35 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from matchdesk.config import PROFILE
 from matchdesk.operators.relational import join_null_safe
 from matchdesk.operators.scoring import best_first
-from matchdesk.sources.scratch import materialize_measured
+from matchdesk.sources.scratch import materialize_measured, materialize_sized
 
 # Spare seeds raise the bar; they pay off in proportion to the square root of the roster, up to this many.
 _MAX_SPARE_SEEDS = 400
@@ -67,7 +67,7 @@ class AgentSearch:
         if kth["lowest"] is None:
             return leaders
         bars = leaders.where(f"agent_rank = {k}").selectExpr(*profiles.columns, f"final_score + {margin}D AS bar")
-        contenders = self.reaching(bars, **kth)
+        contenders = self._narrowed_to(bars).reaching(bars, **kth)
         if margin:
             # Leaders who reach the bar have just been found again; with a margin, some do not.
             with_bar = leaders.withColumn("bar", F.min("final_score").over(_per_profile()) + margin)
@@ -95,6 +95,18 @@ class AgentSearch:
         candidates = join_null_safe(probes, entries, ["variant", "list_name", "slot"]).where("ceiling >= bar")
         return self._score_once(candidates.drop("slot")).where("final_score >= bar")
 
+    def _narrowed_to(self, bars: DataFrame) -> AgentSearch:
+        """The search without the entries that reach no bar of their own list, so that they are never shuffled.
+
+        That takes one number per requested destination and variant. If those are too many to broadcast, all stay.
+        """
+        keys = ["variant", "list_name"]
+        lowest, is_small = materialize_sized(_with_lists(bars).groupBy(*keys).agg(F.min("bar").alias("list_bar")))
+        if not is_small:
+            return self
+        entries = join_null_safe(self.entries, F.broadcast(lowest), keys).where("ceiling >= list_bar")
+        return replace(self, entries=entries.drop("list_bar"))
+
     def _with_seeds(self, profiles: DataFrame, k: int) -> DataFrame:
         """Pair profiles with the most promising entries of their lists. Lanes spread the profiles of one list."""
         by_promise = Window.partitionBy("list_name", "variant").orderBy(*best_first("promise"))

@@ -7,14 +7,16 @@ kept current by adding differences.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from matchdesk.config import DIMENSIONS, OVERALL, Dimension
+from matchdesk.config import DIMENSIONS, OVERALL, PROFILE, Dimension
 from matchdesk.functions.arithmetic import mean_or_zero, percentage
 from matchdesk.functions.outcomes import confirmed_revenue, is_cancelled, is_confirmed
+from matchdesk.operators.codes import Codes
 from matchdesk.operators.skew import gather_by, hot_keys
 from matchdesk.sources.scratch import in_parallel
 
@@ -123,14 +125,31 @@ def by_dimension(
     return stacked.where(f"is_booked OR dimension = '{OVERALL}'").drop("is_booked")
 
 
+def dimension_codes(assignments: DataFrame, bookings: DataFrame) -> Codes:
+    """Codes for the four dimensions, whose texts would otherwise be most of every shuffled fact."""
+    assigned, booked = in_parallel(
+        assignments.sparkSession,
+        partial(Codes.of, assignments, *(name for name in PROFILE if name not in booking_columns())),
+        partial(Codes.of, bookings, *booking_columns()),
+    )
+    return Codes({**assigned.lists, **booked.lists})
+
+
 def dimension_tallies(assignments: DataFrame, bookings: DataFrame, with_overall: bool = True) -> DataFrame:
     """:func:`by_dimension` for a whole history, from a single join.
 
     Rows are gathered by agent before they are repeated per dimension. On a large roster a task
     otherwise sees each agent too rarely to combine anything, and five times the facts are shuffled.
+    They travel with codes for their values. A busy agent's rows are spread by the task that joined
+    them, so the assignment id stays behind.
     """
-    busy_agents, busy_assignments = in_parallel(
-        assignments.sparkSession, lambda: hot_keys(assignments, "agent_id"), lambda: hot_keys(bookings, "assignment_id")
+    busy_agents, busy_assignments, codes = in_parallel(
+        assignments.sparkSession,
+        partial(hot_keys, assignments, "agent_id"),
+        partial(hot_keys, bookings, "assignment_id"),
+        partial(dimension_codes, assignments, bookings),
     )
-    tallies = profile_tallies(assignments, bookings, keep_unbooked=with_overall, combine_first=bool(busy_assignments))
-    return by_dimension(gather_by(tallies, "agent_id", busy_agents, spread_by="assignment_id"), with_overall)
+    facts = codes.encode(assignments), codes.encode(bookings)
+    tallies = profile_tallies(*facts, keep_unbooked=with_overall, combine_first=bool(busy_assignments))
+    gathered = gather_by(tallies.withColumn("task", F.spark_partition_id()), "agent_id", busy_agents, spread_by="task")
+    return by_dimension(codes.decode(gathered), with_overall)

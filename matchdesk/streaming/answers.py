@@ -58,5 +58,5 @@ def answer_requests(requests: DataFrame, target: str, k: int, pace: Pace = CATCH
         answered = answer(batch, shortlists.read()).select("request_id", *RANKING_COLUMNS)
         answers.append(answered.withColumn("snapshot_version", F.lit(release.version)), version)
 
-    run_stream(first_deliveries(requests), handle, f"{target}/progress/answers", pace)
+    run_stream(first_deliveries(requests.drop("requested_at")), handle, f"{target}/progress/answers", pace)
     return answers.read()

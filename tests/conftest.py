@@ -51,6 +51,28 @@ def many_partitions(with_settings):
     )
 
 
+@pytest.fixture
+def shuffled(spark, many_partitions, monkeypatch) -> list[dict[str, str]]:
+    """A list that gets the columns, with their types, of each shuffle that is planned for a checkpoint."""
+    frame_class, shuffles = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def visit(node) -> None:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            shuffles.append({column.name(): column.dataType().simpleString() for column in node.schema().fields()})
+        for index in range(node.children().size()):
+            visit(node.children().apply(index))
+
+    def record(rows):
+        visit(rows._jdf.queryExecution().executedPlan())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record)
+    return shuffles
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
