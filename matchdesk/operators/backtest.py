routing_regret: sum narrow facts where their agent's rows meet

Symptom: routing_regret wrote and read 344 MB of shuffle for 0.07 GB of input.
Evidence: An agent's monthly cells lay in every task, so 1.7 million partial statistics (68 MB) were shuffled, and the facts and cells carried their texts through four shuffles (234 MB).
Fix: Gather the facts by agent, with busy agents kept spread, and sum them there; they carry the month and value codes until they are scored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 768 -> 691 s, shuffle 3.55 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 3359 -> 2347 s, shuffle 27.40 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.84 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 638 -> 471 MB; with hot keys, at 1 GB of input CPU 788 -> 775 s, shuffle 3.18 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -18,7 +18,7 @@ from matchdesk.operators.scoring import with_rounded_scores
 from matchdesk.operators.shortlist import top_agents
 from matchdesk.operators.skew import Skew, join_lookup
 from matchdesk.operators.stats import snapshot_from_tallies
-from matchdesk.operators.tallies import by_dimension, profile_tallies, total
+from matchdesk.operators.tallies import by_dimension, dimension_codes, profile_tallies, total
 from matchdesk.sources.scratch import materialize
 from matchdesk.sources.tables import History
 
@@ -81,17 +81,22 @@ def calibration(scored: DataFrame, band_width: int) -> DataFrame:
 
 
 def regret_by_month(history: History) -> DataFrame:
-    """Month by month, the scores of the agents that customers got beside those of the best agents."""
-    tallies = profile_tallies(history.assignments, history.bookings, keep_unbooked=True)
-    cells = materialize(
-        total(tallies, "agent_id", *PROFILE, "is_booked", month_start("assigned_at").alias("month_start"))
-    )
-    stats = materialize(snapshot_from_tallies(by_dimension(cells), history.agents))
+    """Month by month, the scores of the agents that customers got beside those of the best agents.
+
+    The facts travel with their month and with codes for their values. They are summed where their agent's
+    rows are gathered, so that a task can also combine that agent's statistics before it shuffles them.
+    """
+    codes = dimension_codes(history.assignments, history.bookings)
+    monthly = history.assignments.withColumn("month_start", month_start("assigned_at"))
+    tallies = profile_tallies(codes.encode(monthly), codes.encode(history.bookings), keep_unbooked=True)
+    gathered = Skew.of(history.assignments, "agent_id").gather(tallies, "agent_id")
+    cells = materialize(total(gathered, "agent_id", "lane", "month_start", *PROFILE, "is_booked").drop("lane"))
+    stats = materialize(snapshot_from_tallies(by_dimension(codes.decode(cells)), history.agents))
     book, booked = Scorebook.from_snapshot(stats, history.agents), cells.where("is_booked")
-    best = top_agents(book, distinct_profiles(booked), 1).selectExpr(
+    best = top_agents(book, codes.decode(distinct_profiles(booked)), 1).selectExpr(
         *PROFILE, "agent_id AS best_agent_id", "final_score AS best_score"
     )
-    assigned = book.score_agents(booked, busy=Skew.of(booked, "agent_id")).where("final_score IS NOT NULL")
+    assigned = book.score_agents(booked, busy=Skew.of(booked, "agent_id"), codes=codes).where("final_score IS NOT NULL")
 
     def exact_mean(score: str) -> str:
         return f"double(sum(attempts * cast({score} AS decimal(22, 2)))) / sum(attempts)"

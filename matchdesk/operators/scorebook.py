@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchdesk.config import DESTINATION, DIMENSIONS, OVERALL, PROFILE, STANDARD_WEIGHTS, Dimension, Weights
 from matchdesk.functions.text import agent_name
+from matchdesk.operators.codes import NO_CODES, Codes
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scoring import (
     baseline_maxima,
@@ -103,12 +104,14 @@ class Scorebook:
         """Add all unrounded sub-scores and the rounded ``final_score`` to rows that hold a profile and a card."""
         return with_final_score(self.look_up(pairs), weights)
 
-    def score_agents(self, pairs: DataFrame, weights: Weights = STANDARD_WEIGHTS, busy: Skew = NO_SKEW) -> DataFrame:
+    def score_agents(
+        self, pairs: DataFrame, weights: Weights = STANDARD_WEIGHTS, busy: Skew = NO_SKEW, codes: Codes = NO_CODES
+    ) -> DataFrame:
         """Score rows that hold a profile and an ``agent_id``, spreading those of ``busy`` agents over the tasks.
 
-        Rows of agents outside the roster are dropped.
+        Rows of agents outside the roster are dropped. A profile held in ``codes`` is decoded after the join.
         """
-        return self.score(busy.join(pairs, self.cards, ["agent_id"]), weights)
+        return self.score(codes.decode(busy.join(pairs, self.cards, ["agent_id"])), weights)
 
     def score_by_default(self, cards: DataFrame) -> DataFrame:
         """Score cards for a request on which their agents have no history."""

@@ -76,6 +76,15 @@ class Skew(NamedTuple):
         copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
         return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
+    def gather(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Partition ``rows`` by ``keys`` and a new ``lane``, so that grouping by these and more needs no shuffle.
+
+        Rows with a hot value get the task that holds them as their lane, and so stay spread.
+        """
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lane = F.expr(f"if({_is_one_of(self.hashing, self.hashes)}, spark_partition_id(), 0)")
+        return rows.withColumn("lane", lane).repartition(tasks, *keys, "lane")
+
 
 NO_SKEW = Skew()
 
