@@ -9,14 +9,13 @@ per profile, and reads a ranking page by page, only as far as its cursor gets.
 from __future__ import annotations
 
 import sys
-import uuid
 from collections import OrderedDict
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -49,14 +48,17 @@ def serve_in_order(
     weights: Weights = STANDARD_WEIGHTS,
     assignments: DataFrame | None = None,
     absences: DataFrame | None = None,
+    are_distinct: bool = False,
 ) -> DataFrame:
     """Give each distinct request, by time and then id, the best agent who has fewer than ``capacity`` that day.
 
     Existing ``assignments`` use up room on their day, and agents are skipped during their ``absences``.
-    A request that nobody can take, or that has no time, gets nulls.
+    A request that nobody can take, or that has no time, gets nulls. ``are_distinct`` promises that no
+    request id comes twice, which saves the shuffle that drops copies.
     """
     spark = requests.sparkSession
-    dated = distinct_requests(requests, "requested_at").selectExpr("*", "date(requested_at) AS request_date")
+    once = requests if are_distinct else distinct_requests(requests, "requested_at")
+    dated = once.selectExpr("request_id", *PROFILE, "requested_at", "date(requested_at) AS request_date")
     dated, book = in_parallel(spark, partial(materialize, dated), partial(with_seats, book))
     queue, seats = dated.where("request_date IS NOT NULL"), book.cards.select("agent_id", "seat")
 
@@ -85,10 +87,12 @@ def _store_rankings(tiling: Tiling, folder: str) -> DataFrame:
     """Write each profile's seats, best first, to a new ``file`` in ``folder``, and give the profile with its name.
 
     A file is a bare array, so a page is found by its offset and a reader holds no index of the pages.
+    Every request carries the name through a shuffle, so it is short. No two attempts of a task share one.
     """
 
     def store(runs: pa.Table) -> pa.Table:
-        runs, (files, path), name = runs.sort_by("block"), locate(folder), uuid.uuid4().hex
+        runs, (files, path) = runs.sort_by("block"), locate(folder)
+        name = f"{runs['profile_id'][0].as_py():x}-{TaskContext.get().taskAttemptId():x}"
         seats = unpacked(runs["seats"], np.int32)
         ranking = np.empty(len(seats), _STORED_SEAT)
         ranking[places_in_runs(*merge_runs(runs))] = seats

@@ -36,14 +36,17 @@ def unrecorded(store: StoredTable, requests: DataFrame) -> DataFrame:
     return requests.join(recorded_assignments(store).select("request_id"), "request_id", "left_anti")
 
 
-def record_assignments(store: StoredTable, answered: DataFrame) -> DataFrame:
+def record_assignments(store: StoredTable, answered: DataFrame, numbered_for: int | None = None) -> DataFrame:
     """Append those of the ``answered`` requests that the store lacks, under unused ids in order of request id.
 
     A row holds its request's id, so one write both adds an assignment and marks its request as done.
     Returns the added rows, which keep all columns of ``answered``.
+
+    A caller that has already picked the unrecorded rows and given them their ``position``, from 1, names
+    the version that was next at the time as ``numbered_for``. They are appended as that version or not at all.
     """
-    number, stored = store.next_number(), store.read()
-    fresh = number_rows(unrecorded(store, answered), ["request_id"], "position")
+    number, stored = numbered_for or store.next_number(), store.read()
+    fresh = answered if numbered_for else number_rows(unrecorded(store, answered), ["request_id"], "position")
     count = fresh.count()
     # The ids of deleted assignments are not given out again.
     used = union_all(rows.select("assignment_id") for rows in (stored, *store.side_tables().values()))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from matchdesk.config import EXAMPLE_REQUEST, SCORE_COLUMNS, STANDARD_WEIGHTS, Request, Weights
 from matchdesk.operators import availability, backlog, capacity, recording, serving, shortlist
 from matchdesk.operators.folding import fold_request, fold_requests, folded_snapshot_rows
-from matchdesk.operators.relational import union_all
+from matchdesk.operators.relational import number_rows, union_all
 from matchdesk.operators.requests import distinct_profiles
 from matchdesk.operators.scorebook import Scorebook, read_book_and_requests
 from matchdesk.operators.single_request import rank_for_request, rank_from_snapshot_rows
 from matchdesk.operators.stats import visible_stats
 from matchdesk.operators.upkeep import recorded_assignments
 from matchdesk.schemas import AGENT_ABSENCES, ASSIGNMENTS
-from matchdesk.sources.scratch import in_parallel, materialize, materialize_measured, output_dir
+from matchdesk.sources.scratch import in_parallel, materialize, output_dir
 from matchdesk.sources.store import StoredTable
 from matchdesk.sources.tables import read_history, read_requests, read_table
 
@@ -131,13 +131,20 @@ def dispatch_requests(
     target, absences = output_dir(spark, target), read_table(spark, data_dir, AGENT_ABSENCES)
     book, store, (fitting, quarantined) = _prepare_recording(spark, data_dir, target)
     version, new = store.next_number(), materialize(recording.unrecorded(store, fitting))
-    served = capacity.serve_in_order(book, new, daily_capacity, weights, store.read(), absences)
+    has_shared_ids = _has_shared_ids(new)
+    served = capacity.serve_in_order(
+        book, new, daily_capacity, weights, store.read(), absences, are_distinct=not has_shared_ids
+    )
     choices = materialize(served.select("request_id", "agent_id").where("agent_id IS NOT NULL"))
-    decided, has_shared_ids = _with_choices(new, choices)
+    if not has_shared_ids:
+        # Each choice becomes one assignment, so the ids can be put in order without their requests' texts.
+        choices = number_rows(choices, ["request_id"], "position")
+    decided = materialize(new.join(choices, "request_id", "left"))
     earlier = _with_assignments(fitting, store)
     store.expect_next(version)
-    added = recording.record_assignments(store, decided.where("agent_id IS NOT NULL"))
-    unserved = decided.where("agent_id IS NULL").drop("agent_id")
+    answered = decided.where("agent_id IS NOT NULL")
+    added = recording.record_assignments(store, answered, numbered_for=None if has_shared_ids else version)
+    unserved = decided.where("agent_id IS NULL").select(*new.columns)
     waiting = StoredTable(spark, f"{target}/waiting_requests").replace(unserved)
 
     # Added rows bring their profile along. Only rows that share an id must look up each other's assignments.
@@ -148,12 +155,9 @@ def dispatch_requests(
     return labelled.select("request_id", "outcome", "assignment_id", "agent_id", "final_score", "assigned_at")
 
 
-def _with_choices(requests: DataFrame, choices: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialise requests with their chosen ``agent_id`` or null, and tell whether any of them share an id."""
-    decided = requests.join(choices, "request_id", "left")
-    counted = decided.selectExpr("*", "count(*) OVER (PARTITION BY request_id) AS rows_of_id")
-    stored, measured = materialize_measured(counted, shared="count_if(rows_of_id > 1)")
-    return stored.drop("rows_of_id"), bool(measured["shared"])
+def _has_shared_ids(requests: DataFrame) -> bool:
+    """Whether any id is on several rows. Only the ids are shuffled to find out."""
+    return not requests.groupBy("request_id").count().where("count > 1").isEmpty()
 
 
 def _with_assignments(requests: DataFrame, store: StoredTable) -> DataFrame:

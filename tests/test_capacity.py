@@ -136,6 +136,27 @@ def test_dispatch_records_once_and_later_requests_find_the_room_that_is_left(spa
     assert len(stored) == len(tables["assignments"]) + outcomes["assigned"]
 
 
+def test_dispatch_does_not_shuffle_whole_requests_to_number_them_or_to_drop_copies_again(spark, shuffled, messy_dir):
+    found = dispatch_requests(spark, messy_dir).toArrow()
+    assert_same_rows(found.drop_columns("assignment_id"), dispatched_one_by_one(messy_dir))
+    ids = found.sort_by("request_id")["assignment_id"].drop_null().to_pylist()
+    assert ids == list(range(ids[0], ids[0] + len(ids)))
+    assert sum({"request_id", "destination"} <= columns.keys() for columns in shuffled) == 3
+
+
+def test_requests_that_share_an_id_are_served_once_and_recorded_under_ids_of_their_own(spark, tmp_path):
+    # The customers are made up for the test.
+    asking = [(1, "Ann"), (1, None), (2, "Bo"), (2, "Bo"), (3, "")]
+    data_dir = write_tables(
+        tmp_path,
+        agents=[dict(agent_id=7, rating=4.0, years_of_service=5)],
+        requests=[dict(request_id=key, customer_name=name, requested_at=datetime(2081, 1, 1)) for key, name in asking],
+    )
+    found = dispatch_requests(spark, data_dir).select("request_id", "outcome", "assignment_id").collect()
+    expected = {(1, "assigned", 1): 2, (1, "assigned", 2): 2, (2, "assigned", 3): 1, (3, "waiting", None): 1}
+    assert Counter(map(tuple, found)) == expected
+
+
 def test_absent_agents_are_not_held_for_every_profile_and_are_found_when_back(tmp_path, monkeypatch):
     monkeypatch.setattr(capacity, "HELD_SEATS", 20_000)
     agents, absent, profiles = 6000, 5000, 300
